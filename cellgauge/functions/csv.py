@@ -2,23 +2,27 @@
 
 Spark's ``from_csv`` needs the number of fields in advance and gives null both for a field that a
 short line lacks and for an empty one. Log files differ in their columns and the jobs tell those
-two cases apart, so the fields are cut out with their quotes still on.
+two cases apart, so the fields are first cut out as they were written.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf',((?:"{_QUOTED_TEXT}"?+)?+[^,]*+)'
+_FIELD = r',("(?:[^"]++|"")*+(?:"[^,]++)?+|[^,]*+)"?+'
 
 
 def raw_fields(line: Column) -> Column:
-    """A line's fields as written. A quote that is never closed ends with the line."""
+    """A line's fields as written, less any closing quote, which the line's end may stand in for."""
     with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
+def raw_forms(text: str) -> list[str]:
+    """The raw fields that stand for a text: unquoted and quoted."""
+    return [text, '"' + text.replace('"', '""')]
+
+
 def unquote(field: Column) -> Column:
-    """A raw field's text: without its enclosing quotes, and with doubled ones made single."""
-    inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"?+', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """A raw field's text: without its opening quote, and with doubled ones made single."""
+    inner = F.replace(F.substr(field, F.lit(2)), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)

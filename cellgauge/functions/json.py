@@ -13,7 +13,8 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_UNESCAPED = r'[^"\\\x00-\x1f]*+'
+_STRING_BODY = rf'{_UNESCAPED}(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_UNESCAPED})*+'
 _EMPTY_MEMBER = rf'"{_STRING_BODY}"\s*+:\s*+(?:null|""|\[\s*+\]|\{{\s*+\}})\s*+,?+\s*+'
 
 
@@ -23,20 +24,19 @@ def encode_fields(names: Sequence[str]) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
-def parse_object(payload: Column, shape: T.StructType | T.MapType) -> Column:
-    """The payload read as ``shape``, or null unless it is exactly one valid JSON object.
+def parse_payload(payload: Column, shape: T.StructType | T.MapType) -> Column:
+    """Parse a payload as ``shape``; :func:`parsed_object` takes the object from the result.
 
     ``from_json`` stops after the first value and so accepts trailing junk. Placing the payload in
     a list, ahead of a closing element, makes it read to the payload's end.
     """
     envelope = T.StructType().add("items", T.ArrayType(shape)).add("corrupt", T.StringType())
-    parsed = F.from_json(F.concat(F.lit('{"items":['), payload, F.lit(",null]}")), envelope, _STRICT)
+    return F.from_json(F.concat(F.lit('{"items":['), payload, F.lit(",null]}")), envelope, _STRICT)
 
-    def only_item(read: Column) -> Column:
-        return F.when(read["corrupt"].isNull() & (F.size(read["items"]) == 2), read["items"][0])
 
-    # The lambda binds the parse once, however many of its parts are used.
-    return F.transform(F.array(parsed), only_item)[0]
+def parsed_object(parsed: Column) -> Column:
+    """The object that :func:`parse_payload` read; null unless it was exactly one valid object."""
+    return F.when(parsed["corrupt"].isNull() & (F.size(parsed["items"]) == 2), parsed["items"][0])
 
 
 def is_empty_object(payload: Column) -> Column:
@@ -45,5 +45,6 @@ def is_empty_object(payload: Column) -> Column:
 
 
 def blank_strings(payload: Column) -> Column:
-    """A valid payload with each string value emptied, so that none can pass for another kind."""
-    return F.regexp_replace(payload, rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}(")', "$1$2$3")
+    """The payload with its string values emptied. It is valid JSON exactly if the payload is."""
+    up_to_value = rf'\G((?:[^"]++|"{_STRING_BODY}"\s*+:)*+")'
+    return F.regexp_replace(payload, rf'{up_to_value}{_STRING_BODY}"', '$1"')

@@ -12,7 +12,7 @@ from cellgauge.functions.columns import column
 MIN_SIGNAL = -140
 MAX_SIGNAL = -30
 
-_DECIMAL = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+_DECIMAL_CHARACTERS = "-0123456789. +eE"
 
 
 def parse_measure(text: Column) -> Column:
@@ -20,8 +20,10 @@ def parse_measure(text: Column) -> Column:
 
     A bare cast would also accept ``NaN``, ``Infinity``, ``1d`` and hexadecimal floats.
     """
-    number = F.when(text.rlike(_DECIMAL), text).try_cast("double")
-    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+    is_plain = F.ltrim(text, F.lit(_DECIMAL_CHARACTERS)) == ""
+    number = F.when(is_plain, text).try_cast("double")
+    # The remainder is NaN only for an overflow; a comparison would need the cast a second time.
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def is_finite(number: Column) -> Column:

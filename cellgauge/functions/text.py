@@ -1,5 +1,7 @@
 """Tests and normal forms for carrier names, postal codes and statuses."""
 
+from string import digits
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,13 +21,13 @@ def is_missing(text: Column) -> Column:
 
 def is_postal_code(text: Column) -> Column:
     """True if the text is exactly five ASCII digits; false for null."""
-    return text.isNotNull() & text.rlike(r"\A[0-9]{5}\z")
+    return text.isNotNull() & (F.octet_length(text) == 5) & (F.ltrim(text, F.lit(digits)) == "")
 
 
 def mended_postal_code(text: Column) -> Column:
     """The five digits of a code that may have lost its leading zero or gained ``.0``; else null."""
-    digits = F.regexp_extract(text, r"\A *([0-9]{4,5})(?:\.0)? *\z", 1)
-    return F.lpad(F.nullif(digits, F.lit("")), 5, "0")
+    number = F.regexp_extract(text, r"\A *([0-9]{4,5})(?:\.0)? *\z", 1)
+    return F.lpad(F.nullif(number, F.lit("")), 5, "0")
 
 
 def is_disconnected(status: Column) -> Column:

@@ -64,7 +64,8 @@ def compact_lake(
     part = F.pmod(F.xxhash64("object_key"), F.col("_parts"))
     dealt = Lookup(before.select(*INGEST_COLUMNS, "_parts"), INGEST_COLUMNS).attach(rows)
     grouped = dealt.repartition(*INGEST_COLUMNS, part).drop("object_key", "_parts")
-    write_table(grouped.withColumns(padded_ingest_columns()), target, INGEST_COLUMNS, "replace")
+    if len(grouped.columns) > len(INGEST_COLUMNS):
+        write_table(grouped.withColumns(padded_ingest_columns()), target, INGEST_COLUMNS, "replace")
 
     compacted = read_hours(spark, target, grouped.schema)
     after = (
@@ -106,7 +107,9 @@ def backfill_outcome(before: DataFrame, after: DataFrame) -> DataFrame:
         F.count("*").alias("lake_rows"),
         F.sum("count_status").alias("count_status"),
     )
-    outcome = F.when(~F.col("backfilled"), "kept").when(F.col("existed"), "replaced").otherwise("added")
+    outcome = (
+        F.when(~F.col("backfilled"), "kept").when(F.col("existed"), "replaced").otherwise("added")
+    )
     return hours.join(old_hours, list(INGEST_COLUMNS), "left").select(
         *INGEST_COLUMNS, outcome.alias("outcome"), "lake_rows", "count_status"
     )

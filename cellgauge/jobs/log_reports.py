@@ -14,14 +14,14 @@ from cellgauge.workspace import materialize
 def profile_logs(spark: SparkSession, location: str, output: str) -> dict[str, DataFrame]:
     """Profile the CSV logs at a location, with every field as text.
 
-    Writes under ``output``, and returns, the tables ``schema``, ``first_records``, ``categories``
+    Writes under ``output``, and returns, the tables ``schema``, ``preview``, ``categories``
     (the networks, operators and activities that occur) and ``fields`` (each one's statistics).
     """
     logs = read_logs(spark, location)
     counts = materialize(value_counts(logs, LOG_FIELDS))
     tables = {
         "schema": schema_report(logs.select(*LOG_FIELDS)),
-        "first_records": preview(logs, ["file_id", "line_id"]),
+        "preview": preview(logs),
         "categories": counts.where(F.col("column_name").isin(*LOG_CATEGORIES)),
         "fields": describe_text(counts, LOG_FIELDS),
     }
@@ -45,7 +45,9 @@ def report_kpis(spark: SparkSession, location: str, output: str) -> dict[str, Da
             F.count("*").alias("status_count"),
         )
     )
-    means = kpis.where("per_operator").select("operator", "avg_signal_strength", "avg_gps_precision")
+    means = kpis.where("per_operator").select(
+        "operator", "avg_signal_strength", "avg_gps_precision"
+    )
     tables = {
         "avg_signal": means.drop("avg_gps_precision"),
         "avg_precision": means.drop("avg_signal_strength"),

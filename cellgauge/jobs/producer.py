@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from cellgauge.functions.columns import column
 from cellgauge.functions.csv import raw_fields, unquote
 from cellgauge.functions.json import encode_fields
-from cellgauge.operators.ordering import with_position
 from cellgauge.schema import LOG_FIELDS
-from cellgauge.sources.csv_logs import named_field, read_lines, record_lines
+from cellgauge.sources.csv_logs import place_in_header, read_lines, record_lines
 from cellgauge.sources.record_stream import append_records
 
 # The key of a record whose key column is null.
@@ -20,24 +19,41 @@ NULL_KEY = "None"
 def publish_csv(
     spark: SparkSession, location: str, stream: str, key_column: str | None = None, shards: int = 1
 ) -> None:
-    """Publish every record of the CSV files at a location, or raise ``PublishError``."""
-    records = csv_records(read_lines(spark, location), key_column)
-    append_records(records, stream, shards, ["file_id", "row_number"])
+    """Publish every record of the CSV files at a location, or raise ``PublishError``.
 
+    A payload has every name in its own file's header, with the field's text as a JSON string.
+    """
+    texts = F.transform("places", lambda place: unquote(F.get("written", place)))
+    origin = ["file_id", "row_number"]
+    append_records(
+        keyed_records(read_lines(spark, location), key_column),
+        F.to_json(F.map_from_arrays("names", texts)),
+        stream,
+        shards,
+        keep=origin,
+        # Under row numbers a file has one record per key, so there is no order to keep.
+        order_by=origin if key_column else [],
+    )
 
-def csv_records(lines: DataFrame, key_column: str | None = None) -> DataFrame:
-    """Each CSV record as a JSON object of strings, with every name in its own file's header.
 
-    Its key is the field ``key_column`` or, if its file has none, its number within the file.
+def keyed_records(lines: DataFrame, key_column: str | None = None) -> DataFrame:
+    """Each CSV record with its ``row_number`` within its file and its ``partition_key``.
+
+    The key is the field ``key_column`` or, if the file has none, the row number. The fields are
+    left as ``written``, beside the header's ``names`` and their ``places``.
     """
-    numbered = with_position(record_lines(lines), ["file_id"], "line_id", "row_number", lines.count())
-    key = F.col("row_number").cast("string")
-    if key_column is not None:
-        key = F.when(F.array_contains("header", key_column), _as_key(named_field(key_column))).otherwise(key)
     names = F.array_distinct("header")
-    payload = F.to_json(F.map_from_arrays(names, F.transform(names, lambda name: named_field(name))))
-    return numbered.withColumn("fields", F.transform(raw_fields(F.col("line_text")), unquote)).select(
-        "file_id", "row_number", key.alias("partition_key"), payload.alias("payload")
+    per_file = {
+        "names": names,
+        "places": F.transform(names, place_in_header),
+        "key_place": place_in_header(F.lit(key_column).cast("string")),
+    }
+    key_field = _as_key(unquote(F.get("written", "key_place")))
+    key = F.when(F.col("key_place").isNull(), _as_key(F.col("row_number"))).otherwise(key_field)
+    return (
+        record_lines(lines, per_file, numbered=True)
+        .withColumn("written", raw_fields(F.col("line_text")))
+        .withColumn("partition_key", key)
     )
 
 
@@ -49,16 +65,12 @@ def publish_rows(
     order_by: str = "log_id",
     fields: Sequence[str] = LOG_FIELDS,
 ) -> None:
-    """Publish a table under a key column, or raise ``PublishError``.
+    """Publish a table's ``fields`` under a key column, or raise ``PublishError``.
 
-    Each record carries the unique column ``order_by`` and its ``key_position`` in that order.
+    Each key's records follow the unique column ``order_by``, which is stored with them.
     """
     keyed = rows.withColumn("partition_key", _as_key(column(key_column)))
-    numbered = with_position(keyed, ["partition_key"], order_by, "key_position")
-    records = numbered.select(
-        column(order_by), "partition_key", "key_position", encode_fields(fields).alias("payload")
-    )
-    append_records(records, stream, shards, ["key_position"])
+    append_records(keyed, encode_fields(fields), stream, shards, [order_by], [order_by])
 
 
 def _as_key(value: Column) -> Column:

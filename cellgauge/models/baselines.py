@@ -23,7 +23,9 @@ def clipped_baselines(readings: DataFrame, deviations: float = 3) -> DataFrame:
     """
     signal = F.col("signal_strength").cast("double")
     levels = Histogram.of(area_signals(readings).distinct(), AREA_KEYS, signal).counts
-    sizes = levels.groupBy(*AREA_KEYS).agg(F.count("*").alias("levels"), F.sum("frequency").alias("readings"))
+    sizes = levels.groupBy(*AREA_KEYS).agg(
+        F.count("*").alias("levels"), F.sum("frequency").alias("readings")
+    )
     wide = Lookup(sizes.where(F.col("levels") > LEVELS_PER_ROW).drop("levels"), AREA_KEYS)
     if not wide.size_bytes:
         return _clip_in_rows(levels, deviations)
@@ -91,12 +93,15 @@ def _clip_in_rows(levels: DataFrame, deviations: float) -> DataFrame:
         return F.sqrt(F.try_divide(of["squares"], of["count"] - 1))
 
     def state(kept: Column, count_before: Column) -> Column:
-        return F.struct(kept.alias("kept"), moments(kept).alias("now"), count_before.alias("before"))
+        return F.struct(
+            kept.alias("kept"), moments(kept).alias("now"), count_before.alias("before")
+        )
 
     def clip(last: Column, _level: Column) -> Column:
         now = last["now"]
         near = F.filter(
-            last["kept"], lambda level: _is_near(level["value"], now["mean"], stddev(now), deviations)
+            last["kept"],
+            lambda level: _is_near(level["value"], now["mean"], stddev(now), deviations),
         )
         return F.when(now["count"] == last["before"], last).otherwise(state(near, now["count"]))
 
@@ -106,7 +111,9 @@ def _clip_in_rows(levels: DataFrame, deviations: float) -> DataFrame:
     )
     # Each pass but the last removes a level, so there are at most as many passes as levels.
     start = state(F.col("levels"), F.lit(-1).cast("bigint"))
-    clipped = areas.withColumn("final", F.aggregate("levels", start, clip, lambda last: last["now"]))
+    clipped = areas.withColumn(
+        "final", F.aggregate("levels", start, clip, lambda last: last["now"])
+    )
     return clipped.select(
         *AREA_KEYS,
         "readings",

@@ -46,7 +46,7 @@ def cluster_areas(readings: DataFrame, classes: int = 4, restarts: int = 3) -> D
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="raw").transform(areas)
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(vectors)
     points = scaler.transform(vectors)
-    kmeans = KMeans(k=classes, maxIter=100, tol=0.01, predictionCol="cluster_id")
+    kmeans = KMeans(k=classes, maxIter=100, tol=0.01, solver="row", predictionCol="cluster_id")
     models = [kmeans.setSeed(seed).fit(points) for seed in range(restarts)]
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).select(*areas.columns, "cluster_id")

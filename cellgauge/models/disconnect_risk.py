@@ -35,7 +35,9 @@ def labelled_readings(readings: DataFrame) -> DataFrame:
     """Each reading that has a signal and a status, once, with whether it is ``disconnected``."""
     status = F.col("network_status")
     known = readings.where(not_null("signal_strength") & (F.trim(status) != ""))
-    return distinct_readings(known, "signal_strength", is_disconnected(status).alias("disconnected"))
+    return distinct_readings(
+        known, "signal_strength", is_disconnected(status).alias("disconnected")
+    )
 
 
 def fit_risk_model(labelled: DataFrame) -> RiskModel:
@@ -58,7 +60,8 @@ def fit_risk_model(labelled: DataFrame) -> RiskModel:
     ).first()
     if outcomes < 2:
         return RiskModel(base_rate)
-    rows = VectorAssembler(inputCols=["signal"], outputCol="features").transform(counts.where(usable))
+    assembler = VectorAssembler(inputCols=["signal"], outputCol="features")
+    rows = assembler.transform(counts.where(usable))
     fitted = LogisticRegression(weightCol="weight", regParam=1e-5, tol=1e-5).fit(rows)
     return RiskModel(base_rate, fitted.intercept, float(fitted.coefficients[0]))
 

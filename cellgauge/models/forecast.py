@@ -31,9 +31,12 @@ def forecast_signal(readings: DataFrame, hours: int = 24) -> DataFrame:
         .groupBy("operator")
         .agg(
             F.count("*").alias("point_count"),
-            F.bit_count(F.bit_or(F.expr("shiftleft(1, int(pmod(hour, 24)))"))).alias("hours_of_day"),
+            F.size(F.collect_set(F.pmod("hour", F.lit(24)))).alias("hours_of_day"),
             *(F.avg(name).alias(f"mean_{name}") for name in values),
-            *(F.covar_pop(a, b).alias(_pair(a, b)) for a, b in combinations_with_replacement(values, 2)),
+            *(
+                F.covar_pop(a, b).alias(_pair(a, b))
+                for a, b in combinations_with_replacement(values, 2)
+            ),
         )
         .where((F.col("point_count") >= MIN_POINTS) & (F.col("hours_of_day") >= MIN_HOURS_OF_DAY))
     )
@@ -66,5 +69,7 @@ def _weight(term: str) -> Column:
 
 
 def _determinant(names: list[str]) -> Column:
-    (a, b, c), (d, e, f), (g, h, i) = ([F.col(_pair(row, name)) for name in names] for row in _TERMS)
+    (a, b, c), (d, e, f), (g, h, i) = (
+        [F.col(_pair(row, name)) for name in names] for row in _TERMS
+    )
     return a * (e * i - f * h) - b * (d * i - f * g) + c * (d * h - e * g)

@@ -64,12 +64,13 @@ def find_incidents(
             F.max("noise").alias("noise"),
         )
     )
+    duration = seconds_between(F.col("started_at"), F.col("ended_at"))
     drop = F.col("normal_signal") - F.col("avg_signal")
     return incidents.select(
         *_REGION,
         "started_at",
         "ended_at",
-        (seconds_between(F.col("started_at"), F.col("ended_at")) / MINUTE).alias("duration_minutes"),
+        (duration / MINUTE).alias("duration_minutes"),
         "postal_codes",
         "readings",
         "disconnected_share",
@@ -117,7 +118,9 @@ def _with_normal(cells: DataFrame, training: DataFrame) -> DataFrame:
 
     def estimate(amount: Column, over: Sequence[str], prior: Column, weight: int) -> Column:
         group = Window.partitionBy(*over)
-        return F.try_divide(F.sum(amount).over(group) + prior * weight, F.sum(count).over(group) + weight)
+        return F.try_divide(
+            F.sum(amount).over(group) + prior * weight, F.sum(count).over(group) + weight
+        )
 
     level, cycle, normal = F.col("level"), F.col("cycle"), F.col("normal")
     rest = total - level * count
@@ -128,6 +131,8 @@ def _with_normal(cells: DataFrame, training: DataFrame) -> DataFrame:
         .withColumn("level", estimate(total, AREA_KEYS, level, _LEVEL_PRIOR))
         .withColumn("cycle", estimate(rest, ["operator", "hour_of_day"], F.lit(0.0), _CYCLE_PRIOR))
         .withColumn("normal", level + estimate(rest, _HOUR, cycle, _CYCLE_PRIOR))
-        .withColumn("noise", F.sqrt(estimate(errors, ["operator"], F.lit(_NOISE_GUESS**2), _NOISE_PRIOR)))
+        .withColumn(
+            "noise", F.sqrt(estimate(errors, ["operator"], F.lit(_NOISE_GUESS**2), _NOISE_PRIOR))
+        )
     )
     return Lookup(model.select(*keys, "normal", "noise"), keys).attach(cells)

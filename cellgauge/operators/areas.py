@@ -18,13 +18,14 @@ def rank_operators(logs: DataFrame) -> DataFrame:
     named = logs.where(all_of(has_value(F.col(key)) for key in AREA_KEYS))
     totals = kpi_totals(named, AREA_KEYS).where(F.col("signal_count") > 0)
     area = Window.partitionBy("postal_code")
+    area_mean = F.sum("signal_sum").over(area) / F.sum("signal_count").over(area)
     strongest_first = area.orderBy(F.round(mean_signal(), 6).desc())
     return totals.select(
         "postal_code",
         "operator",
         F.col("signal_count").alias("row_count"),
         mean_signal().alias("avg_signal"),
-        (F.sum("signal_sum").over(area) / F.sum("signal_count").over(area)).alias("area_avg_signal"),
+        area_mean.alias("area_avg_signal"),
         F.rank().over(strongest_first).cast("bigint").alias("signal_rank"),
     )
 

@@ -11,7 +11,7 @@ from cellgauge.operators.cleaning import distinct_readings
 from cellgauge.operators.joins import Lookup
 from cellgauge.operators.ordering import top_per_group, with_position
 from cellgauge.operators.profile import stack_measures
-from cellgauge.operators.quantiles import QUARTILES, Histogram
+from cellgauge.operators.quantiles import QUARTILES, exact_quantiles
 from cellgauge.workspace import materialize_sized
 
 _NORMAL_95 = 1.96
@@ -38,18 +38,18 @@ def box_statistics(df: DataFrame, x: str, y: str) -> DataFrame:
 
     The whiskers end at the last values within 1.5 interquartile ranges of the box.
     """
-    histogram = Histogram.of(df.withColumn("_x", column(x)), ["_x"], measure(df, y))
-    boxes = Lookup(histogram.quantiles(QUARTILES), ["_x"])
+    values = df.select(column(x).alias("_x"), measure(df, y).alias("value"))
+    boxes = Lookup(exact_quantiles(values, ["_x"], QUARTILES), ["_x"])
     reach = (F.col("p75") - F.col("p25")) * _FENCE_IQRS + _FENCE_TOLERANCE
     value = F.col("value")
     inside = value.between(F.col("p25") - reach, F.col("p75") + reach)
     return (
-        boxes.attach(histogram.counts)
+        boxes.attach(values)
         .groupBy("_x", "value_count", *QUARTILES)
         .agg(
             F.min(F.when(inside, value)).alias("lower_whisker"),
             F.max(F.when(inside, value)).alias("upper_whisker"),
-            F.sum(F.when(inside, 0).otherwise(F.col("frequency"))).alias("outlier_count"),
+            F.count_if(~inside).alias("outlier_count"),
         )
         .withColumnRenamed("_x", x)
     )
@@ -85,7 +85,9 @@ def scatter_grid(readings: DataFrame, signal_step: int = 5, precision_step: int
         floor_to(signal, signal_step).alias("signal_from"),
         floor_to(precision, precision_step).alias("precision_from"),
     )
-    grid = cells.groupBy("operator", "signal_from", "precision_from").agg(F.count("*").alias("readings"))
+    grid = cells.groupBy("operator", "signal_from", "precision_from").agg(
+        F.count("*").alias("readings")
+    )
     total = F.sum("readings").over(Window.partitionBy("operator"))
     return grid.withColumn("operator_share", F.col("readings") / total)
 
@@ -95,6 +97,8 @@ def sample_per_operator(readings: DataFrame, size: int = 500, seed: int = 0) ->
 
     The readings whose ids hash lowest are drawn, so order and layout of the input do not matter.
     """
-    once = distinct_readings(readings, "operator", "measured_at", "signal_strength", "gps_precision")
+    once = distinct_readings(
+        readings, "operator", "measured_at", "signal_strength", "gps_precision"
+    )
     lottery = [F.xxhash64(F.lit(seed), "reading_id"), F.col("reading_id")]
     return top_per_group(once, ["operator"], lottery, size, "draw").drop("draw")

@@ -68,7 +68,9 @@ def failed_checks(logs: DataFrame) -> Column:
         "precission": measure(logs, "precission") >= 0,
         "status": ~is_missing(F.col("status")),
     }
-    return F.concat_ws(",", *(F.when(check, None).otherwise(name) for name, check in passed.items()))
+    return F.concat_ws(
+        ",", *(F.when(check, None).otherwise(name) for name, check in passed.items())
+    )
 
 
 def _is_filled(field: T.StructField, extended: bool) -> Column:

@@ -16,7 +16,9 @@ _SALTED_KEYS = 10_000
 _STREAM_SALTS = 16
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join on same-named keys, where null matches null, and keep the left side's key columns."""
     renamed = {key: f"_key{place}" for place, key in enumerate(keys)}
     same = all_of(column(key).eqNullSafe(F.col(other)) for key, other in renamed.items())

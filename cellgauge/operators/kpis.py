@@ -79,7 +79,9 @@ def regional_kpis(readings: DataFrame, start: datetime, end: datetime, region: s
         & (measured_at < F.lit(end))
         & F.col("postal_code").startswith(region)
     )
-    once = distinct_readings(chosen, *AREA_KEYS, "signal_strength", "gps_precision", "network_status")
+    once = distinct_readings(
+        chosen, *AREA_KEYS, "signal_strength", "gps_precision", "network_status"
+    )
     per_area = kpi_totals(once, AREA_KEYS, READING_SHAPE)
     totals = per_area.groupBy("operator").agg(F.count("*").alias("postal_codes"), *added_totals())
     count, *means = reading_kpis()

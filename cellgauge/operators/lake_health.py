@@ -3,13 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellgauge.functions.columns import not_null
 from cellgauge.functions.measures import finite, is_plausible_signal
 from cellgauge.functions.text import is_missing, is_postal_code
 from cellgauge.functions.time import HOUR, ingest_hour_start, slot_number
 from cellgauge.operators.joins import Lookup
-from cellgauge.schema import AREA_KEYS, INGEST_COLUMNS, INGEST_DAY
+from cellgauge.schema import AREA_KEYS, INGEST_COLUMNS, INGEST_DAY, LAKE_MEASURES
 from cellgauge.workspace import materialize
 
+_CONTENT = (*AREA_KEYS, *LAKE_MEASURES)
+
 
 def daily_history(lake: DataFrame) -> DataFrame:
     """One row per ingest day, operator and postal code, with unweighted means of the batches."""
@@ -71,37 +74,44 @@ def missing_hours(lake: DataFrame) -> DataFrame:
 def find_replays(lake: DataFrame) -> DataFrame:
     """Per file, the lowest ``file_id`` that holds the same rows, and whether that is another file.
 
-    Files are compared by the sum of their rows' SHA-256 digests. That ignores row order and
-    needs neither a file's rows nor a batch's copies in one task.
+    Files are matched by sums of their rows' hashes, and the matches are then checked row by row.
+    Neither step needs a file's rows, or a batch's copies, in one task.
     """
-    # Adding zero turns -0.0 into 0.0, which is the same number.
-    means = [(F.col(name) + 0.0).alias(name) for name in ("avg_signal", "avg_precission")]
-    digest = F.sha2(F.to_json(F.struct(*AREA_KEYS, *means, "count_status")), 256)
-    sums = [
-        F.sum(F.conv(F.substring("digest", start, 16), 16, 10).cast("decimal(38,0)"))
-        for start in range(1, 64, 16)
-    ]
-    contents = materialize(
-        lake.select("file_id", digest.alias("digest"))
-        .groupBy("file_id")
-        .agg(F.count("*").alias("lake_rows"), F.concat_ws(":", F.count("*"), *sums).alias("content"))
+    files = materialize(
+        lake.groupBy("file_id").agg(
+            F.count("*").alias("lake_rows"), _fingerprint().alias("content")
+        )
     )
     originals = (
-        contents.groupBy("content")
+        files.groupBy("content")
         .agg(F.min("file_id").alias("original"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
+    matched = Lookup(originals, ["content"]).attach(files, "left")
+    _confirm_copies(
+        lake, matched.where(not_null("original")).select("file_id", "original", "copies")
+    )
     kept = F.coalesce("original", "file_id")
-    return (
-        Lookup(originals, ["content"])
-        .attach(contents, "left")
-        .select(
-            "file_id",
-            "lake_rows",
-            kept.alias("kept_file_id"),
-            (kept != F.col("file_id")).alias("is_replay"),
-        )
+    is_replay = (kept != F.col("file_id")).alias("is_replay")
+    return matched.select("file_id", "lake_rows", kept.alias("kept_file_id"), is_replay)
+
+
+def _fingerprint() -> Column:
+    """128 bits that depend on a group's rows but not on their order."""
+    # A hash skips nulls, so where they are is hashed as well.
+    row = [*_CONTENT, *(F.isnull(name) for name in _CONTENT)]
+    sums = (F.sum(F.xxhash64(F.lit(seed), *row).cast("decimal(28,0)")) for seed in (1, 2))
+    return F.concat_ws(":", *sums)
+
+
+def _confirm_copies(lake: DataFrame, copies: DataFrame) -> None:
+    """Raise unless every row of a set of copies is in each of the set's files."""
+    rows = Lookup(copies, ["file_id"]).attach(lake)
+    holders = rows.groupBy("original", "copies", *_CONTENT).agg(
+        F.count_distinct("file_id").alias("files")
     )
+    if stray := holders.where(F.col("files") != F.col("copies")).first():
+        raise RuntimeError(f"file {stray.original} shares its fingerprint with a different file")
 
 
 def _sorted_spans(first: Column, last: Column) -> Column:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellgauge.functions.columns import column, columns
-from cellgauge.operators.joins import join_on
 from cellgauge.workspace import shuffle_partitions
 
 ROWS_PER_SLICE = 250_000
@@ -24,7 +23,7 @@ def running_total(
 ) -> DataFrame:
     """Add ``running_total`` and ``group_total``: ``amount`` summed up to each row, and in all.
 
-    ``order_by`` must be unique within a group. ``rows`` is an upper bound on the size of ``df``,
+    ``order_by`` is unique in a group, and never null. ``rows`` bounds the size of ``df``, and is
     counted if not given. A large ``df`` is read several times, so it should be a stored table.
     """
     edges = _slice_edges(df, order_by, df.count() if rows is None else rows)
@@ -37,24 +36,24 @@ def running_total(
 
     slicer = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol="_place", outputCol="_slice")
     sliced = slicer.transform(df.withColumn("_place", _place(df, order_by))).drop("_place")
-    sliced = sliced.withColumn("_slice", F.col("_slice").cast("int"))
-    cell = [*keys, "_slice"]
-    group = Window.partitionBy(*columns(keys))
-    size = F.col("_size")
-    offsets = (
-        sliced.groupBy(*columns(cell))
-        .agg(F.sum(amount).alias("_size"))
-        .select(
-            *columns(cell),
-            (_sum_so_far(size, group.orderBy("_slice")) - size).alias("_before"),
-            F.sum(size).over(group).alias("group_total"),
-        )
+    sliced = sliced.withColumns({"_slice": F.col("_slice").cast("int"), "_amount": amount})
+    cell, group = columns([*keys, "_slice"]), Window.partitionBy(*columns(keys))
+    size = F.sum("_amount")
+    # Each slice of a group is opened by a row that carries the total of the slices before it.
+    openers = sliced.groupBy(*cell).agg(
+        (_sum_so_far(size, group.orderBy("_slice")) - size).alias("_before"),
+        F.sum(size).over(group).alias("_total"),
     )
-    within = _sum_so_far(amount, Window.partitionBy(*columns(cell)).orderBy(column(order_by)))
+    in_order = Window.partitionBy(*cell).orderBy(F.isnull("_total"), column(order_by))
+    totals = {
+        "running_total": _sum_so_far(F.coalesce("_before", "_amount"), in_order),
+        "group_total": _sum_so_far(F.col("_total"), in_order),
+    }
     return (
-        join_on(sliced, offsets, cell)
-        .withColumn("running_total", F.col("_before") + within)
-        .drop("_slice", "_before")
+        sliced.unionByName(openers, allowMissingColumns=True)
+        .withColumns(totals)
+        .where(F.isnull("_total"))
+        .drop("_slice", "_amount", "_before", "_total")
     )
 
 

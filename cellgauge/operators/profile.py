@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from cellgauge.functions.columns import column, columns, row_bytes
 from cellgauge.functions.measures import measure, parse_measure
-from cellgauge.operators.quantiles import QUARTILES, Histogram
+from cellgauge.operators.quantiles import QUARTILES, exact_quantiles
 
 
 def preview(df: DataFrame, order_by: Sequence[str] = (), count: int = 5) -> DataFrame:
@@ -55,7 +55,7 @@ def stack_measures(
 
 
 def value_counts(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The ``frequency`` of each ``column_value``, as text, in each ``column_name``; null included."""
+    """The ``frequency`` of each ``column_value``, as text or null, in each ``column_name``."""
     texts = {name: column(name).cast("string") for name in names}
     cells = _stack(df, texts, "column_name", "column_value")
     return cells.groupBy("column_name", "column_value").agg(F.count("*").alias("frequency"))
@@ -68,7 +68,9 @@ def distinct_values(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def distinct_counts(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """The exact number of different values in each named column, null counting as one."""
-    counts = value_counts(df, names).groupBy("column_name").agg(F.count("*").alias("distinct_count"))
+    counts = value_counts(df, names).groupBy("column_name").agg(
+        F.count("*").alias("distinct_count")
+    )
     return _for_every_column(counts, names, ["distinct_count"])
 
 
@@ -113,17 +115,19 @@ def text_statistics(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def numeric_statistics(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of each column's finite values."""
+    """Count, mean, sample deviation, extremes and exact quartiles of each named column."""
     values = stack_measures(df, names, "column_name")
     moments = values.groupBy("column_name").agg(
         F.count("value").alias("value_count"),
         F.avg("value").alias("mean_value"),
         F.stddev_samp("value").alias("stddev_value"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
     )
-    histogram = Histogram.of(values, ["column_name"], F.col("value"))
-    spread = histogram.quantiles({"min_value": 0.0, **QUARTILES, "max_value": 1.0})
-    statistics = moments.join(F.broadcast(spread.drop("value_count")), "column_name", "left")
-    return _for_every_column(statistics, names, ["value_count"])
+    quartiles = exact_quantiles(values, ["column_name"], QUARTILES).drop("value_count")
+    statistics = moments.join(F.broadcast(quartiles), "column_name", "left")
+    in_order = statistics.select(*moments.columns[:-1], *QUARTILES, "max_value")
+    return _for_every_column(in_order, names, ["value_count"])
 
 
 def column_statistics(df: DataFrame) -> DataFrame:
@@ -135,7 +139,9 @@ def column_statistics(df: DataFrame) -> DataFrame:
 def _stack(
     df: DataFrame, values: dict[str, Column], label: str, name: str, keep: Sequence[str] = ()
 ) -> DataFrame:
-    wide = df.select(*columns(keep), *(value.alias(f"_{i}") for i, value in enumerate(values.values())))
+    wide = df.select(
+        *columns(keep), *(value.alias(f"_{i}") for i, value in enumerate(values.values()))
+    )
     labelled = [F.col(f"_{i}").alias(text) for i, text in enumerate(values)]
     return wide.unpivot(columns(keep), labelled, label, name)
 

@@ -11,11 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellgauge.functions.columns import columns
+from cellgauge.operators.joins import Lookup
 from cellgauge.operators.ordering import running_total
 from cellgauge.workspace import materialize_sized
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
+# A bracket reaches four times the sketch's greatest error, in rank, to either side of a quantile.
+_ACCURACY = 2000
+_BRACKET = 4 / _ACCURACY
+
 
 @dataclass(frozen=True)
 class Histogram:
@@ -28,7 +33,9 @@ class Histogram:
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], value: Column) -> "Histogram":
         """Count the values of ``df`` into the column ``frequency`` and store the counts."""
-        counts = df.groupBy(*columns(keys), value.alias("value")).agg(F.count("*").alias("frequency"))
+        counts = df.groupBy(*columns(keys), value.alias("value")).agg(
+            F.count("*").alias("frequency")
+        )
         stored, rows = materialize_sized(counts.where(F.col("value").isNotNull()), F.count("*"))
         return cls(stored, keys, rows)
 
@@ -51,6 +58,36 @@ class Histogram:
         )
 
 
+def exact_quantiles(
+    values: DataFrame, keys: Sequence[str], wanted: Mapping[str, float]
+) -> DataFrame:
+    """:meth:`Histogram.quantiles` of the column ``value``, shuffling about 1% of a large group.
+
+    A first pass brackets each quantile with a sketch whose error in rank is bounded. In the second,
+    the values between two brackets are counted as one, which moves no value inside a bracket.
+    """
+    ranks = [
+        min(max(p + side * _BRACKET, 0.0), 1.0) for p in sorted(wanted.values()) for side in (-1, 1)
+    ]
+    brackets = (
+        values.groupBy(*columns(keys))
+        .agg(
+            F.count("value").alias("_size"),
+            F.percentile_approx("value", ranks, _ACCURACY).alias("_edges"),
+        )
+        .where(F.col("_size") >= _ACCURACY)
+        .drop("_size")
+    )
+    value, edges = F.col("value"), F.col("_edges")
+    # Each value is lowered into the last bracket that begins at or below it.
+    lowered = [
+        F.when(value >= edges[n], F.least(value, edges[n + 1])) for n in range(0, len(ranks), 2)
+    ]
+    narrowed = F.coalesce(*reversed(lowered), edges[0], value)
+    bracketed = Lookup(brackets, keys).attach(values.where(value.isNotNull()), "left")
+    return Histogram.of(bracketed, keys, narrowed).quantiles(wanted)
+
+
 def _quantile(probability: float) -> Column:
     position = (F.col("group_total") - 1) * probability
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellgauge.functions.json import blank_strings, is_empty_object, parse_object
+from cellgauge.functions.json import blank_strings, is_empty_object, parse_payload, parsed_object
 from cellgauge.functions.measures import parse_measure
 from cellgauge.functions.time import HOUR, slot_start
 from cellgauge.schema import AREA_KEYS, BATCH_SECONDS, LOG_FIELDS
@@ -30,7 +30,7 @@ def with_record(records: DataFrame, names: Sequence[str]) -> DataFrame:
     A missing field is null, and a value that is not a string gives its JSON text.
     """
     shape = T.StructType([T.StructField(name, T.StringType()) for name in names])
-    return records.withColumn("record", _once(parse_object(F.col("payload"), shape)))
+    return _with_object(records, shape)
 
 
 def decode(records: DataFrame, names: Sequence[str] = LOG_FIELDS) -> DataFrame:
@@ -50,12 +50,13 @@ def field_report(records: DataFrame) -> DataFrame:
 
     Integers mixed with other numbers are ``double``; any other mixture is ``string``.
     """
-    objects = records.where(parse_object(F.col("payload"), T.StructType()).isNotNull())
-    # Without their strings most payloads are alike, so few are left to be taken apart.
-    outlines = objects.groupBy(blank_strings(F.col("payload")).alias("outline")).count()
-    fields = outlines.select("count", _once(F.from_json("outline", _TEXT_MAP)).alias("fields"))
-    fields = fields.withColumn("field_name", F.explode(F.array_distinct(F.map_keys("fields"))))
-    kinds = fields.withColumn("kind", _kind(F.col("fields")[F.col("field_name")]))
+    # Without their strings most payloads are alike, so few are left to be parsed.
+    outlines = records.groupBy(blank_strings(F.col("payload")).alias("payload")).count()
+    kinds = (
+        _with_object(outlines, _TEXT_MAP)
+        .withColumn("field_name", F.explode(F.array_distinct(F.map_keys("record"))))
+        .withColumn("kind", _kind(F.col("record")[F.col("field_name")]))
+    )
     seen = F.sort_array(F.collect_set("kind"))
     field_type = (
         F.when(F.size(seen) == 1, F.get(seen, 0))
@@ -79,9 +80,11 @@ def schema_of(report: DataFrame) -> T.StructType:
     return T.StructType([T.StructField(row.field_name, _READ_AS[row.field_type]) for row in fields])
 
 
-def infer_schema(records: DataFrame) -> T.StructType:
-    """The schema of all payloads, so that a field seen only once is part of it."""
-    return schema_of(field_report(records))
+def infer_text_schema(records: DataFrame) -> T.StructType:
+    """The schema that reads every field of all payloads as text. Finding it skips their values."""
+    layouts = records.select(F.json_object_keys("payload").alias("names")).distinct()
+    names = layouts.select(F.explode("names").alias("field_name")).distinct()
+    return schema_of(names.withColumn("field_type", F.lit("string")))
 
 
 def hourly_throughput(records: DataFrame) -> DataFrame:
@@ -107,7 +110,7 @@ def hourly_throughput(records: DataFrame) -> DataFrame:
 
 
 def batch_mean_bias(records: DataFrame) -> DataFrame:
-    """Each operator's true mean signal beside the mean of its lake rows' means, as charts show it."""
+    """Each operator's true mean signal beside the mean of its batch means, which charts show."""
     fields = with_record(records, [*AREA_KEYS, "signal"]).select("arrived_at", "record.*")
     cells = (
         fields.withColumn("signal", parse_measure(F.col("signal")))
@@ -123,9 +126,10 @@ def batch_mean_bias(records: DataFrame) -> DataFrame:
     )
 
 
-def _once(value: Column) -> Column:
-    """Produce a value from a generator, so that later filters use it instead of recomputing it."""
-    return F.explode(F.array(value))
+def _with_object(records: DataFrame, shape: T.StructType | T.MapType) -> DataFrame:
+    # Coming from a generator, the parse is not copied into the filters that follow.
+    parsed = F.explode(F.array(parse_payload(F.col("payload"), shape)))
+    return records.withColumn("record", parsed).withColumn("record", parsed_object(F.col("record")))
 
 
 def _kind(text: Column) -> Column:

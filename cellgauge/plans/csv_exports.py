@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cellgauge.jobs.end_to_end import run_flow
 from cellgauge.jobs.log_reports import profile_logs, report_kpis
-from cellgauge.jobs.producer import csv_records, publish_csv
+from cellgauge.jobs.producer import keyed_records, publish_csv
 from cellgauge.operators.records import with_record
 from cellgauge.plans import duck
 from cellgauge.schema import LOG_FIELDS
@@ -83,7 +83,8 @@ def csv_to_stream_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_partition_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's key when keyed by activity; files without that field use the row number."""
-    return csv_records(read_lines(spark, _location(data_dir)), "activity").drop("payload")
+    records = keyed_records(read_lines(spark, _location(data_dir)), "activity")
+    return records.select("file_id", "row_number", "partition_key")
 
 
 RECORD_PARTITION_KEY_SQL = f"""
@@ -97,7 +98,9 @@ FROM {_RECORDS}
 def csv_to_lake_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the files through stream, lake and catalog, and return each operator's true KPIs."""
     folder = new_folder(spark, "flow")
-    places = {name: files.join(folder, name) for name in ("stream", "lake", "checkpoints", "result")}
+    places = {
+        name: files.join(folder, name) for name in ("stream", "lake", "checkpoints", "result")
+    }
     with temporary_name(spark) as table:
         return run_flow(spark, _location(data_dir), table=table, **places)
 

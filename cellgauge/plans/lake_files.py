@@ -9,13 +9,7 @@ from cellgauge.jobs.dashboard import FIGURES_SCHEMA, refresh_dashboard
 from cellgauge.jobs.lake_maintenance import compact_lake
 from cellgauge.schema import INGEST_COLUMNS, STORED_COLUMNS
 from cellgauge.sources import files
-from cellgauge.sources.bucket import (
-    FolderBucket,
-    LakeFiles,
-    TableBucket,
-    ingest_columns_of_key,
-    list_files,
-)
+from cellgauge.sources.bucket import FolderBucket, LakeFiles, TableBucket, list_files, read_lake
 from cellgauge.sources.catalog import register_lake, temporary_name
 from cellgauge.sources.hourly_lake import to_plain_names
 from cellgauge.sources.tables import empty_table, load_table, store, table_path
@@ -24,17 +18,13 @@ from cellgauge.workspace import new_folder
 _PREFIX = "processed-data/"
 _DASHBOARD_HOUR = f"{_PREFIX}ingest_year=2025/ingest_month=05/ingest_day=13/ingest_hour=12/"
 _FIRST_CRAWL = datetime(2025, 5, 13, 12, tzinfo=UTC)
+_KNOWN_COLUMNS = ("object_key", *INGEST_COLUMNS, *STORED_COLUMNS)
 
 
 def _bucket(spark: SparkSession, data_dir: str) -> TableBucket:
     return TableBucket(load_table(spark, data_dir, "lake_objects"))
 
 
-def _as_lake_table(rows: DataFrame) -> DataFrame:
-    located = to_plain_names(rows).withColumns(ingest_columns_of_key())
-    return located.select("object_key", *INGEST_COLUMNS, *STORED_COLUMNS)
-
-
 def lake_file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake's Parquet files with their folders and sizes."""
     return list_files(_bucket(spark, data_dir), _PREFIX)
@@ -49,14 +39,14 @@ FROM lake_objects WHERE object_key LIKE 'processed-data/%.parquet'
 
 def lake_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all readable lake files as one table, decoded straight from the archive."""
-    return _as_lake_table(LakeFiles(_bucket(spark, data_dir), _PREFIX).rows())
+    return read_lake(_bucket(spark, data_dir), _PREFIX).select(*_KNOWN_COLUMNS)
 
 
 def parquet_tolerant_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the whole bucket to a folder, and read its sound files with Spark's own reader."""
     folder = new_folder(spark, "bucket")
     _bucket(spark, data_dir).restore(folder)
-    return _as_lake_table(LakeFiles(FolderBucket(spark, folder)).rows())
+    return read_lake(FolderBucket(spark, folder)).select(*_KNOWN_COLUMNS)
 
 
 def lake_unreadable_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from cellgauge.operators import charts, lake_health, profile, sketches
 from cellgauge.operators.bootstrap import bootstrap_intervals
 from cellgauge.plans import duck
 from cellgauge.plans.catch_up import catch_up_on
-from cellgauge.schema import INGEST_COLUMNS, LAKE_MEASURES
+from cellgauge.schema import LAKE_MEASURES
 from cellgauge.sources import files
 from cellgauge.sources.catalog import register_lake, run_sql, temporary_name
 from cellgauge.sources.hourly_lake import to_stored_names, write_hours
@@ -17,7 +17,8 @@ from cellgauge.streaming.lake_summary import read_lake_summary, start_lake_summa
 from cellgauge.workspace import new_folder
 
 _MEAN_SIGNAL_QUESTION = """
-SELECT operator, avg(`avg_signal_#0`) FILTER (WHERE abs(`avg_signal_#0`) < double('inf')) AS avg_signal
+SELECT operator,
+       avg(`avg_signal_#0`) FILTER (WHERE abs(`avg_signal_#0`) < double('inf')) AS avg_signal
 FROM {table}
 GROUP BY operator
 """
@@ -98,7 +99,9 @@ GROUP BY ALL
 
 def category_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars of mean status count and mean precision per operator, with 95% intervals."""
-    return charts.category_means(_lake(spark, data_dir), "operator", ["count_status", "avg_precission"])
+    return charts.category_means(
+        _lake(spark, data_dir), "operator", ["count_status", "avg_precission"]
+    )
 
 
 def lake_operator_charts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,7 +249,9 @@ SELECT operator, avg(avg_signal) AS avg_signal FROM {_FINITE_LAKE} GROUP BY oper
 def stream_lake_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the lake as a stream, and return the operator summary that was published last."""
     job = catch_up_on(spark, data_dir, "kpi_lake", "lake-summary")
-    start_lake_summary(spark, job.source, job.output, job.run, stored_names=False).awaitTermination()
+    start_lake_summary(
+        spark, job.source, job.output, job.run, stored_names=False
+    ).awaitTermination()
     return read_lake_summary(spark, job.output)
 
 

@@ -9,8 +9,9 @@ from cellgauge.jobs.producer import publish_rows
 from cellgauge.operators import areas, cleaning, kpis, profile, sketches
 from cellgauge.operators.aggregate import aggregate
 from cellgauge.plans import duck
-from cellgauge.schema import LOG_CATEGORIES, LOG_FIELDS
+from cellgauge.schema import LOG_CATEGORIES, LOG_FIELDS, RECORD_SCHEMA
 from cellgauge.sources import files
+from cellgauge.sources.record_stream import with_key_position
 from cellgauge.sources.tables import load_table, read_table
 from cellgauge.workspace import materialize, new_folder
 
@@ -307,5 +308,7 @@ def publish_keyed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the rows to eight shards by postal code, and return what the stream holds."""
     stream = new_folder(spark, "stream")
     publish_rows(_logs(spark, data_dir), stream, "postal_code", shards=8)
-    schema = "log_id bigint, partition_key string, shard int, key_position bigint, payload string"
-    return read_table(spark, stream, schema).withColumnRenamed("partition_key", "record_key")
+    records = read_table(spark, stream, f"{RECORD_SCHEMA}, log_id bigint, shard int")
+    return with_key_position(records).select(
+        "log_id", F.col("partition_key").alias("record_key"), "shard", "key_position", "payload"
+    )

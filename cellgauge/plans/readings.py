@@ -145,6 +145,16 @@ def area_quality_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_areas(_readings(spark, data_dir))
 
 
+AREA_FEATURES_SQL = f"""
+SELECT postal_code, avg(signal_strength) AS avg_signal, avg(gps_precision) AS avg_precision,
+       avg(({duck.is_disconnected("network_status")})::INT) AS disconnected_share
+FROM {duck.READINGS}
+WHERE postal_code IS NOT NULL AND signal_strength IS NOT NULL AND network_status IS NOT NULL
+  AND isfinite(gps_precision)
+GROUP BY postal_code HAVING count(*) >= 5
+"""
+
+
 def disconnect_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk of disconnection of readings from 26 May 2025 on, learnt from earlier ones."""
     return score_later_readings(_readings(spark, data_dir), _midnight("2025-05-26"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellgauge.functions.time import ingest_hour_start, padded_ingest_columns
+from cellgauge.jobs.stream_schema import infer_stream_schema
 from cellgauge.operators import records
 from cellgauge.plans import duck
 from cellgauge.plans.catch_up import catch_up_on
@@ -26,7 +27,7 @@ def _measure(field: str) -> str:
 
 def json_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that occur in the payloads, their types, and how often each is filled."""
-    return records.field_report(load_table(spark, data_dir, _TABLE))
+    return infer_stream_schema(spark, table_path(data_dir, _TABLE), new_folder(spark, "schema"))
 
 
 JSON_INFER_SCHEMA_SQL = f"""
@@ -111,7 +112,9 @@ def stream_restart_from_checkpoint(spark: SparkSession, data_dir: str) -> DataFr
     The stop falls at the mean time of arrival, and so usually in the middle of a batch.
     """
     folder = new_folder(spark, "restart")
-    stream, lake, checkpoints = (files.join(folder, name) for name in ("stream", "lake", "checkpoints"))
+    stream, lake, checkpoints = (
+        files.join(folder, name) for name in ("stream", "lake", "checkpoints")
+    )
     retained = load_table(spark, data_dir, _TABLE)
     arrival = F.col("arrived_at").cast("double")
     stop = F.lit(retained.agg(F.avg(arrival)).first()[0])

@@ -23,7 +23,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LISTING = pa.schema(
     {"object_key": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "size_bytes": pa.int64()}
 )
-_COLUMN = pa.struct({"column_name": pa.string(), "data_type": pa.string(), "type_json": pa.string()})
+_COLUMN = pa.struct(
+    {"column_name": pa.string(), "data_type": pa.string(), "type_json": pa.string()}
+)
 _FINDINGS = pa.schema({"error": pa.string(), "row_count": pa.int64(), "columns": pa.list_(_COLUMN)})
 INVENTORY = pa.unify_schemas([LISTING, _FINDINGS])
 
@@ -81,7 +83,9 @@ def inspect_files(listing: _Batches, root: str | None, read_pages: bool) -> _Bat
         else:
             keys = batch["object_key"].to_pylist()
             sources = (system.open_input_file(posixpath.join(base, key)) for key in keys)
-        found = pa.RecordBatch.from_pylist([_inspect(one, read_pages) for one in sources], _FINDINGS)
+        found = pa.RecordBatch.from_pylist(
+            [_inspect(one, read_pages) for one in sources], _FINDINGS
+        )
         listed = batch.select(LISTING.names).cast(LISTING)
         yield pa.RecordBatch.from_arrays(listed.columns + found.columns, schema=INVENTORY)
 

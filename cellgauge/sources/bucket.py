@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
+from cellgauge.functions.columns import columns
 from cellgauge.operators.joins import Lookup
-from cellgauge.schema import INGEST_COLUMNS
+from cellgauge.schema import INGEST_COLUMNS, STORED_COLUMNS
 from cellgauge.sources import arrow_files, files
+from cellgauge.sources.hourly_lake import to_plain_names
 from cellgauge.sources.tables import empty_table
 from cellgauge.workspace import materialize_sized
 
@@ -31,7 +33,7 @@ class SchemaConflictError(ValueError):
 
 
 class Bucket(ABC):
-    """Files addressed by key. A prefix is a folder, with or without its closing slash, or a file."""
+    """Files by key. A prefix names one file, or a folder with or without its closing slash."""
 
     @abstractmethod
     def listing(self, prefix: str) -> DataFrame:
@@ -66,7 +68,9 @@ class FolderBucket(Bucket):
 
     def inventory(self, prefix: str) -> DataFrame:
         inspect = partial(arrow_files.inspect_files, root=self.root, read_pages=self.read_pages)
-        spread = self.listing(prefix).repartition(self.spark.sparkContext.defaultParallelism, _key())
+        spread = self.listing(prefix).repartition(
+            self.spark.sparkContext.defaultParallelism, _key()
+        )
         return spread.mapInArrow(inspect, from_arrow_schema(arrow_files.INVENTORY))
 
     def scan(self, prefix: str, schema: T.StructType) -> DataFrame:
@@ -100,8 +104,12 @@ class TableBucket(Bucket):
 
     def restore(self, root: str) -> int:
         """Write every object as a file under ``root``, and return how many there were."""
-        write = partial(arrow_files.write_files, root=files.qualified(self.objects.sparkSession, root))
-        written = self.objects.select("object_key", "file_bytes").mapInArrow(write, "written bigint")
+        write = partial(
+            arrow_files.write_files, root=files.qualified(self.objects.sparkSession, root)
+        )
+        written = self.objects.select("object_key", "file_bytes").mapInArrow(
+            write, "written bigint"
+        )
         return written.agg(F.sum("written")).first()[0] or 0
 
     def _under(self, prefix: str) -> DataFrame:
@@ -199,10 +207,23 @@ class LakeFiles:
         rows = self.bucket.scan(self.prefix, schema)
         if self.skipped and isinstance(self.bucket, FolderBucket) and self.bucket.read_pages:
             # Spark's reader keeps the rows that come before the damage in a file.
-            return Lookup(self.unreadable.select("object_key"), ["object_key"]).attach(rows, "left_anti")
+            damaged = Lookup(self.unreadable.select("object_key"), ["object_key"])
+            return damaged.attach(rows, "left_anti")
         return rows
 
 
+def read_lake(bucket: Bucket, prefix: str = "") -> DataFrame:
+    """The readable lake files under a prefix as one table; the others are counted in the log.
+
+    Each row has its file's ``object_key`` and hour, the lake's known columns under their plain
+    names, and any further columns that some file holds.
+    """
+    rows = to_plain_names(LakeFiles(bucket, prefix).rows()).withColumns(ingest_columns_of_key())
+    return rows.select(
+        *columns(dict.fromkeys(["object_key", *INGEST_COLUMNS, *STORED_COLUMNS, *rows.columns]))
+    )
+
+
 def _key() -> Column:
     return F.col("object_key")
 

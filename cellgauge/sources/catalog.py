@@ -27,16 +27,18 @@ def register_lake(
     """
     if schema is None:
         schema = LakeFiles(FolderBucket(spark, lake)).schema()
-    table = table_identifier(f"{name}_files")
+    table, location = table_identifier(f"{name}_files"), files.qualified(spark, lake)
     if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).description != location:
+            raise ValueError(f"{table} exists, and is not the lake at {location}")
         _add_columns(spark, table, schema)
     else:
         first_columns = schema if schema.fields else stored_schema(AREA_KEYS + LAKE_MEASURES)
         spark.sql(
             f"CREATE TABLE {table} ({with_ingest_columns(first_columns.toNullable()).toDDL()}) "
             f"USING parquet PARTITIONED BY ({', '.join(INGEST_COLUMNS)}) "
-            "OPTIONS (ignoreCorruptFiles 'true') LOCATION :lake",
-            {"lake": files.qualified(spark, lake)},
+            "OPTIONS (ignoreCorruptFiles 'true') LOCATION :lake COMMENT :lake",
+            {"lake": location},
         )
     if files.exists(spark, lake):
         with default_settings(spark, {"spark.sql.hive.gatherFastStats": "false"}):
@@ -47,20 +49,15 @@ def register_lake(
     )
 
 
-def unregister_lake(spark: SparkSession, name: str) -> None:
-    """Take a lake out of the catalog. The table is external, so its files stay."""
-    spark.sql(f"DROP VIEW IF EXISTS {table_identifier(name)}")
-    spark.sql(f"DROP TABLE IF EXISTS {table_identifier(f'{name}_files')}")
-
-
 @contextmanager
 def temporary_name(spark: SparkSession) -> Iterator[str]:
-    """An unused table name, which is unregistered again at the end of the block."""
+    """An unused name for a lake. It leaves the catalog after the block; the files stay."""
     name = f"kpi_lake_{uuid.uuid4().hex}"
     try:
         yield name
     finally:
-        unregister_lake(spark, name)
+        spark.sql(f"DROP VIEW IF EXISTS {name}")
+        spark.sql(f"DROP TABLE IF EXISTS {name}_files")
 
 
 def run_sql(spark: SparkSession, text: str, result: str) -> DataFrame:
@@ -87,4 +84,5 @@ def _add_columns(spark: SparkSession, table: str, schema: T.StructType) -> None:
 
 
 def table_identifier(name: str) -> str:
+    """A table's name, with or without its database, quoted for SQL."""
     return ".".join(quoted(part) for part in name.split("."))

@@ -5,13 +5,15 @@ whose columns differ. Here the files are read as lines, in parallel splits, and
 joined to the header of its file.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellgauge.functions.csv import raw_fields, unquote
+from cellgauge.functions.columns import column
+from cellgauge.functions.csv import raw_fields, raw_forms, unquote
 from cellgauge.operators.joins import Lookup
+from cellgauge.operators.ordering import with_position
 from cellgauge.schema import LOG_FIELDS, NULL_MARKER
 from cellgauge.sources.tables import store
 from cellgauge.workspace import new_folder
@@ -28,26 +30,40 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
         return spark.read.parquet(location)
     split_start = F.col("_metadata.file_block_start").cast("decimal(19,0)")
     ids_per_task = 1 << 33
+    place_in_task = F.monotonically_increasing_id() % ids_per_task
     lines = spark.read.text(location).select(
         F.col("_metadata.file_path").alias("file_id"),
-        (split_start * ids_per_task + F.monotonically_increasing_id() % ids_per_task).alias("line_id"),
+        (split_start * ids_per_task + place_in_task).alias("line_id"),
         F.col("value").alias("line_text"),
     )
     return store(lines, new_folder(spark, "csv-lines"))
 
 
-def record_lines(lines: DataFrame) -> DataFrame:
-    """The lines that hold a record, each with the ``header`` of its file as a list of names."""
-    headers = lines.groupBy("file_id").agg(
-        F.min("line_id").alias("header_id"), F.min_by("line_text", "line_id").alias("header")
-    )
-    headers = headers.withColumn("header", F.transform(raw_fields(F.col("header")), unquote))
-    return (
-        Lookup(headers, ["file_id"])
-        .attach(lines.where(F.trim("line_text") != ""))
-        .where(F.col("line_id") != F.col("header_id"))
-        .drop("header_id")
+def record_lines(
+    lines: DataFrame, per_file: Mapping[str, Column], numbered: bool = False
+) -> DataFrame:
+    """The lines that hold a record, with columns worked out once from their file's ``header``.
+
+    If ``numbered``, each gets its 1-based ``row_number`` within the file.
+    """
+    filled = lines.where(F.trim("line_text") != "")
+    headers = (
+        filled.groupBy("file_id")
+        .agg(F.min("line_id").alias("header_id"), F.min_by("line_text", "line_id").alias("header"))
+        .withColumn("header", F.transform(raw_fields(F.col("header")), unquote))
+        .select("file_id", "header_id", *(value.alias(name) for name, value in per_file.items()))
     )
+    if numbered:
+        filled = with_position(filled, ["file_id"], "line_id", "row_number", rows=lines.count())
+        filled = filled.withColumn("row_number", F.col("row_number") - 1)
+    with_header = Lookup(headers, ["file_id"]).attach(filled)
+    return with_header.where(F.col("line_id") != F.col("header_id")).drop("header_id")
+
+
+def place_in_header(name: str | Column) -> Column:
+    """The 0-based place of a name in ``header``, the last if it occurs twice; null if absent."""
+    from_end = F.array_position(F.reverse("header"), name).cast("int")
+    return F.when(from_end > 0, F.size("header") - from_end)
 
 
 def parse_logs(
@@ -57,11 +73,15 @@ def parse_logs(
 
     A field is null if it is absent, empty and unquoted, or equal to ``null_marker``.
     """
-    split = record_lines(lines).withColumn("fields", raw_fields(F.col("line_text")))
-    raw = split.select("file_id", "line_id", *(named_field(name).alias(name) for name in names))
-    nulls = [""] if null_marker is None else ["", null_marker, _in_quotes(null_marker)]
-    return raw.withColumns(
-        {name: F.when(~raw[name].isin(nulls), unquote(raw[name])) for name in names}
+    nulls = [""] if null_marker is None else ["", *raw_forms(null_marker)]
+    # Each field's column holds its place, then the field as written, and finally its text.
+    fields = {name: column(name) for name in names}
+    return (
+        record_lines(lines, {name: place_in_header(name) for name in names})
+        .withColumn("_written", raw_fields(F.col("line_text")))
+        .withColumns({name: F.get("_written", place) for name, place in fields.items()})
+        .withColumns({name: F.when(~raw.isin(nulls), unquote(raw)) for name, raw in fields.items()})
+        .select("file_id", "line_id", *fields.values())
     )
 
 
@@ -73,13 +93,3 @@ def read_logs(
 ) -> DataFrame:
     """Read the CSV logs at a location into one table of text fields."""
     return parse_logs(read_lines(spark, location), names, null_marker)
-
-
-def named_field(name: str | Column) -> Column:
-    """The item of a row's ``fields`` that its ``header`` names; of two such names, the last."""
-    from_end = F.array_position(F.reverse("header"), name).cast("int")
-    return F.when(from_end > 0, F.get("fields", F.size("header") - from_end))
-
-
-def _in_quotes(text: str) -> str:
-    return '"' + text.replace('"', '""') + '"'

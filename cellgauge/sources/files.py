@@ -1,8 +1,9 @@
 """Paths and marker files on any file system that Spark can reach."""
 
 import re
+import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -14,7 +15,7 @@ def join(folder: str, *names: str) -> str:
 
 def literal(path: str) -> str:
     """Escape a path for Spark's readers, which otherwise treat it as a pattern."""
-    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+    return re.sub(r"([*?\[\]{},\\])", r"\\\1", path)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -49,18 +50,34 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    system, location = _open(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file, which appears under its name only once it is complete."""
+    system, draft = _open(spark, f"{path}.{uuid.uuid4().hex}.tmp")
+    with closing(system.create(draft, False)) as stream:
+        stream.write(bytearray(text.encode()))
+    if not system.rename(draft, _open(spark, path)[1]):
+        raise OSError(f"could not create {path}")
+
+
 @contextmanager
-def staging_folder(spark: SparkSession, folder: str) -> Iterator[str]:
-    """Create a folder that did not exist, and remove it once the block has succeeded.
+def staging_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Create a new folder ``<unique id>-<label>``, and remove it once the block has succeeded.
 
     After a failure the folder stays, so that the next run can finish what it holds.
     """
-    system, location = _open(spark, folder)
-    if system.exists(location):
-        raise FileExistsError(folder)
-    system.mkdirs(location)
+    folder = join(parent, f"{uuid.uuid4().hex}-{label}")
+    system, created = _open(spark, folder)
+    if "/" in label or not system.mkdirs(created):
+        raise OSError(f"could not create {folder}")
     yield folder
-    system.delete(location, True)
+    system.delete(created, True)
 
 
 def _open(spark: SparkSession, path: str):

@@ -4,7 +4,6 @@ A merge rewrites only the partitions that its changes touch. Their new content i
 beside the table and then swapped in, so a job that dies in between can finish the swap.
 """
 
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -55,8 +54,7 @@ class StagedWrites:
 
     def run(self, name: str, rows: DataFrame) -> None:
         """Save the rows, write them and record the name."""
-        attempt = files.join(self.folder, "_staged", f"{uuid.uuid4().hex}-{name}")
-        with files.staging_folder(self.spark, attempt):
+        with files.staging_folder(self.spark, files.join(self.folder, "_staged"), name) as attempt:
             write_table(rows.to(struct_of(self.schema)).hint("rebalance"), attempt, mode="append")
             files.touch(self.spark, files.join(attempt, "_READY"))
             self._finish(name, attempt)
@@ -101,7 +99,8 @@ class MergeTable:
     def merge(self, name: str, changes: DataFrame, combine: Combine) -> bool:
         """Merge ``changes`` in, unless a merge of this name was done before; say whether it ran.
 
-        ``combine`` gets the touched partitions' rows and the changes, and gives their new rows.
+        ``changes`` are rows as an empty table would hold them. ``combine`` gets the touched
+        partitions' rows and the changes, and gives those partitions' new rows.
         """
         self.writes.recover()
         if self.writes.is_done(name):

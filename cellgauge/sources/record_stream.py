@@ -4,14 +4,21 @@ A record is ``seq_no``, ``partition_key``, ``arrived_at`` and ``payload``. The s
 any streaming DataFrame with those columns, so a message bus can stand in for the folder.
 """
 
-from pyspark.errors import PySparkException
+from collections.abc import Sequence
+
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cellgauge.functions.columns import columns
+from cellgauge.operators.joins import Lookup
 from cellgauge.schema import RECORD_SCHEMA
 from cellgauge.sources.tables import read_table, struct_of, write_table
 
+# ``monotonically_increasing_id`` gives each writing task its own block of 2^33 numbers.
+_BLOCK_BITS = 33
+
 
 class PublishError(RuntimeError):
     """Records could not be appended to the stream."""
@@ -22,30 +29,64 @@ def read_records(spark: SparkSession, stream: str) -> DataFrame:
     return read_table(spark, stream, RECORD_SCHEMA)
 
 
-def append_records(records: DataFrame, stream: str, shards: int, order_by: list[str]) -> None:
-    """Append rows of ``partition_key`` and ``payload`` to the stream, as one commit.
+def append_records(
+    rows: DataFrame,
+    payload: Column,
+    stream: str,
+    shards: int,
+    keep: Sequence[str] = (),
+    order_by: Sequence[str] = (),
+) -> None:
+    """Append rows to the stream under their ``partition_key``, as one commit.
 
-    Equal keys share a ``shard`` folder, where they follow ``order_by`` with rising ``seq_no``.
-    Files are cut by range, so a key with many records spans several files and tasks. Other
-    columns are stored with the record. Only one producer may write to a stream at a time.
+    Equal keys share a ``shard`` folder. With ``order_by``, which must leave no ties, a key's
+    records lie together and their ``seq_no`` rises in that order. The files are then cut by range,
+    so a key with many records spans several files and tasks. The columns ``keep`` are stored with
+    each record. Only one producer may write to a stream at a time.
     """
     if shards < 1:
         raise ValueError("a stream needs at least one shard")
-    layout = ["shard", "partition_key", *order_by]
+    rows = rows.withColumn("shard", F.pmod(F.xxhash64("partition_key"), F.lit(shards)))
+    if order_by:
+        layout = columns(["shard", "partition_key", *order_by])
+        rows = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
     try:
-        last = read_records(records.sparkSession, stream).agg(F.max("seq_no")).first()[0]
-        numbered = (
-            records.withColumn("shard", F.pmod(F.xxhash64("partition_key"), F.lit(shards)))
-            .repartitionByRange(*layout)
-            .sortWithinPartitions(*layout)
-            .withColumn("seq_no", F.monotonically_increasing_id() + (last or 0) + 1)
-            .withColumn("arrived_at", F.current_timestamp())
+        used_blocks = read_records(rows.sparkSession, stream).agg(F.max(_block()) + 1).first()[0]
+        records = rows.select(
+            (F.monotonically_increasing_id() + ((used_blocks or 0) << _BLOCK_BITS)).alias("seq_no"),
+            "partition_key",
+            F.current_timestamp().alias("arrived_at"),
+            payload.alias("payload"),
+            *columns(keep),
+            "shard",
         )
-        write_table(numbered, stream, ["shard"], "append")
+        write_table(records, stream, ["shard"], "append")
     except (PySparkException, Py4JJavaError) as error:
         raise PublishError(f"publishing to {stream} failed: {error}") from error
 
 
+def with_key_position(records: DataFrame) -> DataFrame:
+    """Add each record's 1-based ``key_position``, for a stream that was appended to in order.
+
+    Within a block a key's numbers are consecutive, so counts per block give the position and the
+    records need no shuffle, however many share a key.
+    """
+    records = records.withColumn("_block", _block())
+    earlier = Window.partitionBy("partition_key").orderBy("_block")
+    origin = F.max("seq_no") - F.sum(F.count("*")).over(earlier)
+    origins = records.groupBy("partition_key", "_block").agg(origin.alias("_origin"))
+    return (
+        Lookup(origins, ["partition_key", "_block"])
+        .attach(records)
+        .withColumn("key_position", F.col("seq_no") - F.col("_origin"))
+        .drop("_block", "_origin")
+    )
+
+
 def replay_records(records: DataFrame, stream: str) -> None:
     """Put archived records back on a stream with their own numbers and arrival times."""
     write_table(records.select(*struct_of(RECORD_SCHEMA).names), stream, mode="append")
+
+
+def _block() -> Column:
+    return F.shiftright("seq_no", _BLOCK_BITS)

@@ -1,5 +1,6 @@
 """Reading and writing plain Parquet tables."""
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +9,6 @@ from pyspark.sql import types as T
 
 from cellgauge.functions.columns import columns
 from cellgauge.sources import files
-from cellgauge.workspace import default_settings
-
-# Size the last stage's tasks by their bytes, not by the number of cores, for fewer, larger files.
-_LARGE_FILES = {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -70,9 +67,10 @@ def write_table(
     if mode == "replace":
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
-        writer = writer.mode(mode)
-    with default_settings(df.sparkSession, _LARGE_FILES):
-        writer.parquet(path)
+        # Under a shared attempt id, a commit would also publish what a crashed write left behind.
+        attempt = uuid.uuid4().int % 2**31
+        writer = writer.mode(mode).option("mapreduce.job.application.attempt.id", attempt)
+    writer.parquet(path)
 
 
 def write_partitions(
@@ -90,11 +88,6 @@ def write_snapshot(df: DataFrame, path: str) -> None:
     write_table(df.withColumn("snapshot", F.lit("current")), path, ["snapshot"], "replace")
 
 
-def has_snapshot(spark: SparkSession, path: str) -> bool:
-    """Whether :func:`write_snapshot` has published any rows at the path."""
-    return files.exists(spark, files.join(path, "snapshot=current"))
-
-
 def store(df: DataFrame, path: str) -> DataFrame:
     """Write a result to a new location and return it as read from there."""
     write_table(df, path)

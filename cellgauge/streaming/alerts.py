@@ -57,7 +57,9 @@ def start_threshold_alerts(
         write_partitions(rows.drop("signal_sum", "raised"), alerts, ["day"])
 
     fields = ["measured_at", *AREA_KEYS, "signal_strength"]
-    once = first_deliveries(readings.where(not_null(*fields)), *fields, forget_after=run.forget_after)
+    once = first_deliveries(
+        readings.where(not_null(*fields)), *fields, forget_after=run.forget_after
+    )
     return run.for_each_batch(
         once, handle, lambda batch: _window_totals(batch).withColumn("raised", is_weak)
     )
@@ -79,7 +81,9 @@ def start_outage_episodes(readings: DataFrame, table: str, run: Run) -> Streamin
 
     def episodes_of(batch: DataFrame) -> DataFrame:
         # Readings in one slot of the gap's length always share an episode.
-        slots = batch.groupBy(utc_date(at).alias("day"), *AREA_KEYS, slot_number(at, OUTAGE_GAP_SECONDS))
+        slots = batch.groupBy(
+            utc_date(at).alias("day"), *AREA_KEYS, slot_number(at, OUTAGE_GAP_SECONDS)
+        )
         spans = slots.agg(
             F.min(at).alias("first_at"),
             F.max(at).alias("last_at"),

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def first_deliveries(readings: DataFrame, *fields: str, forget_after: str | None = None) -> DataFrame:
+def first_deliveries(
+    readings: DataFrame, *fields: str, forget_after: str | None = None
+) -> DataFrame:
     """``reading_id`` and ``fields`` of each reading, in the first micro-batch that delivers it.
 
     Use it in update mode. Unlike ``dropDuplicates``, an aggregation merges copies before the

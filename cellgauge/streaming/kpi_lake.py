@@ -4,6 +4,7 @@ A batch is the records that arrived in one 100-second slot, so the lake's conten
 on when the job ran or how its input was cut into micro-batches.
 """
 
+import json
 import logging
 from collections.abc import Sequence
 
@@ -14,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cellgauge.functions.time import ingest_columns, ingest_folder, slot_start
 from cellgauge.operators.joins import join_on
-from cellgauge.operators.records import field_report, filled_records, schema_of
+from cellgauge.operators.records import filled_records, infer_text_schema
 from cellgauge.operators.totals import (
     TOTALS_SCHEMA,
     added_totals,
@@ -27,9 +28,8 @@ from cellgauge.sources import files
 from cellgauge.sources.hourly_lake import to_plain_names, to_stored_names, write_hours
 from cellgauge.sources.merge_table import StagedWrites
 from cellgauge.sources.record_stream import read_records
-from cellgauge.sources.tables import has_snapshot, read_folders, read_table, write_snapshot
+from cellgauge.sources.tables import read_folders
 from cellgauge.streaming.runner import Run, follow_records
-from cellgauge.workspace import cached
 
 KPI_FIELDS = (*AREA_KEYS, "signal", "precission", "status")
 
@@ -74,8 +74,8 @@ def start_kpi_lake(
 def kpi_records(records: DataFrame, fields: Sequence[str] = KPI_FIELDS) -> DataFrame:
     """The KPI fields and ``batch_start`` of the records that hold any value.
 
-    Fields are decoded as text whatever their inferred type, as senders quote numbers. KPI fields
-    that ``fields`` lacks are looked for all the same, since later records may bring them.
+    Fields are decoded as text, because some senders quote their numbers. KPI fields that
+    ``fields`` lacks are looked for all the same, since later records may bring them.
     """
     names = {name.lower(): name for name in (*fields, *KPI_FIELDS)}
     return filled_records(records, list(names.values())).select(
@@ -158,7 +158,9 @@ class KpiLake:
             )
             .where("is_split")
         )
-        return [hour.folder for hour in hours.collect() if hour.own_files == self._files(hour.folder)]
+        return [
+            hour.folder for hour in hours.collect() if hour.own_files == self._files(hour.folder)
+        ]
 
     def _files(self, folder: str) -> int:
         return len(files.children(self.spark, files.join(self.lake, folder)))
@@ -169,13 +171,12 @@ def _writer() -> Column:
 
 
 def _stream_schema(spark: SparkSession, stream: str, run: Run) -> T.StructType:
-    """The schema found in the stream when the job first had records. Later runs reuse it."""
-    path = files.join(run.folder, "fields")
-    if has_snapshot(spark, path):
-        return schema_of(read_table(spark, path, "field_name string, field_type string"))
-    with cached(field_report(read_records(spark, stream))) as report:
-        schema = schema_of(report)
-        write_snapshot(report.coalesce(1), path)
+    """The schema found in the stream when the job first started. Later runs reuse it."""
+    path = files.join(run.folder, "schema.json")
+    if files.exists(spark, path):
+        return T.StructType.fromJson(json.loads(files.read_text(spark, path)))
+    schema = infer_text_schema(read_records(spark, stream))
+    files.write_text(spark, path, schema.json())
     if absent := [name for name in KPI_FIELDS if name not in schema.names]:
         log.warning("so far no record in %s has the fields %s", stream, ", ".join(absent))
     return schema

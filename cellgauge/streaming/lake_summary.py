@@ -13,6 +13,11 @@ from cellgauge.streaming.runner import Run, follow
 
 REFRESH_SECONDS = 300
 
+_SOUND_FILES = {
+    "pathGlobFilter": "*.parquet",
+    "ignoreCorruptFiles": True,
+    "ignoreMissingFiles": True,
+}
 _PLAIN = "operator string, avg_signal double, avg_precission double, count_status bigint"
 _SUMMARY = (
     "operator string, lake_rows bigint, avg_signal double, avg_precission double, "
@@ -30,9 +35,7 @@ def start_lake_summary(
     Without ``stored_names`` the files have plain column names, such as ``avg_signal``.
     """
     schema = stored_schema(["operator", *LAKE_MEASURES]) if stored_names else _PLAIN
-    rows = follow(
-        spark, lake, schema, pathGlobFilter="*.parquet", ignoreCorruptFiles=True, ignoreMissingFiles=True
-    ).select("*", "_metadata.file_path")
+    rows = follow(spark, lake, schema, **_SOUND_FILES).select("*", "_metadata.file_path")
     signal, precision = finite(F.col("avg_signal")), finite(F.col("avg_precission"))
     per_file = (
         (to_plain_names(rows) if stored_names else rows)

@@ -23,6 +23,7 @@ def start_operator_kpis(records: DataFrame, table: str, run: Run) -> StreamingQu
     def first_measure(names: tuple[str, ...]) -> Column:
         return F.coalesce(*(parse_measure(F.col("record")[name]) for name in names))
 
+    is_measured = F.coalesce("signal", "precision").isNotNull()
     kpis = (
         with_record(records, ["operator", *signals, *precisions])
         .select(
@@ -31,15 +32,15 @@ def start_operator_kpis(records: DataFrame, table: str, run: Run) -> StreamingQu
             first_measure(signals).alias("signal"),
             first_measure(precisions).alias("precision"),
         )
-        .where(F.col("signal").isNotNull() | F.col("precision").isNotNull())
         .groupBy("operator")
         .agg(
             F.count("signal").alias("signal_count"),
             F.count("precision").alias("precision_count"),
             F.avg("signal").alias("avg_signal_strength"),
             F.avg("precision").alias("avg_gps_precision"),
-            F.max("arrived_at").alias("last_arrived_at"),
+            F.max(F.when(is_measured, F.col("arrived_at"))).alias("last_arrived_at"),
         )
+        .where(not_null("last_arrived_at"))
     )
     return _keep_current(kpis, ["operator"], _operator_table(records.sparkSession, table), run)
 

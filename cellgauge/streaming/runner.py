@@ -12,10 +12,10 @@ from cellgauge.schema import BATCH_SECONDS, READING_SCHEMA, RECORD_SCHEMA
 from cellgauge.sources import files
 from cellgauge.sources.merge_table import Combine, MergeTable
 from cellgauge.sources.tables import struct_of, write_table
-from cellgauge.workspace import cached, default_settings, settings
+from cellgauge.workspace import cached, default_settings, settings, shuffle_partitions
 
-# A backlog is worked off in micro-batches of about this much input.
-BYTES_PER_BATCH = 64 * 1024**3
+# A backlog is worked off in micro-batches of about this much input per shuffle partition.
+BATCH_BYTES_PER_PARTITION = 128 * 1024 * 1024
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -123,7 +123,9 @@ def follow(
     if files_per_batch:
         options["maxFilesPerTrigger"] = str(files_per_batch)
     else:
-        options["maxBytesPerTrigger"] = str(BYTES_PER_BATCH)
+        options["maxBytesPerTrigger"] = str(BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark))
+    # By default a file is ignored if it appears a week after newer ones, as a restored one may.
+    options["maxFileAge"] = "36500d"
     # As a pattern, the location may be a single file, or may not exist yet.
     parent, _, name = files.literal(files.qualified(spark, location)).rpartition("/")
     reader = spark.readStream.schema(struct_of(schema)).options(recursiveFileLookup=True, **options)

@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cellgauge.functions.time import HOUR, MINUTE, seconds_between, slot_number, slot_start, utc_date
+from cellgauge.functions.time import (
+    HOUR,
+    MINUTE,
+    seconds_between,
+    slot_number,
+    slot_start,
+    utc_date,
+)
 from cellgauge.operators.kpis import status_counts
 from cellgauge.operators.records import filled_records
 from cellgauge.operators.totals import TOTALS_SCHEMA, added_totals, kpi_totals, reading_kpis

@@ -8,13 +8,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = ("mobile_logs", "csv_lines", "stream_records", "network_metrics", "kpi_lake", "lake_objects")
+from tests.tables import SCHEMAS
 
 
 def duck(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table in the folder."""
     connection = duckdb.connect(config={"threads": 2})
-    for name in TABLES:
+    for name in SCHEMAS:
         path = Path(data_dir) / f"{name}.parquet"
         if path.exists():
             pattern = path / "*.parquet" if path.is_dir() else path
