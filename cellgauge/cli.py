@@ -18,10 +18,10 @@ from cellgauge.plans.index import named_queries
 from cellgauge.sources.bucket import open_bucket, read_lake
 from cellgauge.sources.catalog import register_lake, run_sql
 from cellgauge.sources.csv_logs import read_logs
-from cellgauge.sources.record_stream import read_records
+from cellgauge.sources.record_stream import read_records, replay_records
 from cellgauge.sources.tables import store
 from cellgauge.streaming import alerts, live_tables, records, windows
-from cellgauge.streaming.kpi_lake import run_kpi_job
+from cellgauge.streaming.kpi_job import run_kpi_job
 from cellgauge.streaming.lake_summary import start_lake_summary
 from cellgauge.streaming.runner import Run, follow_readings, follow_records
 
@@ -49,6 +49,12 @@ def publish(spark, csv, stream, key_column=None, shards=1):
     publish_csv(spark, csv, stream, key_column, shards)
 
 
+@_command
+def replay(spark, archive, stream):
+    """Put archived records back on a stream, to be processed again."""
+    replay_records(read_records(spark, archive), stream)
+
+
 @_command
 def infer_schema(spark, stream, output):
     """Find the fields of the stream's payloads, and a schema that reads them."""
@@ -170,10 +176,10 @@ def deviations(spark, readings, lake, table, checkpoints, live=False):
 
 
 @_command
-def lake_summary(spark, lake, summary, checkpoints, live=False):
+def lake_summary(spark, lake, summary, checkpoints, append_only=False, live=False):
     """Keep the dashboard's operator summary current as lake files arrive."""
     run = Run("lake-summary", checkpoints, live)
-    start_lake_summary(spark, lake, summary, run).awaitTermination()
+    start_lake_summary(spark, lake, summary, run, append_only).awaitTermination()
 
 
 @_command

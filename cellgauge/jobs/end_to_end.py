@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellgauge.jobs.producer import publish_csv
 from cellgauge.sources.catalog import register_lake, run_sql, table_identifier
+from cellgauge.sources.kpi_lake import LAKE_SCHEMA
 from cellgauge.sources.tables import struct_of
-from cellgauge.streaming.kpi_lake import LAKE_SCHEMA, run_kpi_job
+from cellgauge.streaming.kpi_job import run_kpi_job
 
 _TRUE_KPIS = """
 SELECT operator,

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellgauge.functions.time import padded_ingest_columns
+from cellgauge.operators.batch_kpis import batch_totals, kpi_records
 from cellgauge.operators.joins import Lookup
 from cellgauge.operators.lake_health import daily_history, find_replays
 from cellgauge.operators.sketches import daily_area_sketches
@@ -21,8 +22,8 @@ from cellgauge.sources.hourly_lake import (
     to_stored_names,
     write_hours,
 )
+from cellgauge.sources.kpi_lake import lake_rows
 from cellgauge.sources.tables import read_table, write_partitions, write_table
-from cellgauge.streaming.kpi_lake import batch_totals, kpi_records, lake_rows
 from cellgauge.workspace import materialize
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024

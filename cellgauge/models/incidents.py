@@ -1,6 +1,6 @@
 """Network incidents, found without labels as stretches of signal far below the learnt normal.
 
-Normal signal is the level of a carrier in an area plus its daily cycle in the area's region.
+Normal signal is the median level of a carrier in an area plus its daily cycle in the region.
 Sparse areas and hours borrow from the region and the carrier. The model is fitted twice, the
 second time without what the first found too weak, so incidents do not drag their own baseline
 down. Readings are summed per area and five minutes first; nothing after that grows with them.
@@ -25,8 +25,9 @@ CELL_SECONDS = 5 * MINUTE
 
 _REGION = ("operator", "region")
 _HOUR = (*_REGION, "hour_of_day")
-# How many readings an estimate needs before it counts as much as the broader one behind it.
-_LEVEL_PRIOR = 2
+# An area or region seen in fewer hours could be in an incident throughout, so it gets no level.
+_HOURS_FOR_LEVEL = 5
+# How many readings a daily cycle needs before it counts as much as the broader one behind it.
 _CYCLE_PRIOR = 50
 # The spread, in dB, assumed of a carrier until its own readings outweigh it.
 _NOISE_GUESS = 5.0
@@ -116,6 +117,10 @@ def _with_normal(cells: DataFrame, training: DataFrame) -> DataFrame:
     profile = weighted.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in sums))
     count, total = F.col("readings"), F.col("signal_sum")
 
+    def median_level(over: Sequence[str], hours: int = _HOURS_FOR_LEVEL) -> Column:
+        group, mean = Window.partitionBy(*over), F.try_divide(total, count)
+        return F.when(F.count(mean).over(group) >= hours, F.median(mean).over(group))
+
     def estimate(amount: Column, over: Sequence[str], prior: Column, weight: int) -> Column:
         group = Window.partitionBy(*over)
         return F.try_divide(
@@ -123,12 +128,15 @@ def _with_normal(cells: DataFrame, training: DataFrame) -> DataFrame:
         )
 
     level, cycle, normal = F.col("level"), F.col("cycle"), F.col("normal")
+    levels = [
+        median_level((*_REGION, "postal_code")),
+        median_level(_REGION),
+        median_level(["operator"], 1),
+    ]
     rest = total - level * count
     errors = F.col("signal_squares") - 2 * normal * total + count * normal * normal
     model = (
-        profile.withColumn("level", estimate(total, ["operator"], F.lit(0.0), 0))
-        .withColumn("level", estimate(total, _REGION, level, _LEVEL_PRIOR))
-        .withColumn("level", estimate(total, AREA_KEYS, level, _LEVEL_PRIOR))
+        profile.withColumn("level", F.coalesce(*levels))
         .withColumn("cycle", estimate(rest, ["operator", "hour_of_day"], F.lit(0.0), _CYCLE_PRIOR))
         .withColumn("normal", level + estimate(rest, _HOUR, cycle, _CYCLE_PRIOR))
         .withColumn(

@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellgauge.functions.columns import column, columns
+from cellgauge.functions.columns import column, columns, not_null
+from cellgauge.functions.measures import measure
+from cellgauge.operators.joins import join_on
+from cellgauge.operators.quantiles import exact_quantiles
 
-# Spark's one-column aggregates whose state stays small however large the group is.
-AGGREGATES = frozenset(
+# Spark's one-column aggregates that work on a group of any size.
+SPARK_AGGREGATES = frozenset(
     """
     any_value approx_count_distinct avg bit_and bit_or bit_xor bool_and bool_or count
     countDistinct count_distinct count_if every first kurtosis last max mean min product skewness
@@ -25,18 +28,47 @@ def aggregate(
 ) -> DataFrame:
     """Group by ``keys`` and apply each ``(column, aggregate)`` pair; without keys, give one row.
 
-    Results are named like ``avg_signal``, or with ``naming="indexed"`` like ``avg_signal_#0``,
-    as the lake stores them. The pair ``("*", "count")`` counts rows.
+    An aggregate is one of ``SPARK_AGGREGATES``, ``median`` or ``mode``, and ``("*", "count")``
+    counts rows. Results are named like ``avg_signal``, or with ``naming="indexed"`` like
+    ``avg_signal_#0``, as the lake stores them.
     """
+    # Spark's own median and mode hold a group's different values in one task.
+    distributed = {"median": _median, "mode": _mode}
+    known = sorted({*SPARK_AGGREGATES, *distributed})
+    if unknown := [function for _, function in pairs if function not in known]:
+        raise ValueError(f"unknown aggregate {unknown[0]!r}; choose from {', '.join(known)}")
     if naming not in _RESULT_NAMES:
         raise ValueError(f"naming must be 'plain' or 'indexed', not {naming!r}")
-    if not pairs:
-        raise ValueError("at least one (column, aggregate) pair is needed")
-    results = []
-    for position, (name, function) in enumerate(pairs):
-        if function not in AGGREGATES:
-            known = ", ".join(sorted(AGGREGATES))
-            raise ValueError(f"unknown aggregate {function!r}; choose from {known}")
-        label = _RESULT_NAMES[naming].format(function=function, name=name, position=position)
-        results.append(getattr(F, function)(F.lit(1) if name == "*" else column(name)).alias(label))
-    return df.groupBy(*columns(keys)).agg(*results)
+    template = _RESULT_NAMES[naming]
+    labelled = {
+        template.format(function=function, name=name, position=position): (name, function)
+        for position, (name, function) in enumerate(pairs)
+    }
+    direct = [
+        getattr(F, function)(F.lit(1) if name == "*" else column(name)).alias(label)
+        for label, (name, function) in labelled.items()
+        if function in SPARK_AGGREGATES
+    ]
+    # The constant key lets the one row of an aggregation without keys be joined like any other.
+    result = df.groupBy(*columns(keys)).agg(F.lit(0).alias("_all"), *direct)
+    rows, group = df.withColumn("_all", F.lit(0)), ["_all", *keys]
+    for label, (name, function) in labelled.items():
+        if function in distributed:
+            result = join_on(result, distributed[function](rows, group, name, label), group, "left")
+    return result.select(*columns([*keys, *labelled]))
+
+
+def _median(df: DataFrame, keys: list[str], name: str, label: str) -> DataFrame:
+    values = df.select(F.struct(*columns(keys)).alias("group"), measure(df, name).alias("value"))
+    return exact_quantiles(values, ["group"], {label: 0.5}).select("group.*", column(label))
+
+
+def _mode(df: DataFrame, keys: list[str], name: str, label: str) -> DataFrame:
+    """The most frequent non-null value; of tied ones, the least."""
+    counts = (
+        df.where(not_null(name))
+        .groupBy(*columns(keys), column(name).alias("_value"))
+        .agg((-F.count("*")).alias("_rarity"))
+    )
+    commonest = F.min(F.struct("_rarity", "_value"))["_value"]
+    return counts.groupBy(*columns(keys)).agg(commonest.alias(label))

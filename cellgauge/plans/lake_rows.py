@@ -11,8 +11,8 @@ from cellgauge.schema import LAKE_MEASURES
 from cellgauge.sources import files
 from cellgauge.sources.catalog import register_lake, run_sql, temporary_name
 from cellgauge.sources.hourly_lake import to_stored_names, write_hours
+from cellgauge.sources.kpi_lake import read_kpi_lake
 from cellgauge.sources.tables import load_table
-from cellgauge.streaming.kpi_lake import read_kpi_lake
 from cellgauge.streaming.lake_summary import read_lake_summary, start_lake_summary
 from cellgauge.workspace import new_folder
 
@@ -250,7 +250,7 @@ def stream_lake_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the lake as a stream, and return the operator summary that was published last."""
     job = catch_up_on(spark, data_dir, "kpi_lake", "lake-summary")
     start_lake_summary(
-        spark, job.source, job.output, job.run, stored_names=False
+        spark, job.source, job.output, job.run, append_only=True, stored_names=False
     ).awaitTermination()
     return read_lake_summary(spark, job.output)
 

@@ -1,21 +1,24 @@
 """Queries on ``stream_records``: the keyed JSON records that the stream retains."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellgauge.functions.time import ingest_hour_start, padded_ingest_columns
+from cellgauge.functions.time import DAY, ingest_hour_start, padded_ingest_columns
 from cellgauge.jobs.stream_schema import infer_stream_schema
 from cellgauge.operators import records
 from cellgauge.plans import duck
 from cellgauge.plans.catch_up import catch_up_on
 from cellgauge.schema import AREA_KEYS, INGEST_COLUMNS, LAKE_MEASURES
 from cellgauge.sources import files
-from cellgauge.sources.record_stream import replay_records
+from cellgauge.sources.kpi_lake import read_kpi_lake
+from cellgauge.sources.record_stream import read_records, replay_records
 from cellgauge.sources.tables import load_table, table_path
 from cellgauge.streaming import live_tables, windows
 from cellgauge.streaming import records as record_jobs
-from cellgauge.streaming.kpi_lake import read_kpi_lake, run_kpi_job
-from cellgauge.streaming.runner import follow_records
+from cellgauge.streaming.kpi_job import run_kpi_job, start_kpi_lake
+from cellgauge.streaming.runner import follow_records, stop_between_batches
 from cellgauge.workspace import new_folder
 
 _TABLE = "stream_records"
@@ -107,20 +110,15 @@ FROM {duck.BATCH_ROWS}
 
 
 def stream_restart_from_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the records to the main job, which stops part-way and resumes; sum up its lake.
-
-    The stop falls at the mean time of arrival, and so usually in the middle of a batch.
-    """
-    folder = new_folder(spark, "restart")
-    stream, lake, checkpoints = (
-        files.join(folder, name) for name in ("stream", "lake", "checkpoints")
-    )
-    retained = load_table(spark, data_dir, _TABLE)
-    arrival = F.col("arrived_at").cast("double")
-    stop = F.lit(retained.agg(F.avg(arrival)).first()[0])
-    for delivery in (arrival < stop, arrival >= stop):
-        replay_records(retained.where(delivery), stream)
-        run_kpi_job(spark, "kpis", stream, lake, checkpoints).awaitTermination()
+    """Stop the main job after the stream's first file, resume it, and sum up its lake per hour."""
+    job = catch_up_on(spark, data_dir, _TABLE, "kpis")
+    stream, lake = f"{job.output}-stream", job.output
+    replay_records(read_records(spark, job.source), stream, job.run.state_partitions + 1)
+    # With so long an interval, no second batch starts before the stop.
+    first_run = replace(job.run, live=True, interval_seconds=365 * DAY)
+    file_by_file = follow_records(spark, stream, files_per_batch=1)
+    stop_between_batches(start_kpi_lake(file_by_file, lake, first_run))
+    start_kpi_lake(follow_records(spark, stream), lake, job.run).awaitTermination()
     return (
         read_kpi_lake(spark, lake)
         .groupBy(ingest_hour_start().alias("hour_start"))

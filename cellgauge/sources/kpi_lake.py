@@ -1,92 +1,30 @@
-"""The main streaming job: JSON records in, KPIs per 100-second batch out, in the hourly lake.
+"""The KPI lake: what its rows hold, and how batch totals are added to it exactly once."""
 
-A batch is the records that arrived in one 100-second slot, so the lake's content does not depend
-on when the job ran or how its input was cut into micro-batches.
-"""
-
-import json
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
 
-from cellgauge.functions.time import ingest_columns, ingest_folder, slot_start
+from cellgauge.functions.time import ingest_columns, ingest_folder
+from cellgauge.operators.batch_kpis import BATCH_KEYS
 from cellgauge.operators.joins import join_on
-from cellgauge.operators.records import filled_records, infer_text_schema
-from cellgauge.operators.totals import (
-    TOTALS_SCHEMA,
-    added_totals,
-    kpi_totals,
-    mean_precision,
-    mean_signal,
-)
-from cellgauge.schema import AREA_KEYS, BATCH_SECONDS
+from cellgauge.operators.totals import TOTALS_SCHEMA, added_totals, mean_precision, mean_signal
+from cellgauge.schema import AREA_KEYS
 from cellgauge.sources import files
 from cellgauge.sources.hourly_lake import to_plain_names, to_stored_names, write_hours
 from cellgauge.sources.merge_table import StagedWrites
-from cellgauge.sources.record_stream import read_records
 from cellgauge.sources.tables import read_folders
-from cellgauge.streaming.runner import Run, follow_records
 
-KPI_FIELDS = (*AREA_KEYS, "signal", "precission", "status")
-
-_KEYS = ("batch_start", *AREA_KEYS)
-_TOTALS = (
-    f"batch_start timestamp, operator string, postal_code string, {TOTALS_SCHEMA}, "
-    "written_by string"
-)
 LAKE_SCHEMA = (
     "operator string, postal_code string, `avg_signal_#0` double, `avg_precission_#1` double, "
     "`count_status_#2` bigint, batch_start timestamp, row_count bigint, signal_sum double, "
     "signal_count bigint, precision_sum double, precision_count bigint, written_by string, "
     "ingest_year int, ingest_month int, ingest_day int, ingest_hour int"
 )
-
-log = logging.getLogger(__name__)
-
-
-def run_kpi_job(
-    spark: SparkSession,
-    job_name: str,
-    stream: str,
-    lake: str,
-    checkpoints: str,
-    live: bool = False,
-    files_per_batch: int | None = None,
-) -> StreamingQuery:
-    """Start the job on a stream folder, or resume it from the checkpoint kept under its name."""
-    run = Run(job_name, checkpoints, live)
-    schema = _stream_schema(spark, stream, run)
-    return start_kpi_lake(follow_records(spark, stream, files_per_batch), lake, run, schema.names)
-
-
-def start_kpi_lake(
-    records: DataFrame, lake: str, run: Run, fields: Sequence[str] = KPI_FIELDS
-) -> StreamingQuery:
-    """Decode, clean and aggregate a stream of records into the lake."""
-    sink = KpiLake(records.sparkSession, lake, files.join(run.folder, "rewrites"))
-    return run.for_each_batch(kpi_records(records, fields), sink.add, batch_totals)
-
-
-def kpi_records(records: DataFrame, fields: Sequence[str] = KPI_FIELDS) -> DataFrame:
-    """The KPI fields and ``batch_start`` of the records that hold any value.
-
-    Fields are decoded as text, because some senders quote their numbers. KPI fields that
-    ``fields`` lacks are looked for all the same, since later records may bring them.
-    """
-    names = {name.lower(): name for name in (*fields, *KPI_FIELDS)}
-    return filled_records(records, list(names.values())).select(
-        slot_start(F.col("arrived_at"), BATCH_SECONDS).alias("batch_start"),
-        *(F.col("record")[name].alias(name) for name in KPI_FIELDS),
-    )
-
-
-def batch_totals(decoded: DataFrame) -> DataFrame:
-    """The totals of :func:`kpi_records` per batch, operator and postal code."""
-    return kpi_totals(decoded, _KEYS)
+_TOTALS = (
+    f"batch_start timestamp, operator string, postal_code string, {TOTALS_SCHEMA}, "
+    "written_by string"
+)
 
 
 def lake_rows(totals: DataFrame) -> DataFrame:
@@ -102,9 +40,11 @@ def lake_rows(totals: DataFrame) -> DataFrame:
     )
 
 
-def read_kpi_lake(spark: SparkSession, lake: str, folders: Sequence[str] = ("",)) -> DataFrame:
+def read_kpi_lake(
+    spark: SparkSession, lake: str, folders: Sequence[str] = ("",), skip_unreadable: bool = False
+) -> DataFrame:
     """The rows of a lake, or of some of its hour folders, under their plain names."""
-    options = {"pathGlobFilter": "*.parquet", "ignoreCorruptFiles": True}
+    options = {"pathGlobFilter": "*.parquet", "ignoreCorruptFiles": skip_unreadable}
     return to_plain_names(read_folders(spark, lake, folders, LAKE_SCHEMA, **options))
 
 
@@ -135,14 +75,18 @@ class KpiLake:
         folder = ingest_folder(F.col("batch_start"))
         folders = [row[0] for row in totals.select(folder).distinct().collect()]
         job = name.rpartition("-")[0]
-        own = read_kpi_lake(self.spark, self.lake, folders).where(_writer().startswith(f"{job}-"))
-        fresh = join_on(totals, own.where(_writer() == name), _KEYS, "left_anti")
+        stored = read_kpi_lake(self.spark, self.lake, folders, skip_unreadable=True)
+        own = stored.where(_writer().startswith(f"{job}-"))
+        fresh = join_on(totals, own.where(_writer() == name), BATCH_KEYS, "left_anti")
         split = self._split_hours(own, totals, name)
         if len(split) < len(folders):
             write_hours(lake_rows(fresh.where(~folder.isin(split))), self.lake)
         if split:
-            parts = own.select(fresh.columns).union(fresh).where(folder.isin(split))
-            merged = parts.groupBy(*_KEYS).agg(*added_totals(), F.lit(name).alias("written_by"))
+            earlier = read_kpi_lake(self.spark, self.lake, split).select(fresh.columns)
+            parts = earlier.union(fresh.where(folder.isin(split)))
+            merged = parts.groupBy(*BATCH_KEYS).agg(
+                *added_totals(), F.lit(name).alias("written_by")
+            )
             self.rewrites.run(name, merged)
 
     def _split_hours(self, own: DataFrame, totals: DataFrame, name: str) -> list[str]:
@@ -168,15 +112,3 @@ class KpiLake:
 
 def _writer() -> Column:
     return F.col("written_by")
-
-
-def _stream_schema(spark: SparkSession, stream: str, run: Run) -> T.StructType:
-    """The schema found in the stream when the job first started. Later runs reuse it."""
-    path = files.join(run.folder, "schema.json")
-    if files.exists(spark, path):
-        return T.StructType.fromJson(json.loads(files.read_text(spark, path)))
-    schema = infer_text_schema(read_records(spark, stream))
-    files.write_text(spark, path, schema.json())
-    if absent := [name for name in KPI_FIELDS if name not in schema.names]:
-        log.warning("so far no record in %s has the fields %s", stream, ", ".join(absent))
-    return schema

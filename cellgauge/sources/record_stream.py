@@ -15,6 +15,7 @@ from cellgauge.functions.columns import columns
 from cellgauge.operators.joins import Lookup
 from cellgauge.schema import RECORD_SCHEMA
 from cellgauge.sources.tables import read_table, struct_of, write_table
+from cellgauge.workspace import shuffle_partitions
 
 # ``monotonically_increasing_id`` gives each writing task its own block of 2^33 numbers.
 _BLOCK_BITS = 33
@@ -83,9 +84,11 @@ def with_key_position(records: DataFrame) -> DataFrame:
     )
 
 
-def replay_records(records: DataFrame, stream: str) -> None:
-    """Put archived records back on a stream with their own numbers and arrival times."""
-    write_table(records.select(*struct_of(RECORD_SCHEMA).names), stream, mode="append")
+def replay_records(records: DataFrame, stream: str, stretches: int | None = None) -> None:
+    """Put archived records back on a stream unchanged, as one file per stretch of arrivals."""
+    stretches = stretches or shuffle_partitions(records.sparkSession)
+    in_order = records.repartitionByRange(stretches, "arrived_at", "seq_no")
+    write_table(in_order.select(*struct_of(RECORD_SCHEMA).names), stream, mode="append")
 
 
 def _block() -> Column:

@@ -26,20 +26,26 @@ _SUMMARY = (
 
 
 def start_lake_summary(
-    spark: SparkSession, lake: str, summary: str, run: Run, stored_names: bool = True
+    spark: SparkSession,
+    lake: str,
+    summary: str,
+    run: Run,
+    append_only: bool = False,
+    stored_names: bool = True,
 ) -> StreamingQuery:
     """Follow the lake's files and publish the whole summary at each refresh.
 
-    The state holds totals per file and operator. Only those of files that still exist are
-    published, so an hour that the streaming job or a backfill rewrites is not counted twice.
-    Without ``stored_names`` the files have plain column names, such as ``avg_signal``.
+    For an ``append_only`` lake the state is one row per operator. Otherwise it is kept per file,
+    and only files that still exist are published, so that an hour which the streaming job or a
+    backfill rewrites is not counted twice. Without ``stored_names`` the files have plain column
+    names, such as ``avg_signal``.
     """
     schema = stored_schema(["operator", *LAKE_MEASURES]) if stored_names else _PLAIN
     rows = follow(spark, lake, schema, **_SOUND_FILES).select("*", "_metadata.file_path")
     signal, precision = finite(F.col("avg_signal")), finite(F.col("avg_precission"))
-    per_file = (
+    state = (
         (to_plain_names(rows) if stored_names else rows)
-        .groupBy("file_path", "operator")
+        .groupBy(["operator"] if append_only else ["operator", "file_path"])
         .agg(
             F.count("*").alias("lake_rows"),
             F.sum(signal).alias("signal_sum"),
@@ -53,12 +59,11 @@ def start_lake_summary(
     )
 
     def publish(totals: DataFrame, _name: str) -> None:
-        listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        existing = listing.load(files.literal(lake), ignoreMissingFiles=True)
-        current = totals.join(existing.select("_metadata.file_path"), "file_path", "left_semi")
-        write_snapshot(_summarize(current), summary)
+        if not append_only:
+            totals = totals.join(_existing_files(spark, lake), "file_path", "left_semi")
+        write_snapshot(_summarize(totals), summary)
 
-    return run.for_each_batch(per_file, publish, mode="complete", interval_seconds=REFRESH_SECONDS)
+    return run.for_each_batch(state, publish, mode="complete", interval_seconds=REFRESH_SECONDS)
 
 
 def read_lake_summary(spark: SparkSession, summary: str) -> DataFrame:
@@ -66,6 +71,11 @@ def read_lake_summary(spark: SparkSession, summary: str) -> DataFrame:
     return read_table(spark, summary, _SUMMARY)
 
 
+def _existing_files(spark: SparkSession, lake: str) -> DataFrame:
+    listing = spark.read.format("binaryFile").options(recursiveFileLookup=True, **_SOUND_FILES)
+    return listing.load(files.literal(lake)).select("_metadata.file_path")
+
+
 def _summarize(totals: DataFrame) -> DataFrame:
     return totals.groupBy("operator").agg(
         F.sum("lake_rows").alias("lake_rows"),

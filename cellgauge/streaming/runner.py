@@ -86,7 +86,10 @@ class Run:
         The summary is cached, so the input and any state are worked through exactly once. An
         empty one is not handled.
         """
-        adaptive = {_ADAPTIVE: stream.sparkSession.conf.get(_ADAPTIVE)}
+        adaptive = {
+            _ADAPTIVE: stream.sparkSession.conf.get(_ADAPTIVE),
+            "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+        }
 
         def on_batch(batch: DataFrame, number: int) -> None:
             spark = batch.sparkSession
@@ -112,6 +115,13 @@ class Run:
         )
 
 
+def stop_between_batches(query: StreamingQuery) -> None:
+    """Stop a live job as soon as it has committed a batch and is waiting for its next trigger."""
+    while not query.awaitTermination(0.1):
+        if query.lastProgress and not query.status["isTriggerActive"]:
+            query.stop()
+
+
 def follow(
     spark: SparkSession,
     location: str,

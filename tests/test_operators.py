@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellgauge.operators import charts, joins, kpis, ordering, profile
-from cellgauge.operators.aggregate import AGGREGATES, aggregate
+from cellgauge.operators.aggregate import SPARK_AGGREGATES, aggregate
 from cellgauge.operators.cleaning import drop_null_rows
 from cellgauge.operators.quantiles import exact_quantiles
 from cellgauge.plans import csv_exports, lake_rows, readings
@@ -102,7 +102,15 @@ def test_aggregates_are_named_by_function_column_and_position(spark):
     result = aggregate(df, ["key"], [("n.b", "avg"), ("n.b", "sum_distinct")], naming="indexed")
     assert result.columns == ["key", "avg_n.b_#0", "sum_distinct_n.b_#1"]
     assert_rows(result, [("a", 2.0, 4)])
-    assert all(hasattr(F, name) for name in AGGREGATES)
+    assert all(hasattr(F, name) for name in SPARK_AGGREGATES)
+
+
+def test_median_and_mode_with_and_without_keys(spark):
+    rows = [(None, 1), (None, 4), (None, 4), (None, 9), ("tie", 8), ("tie", 2), ("none", None)]
+    df, pairs = spark.createDataFrame(rows, ["value", "n"]), [("n", "median"), ("n", "mode")]
+    expected = [(None, 4.0, 4), ("tie", 5.0, 2), ("none", None, None)]
+    assert_rows(aggregate(df, ["value"], pairs), expected)
+    assert_rows(aggregate(df, [], [*pairs, ("*", "count")]), [(4.0, 4, 7)])
 
 
 @pytest.mark.parametrize("name", ["averige", "upper", "collect_list"])

@@ -9,9 +9,9 @@ from cellgauge.operators import lake_health
 from cellgauge.plans import lake_rows, readings
 from cellgauge.sources import merge_table
 from cellgauge.sources.hourly_lake import to_plain_names
+from cellgauge.sources.kpi_lake import read_kpi_lake
 from cellgauge.sources.merge_table import MergeTable, adding
 from cellgauge.sources.tables import load_table
-from cellgauge.streaming.kpi_lake import read_kpi_lake
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.tables import at
 

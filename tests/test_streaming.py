@@ -2,21 +2,24 @@
 
 import json
 from collections.abc import Callable
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.streaming import StreamingQuery
 
+from cellgauge.functions.time import DAY
 from cellgauge.operators import joins
 from cellgauge.plans import duck, lake_rows, reading_streams
 from cellgauge.plans import records as record_plans
 from cellgauge.schema import AREA_KEYS, LAKE_MEASURES
+from cellgauge.sources.kpi_lake import read_kpi_lake
 from cellgauge.sources.tables import load_table
 from cellgauge.streaming import alerts, live_tables, records, windows
-from cellgauge.streaming.kpi_lake import read_kpi_lake, run_kpi_job
+from cellgauge.streaming.kpi_job import run_kpi_job, start_kpi_lake
 from cellgauge.streaming.lake_summary import read_lake_summary, start_lake_summary
-from cellgauge.streaming.runner import Run, follow_readings, follow_records
+from cellgauge.streaming.runner import Run, follow_readings, follow_records, stop_between_batches
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.tables import arrow_table, at, hour_folder, parquet_bytes
 
@@ -172,7 +175,9 @@ def test_lake_summary_across_restarts(spark, odd_dir, rig):
     rig.run_roughly(
         odd_dir,
         "kpi_lake",
-        lambda: start_lake_summary(spark, rig.source, rig.output, rig.run, stored_names=False),
+        lambda: start_lake_summary(
+            spark, rig.source, rig.output, rig.run, append_only=True, stored_names=False
+        ),
     )
     summary = read_lake_summary(spark, rig.output)
     assert_matches_sql(summary, lake_rows.STREAM_LAKE_REFRESH_SQL, odd_dir)
@@ -213,15 +218,24 @@ def test_files_that_a_killed_write_left_behind_are_not_published(spark, rig):
 
 def test_a_live_job_waits_and_writes_nothing_for_an_empty_batch(spark, rig):
     rig.deliver(arrow_table("stream_records", [(1, "k", at("2025-05-13"), '{"operator": ""}')]))
-    query = start_kpi_job(spark, rig, live=True)
-    try:
-        while not query.lastProgress:
-            assert not query.awaitTermination(1)
-    finally:
-        query.stop()
+    stop_between_batches(start_kpi_job(spark, rig, live=True))
     assert not Path(rig.output).exists()
 
 
+def test_a_resumed_job_reads_only_what_was_left(spark, rig):
+    rig.deliver(signals(("09:00", -70), ("09:05", -70)))
+    rig.deliver(signals(("10:00", -80), ("10:05", -80)))
+    yearly = replace(rig.run, live=True, interval_seconds=365 * DAY)
+    stream = follow_records(spark, rig.source, files_per_batch=1)
+    stop_between_batches(start_kpi_lake(stream, rig.output, yearly))
+    assert read_kpi_lake(spark, rig.output).count() == 2
+
+    resumed = start_kpi_job(spark, rig)
+    resumed.awaitTermination()
+    assert sum(progress["numInputRows"] for progress in resumed.recentProgress) == 2
+    assert read_kpi_lake(spark, rig.output).count() == 4
+
+
 def test_other_writers_files_in_an_hour_survive(spark, rig):
     foreign = Path(rig.output) / hour_folder(13, 9) / "earlier.parquet"
     foreign.parent.mkdir(parents=True)
