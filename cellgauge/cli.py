@@ -62,9 +62,10 @@ def infer_schema(spark, stream, output):
 
 
 @_command
-def kpi_lake(spark, job_name, stream, lake, checkpoints, live=False):
+def kpi_lake(spark, job_name, stream, lake, checkpoints, live=False, files_per_batch=0):
     """Aggregate the stream into the hourly lake, in batches of 100 seconds."""
-    run_kpi_job(spark, job_name, stream, lake, checkpoints, live).awaitTermination()
+    job = run_kpi_job(spark, job_name, stream, lake, checkpoints, live, files_per_batch)
+    job.awaitTermination()
 
 
 @_command
@@ -210,7 +211,8 @@ def _parser() -> argparse.ArgumentParser:
             elif default is False:
                 command.add_argument(option, action="store_true")
             else:
-                command.add_argument(option, default=default, type=type(default or ""))
+                kind = str if default is None else type(default)
+                command.add_argument(option, default=default, type=kind)
     return parser
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cellgauge.jobs.producer import publish_csv
+from cellgauge.sources import files
 from cellgauge.sources.catalog import register_lake, run_sql, table_identifier
 from cellgauge.sources.kpi_lake import LAKE_SCHEMA
 from cellgauge.sources.tables import struct_of
@@ -30,8 +31,11 @@ def run_flow(
     """Publish the CSV logs, work the stream off into the lake, register it, and query it.
 
     The answer, also written to ``result``, has each operator's means over records: it is taken
-    from the sums and counts that the lake keeps beside its batch means.
+    from the sums and counts that the lake keeps beside its batch means. Every call publishes its
+    logs anew, so a ``result`` that exists already is refused before anything is published.
     """
+    if files.exists(spark, result):
+        raise FileExistsError(f"{result} holds the result of an earlier run")
     publish_csv(spark, location, stream)
     run_kpi_job(spark, table, stream, lake, checkpoints).awaitTermination()
     register_lake(spark, table, lake, struct_of(LAKE_SCHEMA))

@@ -41,7 +41,8 @@ def area_adjusted_signal(readings: DataFrame, sweeps: int = 10) -> DataFrame:
     """Each carrier's mean signal, raw and with the effect of where it was measured taken out.
 
     Fits signal = carrier level + area effect by alternating means, from effects of zero. Only the
-    count and sum of each carrier in each area take part, so the readings are scanned once.
+    count and sum of each carrier in each area take part, so the readings are scanned once and
+    even the largest carrier's window holds one row per postal code.
     """
     cells = (
         area_signals(readings)

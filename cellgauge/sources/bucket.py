@@ -6,6 +6,7 @@ which a bucket's many small files are archived. Both are listed, inspected and r
 
 import json
 import logging
+import math
 from abc import ABC, abstractmethod
 from functools import partial
 
@@ -25,6 +26,10 @@ from cellgauge.workspace import materialize_sized
 
 MAX_COLUMNS = 10_000
 
+_FOLDERS_PER_TASK = 8
+_FILES_PER_TASK = 500
+_LOGGED_FILES = 20
+
 log = logging.getLogger(__name__)
 
 
@@ -62,15 +67,16 @@ class FolderBucket(Bucket):
     def listing(self, prefix: str) -> DataFrame:
         keys, recursive = zip(*arrow_files.listing_parts(self.root, prefix.strip("/")))
         parts = self.spark.createDataFrame(pa.table({"key": keys, "recursive": recursive}))
+        spread = parts.coalesce(math.ceil(len(keys) / _FOLDERS_PER_TASK))
         list_files = partial(arrow_files.list_files, root=self.root)
-        listed = parts.mapInArrow(list_files, from_arrow_schema(arrow_files.LISTING))
+        listed = spread.mapInArrow(list_files, from_arrow_schema(arrow_files.LISTING))
         return listed.where(_is_parquet())
 
     def inventory(self, prefix: str) -> DataFrame:
+        # The work is in opening files, which the listing's size in bytes does not tell Spark.
+        listed, count = materialize_sized(self.listing(prefix), F.count("*"))
+        spread = listed.repartition(count // _FILES_PER_TASK + 1, _key())
         inspect = partial(arrow_files.inspect_files, root=self.root, read_pages=self.read_pages)
-        spread = self.listing(prefix).repartition(
-            self.spark.sparkContext.defaultParallelism, _key()
-        )
         return spread.mapInArrow(inspect, from_arrow_schema(arrow_files.INVENTORY))
 
     def scan(self, prefix: str, schema: T.StructType) -> DataFrame:
@@ -152,7 +158,11 @@ class LakeFiles:
         self.readable = inventory.where(~damaged).drop("error")
         self.unreadable = inventory.where(damaged).select("object_key", "size_bytes", "error")
         if self.skipped:
-            log.warning("skipping %d unreadable files under %r", self.skipped, prefix)
+            named = [
+                f"\n  {file.object_key}: {file.error}"
+                for file in self.unreadable.take(_LOGGED_FILES)
+            ]
+            log.warning("skipping %d unreadable files, among them:%s", self.skipped, "".join(named))
 
     def column_report(self) -> DataFrame:
         """Per stored column and type: the files with and without it, their rows and period."""
@@ -213,7 +223,7 @@ class LakeFiles:
 
 
 def read_lake(bucket: Bucket, prefix: str = "") -> DataFrame:
-    """The readable lake files under a prefix as one table; the others are counted in the log.
+    """The readable lake files under a prefix as one table; the others are reported in the log.
 
     Each row has its file's ``object_key`` and hour, the lake's known columns under their plain
     names, and any further columns that some file holds.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cellgauge.functions.columns import columns
 from cellgauge.operators.joins import Lookup
 from cellgauge.schema import RECORD_SCHEMA
+from cellgauge.sources import files
 from cellgauge.sources.tables import read_table, struct_of, write_table
 from cellgauge.workspace import shuffle_partitions
 
@@ -26,7 +27,9 @@ class PublishError(RuntimeError):
 
 
 def read_records(spark: SparkSession, stream: str) -> DataFrame:
-    """The records that the stream holds now, as a table."""
+    """The records that a stream or an archive holds now, as a table."""
+    if not files.exists(spark, stream):
+        raise FileNotFoundError(f"there is no stream at {stream}")
     return read_table(spark, stream, RECORD_SCHEMA)
 
 
@@ -52,7 +55,8 @@ def append_records(
         layout = columns(["shard", "partition_key", *order_by])
         rows = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
     try:
-        used_blocks = read_records(rows.sparkSession, stream).agg(F.max(_block()) + 1).first()[0]
+        published = read_table(rows.sparkSession, stream, "seq_no bigint")
+        used_blocks = published.agg(F.max(_block()) + 1).first()[0]
         records = rows.select(
             (F.monotonically_increasing_id() + ((used_blocks or 0) << _BLOCK_BITS)).alias("seq_no"),
             "partition_key",

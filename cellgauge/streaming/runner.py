@@ -1,5 +1,6 @@
 """What all streaming jobs share: following a folder, triggers, checkpoints and sinks."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -34,6 +35,8 @@ _MOUNTED_CHECKPOINT = {
     )
 }
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Run:
@@ -86,10 +89,7 @@ class Run:
         The summary is cached, so the input and any state are worked through exactly once. An
         empty one is not handled.
         """
-        adaptive = {
-            _ADAPTIVE: stream.sparkSession.conf.get(_ADAPTIVE),
-            "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-        }
+        adaptive = {_ADAPTIVE: stream.sparkSession.conf.get(_ADAPTIVE)}
 
         def on_batch(batch: DataFrame, number: int) -> None:
             spark = batch.sparkSession
@@ -130,6 +130,8 @@ def follow(
     **options: str | bool,
 ) -> DataFrame:
     """Stream the Parquet file or folder at a location from its earliest rows, and await more."""
+    if not files.exists(spark, location):
+        log.warning("nothing is at %s yet", location)
     if files_per_batch:
         options["maxFilesPerTrigger"] = str(files_per_batch)
     else:

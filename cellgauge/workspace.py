@@ -49,8 +49,12 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
     if df.is_cached:
         yield df
         return
+    # By default a cached shuffle keeps all its partitions, however little they hold.
+    coalescing = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with default_settings(df.sparkSession, coalescing):
+        df.persist()
     try:
-        yield df.persist()
+        yield df
     finally:
         df.unpersist()
 

@@ -25,6 +25,10 @@ def test_from_csv_files_to_reports(spark, tmp_path):
     )
     assert_rows(table("kpis"), [("A", -80.0, 6.0, 2)])
 
+    with pytest.raises(FileExistsError, match="earlier run"):
+        run("flow", "logs.csv", "stream", "lake", "checkpoints", "kpis")
+    assert table("stream").count() == 4
+
     run("sql|SELECT avg(`avg_signal_#0`) AS mean_of_means FROM cli_lake", "answer")
     assert_rows(table("answer"), [(-82.5,)])
 

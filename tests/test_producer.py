@@ -87,7 +87,7 @@ def test_a_failed_write_is_reported_and_publishes_nothing(spark, tmp_path):
     rows = spark.range(5).selectExpr("id", "1 / (id - 4) AS key")
     with pytest.raises(PublishError, match="publishing to"):
         publish_rows(rows, stream, "key", shards=2, order_by="id", fields=["id"])
-    assert read_records(spark, stream).isEmpty()
+    assert not list(tmp_path.rglob("*.parquet"))
 
 
 def test_each_file_is_read_by_its_own_header(spark, exports):
