@@ -48,7 +48,8 @@ def compact_lake(
     The source is left as it is, unreadable files included. The rows written are counted against
     the source's footers, so readers can safely be pointed at the target afterwards.
     """
-    if files.qualified(spark, target) == files.qualified(spark, files.join(lake, prefix)):
+    source = files.join(lake, _above_hours(prefix))
+    if files.qualified(spark, target) == files.qualified(spark, source):
         raise ValueError("compact into another folder, so that the source survives a failure")
     found = LakeFiles(open_bucket(spark, lake, read_pages=True), prefix)
     before = (
@@ -131,8 +132,13 @@ def _replace_days(rows: DataFrame, table: str) -> DataFrame:
     return read_table(rows.sparkSession, table, rows.schema)
 
 
+def _above_hours(prefix: str) -> str:
+    """The folder that holds the years: a prefix may go on to choose a year, month, day or hour."""
+    return prefix.partition(f"{INGEST_COLUMNS[0]}=")[0].strip("/")
+
+
 def _in_hour_folders(keyed: DataFrame, prefix: str) -> DataFrame:
-    """The rows whose file lies directly in an hour folder below the prefix, with its numbers."""
-    below = F.substr("object_key", F.lit(len(prefix.strip("/")) + 1))
+    """The rows whose file lies directly in one of the lake's hour folders, with its numbers."""
+    below = F.substr("object_key", F.lit(len(_above_hours(prefix)) + 1))
     in_hour = below.rlike(rf"\A/?{HOUR_FOLDER_PATTERN}[^/]*\z")
     return keyed.where(in_hour).withColumns(ingest_columns_of_key())

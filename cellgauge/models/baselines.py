@@ -7,7 +7,7 @@ from cellgauge.operators.cleaning import area_signals, union_by_name
 from cellgauge.operators.joins import Lookup
 from cellgauge.operators.quantiles import Histogram
 from cellgauge.schema import AREA_KEYS
-from cellgauge.workspace import materialize_sized
+from cellgauge.workspace import materialize
 
 # An area with at most this many different signal levels is clipped within a single row.
 LEVELS_PER_ROW = 4096
@@ -142,7 +142,8 @@ def _clip_by_joins(levels: DataFrame, deviations: float) -> DataFrame:
         )
         judged = Lookup(baselines.drop("readings"), AREA_KEYS).attach(levels)
         near = judged.where(_is_near(value, mean, stddev, deviations)).select(levels.columns)
-        levels, kept = materialize_sized(near, F.count("*"))
+        levels = materialize(near)
+        kept = levels.count()
         if kept == remaining:
             return baselines
         remaining = kept

@@ -9,7 +9,7 @@ from cellgauge.functions.columns import not_null
 from cellgauge.functions.measures import is_finite
 from cellgauge.functions.text import is_disconnected
 from cellgauge.operators.cleaning import distinct_readings
-from cellgauge.workspace import materialize_sized
+from cellgauge.workspace import materialize
 
 FEATURES = ["avg_signal", "avg_precision", "disconnected_share"]
 
@@ -40,8 +40,8 @@ def cluster_areas(readings: DataFrame, classes: int = 4, restarts: int = 3) -> D
 
     K-means can settle in a poor local optimum, so the best of several seeded runs is kept.
     """
-    areas, count = materialize_sized(area_features(readings), F.count("*"))
-    if not count:
+    areas = materialize(area_features(readings))
+    if areas.isEmpty():
         return areas.withColumn("cluster_id", F.lit(0))
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="raw").transform(areas)
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(vectors)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cellgauge.functions.columns import not_null
 from cellgauge.functions.time import HOUR
 from cellgauge.operators.trends import hourly_signal
-from cellgauge.workspace import materialize_sized
+from cellgauge.workspace import materialize
 
 # With over a day of points at three hours of the day, the fit always has a single solution.
 MIN_POINTS = 25
@@ -23,8 +23,8 @@ def forecast_signal(readings: DataFrame, hours: int = 24) -> DataFrame:
 
     The fit needs only means and covariances, so all carriers are fitted by one aggregation.
     """
-    named = readings.where(not_null("operator"))
-    points, latest = materialize_sized(hourly_signal(named), F.max("hour"))
+    points = materialize(hourly_signal(readings.where(not_null("operator"))))
+    latest = points.agg(F.max("hour")).first()[0] or 0
     values = {**_terms(latest), "signal": F.col("signal_sum") / F.col("readings")}
     moments = (
         points.withColumns(values)

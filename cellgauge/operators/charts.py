@@ -12,7 +12,7 @@ from cellgauge.operators.joins import Lookup
 from cellgauge.operators.ordering import top_per_group, with_position
 from cellgauge.operators.profile import stack_measures
 from cellgauge.operators.quantiles import QUARTILES, exact_quantiles
-from cellgauge.workspace import materialize_sized
+from cellgauge.workspace import materialize
 
 _NORMAL_95 = 1.96
 _FENCE_IQRS = 1.5
@@ -70,8 +70,8 @@ def category_means(df: DataFrame, x: str, measures: Sequence[str]) -> DataFrame:
 
 def line_series(df: DataFrame, x: str, measures: Sequence[str]) -> DataFrame:
     """:func:`category_means` as series: ``x_position`` is each point's place along sorted ``x``."""
-    means, rows = materialize_sized(category_means(df, x, measures), F.count("*"))
-    return with_position(means, ["measure_name"], x, "x_position", rows).select(
+    means = materialize(category_means(df, x, measures))
+    return with_position(means, ["measure_name"], x, "x_position").select(
         column(x), "measure_name", "x_position", "value_count", "mean_value", "ci_low", "ci_high"
     )
 
@@ -96,9 +96,18 @@ def sample_per_operator(readings: DataFrame, size: int = 500, seed: int = 0) ->
     """A uniform sample of up to ``size`` readings per operator, to be plotted point by point.
 
     The readings whose ids hash lowest are drawn, so order and layout of the input do not matter.
+    A first pass keeps the lowest ticket in each of a few piles. Any ``size`` of those bound the
+    winning tickets from above, so only the few readings under that bound are shuffled.
     """
-    once = distinct_readings(
-        readings, "operator", "measured_at", "signal_strength", "gps_precision"
+    ticket, bound = F.xxhash64(F.lit(seed), "reading_id"), F.col("_bound")
+    piles = readings.groupBy("operator", F.pmod(ticket, F.lit(2 * size)))
+    bounds = (
+        piles.agg(F.min(ticket).alias("lowest"))
+        .groupBy("operator")
+        .agg(F.get(F.sort_array(F.collect_list("lowest")), size - 1).alias("_bound"))
     )
-    lottery = [F.xxhash64(F.lit(seed), "reading_id"), F.col("reading_id")]
+    can_win = bound.isNull() | (ticket <= bound)
+    hopeful = Lookup(bounds, ["operator"]).attach(readings).where(can_win)
+    once = distinct_readings(hopeful, "operator", "measured_at", "signal_strength", "gps_precision")
+    lottery = [ticket, F.col("reading_id")]
     return top_per_group(once, ["operator"], lottery, size, "draw").drop("draw")

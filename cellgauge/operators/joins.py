@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellgauge.functions.columns import all_of, column, columns, row_bytes
-from cellgauge.workspace import materialize, materialize_sized, shuffle_partitions
+from cellgauge.workspace import materialize, shuffle_partitions
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 ROWS_PER_SALT = 1_000_000
@@ -34,8 +34,9 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
+        self.table = materialize(table)
         size = F.sum(row_bytes(table.schema) + _ROW_OVERHEAD_BYTES)
-        self.table, self.size_bytes = materialize_sized(table, size)
+        self.size_bytes = self.table.agg(size).first()[0] or 0
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join the table to ``rows``; ``how`` is inner, left, left_semi or left_anti."""

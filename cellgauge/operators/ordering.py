@@ -8,14 +8,17 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellgauge.functions.columns import column, columns
 from cellgauge.workspace import shuffle_partitions
 
-ROWS_PER_SLICE = 250_000
+# Up to this many rows are ordered group by group; more are cut into slices first.
+ROWS_PER_TASK = 250_000
+
+_MOST_SLICES = 10_000
 
 
 def running_total(
@@ -85,15 +88,15 @@ def top_per_group(
     return first(df, *columns(keys))
 
 
-def _sum_so_far(amount: Column, window) -> Column:
+def _sum_so_far(amount: Column, window: WindowSpec) -> Column:
     return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
 def _slice_edges(df: DataFrame, order_by: str, rows: int) -> list[float]:
     """Cut points that share the rows about evenly; none if they all fit one task."""
-    slices = min(math.ceil(rows / ROWS_PER_SLICE), 4 * shuffle_partitions(df.sparkSession))
-    if slices <= 1:
+    if rows <= ROWS_PER_TASK:
         return []
+    slices = min(4 * shuffle_partitions(df.sparkSession), _MOST_SLICES)
     places = df.select(_place(df, order_by).alias("place"))
     edges = places.approxQuantile("place", [i / slices for i in range(1, slices)], 0.25 / slices)
     return sorted({edge for edge in edges if math.isfinite(edge)})

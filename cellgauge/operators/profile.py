@@ -1,7 +1,7 @@
 """Profiles of any table: size, schema, first rows, cardinalities and column statistics.
 
-Each reads its input once or twice however many columns it describes, and describes every column
-even when the table has no rows.
+The number of scans does not grow with the number of columns, and every column is described even
+when the table has no rows. Whatever is broadcast here has at most one row per named column.
 """
 
 from collections.abc import Sequence

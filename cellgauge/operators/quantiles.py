@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cellgauge.functions.columns import columns
 from cellgauge.operators.joins import Lookup
 from cellgauge.operators.ordering import running_total
-from cellgauge.workspace import materialize_sized
+from cellgauge.workspace import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -36,8 +36,8 @@ class Histogram:
         counts = df.groupBy(*columns(keys), value.alias("value")).agg(
             F.count("*").alias("frequency")
         )
-        stored, rows = materialize_sized(counts.where(F.col("value").isNotNull()), F.count("*"))
-        return cls(stored, keys, rows)
+        stored = materialize(counts.where(F.col("value").isNotNull()))
+        return cls(stored, keys, stored.count())
 
     def ranked(self) -> DataFrame:
         """The counts with ``running_total``, the group's values up to each, and ``group_total``."""

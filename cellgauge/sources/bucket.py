@@ -22,7 +22,7 @@ from cellgauge.schema import INGEST_COLUMNS, STORED_COLUMNS
 from cellgauge.sources import arrow_files, files
 from cellgauge.sources.hourly_lake import to_plain_names
 from cellgauge.sources.tables import empty_table
-from cellgauge.workspace import materialize_sized
+from cellgauge.workspace import materialize
 
 MAX_COLUMNS = 10_000
 
@@ -74,8 +74,8 @@ class FolderBucket(Bucket):
 
     def inventory(self, prefix: str) -> DataFrame:
         # The work is in opening files, which the listing's size in bytes does not tell Spark.
-        listed, count = materialize_sized(self.listing(prefix), F.count("*"))
-        spread = listed.repartition(count // _FILES_PER_TASK + 1, _key())
+        listed = materialize(self.listing(prefix))
+        spread = listed.repartition(listed.count() // _FILES_PER_TASK + 1, _key())
         inspect = partial(arrow_files.inspect_files, root=self.root, read_pages=self.read_pages)
         return spread.mapInArrow(inspect, from_arrow_schema(arrow_files.INVENTORY))
 
@@ -110,12 +110,9 @@ class TableBucket(Bucket):
 
     def restore(self, root: str) -> int:
         """Write every object as a file under ``root``, and return how many there were."""
-        write = partial(
-            arrow_files.write_files, root=files.qualified(self.objects.sparkSession, root)
-        )
-        written = self.objects.select("object_key", "file_bytes").mapInArrow(
-            write, "written bigint"
-        )
+        target = files.qualified(self.objects.sparkSession, root)
+        write = partial(arrow_files.write_files, root=target)
+        written = self.objects.mapInArrow(write, "written bigint")
         return written.agg(F.sum("written")).first()[0] or 0
 
     def _under(self, prefix: str) -> DataFrame:
@@ -153,16 +150,16 @@ class LakeFiles:
     def __init__(self, bucket: Bucket, prefix: str = ""):
         self.bucket = bucket
         self.prefix = prefix
-        inventory, self.skipped = materialize_sized(bucket.inventory(prefix), F.count("error"))
+        inventory = materialize(bucket.inventory(prefix))
         damaged = F.col("error").isNotNull()
         self.readable = inventory.where(~damaged).drop("error")
         self.unreadable = inventory.where(damaged).select("object_key", "size_bytes", "error")
-        if self.skipped:
-            named = [
-                f"\n  {file.object_key}: {file.error}"
-                for file in self.unreadable.take(_LOGGED_FILES)
-            ]
-            log.warning("skipping %d unreadable files, among them:%s", self.skipped, "".join(named))
+        examples = self.unreadable.take(_LOGGED_FILES)
+        self.has_damage = bool(examples)
+        for file in examples:
+            log.warning("skipping unreadable file %s: %s", file.object_key, file.error)
+        if len(examples) == _LOGGED_FILES:
+            log.warning("skipping %d unreadable files in all", self.unreadable.count())
 
     def column_report(self) -> DataFrame:
         """Per stored column and type: the files with and without it, their rows and period."""
@@ -215,7 +212,7 @@ class LakeFiles:
         if not schema.fields:
             return empty_table(self.readable.sparkSession, _keyed(schema))
         rows = self.bucket.scan(self.prefix, schema)
-        if self.skipped and isinstance(self.bucket, FolderBucket) and self.bucket.read_pages:
+        if self.has_damage and isinstance(self.bucket, FolderBucket) and self.bucket.read_pages:
             # Spark's reader keeps the rows that come before the damage in a file.
             damaged = Lookup(self.unreadable.select("object_key"), ["object_key"])
             return damaged.attach(rows, "left_anti")

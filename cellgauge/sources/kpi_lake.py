@@ -73,6 +73,7 @@ class KpiLake:
             return
 
         folder = ingest_folder(F.col("batch_start"))
+        # One name per hour that the micro-batch spans.
         folders = [row[0] for row in totals.select(folder).distinct().collect()]
         job = name.rpartition("-")[0]
         stored = read_kpi_lake(self.spark, self.lake, folders, skip_unreadable=True)

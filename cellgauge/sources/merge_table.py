@@ -92,6 +92,7 @@ class MergeTable:
 
     def touched_by(self, changes: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``changes`` has rows for; no others are listed."""
+        # One value per partition: no more than Spark itself keeps track of when it writes them.
         values = changes.select(F.col(self.partition_by).cast("string")).distinct().collect()
         folders = [f"{self.partition_by}={value}" for (value,) in values]
         return read_folders(self.spark, self.path, folders, self.schema)

@@ -144,12 +144,16 @@ def follow(
     return reader.parquet(f"{parent}/{{{name}}}")
 
 
-def follow_records(spark: SparkSession, location: str, files_per_batch: int | None = None):
+def follow_records(
+    spark: SparkSession, location: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Stream the keyed JSON records at a location."""
     return follow(spark, location, RECORD_SCHEMA, files_per_batch)
 
 
-def follow_readings(spark: SparkSession, location: str, files_per_batch: int | None = None):
+def follow_readings(
+    spark: SparkSession, location: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Stream the typed readings at a location."""
     return follow(spark, location, READING_SCHEMA, files_per_batch)
 

@@ -3,9 +3,9 @@
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,13 +36,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize_sized(df: DataFrame, size: Column) -> tuple[DataFrame, int]:
-    """Materialize ``df`` and evaluate the integer aggregate ``size`` in the same pass."""
-    observation = Observation()
-    stored = materialize(df.observe(observation, size.alias("size")))
-    return stored, observation.get["size"] or 0
-
-
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` in Spark's cache for the length of a ``with`` block."""
@@ -80,7 +73,7 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
-def default_settings(spark: SparkSession, values: Mapping[str, str]):
+def default_settings(spark: SparkSession, values: Mapping[str, str]) -> AbstractContextManager:
     """Like :func:`settings`, but a value that the session's owner has chosen wins."""
     unset = {key: value for key, value in values.items() if spark.conf.get(key, None) is None}
     return settings(spark, unset)

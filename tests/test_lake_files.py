@@ -215,11 +215,11 @@ def test_compaction_is_repeatable_and_leaves_out_files_damaged_inside(spark, tmp
         put(lake, f"{hour}{number}.parquet", sound)
     before = contents(lake)
 
-    for _ in range(2):
-        compaction = compact_lake(spark, str(lake), "", str(target), file_bytes=3 * len(sound))
+    for prefix in ("", hour):
+        compaction = compact_lake(spark, str(lake), prefix, str(target), file_bytes=3 * len(sound))
         assert_rows(compaction.rows.select("`count_status_#2`"), [(n,) for n in range(2000)] * 6)
         assert rows_of(compaction.unreadable.select("object_key")) == [(f"{hour}damaged.parquet",)]
         assert 1 <= len(list((target / hour).glob("*.snappy.parquet"))) <= 2
     assert contents(lake) == before
     with pytest.raises(ValueError, match="another folder"):
-        compact_lake(spark, str(lake), "", str(lake))
+        compact_lake(spark, str(lake), hour, str(lake))

@@ -20,7 +20,7 @@ from tests.comparison import assert_matches_sql, assert_rows, rows_of
 @pytest.fixture
 def as_if_huge(monkeypatch):
     """Make a few hundred rows take the paths for inputs that fit neither a task nor a broadcast."""
-    monkeypatch.setattr(ordering, "ROWS_PER_SLICE", 20)
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 20)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
 

@@ -49,7 +49,7 @@ def test_payloads_are_parsed_once(plan_of):
 
 
 def test_top_rows_are_trimmed_before_their_shuffle(plan_of):
-    assert re.search(r"row_number\(\), 500, Partial", plan_of(readings.chart_sample_per_operator))
+    assert re.search(r"row_number\(\), 10, Partial", plan_of(logs.worst_outage_areas))
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
