@@ -17,9 +17,10 @@ from cellgauge.workspace import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
-# A bracket reaches four times the sketch's greatest error, in rank, to either side of a quantile.
-_ACCURACY = 2000
-_BRACKET = 4 / _ACCURACY
+# Spark's ``percentile`` is used only if no group has more values than this.
+SMALL_GROUP = 20_000
+# The sketch that brackets a larger group's quantiles is off by at most one part in this many.
+SKETCH_ACCURACY = 2000
 
 
 @dataclass(frozen=True)
@@ -63,29 +64,28 @@ def exact_quantiles(
 ) -> DataFrame:
     """:meth:`Histogram.quantiles` of the column ``value``, shuffling about 1% of a large group.
 
-    A first pass brackets each quantile with a sketch whose error in rank is bounded. In the second,
-    the values between two brackets are counted as one, which moves no value inside a bracket.
+    A first pass measures the groups and brackets each quantile with a sketch whose error in rank
+    is bounded. In the second, the values between two brackets are counted as one, which moves no
+    value inside a bracket.
     """
-    ranks = [
-        min(max(p + side * _BRACKET, 0.0), 1.0) for p in sorted(wanted.values()) for side in (-1, 1)
-    ]
-    brackets = (
-        values.groupBy(*columns(keys))
-        .agg(
-            F.count("value").alias("_size"),
-            F.percentile_approx("value", ranks, _ACCURACY).alias("_edges"),
-        )
-        .where(F.col("_size") >= _ACCURACY)
-        .drop("_size")
-    )
     value, edges = F.col("value"), F.col("_edges")
+    values = values.where(value.isNotNull())
+    groups, size = values.groupBy(*columns(keys)), F.count("*").alias("value_count")
+    margins = (-4 / SKETCH_ACCURACY, 4 / SKETCH_ACCURACY)
+    ranks = [min(max(p + margin, 0.0), 1.0) for p in sorted(wanted.values()) for margin in margins]
+    sketched = groups.agg(size, F.percentile_approx(value, ranks, SKETCH_ACCURACY).alias("_edges"))
+    large = sketched.where(F.col("value_count") > SMALL_GROUP)
+    brackets = Lookup(large.drop("value_count"), keys)
+    if not brackets.size_bytes:
+        exact = F.percentile(value, list(wanted.values()))
+        return groups.agg(size, *(exact[place].alias(name) for place, name in enumerate(wanted)))
+
     # Each value is lowered into the last bracket that begins at or below it.
     lowered = [
         F.when(value >= edges[n], F.least(value, edges[n + 1])) for n in range(0, len(ranks), 2)
     ]
     narrowed = F.coalesce(*reversed(lowered), edges[0], value)
-    bracketed = Lookup(brackets, keys).attach(values.where(value.isNotNull()), "left")
-    return Histogram.of(bracketed, keys, narrowed).quantiles(wanted)
+    return Histogram.of(brackets.attach(values, "left"), keys, narrowed).quantiles(wanted)
 
 
 def _quantile(probability: float) -> Column:
@@ -95,4 +95,5 @@ def _quantile(probability: float) -> Column:
         return F.min(F.when(F.col("running_total") > index, F.col("value").cast("double")))
 
     below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-    return below + (above - below) * F.max(position - F.floor(position))
+    share = F.max(position - F.floor(position))
+    return F.when(below == above, below).otherwise(below * (1 - share) + above * share)

@@ -11,22 +11,31 @@ from cellgauge.streaming.runner import Run
 from cellgauge.workspace import new_folder, shuffle_partitions
 
 # Each partition of state has a fixed cost in every micro-batch, so a small table gets few.
-_BYTES_PER_STATE_PARTITION = 2 * 1024 * 1024
+_BYTES_PER_TASK = 2 * 1024 * 1024
 
 
 @dataclass(frozen=True)
 class CatchUp:
-    """The ``source`` to stream, the ``output`` to write to, and the ``run`` between them."""
+    """The ``source`` to stream, the ``run`` that does it, and the ``folder`` that it may use."""
 
     source: str
-    output: str
     run: Run
+    folder: str
+
+    @property
+    def output(self) -> str:
+        """Where the job's result goes."""
+        return files.join(self.folder, "output")
 
 
 def catch_up_on(spark: SparkSession, data_dir: str, table: str, job_name: str) -> CatchUp:
     """Prepare a run that streams one of the folder's tables."""
     source, folder = table_path(data_dir, table), new_folder(spark, job_name)
-    needed = math.ceil(files.size(spark, source) / _BYTES_PER_STATE_PARTITION)
-    partitions = max(1, min(needed, shuffle_partitions(spark)))
-    run = Run(job_name, files.join(folder, "checkpoints"), state_partitions=partitions)
-    return CatchUp(source, files.join(folder, "output"), run)
+    run = Run(job_name, folder, state_partitions=tasks_for(spark, source))
+    return CatchUp(source, run, folder)
+
+
+def tasks_for(spark: SparkSession, table: str) -> int:
+    """Over how many tasks a stored table is worth spreading."""
+    needed = math.ceil(files.size(spark, table) / _BYTES_PER_TASK)
+    return max(1, min(needed, shuffle_partitions(spark)))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellgauge.plans import duck
 from cellgauge.plans.catch_up import catch_up_on
+from cellgauge.sources import files
 from cellgauge.sources.tables import load_table
 from cellgauge.streaming import alerts, live_tables, windows
 from cellgauge.streaming.runner import follow_readings
@@ -18,7 +19,7 @@ _LOCATED = f"""(
 def stream_event_time_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Operator KPIs per five minutes of measurement, without readings over an hour late."""
     job = catch_up_on(spark, data_dir, _TABLE, "event-time-kpis")
-    stream, set_aside = follow_readings(spark, job.source), f"{job.output}-set-aside"
+    stream, set_aside = follow_readings(spark, job.source), files.join(job.folder, "set-aside")
     windows.start_event_time_kpis(stream, job.output, set_aside, job.run).awaitTermination()
     return windows.read_event_time_kpis(spark, job.output)
 

@@ -9,7 +9,7 @@ from cellgauge.functions.time import DAY, ingest_hour_start, padded_ingest_colum
 from cellgauge.jobs.stream_schema import infer_stream_schema
 from cellgauge.operators import records
 from cellgauge.plans import duck
-from cellgauge.plans.catch_up import catch_up_on
+from cellgauge.plans.catch_up import catch_up_on, tasks_for
 from cellgauge.schema import AREA_KEYS, INGEST_COLUMNS, LAKE_MEASURES
 from cellgauge.sources import files
 from cellgauge.sources.kpi_lake import read_kpi_lake
@@ -112,8 +112,8 @@ FROM {duck.BATCH_ROWS}
 def stream_restart_from_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the main job after the stream's first file, resume it, and sum up its lake per hour."""
     job = catch_up_on(spark, data_dir, _TABLE, "kpis")
-    stream, lake = f"{job.output}-stream", job.output
-    replay_records(read_records(spark, job.source), stream, job.run.state_partitions + 1)
+    stream, lake = files.join(job.folder, "stream"), job.output
+    replay_records(read_records(spark, job.source), stream, max(2, tasks_for(spark, job.source)))
     # With so long an interval, no second batch starts before the stop.
     first_run = replace(job.run, live=True, interval_seconds=365 * DAY)
     file_by_file = follow_records(spark, stream, files_per_batch=1)

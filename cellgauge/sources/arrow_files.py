@@ -29,6 +29,8 @@ _COLUMN = pa.struct(
 _FINDINGS = pa.schema({"error": pa.string(), "row_count": pa.int64(), "columns": pa.list_(_COLUMN)})
 INVENTORY = pa.unify_schemas([LISTING, _FINDINGS])
 
+_LEVELS_TO_OPEN = 3
+_ENOUGH_PARTS = 20
 _ROWS_PER_BATCH = 50_000
 _SPARK_SCHEMA_KEY = b"org.apache.spark.sql.parquet.row.metadata"
 _UNSIGNED = {8: T.ShortType(), 16: T.IntegerType(), 32: T.LongType(), 64: T.DecimalType(20, 0)}
@@ -42,11 +44,13 @@ def open_location(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
-def listing_parts(root: str, prefix: str, depth: int = 3) -> list[tuple[str, bool]]:
-    """Divide the listing of a prefix into ``(key, recursive)`` parts: for a lake, one per day."""
+def listing_parts(root: str, prefix: str) -> list[tuple[str, bool]]:
+    """Divide the listing of a prefix into ``(key, recursive)`` parts, by its upper folders."""
     system, base = open_location(root)
     parts, level = [], [prefix]
-    for _ in range(depth):
+    for _ in range(_LEVELS_TO_OPEN):
+        if len(level) >= _ENOUGH_PARTS:
+            break
         parts += [(key, False) for key in level]
         found = (info for key in level for info in _entries(system, base, key, False))
         level = [posixpath.relpath(info.path, base) for info in found if not info.is_file]

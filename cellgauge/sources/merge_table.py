@@ -55,7 +55,7 @@ class StagedWrites:
     def run(self, name: str, rows: DataFrame) -> None:
         """Save the rows, write them and record the name."""
         with files.staging_folder(self.spark, files.join(self.folder, "_staged"), name) as attempt:
-            write_table(rows.to(struct_of(self.schema)).hint("rebalance"), attempt, mode="append")
+            write_table(rows.to(struct_of(self.schema)), attempt, mode="append")
             files.touch(self.spark, files.join(attempt, "_READY"))
             self._finish(name, attempt)
 

@@ -116,18 +116,19 @@ def start_baseline_deviations(
 
     The means are computed once, when the job starts. Only findings enter the state.
     """
-    baseline = (
-        lake.where(not_null(*AREA_KEYS))
-        .where(is_finite(F.col("avg_signal")))
+    means = (
+        lake.where(not_null(*AREA_KEYS) & is_finite(F.col("avg_signal")))
         .groupBy(*AREA_KEYS)
         .agg(F.avg("avg_signal").alias("baseline_signal"), F.count("*").alias("baseline_values"))
     )
+    baseline = Lookup(means, AREA_KEYS)
     shortfall = F.col("baseline_signal") - F.col("signal_strength")
-    weak = Lookup(baseline, AREA_KEYS).attach(readings).where(F.round(shortfall, 6) > margin)
-    fields = [*AREA_KEYS, "measured_at", "signal_strength", "baseline_signal", "baseline_values"]
+    weak = baseline.attach(readings).where(F.round(shortfall, 6) > margin)
+    # The baseline stays out of the state: after a restart it may differ, but a copy is a copy.
+    fields = [*AREA_KEYS, "measured_at", "signal_strength"]
     return run.for_each_batch(
         first_deliveries(weak, *fields, forget_after=run.forget_after),
-        lambda findings, name: append_batch(findings, table, name),
+        lambda findings, name: append_batch(baseline.attach(findings), table, name),
     )
 
 

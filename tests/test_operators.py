@@ -1,26 +1,35 @@
 """Generic operators on small tables, including the paths that only large inputs take."""
 
+import math
 import random
 from collections import defaultdict
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cellgauge.operators import charts, joins, kpis, ordering, profile
+from cellgauge.operators import charts, joins, kpis, ordering, profile, quantiles
 from cellgauge.operators.aggregate import SPARK_AGGREGATES, aggregate
 from cellgauge.operators.cleaning import drop_null_rows
-from cellgauge.operators.quantiles import exact_quantiles
 from cellgauge.plans import csv_exports, lake_rows, readings
 from cellgauge.schema import RecordShape
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 
 
+def quantile(values: np.ndarray, probability: float) -> float:
+    ordered, position = np.sort(values), Fraction(str(probability)) * (len(values) - 1)
+    below, above = Fraction(ordered[math.floor(position)]), Fraction(ordered[math.ceil(position)])
+    return float(below + (above - below) * (position % 1))
+
+
 @pytest.fixture
 def as_if_huge(monkeypatch):
     """Make a few hundred rows take the paths for inputs that fit neither a task nor a broadcast."""
     monkeypatch.setattr(ordering, "ROWS_PER_TASK", 20)
+    monkeypatch.setattr(quantiles, "SMALL_GROUP", 100)
+    monkeypatch.setattr(quantiles, "SKETCH_ACCURACY", 100)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
 
@@ -72,21 +81,27 @@ def test_top_rows_beyond_what_spark_trims_by_itself(spark):
     assert_rows(ordering.top_per_group(df, ["key"], [F.col("id")], 1200, "rank"), expected)
 
 
-def test_quantiles_equal_numpy(spark, as_if_huge):
+@pytest.mark.parametrize("sliced", [False, True])
+def test_quantiles_equal_exact_arithmetic(spark, request, sliced):
+    if sliced:
+        request.getfixturevalue("as_if_huge")
     rng = np.random.default_rng(2)
     groups = {
         "one": np.array([4.0]),
         "few": rng.lognormal(0, 3, 501),
-        "just bracketed": rng.normal(0, 1, 2000),
-        "ties": rng.integers(0, 3, 20_000).astype(float),
-        "split at the median": np.repeat([-1e9, 1e9], 5000) + rng.normal(0, 1, 10_000),
+        "medium": rng.normal(0, 1, 2000),
+        "just bracketed": rng.normal(0, 1, 20_001),
+        "ties": rng.integers(0, 3, 30_000).astype(float),
+        "split at the median": np.repeat([-1e9, 1e9], 15_000) + rng.normal(0, 1, 30_000),
         "sorted": np.sort(rng.lognormal(0, 3, 150_001)),
     }
     keys = np.repeat(list(groups), [len(values) for values in groups.values()])
     df = spark.createDataFrame(pa.table({"key": keys, "value": np.concatenate([*groups.values()])}))
     wanted = {"greatest": 1.0, "least": 0.0, "median": 0.5, "next to it": 0.501, "high": 0.9}
-    expected = [(key, len(v), *np.quantile(v, list(wanted.values()))) for key, v in groups.items()]
-    assert_rows(exact_quantiles(df, ["key"], wanted), expected)
+    expected = [
+        (key, len(v), *(quantile(v, p) for p in wanted.values())) for key, v in groups.items()
+    ]
+    assert_rows(quantiles.exact_quantiles(df, ["key"], wanted), expected)
 
 
 def test_box_of_four_values_under_awkward_names(spark):

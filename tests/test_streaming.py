@@ -171,6 +171,16 @@ def test_deviations_from_a_baseline_too_large_to_broadcast(spark, odd_dir, rig,
     assert_matches_sql(found, reading_streams.STREAM_BASELINE_DEVIATION_SQL, odd_dir)
 
 
+def test_a_copy_is_recognized_after_the_baseline_has_changed(spark, rig):
+    for usual in (-70.0, -75.0):
+        lake = spark.createDataFrame([("A", "08001", usual)], [*AREA_KEYS, "avg_signal"])
+        rig.deliver(readings((1, "13 09:00", -110)))
+        stream = follow_readings(spark, rig.source)
+        alerts.start_baseline_deviations(stream, lake, rig.output, rig.run).awaitTermination()
+    found = alerts.read_baseline_deviations(spark, rig.output)
+    assert_rows(found.select("reading_id", "baseline_signal"), [(1, -70.0)])
+
+
 def test_lake_summary_across_restarts(spark, odd_dir, rig):
     rig.run_roughly(
         odd_dir,
