@@ -149,30 +149,36 @@ def weekly_kpis(spark, readings, table, start, end):
 
 
 @_command
-def stream(spark, job, source, output, checkpoints, live=False):
+def stream(spark, job, source, output, checkpoints, live=False, forget_after=None):
     """Run decode, archive, drop-resends, status-counts, operator-kpis, latest-status or outages."""
     follow, start = _choose(_STREAM_JOBS, job)
-    start(follow(spark, source), output, Run(job, checkpoints, live)).awaitTermination()
+    run = Run(job, checkpoints, live, forget_after=forget_after)
+    start(follow(spark, source), output, run).awaitTermination()
 
 
 @_command
-def event_time_kpis(spark, readings, table, set_aside, checkpoints, live=False):
+def event_time_kpis(spark, readings, table, set_aside, checkpoints, live=False, forget_after=None):
     """Keep operator KPIs per five minutes of measurement time."""
-    source, run = follow_readings(spark, readings), Run("event-time-kpis", checkpoints, live)
+    source = follow_readings(spark, readings)
+    run = Run("event-time-kpis", checkpoints, live, forget_after=forget_after)
     windows.start_event_time_kpis(source, table, set_aside, run).awaitTermination()
 
 
 @_command
-def threshold_alerts(spark, readings, table, checkpoints, threshold=-100.0, live=False):
+def threshold_alerts(
+    spark, readings, table, checkpoints, threshold=-100.0, live=False, forget_after=None
+):
     """Alert on quarter hours in which an area's mean signal is below a threshold."""
-    source, run = follow_readings(spark, readings), Run("threshold-alerts", checkpoints, live)
+    source = follow_readings(spark, readings)
+    run = Run("threshold-alerts", checkpoints, live, forget_after=forget_after)
     alerts.start_threshold_alerts(source, table, run, threshold).awaitTermination()
 
 
 @_command
-def deviations(spark, readings, lake, table, checkpoints, live=False):
+def deviations(spark, readings, lake, table, checkpoints, live=False, forget_after=None):
     """Report readings that are far weaker than the lake's history."""
-    source, run = follow_readings(spark, readings), Run("deviations", checkpoints, live)
+    source = follow_readings(spark, readings)
+    run = Run("deviations", checkpoints, live, forget_after=forget_after)
     alerts.start_baseline_deviations(source, _lake_rows(spark, lake), table, run).awaitTermination()
 
 

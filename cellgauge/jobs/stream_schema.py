@@ -11,8 +11,8 @@ from cellgauge.sources.tables import store
 def infer_stream_schema(spark: SparkSession, stream: str, output: str) -> DataFrame:
     """Read every payload, so that a field seen only once is found too, and describe the fields.
 
-    Writes under ``output`` the table ``fields``, which is returned, and ``schema.json``, a Spark
-    schema for ``StructType.fromJson`` with which consumers can decode the stream.
+    Writes under ``output`` the table ``fields``, which is returned, and ``schema.json``, whose
+    text consumers can give to ``from_json`` to decode the stream.
     """
     report = store(field_report(read_records(spark, stream)), files.join(output, "fields"))
     files.write_text(spark, files.join(output, "schema.json"), schema_of(report).json())

@@ -140,8 +140,8 @@ def _clip_by_joins(levels: DataFrame, deviations: float) -> DataFrame:
             .groupBy(*AREA_KEYS, "readings", "baseline_signal")
             .agg(F.sum(frequency).alias("kept_readings"), F.sqrt(variance).alias("baseline_stddev"))
         )
-        judged = Lookup(baselines.drop("readings"), AREA_KEYS).attach(levels)
-        near = judged.where(_is_near(value, mean, stddev, deviations)).select(levels.columns)
+        compared = Lookup(baselines.drop("readings"), AREA_KEYS).attach(levels)
+        near = compared.where(_is_near(value, mean, stddev, deviations)).select(levels.columns)
         levels = materialize(near)
         kept = levels.count()
         if kept == remaining:

@@ -11,7 +11,7 @@ from cellgauge.functions.measures import parse_measure
 from cellgauge.functions.time import HOUR, slot_start
 from cellgauge.schema import AREA_KEYS, BATCH_SECONDS, LOG_FIELDS
 
-MAX_SCHEMA_FIELDS = 10_000
+MAX_SCHEMA_FIELDS = 500
 
 _TEXT_MAP = T.MapType(T.StringType(), T.StringType())
 _READ_AS = {
@@ -69,18 +69,19 @@ def field_report(records: DataFrame) -> DataFrame:
     )
 
 
-def schema_of(report: DataFrame) -> T.StructType:
+def schema_of(report: DataFrame) -> T.StructType | T.MapType:
     """The schema with which ``from_json`` reads the payloads behind a :func:`field_report`.
 
-    The members of nested lists and objects are read as text.
+    The members of nested lists and objects are read as text. Where senders use more names than
+    make sense as columns, the schema is a map, which reads every field all the same.
     """
     fields = report.orderBy("field_name").take(MAX_SCHEMA_FIELDS + 1)
     if len(fields) > MAX_SCHEMA_FIELDS:
-        raise ValueError(f"the payloads have over {MAX_SCHEMA_FIELDS} fields; declare a schema")
+        return _TEXT_MAP
     return T.StructType([T.StructField(row.field_name, _READ_AS[row.field_type]) for row in fields])
 
 
-def infer_text_schema(records: DataFrame) -> T.StructType:
+def infer_text_schema(records: DataFrame) -> T.StructType | T.MapType:
     """The schema that reads every field of all payloads as text. Finding it skips their values."""
     layouts = records.select(F.json_object_keys("payload").alias("names")).distinct()
     names = layouts.select(F.explode("names").alias("field_name")).distinct()

@@ -90,25 +90,24 @@ class MergeTable:
         """The table's rows; none before the first merge."""
         return read_table(self.spark, self.path, self.schema)
 
-    def touched_by(self, changes: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``changes`` has rows for; no others are listed."""
-        # One value per partition: no more than Spark itself keeps track of when it writes them.
-        values = changes.select(F.col(self.partition_by).cast("string")).distinct().collect()
-        folders = [f"{self.partition_by}={value}" for (value,) in values]
-        return read_folders(self.spark, self.path, folders, self.schema)
-
     def merge(self, name: str, changes: DataFrame, combine: Combine) -> bool:
         """Merge ``changes`` in, unless a merge of this name was done before; say whether it ran.
 
-        ``changes`` are rows as an empty table would hold them. ``combine`` gets the touched
-        partitions' rows and the changes, and gives those partitions' new rows.
+        ``combine`` gets the touched partitions' rows and the changes, and gives those partitions'
+        new rows. It cannot empty a partition, which would then stay as it was.
         """
         self.writes.recover()
         if self.writes.is_done(name):
             return False
-        if not files.exists(self.spark, self.path):
-            self.writes.run(name, changes)
-            return True
         with cached(changes):
-            self.writes.run(name, combine(self.touched_by(changes), changes))
+            self.writes.run(name, combine(self._touched_by(changes), changes))
         return True
+
+    def _touched_by(self, changes: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``changes`` has rows for; no others are listed."""
+        if not files.exists(self.spark, self.path):
+            return self.read()
+        # One value per partition: no more than Spark itself keeps track of when it writes them.
+        values = changes.select(F.col(self.partition_by).cast("string")).distinct().collect()
+        folders = [f"{self.partition_by}={value}" for (value,) in values]
+        return read_folders(self.spark, self.path, folders, self.schema)

@@ -27,9 +27,9 @@ def struct_of(schema: T.StructType | str) -> T.StructType:
 
 
 def empty_table(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
-    """A table with these columns and no rows."""
+    """A table with these columns and no rows, which the optimizer drops from joins and unions."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in struct_of(schema)]
-    return spark.range(0).select(*nulls)
+    return spark.range(0).where(F.lit(False)).select(*nulls)
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:

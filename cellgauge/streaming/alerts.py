@@ -1,31 +1,29 @@
 """Streaming jobs that watch for trouble: weak windows, outages and unusually weak readings."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellgauge.functions.columns import not_null
 from cellgauge.functions.measures import is_finite
 from cellgauge.functions.text import is_disconnected
-from cellgauge.functions.time import MINUTE, slot_number, slot_start, utc_date
+from cellgauge.functions.time import MINUTE, slot_number, utc_date
 from cellgauge.operators.episodes import with_episode
-from cellgauge.operators.joins import Lookup
+from cellgauge.operators.joins import Lookup, join_on
 from cellgauge.schema import AREA_KEYS
-from cellgauge.sources import files
-from cellgauge.sources.merge_table import MergeTable
-from cellgauge.sources.tables import read_table, write_partitions
+from cellgauge.sources.merge_table import MergeTable, replacing
+from cellgauge.sources.tables import read_table
 from cellgauge.streaming.deliveries import first_deliveries
 from cellgauge.streaming.runner import Run, append_batch
 
 OUTAGE_GAP_SECONDS = 10 * MINUTE
 
-_WINDOW_KEYS = ("day", "window_start", *AREA_KEYS)
+_ALERT_KEYS = ("window_start", *AREA_KEYS)
 _AREA = "operator string, postal_code string"
-_WINDOWS = (
-    f"window_start timestamp, {_AREA}, readings bigint, signal_sum double, min_signal bigint, "
-    "raised boolean, day date"
+_ALERTS = (
+    f"window_start timestamp, {_AREA}, readings bigint, avg_signal double, min_signal bigint, "
+    "cleared boolean, day date"
 )
-_ALERTS = f"window_start timestamp, {_AREA}, readings bigint, avg_signal double, min_signal bigint"
 _OUTAGES = f"{_AREA}, first_at timestamp, last_at timestamp, readings bigint, min_signal bigint"
 _DEVIATIONS = (
     f"reading_id bigint, {_AREA}, measured_at timestamp, signal_strength bigint, "
@@ -38,37 +36,31 @@ def start_threshold_alerts(
 ) -> StreamingQuery:
     """Alert on each 15-minute window, of one every 5, in which an area's mean signal is too weak.
 
-    The totals of all windows are kept in the job's folder. The table ``alerts`` has one row for
-    each window that was ever below the threshold, marked ``cleared`` if late readings lifted it.
+    Windows stay open in the state, since a reading counts however late it is. The table ``alerts``
+    has one row for each window that was ever below the threshold, and marks it ``cleared`` if late
+    readings have lifted it.
     """
-    windows = MergeTable(readings.sparkSession, files.join(run.folder, "windows"), _WINDOWS, "day")
-    mean = F.col("signal_sum") / F.col("readings")
-    is_weak = (F.col("readings") >= min_readings) & (mean < threshold)
-
-    def add_up(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        parts = stored.unionByName(changes.withColumn("raised", F.lit(False)))
-        totals = parts.groupBy(*_WINDOW_KEYS).agg(*_added_signal(), F.max("raised").alias("raised"))
-        return totals.withColumn("raised", F.col("raised") | is_weak)
-
-    def handle(changes: DataFrame, name: str) -> None:
-        windows.merge(name, changes, add_up)
-        raised = windows.touched_by(changes).where("raised")
-        rows = raised.withColumns({"avg_signal": mean, "cleared": ~is_weak})
-        write_partitions(rows.drop("signal_sum", "raised"), alerts, ["day"])
-
     fields = ["measured_at", *AREA_KEYS, "signal_strength"]
-    once = first_deliveries(
-        readings.where(not_null(*fields)), *fields, forget_after=run.forget_after
-    )
-    return run.for_each_batch(
-        once, handle, lambda batch: _window_totals(batch).withColumn("raised", is_weak)
+    usable = readings.where(not_null(*fields))
+    is_weak = (F.col("readings") >= min_readings) & (F.col("avg_signal") < threshold)
+    start = F.col("window.start")
+    windows = (
+        first_deliveries(usable, *fields, forget_after=run.forget_after)
+        .groupBy(F.window("measured_at", "15 minutes", "5 minutes"), *AREA_KEYS)
+        .agg(
+            F.count("*").alias("readings"),
+            F.avg("signal_strength").alias("avg_signal"),
+            F.min("signal_strength").alias("min_signal"),
+        )
+        .withColumns({"window_start": start, "day": utc_date(start), "cleared": ~is_weak})
+        .drop("window")
     )
+    return run.merge_into(windows, _alert_table(readings.sparkSession, alerts), _update_alerts)
 
 
 def read_alerts(spark: SparkSession, alerts: str) -> DataFrame:
     """The alerts of :func:`start_threshold_alerts` that still stand."""
-    rows = read_table(spark, alerts, f"{_ALERTS}, cleared boolean")
-    return rows.where(~F.col("cleared")).drop("cleared")
+    return _alert_table(spark, alerts).read().where(~F.col("cleared")).drop("cleared", "day")
 
 
 def start_outage_episodes(readings: DataFrame, table: str, run: Run) -> StreamingQuery:
@@ -116,19 +108,17 @@ def start_baseline_deviations(
 
     The means are computed once, when the job starts. Only findings enter the state.
     """
-    means = (
+    baseline = (
         lake.where(not_null(*AREA_KEYS) & is_finite(F.col("avg_signal")))
         .groupBy(*AREA_KEYS)
         .agg(F.avg("avg_signal").alias("baseline_signal"), F.count("*").alias("baseline_values"))
     )
-    baseline = Lookup(means, AREA_KEYS)
     shortfall = F.col("baseline_signal") - F.col("signal_strength")
-    weak = baseline.attach(readings).where(F.round(shortfall, 6) > margin)
-    # The baseline stays out of the state: after a restart it may differ, but a copy is a copy.
-    fields = [*AREA_KEYS, "measured_at", "signal_strength"]
+    weak = Lookup(baseline, AREA_KEYS).attach(readings).where(F.round(shortfall, 6) > margin)
+    fields = [*AREA_KEYS, "measured_at", "signal_strength", "baseline_signal", "baseline_values"]
     return run.for_each_batch(
         first_deliveries(weak, *fields, forget_after=run.forget_after),
-        lambda findings, name: append_batch(baseline.attach(findings), table, name),
+        lambda findings, name: append_batch(findings, table, name),
     )
 
 
@@ -137,29 +127,15 @@ def read_baseline_deviations(spark: SparkSession, table: str) -> DataFrame:
     return read_table(spark, table, _DEVIATIONS)
 
 
-def _window_totals(readings: DataFrame) -> DataFrame:
-    """Totals per sliding window. Readings are summed per step first, and only the sums fan out."""
-    signal = F.col("signal_strength")
-    steps = readings.groupBy(slot_start(F.col("measured_at"), 5 * MINUTE).alias("step"), *AREA_KEYS)
-    sums = steps.agg(
-        F.count("*").alias("readings"),
-        F.sum(signal.cast("double")).alias("signal_sum"),
-        F.min(signal).alias("min_signal"),
-    )
-    return (
-        sums.withColumn("window_start", F.window("step", "15 minutes", "5 minutes")["start"])
-        .withColumn("day", utc_date(F.col("window_start")))
-        .groupBy(*_WINDOW_KEYS)
-        .agg(*_added_signal())
-    )
+def _alert_table(spark: SparkSession, path: str) -> MergeTable:
+    return MergeTable(spark, path, _ALERTS, "day")
 
 
-def _added_signal() -> list[Column]:
-    return [
-        F.sum("readings").alias("readings"),
-        F.sum("signal_sum").alias("signal_sum"),
-        F.min("min_signal").alias("min_signal"),
-    ]
+def _update_alerts(stored: DataFrame, windows: DataFrame) -> DataFrame:
+    """Take in the weak windows, and of the others only those that clear a stored alert."""
+    cleared = F.col("cleared")
+    lifted = join_on(windows.where(cleared), stored, _ALERT_KEYS, "left_semi")
+    return replacing(_ALERT_KEYS)(stored, windows.where(~cleared).unionByName(lifted))
 
 
 def _join_outages(spans: DataFrame, keys: list[str]) -> DataFrame:

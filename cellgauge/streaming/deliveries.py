@@ -1,7 +1,10 @@
 """Counting each reading once in a stream that may deliver it again at any time."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def first_deliveries(
@@ -9,20 +12,21 @@ def first_deliveries(
 ) -> DataFrame:
     """``reading_id`` and ``fields`` of each reading, in the first micro-batch that delivers it.
 
-    Use it in update mode. Unlike ``dropDuplicates``, an aggregation merges copies before the
-    shuffle, so a flood of one reading does not land on one task. The current timestamp is fixed
-    for each micro-batch, and so tells a reading's first one from later ones.
-
-    The state keeps every reading. Where the source bounds how late it delivers, ``forget_after``
-    (such as ``"7 days"``) bounds the state too, and drops readings received longer ago than that.
+    The state keeps every id. Where the source bounds how late it delivers, ``forget_after`` (such
+    as ``"7 days"``) bounds the state too, and drops readings received longer ago than that.
     """
+
+    # On a stream, dropDuplicates shuffles every copy, so a flood of one would land on one task.
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["reading_id"].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    needed = readings.select(*dict.fromkeys(["reading_id", "received_at", *fields]))
+    thinned = needed.mapInArrow(thin_out, needed.schema)
     if forget_after:
-        readings = readings.withWatermark("received_at", forget_after)
-    keys = dict.fromkeys(["reading_id", "received_at", *fields])
-    return (
-        readings.withColumn("delivered_at", F.current_timestamp())
-        .groupBy(*keys)
-        .agg((F.min("delivered_at") == F.max("delivered_at")).alias("is_first"))
-        .where("is_first")
-        .select("reading_id", *fields)
-    )
+        recent = thinned.withWatermark("received_at", forget_after)
+        once = recent.dropDuplicates(["reading_id", "received_at"])
+    else:
+        once = thinned.dropDuplicates(["reading_id"])
+    return once.select("reading_id", *fields)

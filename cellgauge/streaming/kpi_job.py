@@ -12,6 +12,7 @@ from cellgauge.operators.records import infer_text_schema
 from cellgauge.schema import BATCH_SECONDS
 from cellgauge.sources import files
 from cellgauge.sources.kpi_lake import KpiLake
+from cellgauge.sources.tables import struct_of
 from cellgauge.streaming.runner import Run, follow_records
 
 log = logging.getLogger(__name__)
@@ -43,11 +44,16 @@ def start_kpi_lake(records: DataFrame, lake: str, run: Run) -> StreamingQuery:
 
 
 def _found_schema(batch: DataFrame, path: str) -> T.StructType:
-    """The payloads' schema: inferred from the job's first micro-batch, and kept at ``path``."""
+    """The payloads' schema: inferred from the job's first micro-batch, and kept at ``path``.
+
+    If there are too many names for a column each, it holds just the fields that the KPIs need.
+    """
     spark = batch.sparkSession
     if files.exists(spark, path):
         return T.StructType.fromJson(json.loads(files.read_text(spark, path)))
     schema = infer_text_schema(batch)
+    if not isinstance(schema, T.StructType):
+        schema = struct_of(", ".join(f"{name} string" for name in KPI_FIELDS))
     files.write_text(spark, path, schema.json())
     if absent := [name for name in KPI_FIELDS if name not in schema.names]:
         log.warning("so far no record has the fields %s", ", ".join(absent))

@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 
 from cellgauge.cli import main
 from tests.comparison import assert_rows
+from tests.tables import at, hour_folder, parquet_bytes, write_tables
 
 
 def test_from_csv_files_to_reports(spark, tmp_path):
@@ -51,6 +52,28 @@ def test_from_csv_files_to_reports(spark, tmp_path):
     assert_rows(table("daily").select("postal_code", "count_status"), [("08001", 2), ("08002", 0)])
 
 
+def test_jobs_on_readings(spark, tmp_path):
+    when = at("2025-05-13 09:00")
+    rows = [(n, when, when, "A", "08001", -96, 5.0, "Disconnected") for n in range(3)]
+    readings = write_tables(tmp_path, {"network_metrics": rows}) + "/network_metrics.parquet"
+    lake = tmp_path / "lake" / hour_folder(12, 9)
+    lake.mkdir(parents=True)
+    history = {"operator": ["A"], "postal_code": ["08001"], "avg_signal_#0": [-70.0]}
+    (lake / "batch.parquet").write_bytes(parquet_bytes(history))
+    commands = {
+        "weekly-kpis {readings} {output} 2025-05-13 2025-05-13T09:01": 1,
+        "event-time-kpis {readings} {output} {output}-late {folder}/state": 1,
+        "threshold-alerts {readings} {output} {folder}/state --threshold -95.5": 3,
+        "deviations {readings} {folder}/lake {output} {folder}/state": 3,
+        "lake-summary {folder}/lake {output} {folder}/state --append-only": 1,
+        "query kpi_avg_precision {folder} --output {output}": 1,
+    }
+    for number, (command, count) in enumerate(commands.items()):
+        places = {"readings": readings, "folder": tmp_path, "output": f"{tmp_path}/{number}"}
+        main([word.format(**places) for word in command.split()])
+        assert spark.read.parquet(places["output"]).count() == count, command
+
+
 def test_an_unknown_query_lists_the_known_ones(spark):
     with pytest.raises(SystemExit, match="kpi_avg_signal"):
         main(["query", "no_such_query", "anywhere"])

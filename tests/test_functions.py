@@ -70,7 +70,7 @@ def test_csv_fields_are_those_of_the_csv_module(spark):
     assert found == [next(csv.reader([line])) for line in lines]
 
 
-def test_damaged_payloads_are_judged_like_the_json_module_judges_them(spark):
+def test_damaged_payloads_are_valid_exactly_if_the_json_module_reads_them(spark):
     rng = random.Random(3)
     sound = [
         '{"a": "x\\"y\\u00e9", "b": [":", {"c": ""}], "d": -1.5}',
@@ -116,6 +116,12 @@ def test_inferred_schema_reads_the_payloads(spark):
     assert tuple(first) == (True, ["1"], 1, {"k": "2"}, "1", 1.0, None)
 
 
+def test_payloads_with_countless_names_are_read_as_maps(spark):
+    records = payloads(spark, [f'{{"cell_{n}": "x"}}' for n in range(600)])
+    schema = schema_of(field_report(records)).json()
+    assert records.select(F.from_json("payload", schema)).first()[0] == {"cell_0": "x"}
+
+
 def test_a_name_that_a_payload_repeats_counts_once(spark):
     assert_rows(field_report(payloads(spark, ['{"a": 1, "a": 2}'])), [("a", "bigint", 1)])
 

@@ -226,6 +226,14 @@ def test_files_that_a_killed_write_left_behind_are_not_published(spark, rig):
     assert read_kpi_lake(spark, rig.output).count() == 1
 
 
+def test_countless_field_names_do_not_stop_the_job(spark, rig):
+    payloads = [json.dumps({"signal": -70, f"cell_{n}": 1}) for n in range(600)]
+    rows = [(n, "k", at("2025-05-13"), payload) for n, payload in enumerate(payloads)]
+    rig.deliver(arrow_table("stream_records", rows))
+    start_kpi_job(spark, rig).awaitTermination()
+    assert_rows(read_kpi_lake(spark, rig.output).select("avg_signal", "row_count"), [(-70.0, 600)])
+
+
 def test_a_live_job_waits_and_writes_nothing_for_an_empty_batch(spark, rig):
     rig.deliver(arrow_table("stream_records", [(1, "k", at("2025-05-13"), '{"operator": ""}')]))
     stop_between_batches(start_kpi_job(spark, rig, live=True))
@@ -268,12 +276,14 @@ def test_the_summary_does_not_count_a_rewritten_hour_twice(spark, rig, tmp_path)
     assert_rows(read_lake_summary(spark, summary), [("A", 2, -70.0, None, -80.0, -60.0, 0)])
 
 
-def test_a_late_reading_clears_the_only_alert_of_its_day(spark, rig):
+@pytest.mark.parametrize("forget_after", [None, "1 day"])
+def test_a_late_reading_clears_the_only_alert_of_its_day(spark, rig, forget_after):
+    run = replace(rig.run, forget_after=forget_after)
     weak = readings(*((n, "13 09:00", -110) for n in range(3)))
     for delivery, standing in [(weak, 3), (readings((3, "13 09:01", -70)), 0)]:
         rig.deliver(delivery)
         stream = follow_readings(spark, rig.source)
-        alerts.start_threshold_alerts(stream, rig.output, rig.run).awaitTermination()
+        alerts.start_threshold_alerts(stream, rig.output, run).awaitTermination()
         assert alerts.read_alerts(spark, rig.output).count() == standing
     assert_rows(spark.read.parquet(rig.output).select("cleared"), [(True,)] * 3)
 
