@@ -1,6 +1,6 @@
 """Keeping the lake in shape: compaction, replay removal, backfills and daily summaries.
 
-Every job replaces whole partitions of its target, so it can be run again after a failure.
+Each job writes to a new location or replaces whole partitions, so a rerun doubles no row.
 """
 
 from dataclasses import dataclass
@@ -15,7 +15,7 @@ from cellgauge.operators.lake_health import daily_history, find_replays
 from cellgauge.operators.sketches import daily_area_sketches
 from cellgauge.schema import INGEST_COLUMNS, INGEST_DAY
 from cellgauge.sources import files
-from cellgauge.sources.bucket import LakeFiles, ingest_columns_of_key, open_bucket
+from cellgauge.sources.bucket import LakeFiles, folder_of_key, ingest_columns_of_key, open_bucket
 from cellgauge.sources.hourly_lake import (
     HOUR_FOLDER_PATTERN,
     read_hours,
@@ -52,43 +52,27 @@ def compact_lake(
     if files.qualified(spark, target) == files.qualified(spark, source):
         raise ValueError("compact into another folder, so that the source survives a failure")
     found = LakeFiles(open_bucket(spark, lake, read_pages=True), prefix)
-    before = (
-        _in_hour_folders(found.readable, prefix)
-        .groupBy(*INGEST_COLUMNS)
-        .agg(
-            F.count("*").alias("files_before"),
-            F.sum("row_count").alias("rows_before"),
-            F.ceil(F.sum("size_bytes") / file_bytes).alias("_parts"),
-        )
-    )
-    rows = _in_hour_folders(found.rows(), prefix)
+    folders = _hour_folders(found.readable, prefix)
+    needed = F.ceil(F.col("bytes") / file_bytes)
+    parts = folders.select("_folder", *INGEST_COLUMNS, needed.alias("_parts"))
+    rows = Lookup(parts, ["_folder"]).attach(found.rows().withColumn("_folder", folder_of_key()))
     # Whole source files are dealt to the parts, so an hour never ends up with more files.
     part = F.pmod(F.xxhash64("object_key"), F.col("_parts"))
-    dealt = Lookup(before.select(*INGEST_COLUMNS, "_parts"), INGEST_COLUMNS).attach(rows)
-    grouped = dealt.repartition(*INGEST_COLUMNS, part).drop("object_key", "_parts")
-    if len(grouped.columns) > len(INGEST_COLUMNS):
-        write_table(grouped.withColumns(padded_ingest_columns()), target, INGEST_COLUMNS, "replace")
-
-    compacted = read_hours(spark, target, grouped.schema)
-    after = (
-        compacted.withColumn("file", F.input_file_name())
-        .groupBy(*INGEST_COLUMNS)
-        .agg(F.count_distinct("file").alias("files_after"), F.count("*").alias("lake_rows"))
-    )
-    hours = materialize(before.where("rows_before > 0").join(after, list(INGEST_COLUMNS), "left"))
-    if wrong := hours.where(~F.col("rows_before").eqNullSafe(F.col("lake_rows"))).first():
-        raise RuntimeError(f"compaction changed an hour's number of rows: {wrong}")
-    return Compaction(hours.drop("rows_before", "_parts"), compacted, found.unreadable)
+    dealt = rows.repartition(*INGEST_COLUMNS, part).drop("object_key", "_folder", "_parts")
+    if len(dealt.columns) > len(INGEST_COLUMNS):
+        write_table(dealt.withColumns(padded_ingest_columns()), target, INGEST_COLUMNS, "replace")
+    compacted = read_hours(spark, target, dealt.schema)
+    return Compaction(_checked_hours(folders, compacted), compacted, found.unreadable)
 
 
 def drop_replays(lake: DataFrame, target: str) -> DataFrame:
-    """Write the lake's rows without those of replayed files to new hour folders at ``target``.
+    """Write the lake's rows without those of replayed files to the new location ``target``.
 
     Returns each file's verdict, as :func:`find_replays` gives it.
     """
     verdicts = find_replays(lake)
     replays = Lookup(verdicts.where("is_replay").select("file_id"), ["file_id"])
-    write_hours(to_stored_names(replays.attach(lake, "left_anti")), target, "replace")
+    write_hours(to_stored_names(replays.attach(lake, "left_anti")), target, "errorifexists")
     return verdicts
 
 
@@ -137,8 +121,32 @@ def _above_hours(prefix: str) -> str:
     return prefix.partition(f"{INGEST_COLUMNS[0]}=")[0].strip("/")
 
 
-def _in_hour_folders(keyed: DataFrame, prefix: str) -> DataFrame:
-    """The rows whose file lies directly in one of the lake's hour folders, with its numbers."""
-    below = F.substr("object_key", F.lit(len(_above_hours(prefix)) + 1))
-    in_hour = below.rlike(rf"\A/?{HOUR_FOLDER_PATTERN}[^/]*\z")
-    return keyed.where(in_hour).withColumns(ingest_columns_of_key())
+def _hour_folders(readable: DataFrame, prefix: str) -> DataFrame:
+    """Each of the lake's hour folders, with its numbers and the files, rows and bytes in it."""
+    below = F.substr("_folder", F.lit(len(_above_hours(prefix)) + 1))
+    return (
+        readable.withColumns({"_folder": folder_of_key(), **ingest_columns_of_key()})
+        .where(below.rlike(rf"\A/?{HOUR_FOLDER_PATTERN}\z"))
+        .groupBy("_folder", *INGEST_COLUMNS)
+        .agg(
+            F.count("*").alias("files"),
+            F.sum("row_count").alias("rows"),
+            F.sum("size_bytes").alias("bytes"),
+        )
+    )
+
+
+def _checked_hours(folders: DataFrame, compacted: DataFrame) -> DataFrame:
+    """Each hour's files before and after, and its rows. Raises if any were lost or gained."""
+    before = folders.groupBy(*INGEST_COLUMNS).agg(
+        F.sum("files").alias("files_before"), F.sum("rows").alias("rows_before")
+    )
+    after = (
+        compacted.withColumn("file", F.input_file_name())
+        .groupBy(*INGEST_COLUMNS)
+        .agg(F.count_distinct("file").alias("files_after"), F.count("*").alias("lake_rows"))
+    )
+    hours = materialize(before.where("rows_before > 0").join(after, list(INGEST_COLUMNS), "left"))
+    if wrong := hours.where(~F.col("rows_before").eqNullSafe(F.col("lake_rows"))).first():
+        raise RuntimeError(f"compaction changed an hour's number of rows: {wrong}")
+    return hours.drop("rows_before")

@@ -132,16 +132,22 @@ def open_bucket(spark: SparkSession, location: str, read_pages: bool = False) ->
 
 def list_files(bucket: Bucket, prefix: str = "") -> DataFrame:
     """The key, folder and size of each ``.parquet`` file under a prefix, damaged ones included."""
-    folder = F.regexp_extract(_key(), r"(?s)\A.*/", 0)
-    return bucket.listing(prefix).select(_key(), folder.alias("folder"), "size_bytes")
+    return bucket.listing(prefix).select(_key(), folder_of_key().alias("folder"), "size_bytes")
+
+
+def folder_of_key() -> Column:
+    """``object_key`` up to and including its last slash."""
+    return F.left(_key(), F.length(_key()) - F.length(F.substring_index(_key(), "/", -1)))
 
 
 def ingest_columns_of_key() -> dict[str, Column]:
     """The numbers in the ``name=number`` folders of ``object_key``; null where absent."""
-    return {
-        name: F.regexp_extract(_key(), rf"(?:\A|/){name}=([0-9]+)/", 1).try_cast("int")
-        for name in INGEST_COLUMNS
-    }
+
+    def number(name: str) -> Column:
+        rest = F.substring_index(F.concat(F.lit("/"), _key()), f"/{name}=", -1)
+        return F.substring_index(rest, "/", 1).try_cast("int")
+
+    return {name: number(name) for name in INGEST_COLUMNS}
 
 
 class LakeFiles:
