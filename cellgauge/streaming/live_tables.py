@@ -74,7 +74,7 @@ def _keep_current(rows: DataFrame, keys: list[str], table: MergeTable, run: Run)
         table,
         replacing(keys),
         # Spark fails to cache a micro-batch that is still in the order of a sorted aggregation.
-        lambda batch: batch.hint("rebalance", *keys),
+        lambda batch: batch.repartition(*keys),
     )
 
 

@@ -20,6 +20,7 @@ from cellgauge.streaming import alerts, live_tables, records, windows
 from cellgauge.streaming.kpi_job import run_kpi_job, start_kpi_lake
 from cellgauge.streaming.lake_summary import read_lake_summary, start_lake_summary
 from cellgauge.streaming.runner import Run, follow_readings, follow_records, stop_between_batches
+from cellgauge.workspace import settings
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.tables import arrow_table, at, hour_folder, parquet_bytes
 
@@ -142,6 +143,12 @@ def test_order_batches_and_restarts_do_not_matter(spark, odd_dir, rig, job):
     assert_matches_sql(read(spark, rig.output), sql, odd_dir)
 
 
+def test_latest_status_without_adaptive_execution(spark, odd_dir):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        latest = reading_streams.stream_latest_area_status(spark, odd_dir)
+    assert_matches_sql(latest, reading_streams.STREAM_LATEST_AREA_STATUS_SQL, odd_dir)
+
+
 def test_event_time_kpis_and_what_they_set_aside(spark, odd_dir, rig):
     stream, set_aside = follow_readings(spark, rig.source), f"{rig.output}-aside"
     rig.run_roughly(
