@@ -7,7 +7,6 @@ so a group that holds a third of all rows is spread over as many tasks as any ot
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,9 +36,8 @@ def running_total(
             {"running_total": _sum_so_far(amount, group), "group_total": F.sum(amount).over(whole)}
         )
 
-    slicer = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol="_place", outputCol="_slice")
-    sliced = slicer.transform(df.withColumn("_place", _place(df, order_by))).drop("_place")
-    sliced = sliced.withColumns({"_slice": F.col("_slice").cast("int"), "_amount": amount})
+    place = _place(column(order_by), df.schema[order_by].dataType)
+    sliced = df.withColumns({"_slice": slice_number(place, edges, "double"), "_amount": amount})
     cell, group = columns([*keys, "_slice"]), Window.partitionBy(*columns(keys))
     size = F.sum("_amount")
     # Each slice of a group is opened by a row that carries the total of the slices before it.
@@ -88,6 +86,19 @@ def top_per_group(
     return first(df, *columns(keys))
 
 
+def slice_number(value: Column, edges: Sequence, kind: str) -> Column:
+    """How many of the ascending ``edges``, of SQL type ``kind``, are at most ``value``."""
+    listed = F.split(F.lit(" ".join(map(str, edges))), " ") if edges else F.array()
+    table = listed.cast(f"array<{kind}>")
+    steps = F.lit([2**power for power in range(len(edges).bit_length(), -1, -1)])
+
+    def advance(count: Column, step: Column) -> Column:
+        passed = F.get(table, count + step - 1) <= value.cast(kind)
+        return F.when(passed, count + step).otherwise(count)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
 def _sum_so_far(amount: Column, window: WindowSpec) -> Column:
     return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
@@ -97,14 +108,15 @@ def _slice_edges(df: DataFrame, order_by: str, rows: int) -> list[float]:
     if rows <= ROWS_PER_TASK:
         return []
     slices = min(4 * shuffle_partitions(df.sparkSession), _MOST_SLICES)
-    places = df.select(_place(df, order_by).alias("place"))
+    places = df.select(_place(column(order_by), df.schema[order_by].dataType).alias("place"))
     edges = places.approxQuantile("place", [i / slices for i in range(1, slices)], 0.25 / slices)
     return sorted({edge for edge in edges if math.isfinite(edge)})
 
 
-def _place(df: DataFrame, name: str) -> Column:
+def _place(value: Column, kind: T.DataType) -> Column:
     """A double that never decreases along the column's order. It only chooses the slice."""
-    value, kind = column(name), df.schema[name].dataType
+    if isinstance(kind, T.StructType):
+        return _place(value[kind[0].name], kind[0].dataType)
     if isinstance(kind, T.StringType):
         leading_bytes = F.rpad(F.hex(F.substring(value.cast("binary"), 1, 6)), 12, "0")
         value = F.conv(leading_bytes, 16, 10)
