@@ -16,6 +16,7 @@ A line needs only one earlier match, so pairs are listed as late as possible:
 import operator
 from fractions import Fraction
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -25,14 +26,15 @@ from cellgauge.functions.columns import columns
 from cellgauge.llm.staging import staged
 from cellgauge.operators.joins import Lookup
 
-# Words are counted in this many hash buckets, which bounds the table of their rarity. Any order
-# that all lines share keeps the join exact, so a collision costs time only.
-RARITY_BUCKETS = 1 << 20
+# Words are counted by this many bits of their hash, which bounds the table of their rarity. Any
+# order that all lines share keeps the join exact, so a collision costs time only.
+RARITY_BITS = 20
 
 # From this many different words on, a line's bitmap has 256 bits instead of 64.
 _WIDE_BITMAP_WORDS = 72
 # For each 2**6 words, a line's prefix is one word longer and must share one word more.
 _EXTENSION_SHIFT = 6
+_TIE_BREAKING_BITS = 2**40 - 1
 _QUARTERS = ["quarter1", "quarter2", "quarter3"]
 _SKETCH = ["size", "bitmap", *_QUARTERS]
 _DOCUMENT = ["doc_id", "version"]
@@ -72,80 +74,111 @@ def remove_repeated_lines(documents: DataFrame, threshold: float = 0.8) -> DataF
 
 def _repeated_lines(rows: DataFrame, threshold: Fraction) -> DataFrame:
     """The ``place`` of each line that has an earlier match."""
-    lines = rows.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    sketches = staged(_sketches(lines, _rarity_table(lines), threshold), "line-sketches")
-
-    groups = sketches.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("n"))
-    firsts = Lookup(groups.where(F.col("n") > 1).drop("n"), ["digest"])
-    copied = firsts.attach(sketches)
-    is_first = F.col("place") == F.col("first")
-    originals = firsts.attach(sketches, "left_anti").unionByName(
-        copied.where(is_first).drop("first").distinct()
-    )
-    near = _near_matches(rows, staged(_suspects(originals, threshold), "suspect-lines"), threshold)
-    return copied.where(~is_first).select("place").union(near)
+    lines = staged(_sketches(rows, threshold), "line-sketches")
+    first = F.min(F.struct("place", "line_id")).alias("first")
+    groups = lines.groupBy("digest").agg(first, F.count("*").alias("copies"))
+    lines_and_firsts = Lookup(groups.where("copies > 1"), ["digest"]).attach(lines, "left")
+    originals = lines_and_firsts.where(F.coalesce("first.line_id", "line_id") == F.col("line_id"))
+    copies = lines_and_firsts.where(F.col("place") != F.col("first.place"))
+
+    suspects = _suspects(originals, threshold).join(lines.select("line_id", "place"), "line_id")
+    near = _near_matches(rows, staged(suspects.drop("line_id"), "suspect-lines"), threshold)
+    return copies.select("place").union(near)
+
+
+def _lines() -> Column:
+    """The lines of ``text`` in lower case, with spaces as their only blanks."""
+    text = F.col("text")
+    has_others = text.contains("\t") | text.contains("\r")
+    spaced = F.when(has_others, F.translate(text, "\t\r", "  ")).otherwise(text)
+    return F.split(F.lower(spaced), "\n")
 
 
 def _words(line: str) -> Column:
-    spaced = F.lower(line)
-    for blank in "\t\r":
-        spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
-    return F.array_remove(F.split(spaced, " "), "")
+    """The words of one of :func:`_lines`, with an empty one for each space too many."""
+    return F.split(line, " ")
 
 
 def _bucket(word_hash: Column) -> Column:
-    return word_hash.bitwiseAND(RARITY_BUCKETS - 1).cast("int")
+    return F.shiftrightunsigned(word_hash, 64 - RARITY_BITS).cast("int")
+
 
+def _rarity_table(rows: DataFrame) -> bytes:
+    """One byte per bucket, whose hash rises with the bucket's count in the whole corpus.
 
-def _rarity_table(lines: DataFrame) -> bytes:
-    """One byte per bucket that rises with the logarithm of its count in the whole corpus."""
-    words = lines.select(F.explode(_words("line")).alias("word"))
-    level = F.least(F.floor(3 * F.log2(F.count("*"))), F.lit(127)).cast("tinyint")
-    levels = words.groupBy(_bucket(F.xxhash64("word"))).agg(level).toArrow()
-    table = np.zeros(RARITY_BUCKETS, np.int8)
-    table[levels[0].to_numpy()] = levels[1].to_numpy()
+    Hashing is the cheapest way in which SQL turns a byte into a number. SQL also counts bytes
+    from 1 and reads place 0 as 1, so bucket 0 shares the byte of bucket 1.
+    """
+    words = rows.select(F.explode(_lines()).alias("line")).select(F.explode(_words("line")))
+    level = F.floor(4 * F.log2(F.count("*"))).cast("smallint")
+    levels = words.groupBy(F.greatest(_bucket(F.xxhash64("col")), F.lit(1))).agg(level).toArrow()
+    byte = F.unhex(F.lpad(F.hex("id"), 2, "0"))
+    codes = rows.sparkSession.range(0, 256, 1, 1).sortWithinPartitions(F.xxhash64(byte)).toArrow()
+    table = np.zeros(1 << RARITY_BITS, np.uint8)
+    table[levels[0].to_numpy() - 1] = codes["id"].take(levels[1]).to_numpy()
     return table.tobytes()
 
 
-def _sketches(lines: DataFrame, rarity: bytes, threshold: Fraction) -> DataFrame:
-    """Reduce each line with words to what the filters need."""
+def _sketches(rows: DataFrame, threshold: Fraction) -> DataFrame:
+    """Reduce each line with words to what the filters need.
 
-    def token(word_hash: Column) -> Column:
-        level = F.ascii(F.substring(F.lit(rarity), _bucket(word_hash) + 1, 1).cast("string"))
-        return F.shiftleft(level.cast("bigint"), 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
+    Spark interprets a lambda and all that feeds it, so each step is a column of its own.
+    """
+    rarity = F.lit(_rarity_table(rows))
+
+    def rank(word_hash: Column) -> Column:
+        level = F.xxhash64(F.substring(rarity, _bucket(word_hash), 1))
+        return level.bitwiseXOR(word_hash.bitwiseAND(_TIE_BREAKING_BITS))
 
-    hashes = F.transform(_words("line"), lambda word: F.xxhash64(word))
-    ordered = lines.where(F.col("line").rlike(r"[^ \t\r]")).select(
+    # Coming from a generator, a document's hash is not computed anew for each of its lines.
+    documents = rows.select(F.inline(F.array(F.struct(*_DOCUMENT))), "text")
+    lines = documents.select(*_DOCUMENT, F.posexplode(_lines()).alias("number", "line"))
+    hashes = F.array_distinct(F.transform(_words("line"), lambda word: F.xxhash64(word)))
+    hashed = lines.where(F.trim("line") != "").select(
         F.struct(*_DOCUMENT, "number").alias("place"),
-        F.sort_array(F.array_distinct(F.transform(hashes, token))).alias("tokens"),
+        F.sort_array(F.array_remove(hashes, F.xxhash64(F.lit("")))).alias("hashes"),
     )
-    tokens = F.col("tokens")
-    size = F.size(tokens).cast("bigint")
-    spare = F.floor(size * (threshold.denominator - threshold.numerator) / threshold.denominator)
-    prefix = F.slice(tokens, 1, (spare + 1 + F.shiftright(size, _EXTENSION_SHIFT)).cast("int"))
-
-    def quarter(number: int) -> Column:
-        own = F.filter(tokens, lambda token: token.bitwiseAND(3 << 6) == number << 6)
-        return F.when(size >= _WIDE_BITMAP_WORDS, _bitmap(own))
-
-    return ordered.select(
-        "place",
-        F.xxhash64(tokens).alias("digest"),
-        size.alias("size"),
-        _bitmap(tokens).alias("bitmap"),
-        *[quarter(number).alias(name) for number, name in enumerate(_QUARTERS)],
-        F.transform(prefix, lambda token: F.hash(token)).alias("prefix"),
+
+    size, part, whole = F.size("hashes").cast("bigint"), threshold.numerator, threshold.denominator
+    is_wide = size >= _WIDE_BITMAP_WORDS
+    # Where three fences land among the sorted hashes tells where each quarter of them ends.
+    fences = [F.lit(edge << 62).cast("bigint") for edge in (-1, 0, 1)]
+    fenced = F.when(is_wide, F.sort_array(F.concat("hashes", F.array(*fences))))
+    ends = [F.array_position("fenced", fence) - n for n, fence in enumerate(fences, start=1)]
+    edges = [F.col("edges")[n] for n in range(5)]
+    quarters = [_bitmap(F.slice("hashes", low + 1, high - low)) for low, high in pairwise(edges)]
+    bitmaps = F.when(is_wide, F.array(*quarters)).otherwise(F.array(_bitmap(F.col("hashes"))))
+    parts = [F.get("bitmaps", n) for n in range(4)]
+    length = F.floor(size * (whole - part) / whole) + 1 + F.shiftright(size, _EXTENSION_SHIFT)
+    prefix = F.slice(F.sort_array(F.transform("hashes", rank)), 1, length.cast("int"))
+    return (
+        hashed.withColumn("fenced", fenced)
+        .withColumn("edges", F.array(F.lit(0), *ends, size).cast("array<int>"))
+        .withColumn("bitmaps", bitmaps)
+        .select(
+            F.monotonically_increasing_id().alias("line_id"),
+            "place",
+            F.xxhash64("hashes").alias("digest"),
+            size.alias("size"),
+            F.when(is_wide, _folded(parts)).otherwise(parts[0]).alias("bitmap"),
+            *[F.when(is_wide, bits).alias(name) for bits, name in zip(parts, _QUARTERS)],
+            prefix.alias("prefix"),
+        )
     )
 
 
-def _bitmap(tokens: Column) -> Column:
-    """64 bits, of which each token flips one. Two sets differ by no less than their bitmaps."""
+def _bitmap(hashes: Column) -> Column:
+    """64 bits, of which each word flips one. Two sets differ by no less than their bitmaps."""
     zero, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
 
-    def flip(bits: Column, token: Column) -> Column:
-        return bits.bitwiseXOR(F.call_function("shiftleft", one, token.bitwiseAND(63).cast("int")))
+    def flip(bits: Column, word_hash: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", one, F.hash(word_hash)))
+
+    return F.aggregate(hashes, zero, flip)
+
 
-    return F.aggregate(tokens, zero, flip)
+def _folded(bitmaps: list[Column]) -> Column:
+    return reduce(lambda total, bitmap: total.bitwiseXOR(bitmap), bitmaps)
 
 
 def _extension() -> Column:
@@ -163,13 +196,12 @@ def _may_match(threshold: Fraction) -> Column:
         return distance * (whole + part) <= (a + b) * (whole - part)
 
     bitmap, *quarters = [F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}")) for name in _SKETCH[1:]]
-    last_quarter = reduce(lambda rest, quarter: rest.bitwiseXOR(quarter), quarters, bitmap)
     return (
         (F.col("a.token") == F.col("b.token"))
         & close([bitmap])
         & (F.least(a, b) * whole >= F.greatest(a, b) * part)
         & ((words_left + _extension()) * (whole + part) >= (a + b) * part)
-        & F.coalesce(close([*quarters, last_quarter]), F.lit(True))
+        & F.coalesce(close([*quarters, _folded([bitmap, *quarters])]), F.lit(True))
     )
 
 
@@ -179,10 +211,9 @@ def _suspects(originals: DataFrame, threshold: Fraction) -> DataFrame:
     Both sides of the join are the same rows, so they are shuffled once.
     """
     prefix = F.posexplode("prefix").alias("position", "token")
-    entries = originals.select("digest", *_SKETCH, prefix)
-    partnered = _may_match(threshold) & (F.col("a.digest") != F.col("b.digest"))
-    suspects = entries.alias("a").join(entries.alias("b").hint("merge"), partnered, "left_semi")
-    return suspects.join(originals.select("digest", "place"), "digest").drop("digest")
+    entries = originals.select("line_id", *_SKETCH, prefix).withColumn("token", F.hash("token"))
+    partnered = _may_match(threshold) & (F.col("a.line_id") != F.col("b.line_id"))
+    return entries.alias("a").join(entries.alias("b").hint("merge"), partnered, "left_semi")
 
 
 def _near_matches(rows: DataFrame, suspects: DataFrame, threshold: Fraction) -> DataFrame:
@@ -191,19 +222,24 @@ def _near_matches(rows: DataFrame, suspects: DataFrame, threshold: Fraction) ->
 
     def candidates(later: DataFrame, earlier: DataFrame) -> DataFrame:
         in_order = _may_match(threshold) & (F.col("b.place") < F.col("a.place"))
-        pair = F.col("a.place"), F.col("b.place").alias("other"), _extension().alias("extension")
-        return later.alias("a").join(earlier.alias("b"), in_order).groupBy(*pair).count()
+        pairs = later.alias("a").join(earlier.alias("b"), in_order)
+        return pairs.groupBy(
+            "a.place",
+            F.col("b.place").alias("other"),
+            (F.col("a.size") + F.col("b.size")).alias("sizes"),
+            _extension().alias("extension"),
+        ).count()
 
     def verified(pairs: DataFrame) -> DataFrame:
         loaded = pairs.join(lines, "place").join(lines.toDF("other", "other_line"), "other")
-        both = _words("line"), _words("other_line")
-        shared, union = F.size(F.array_intersect(*both)), F.size(F.array_union(*both))
-        return loaded.where(shared / union >= float(threshold)).select("place")
+        shared = F.size(F.array_remove(F.array_intersect(_words("line"), _words("other_line")), ""))
+        part, whole = threshold.numerator, threshold.denominator
+        return loaded.where(shared >= F.col("sizes") * part / (whole + part)).select("place")
 
     earliest = F.min(F.struct("place", "position", *_SKETCH)).alias("entry")
     leaders = suspects.groupBy("token").agg(earliest).select("token", "entry.*")
-    likeliest = F.min_by("other", F.struct(-F.col("count"), "other")).alias("other")
-    tried = candidates(suspects, leaders).groupBy("place").agg(likeliest)
+    likeliest = F.min(F.struct(-F.col("count"), "other", "sizes")).alias("pair")
+    tried = candidates(suspects, leaders).groupBy("place").agg(likeliest).select("place", "pair.*")
     settled = staged(verified(tried), "settled-lines")
 
     rest = candidates(suspects.join(settled, "place", "left_anti"), suspects)
@@ -215,7 +251,7 @@ def _lines_at(rows: DataFrame, places: DataFrame) -> DataFrame:
     wanted = _by_document(places).attach(rows)
     # Bound as a lambda's argument, the text is split once and not for every number.
     picked = F.transform(
-        F.array(F.split("text", "\n")),
+        F.array(_lines()),
         lambda lines: F.transform(
             "numbers", lambda number: F.struct(number.alias("number"), lines[number].alias("line"))
         ),

@@ -4,6 +4,13 @@ from pyspark.sql import DataFrame
 
 from cellgauge.workspace import new_folder
 
+# Most columns here are hashes or whole texts, for which a dictionary is built only to be dropped.
+_FORMAT = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+}
+
 
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """Compute ``df`` once into a Parquet table, which outlives any executor, and read it back.
@@ -11,5 +18,5 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     Unlike a checkpoint, the table is compressed, and a reader pays only for its own columns.
     """
     path = new_folder(df.sparkSession, purpose)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.options(**_FORMAT).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
