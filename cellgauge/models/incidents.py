@@ -4,16 +4,20 @@ Normal signal is the median level of a carrier in an area plus its daily cycle i
 Sparse areas and hours borrow from the region and the carrier. The model is fitted twice, the
 second time without what the first found too weak, so incidents do not drag their own baseline
 down. Readings are summed per area and five minutes first; nothing after that grows with them.
+
+Sliding windows of each area, and of each region, are tested on all their readings. The bar rises
+with the number of windows, so noise alone gives no more incidents in a large table than in a small.
 """
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellgauge.functions.columns import not_null
 from cellgauge.functions.measures import is_plausible_signal
-from cellgauge.functions.text import is_disconnected, is_missing, mended_postal_code
+from cellgauge.functions.text import is_disconnected, is_missing, mended_postal_code, spelling_key
 from cellgauge.functions.time import MINUTE, seconds_between, slot_number, utc_hour
 from cellgauge.operators.cleaning import distinct_readings
 from cellgauge.operators.episodes import with_episode
@@ -24,6 +28,9 @@ from cellgauge.workspace import materialize
 CELL_SECONDS = 5 * MINUTE
 
 _REGION = ("operator", "region")
+_AREA = (*_REGION, "postal_code")
+# The lengths, in cells, of the windows that are tested.
+_WINDOW_CELLS = (1, 4, 16)
 _HOUR = (*_REGION, "hour_of_day")
 # An area or region seen in fewer hours could be in an incident throughout, so it gets no level.
 _HOURS_FOR_LEVEL = 5
@@ -36,21 +43,33 @@ _NOISE_PRIOR = 20
 
 def find_incidents(
     readings: DataFrame,
-    min_drop: float = 12,
-    min_score: float = 5,
+    min_drop: float = 6,
+    false_alarm: float = 0.01,
     min_readings: int = 3,
     gap_seconds: int = 30 * MINUTE,
 ) -> DataFrame:
     """One row per incident of a carrier in a region, with its duration, extent and depth.
 
-    Cells whose mean is ``min_drop`` dB below normal are joined across gaps of ``gap_seconds``. An
-    incident needs ``min_readings`` and a ``score``, its drop in standard errors, of ``min_score``.
+    A window is significant if its mean is ``min_drop`` dB below normal, and by so many standard
+    errors that noise would do that anywhere in the table only with probability ``false_alarm``.
+    Such windows are joined across gaps of ``gap_seconds``, and an incident needs ``min_readings``.
+    A carrier's spellings count as one, under the most frequent.
     """
     cells = materialize(_cells(readings))
     count = F.col("readings")
-    is_weak = F.col("normal") - F.col("signal_sum") / count >= min_drop
-    calm = _with_normal(cells, cells).where(~is_weak).select(cells.columns)
-    weak = _with_normal(cells, calm).where(is_weak)
+    tests = 2 * len(_WINDOW_CELLS) * max(cells.count(), 1)
+    least_score = -NormalDist().inv_cdf(false_alarm / tests)
+
+    def judged(training: DataFrame) -> DataFrame:
+        marked = _with_normal(cells, training).withColumn("weak", F.lit(False))
+        # A region is tested without its weak areas, so that one area cannot implicate the rest.
+        for scope in (_AREA, _REGION):
+            slots = _weak_slots(marked.where("NOT weak"), scope, min_drop, least_score, gap_seconds)
+            marked = marked.join(materialize(slots), [*scope, "slot"], "left")
+            marked = marked.withColumn("weak", F.coalesce("found", "weak")).drop("found")
+        return marked
+
+    weak = judged(judged(cells).where("NOT weak").select(cells.columns)).where("weak")
     incidents = (
         with_episode(weak, _REGION, gap_seconds)
         .groupBy(*_REGION, "episode")
@@ -79,7 +98,55 @@ def find_incidents(
         "normal_signal",
         drop.alias("signal_drop"),
         (drop * F.sqrt(count) / F.col("noise")).alias("score"),
-    ).where((count >= min_readings) & (F.col("score") >= min_score))
+    ).where(count >= min_readings)
+
+
+def _weak_slots(
+    cells: DataFrame, scope: Sequence[str], min_drop: float, least_score: float, gap_seconds: int
+) -> DataFrame:
+    """The time slots in which an area or a region is significantly weak, marked as ``found``."""
+    count, shortfall, slot = F.col("readings"), F.col("shortfall"), F.col("slot")
+    slots = cells.groupBy(*scope, slot).agg(
+        F.sum(F.col("normal") * count - F.col("signal_sum")).alias("shortfall"),
+        F.sum(count).alias("readings"),
+        F.max("noise").alias("noise"),
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+    )
+    timeline = Window.partitionBy(*scope).orderBy(slot)
+    tests, covers = {}, []
+    for length in _WINDOW_CELLS:
+        window = timeline.rangeBetween(1 - length, 0)
+        drop = F.sum(shortfall).over(window) / F.sum(count).over(window)
+        score = drop * F.sqrt(F.sum(count).over(window)) / F.col("noise")
+        finding = F.struct(score.alias("score"), drop.alias("drop"))
+        tests[f"test{length}"] = F.when((drop >= min_drop) & (score >= least_score), finding)
+        covers.append(F.max(f"test{length}").over(timeline.rangeBetween(0, length - 1)))
+    covered = slots.withColumns(tests).withColumn("best", F.greatest(*covers))
+    stretches = with_episode(covered.where(not_null("best")), scope, gap_seconds)
+
+    # Long windows overhang an incident. Its extent is the run of slots that most exceeds half the
+    # depth of its best window.
+    stretch = Window.partitionBy(*scope, "episode")
+    so_far = stretch.orderBy(slot)
+    excess, total, low = F.col("excess"), F.col("total"), F.col("low")
+    run = F.struct(total - low["before"], low["slot"].alias("first"), slot.alias("last"))
+    return (
+        stretches.withColumn("excess", shortfall - count * F.max("best").over(stretch)["drop"] / 2)
+        .withColumn("total", F.sum(excess).over(so_far))
+        .withColumn("low", F.min(F.struct((total - excess).alias("before"), slot)).over(so_far))
+        .withColumn("run", F.max(run).over(stretch))
+        .where(slot.between(F.col("run.first"), F.col("run.last")))
+        .select(*scope, slot, F.lit(True).alias("found"))
+    )
+
+
+def _with_usual_spelling(readings: DataFrame) -> DataFrame:
+    spellings = readings.groupBy("operator").count()
+    spellings = spellings.withColumn("key", spelling_key(F.col("operator")))
+    usual = F.first("operator").over(Window.partitionBy("key").orderBy(F.desc("count"), "operator"))
+    names = Lookup(spellings.select("operator", usual.alias("usual")), ["operator"])
+    return names.attach(readings).withColumn("operator", F.col("usual"))
 
 
 def _cells(readings: DataFrame) -> DataFrame:
@@ -92,7 +159,7 @@ def _cells(readings: DataFrame) -> DataFrame:
     )
     down = is_disconnected(F.col("network_status")).alias("down")
     return (
-        distinct_readings(usable, *AREA_KEYS, at, signal, down)
+        distinct_readings(_with_usual_spelling(usable), *AREA_KEYS, at, signal, down)
         .groupBy(*AREA_KEYS, slot_number(at, CELL_SECONDS).alias("slot"))
         .agg(
             F.min(at).alias("first_at"),

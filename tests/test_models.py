@@ -5,6 +5,7 @@ from datetime import timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from cellgauge.models import baselines
@@ -13,6 +14,7 @@ from cellgauge.models.disconnect_risk import score_later_readings
 from cellgauge.models.incidents import find_incidents
 from cellgauge.plans import readings
 from cellgauge.schema import AREA_KEYS
+from cellgauge.workspace import materialize
 from tests.comparison import assert_matches_sql, assert_rows, dicts_of, rows_of
 from tests.tables import arrow_table, at
 
@@ -172,3 +174,33 @@ def test_incidents_found_from_signal_alone_are_full_of_disconnections(spark, sam
     usual_share = (unique_readings(sample_dir).network_status == "Disconnected").mean()
     assert len(incidents) >= 10
     assert np.average(incidents.disconnected_share, weights=incidents.readings) > 4 * usual_share
+
+
+def noisy_week(spark, count: int, drop: int = 0):
+    """One carrier, spelled in two ways, in 200 areas, with a drop from 10:00 to 14:00 on 8 May."""
+    rng = np.random.default_rng(count)
+    seconds, areas = rng.integers(0, 7 * 86400, count), rng.integers(0, 200, count)
+    hit = (seconds >= 82 * 3600) & (seconds < 86 * 3600)
+    signal = -80 + rng.normal(0, 4, 200)[areas] + rng.normal(0, 5, count) - drop * hit
+    table = {
+        "reading_id": np.arange(count),
+        "measured_at": pd.Timestamp("2025-05-05", tz="UTC") + pd.to_timedelta(seconds, "s"),
+        "operator": rng.choice(["Acme", "Acme", " ACME"], count),
+        "postal_code": [f"08{area:03}" for area in areas],
+        "signal_strength": signal.round().astype(int),
+        "network_status": ["Connected"] * count,
+    }
+    return materialize(spark.createDataFrame(pa.table(table)))
+
+
+@pytest.mark.parametrize("count", [3_000, 300_000])
+def test_noise_is_no_incident_at_any_size(spark, count):
+    assert find_incidents(noisy_week(spark, count)).collect() == []
+
+
+def test_a_shallow_drop_across_a_region_is_one_incident(spark):
+    (incident,) = dicts_of(find_incidents(noisy_week(spark, 60_000, drop=8)))
+    assert (incident["operator"], incident["region"]) == ("Acme", "08")
+    assert incident["duration_minutes"] == pytest.approx(240, abs=5)
+    assert incident["signal_drop"] == pytest.approx(8, abs=0.5)
+    assert incident["postal_codes"] >= 195
