@@ -7,7 +7,7 @@ joined to the header of its file.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellgauge.functions.columns import column
@@ -15,28 +15,30 @@ from cellgauge.functions.csv import raw_fields, raw_forms, unquote
 from cellgauge.operators.joins import Lookup
 from cellgauge.operators.ordering import with_position
 from cellgauge.schema import LOG_FIELDS, NULL_MARKER
-from cellgauge.sources.tables import store
-from cellgauge.workspace import new_folder
+from cellgauge.workspace import with_fixed_tasks
+
+_IDS_PER_TASK = 1 << 33
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """The ``line_text`` of each ``file_id`` at a location, ordered within a file by ``line_id``.
+    """The non-blank ``line_text`` of each ``file_id``, ordered within a file by ``line_id``.
 
     A location ending in ``.parquet`` is an archive that already holds these three columns. Any
-    other is a CSV file, folder or pattern. Its lines are stored once in the shared folder, since
-    their ids depend on how the files were split.
+    other is a CSV file, folder or pattern, which is read where it lies. Its lines also get their
+    file's ``split``, within which their ids have no gaps.
     """
     if location.rstrip("/").endswith(".parquet"):
-        return spark.read.parquet(location)
-    split_start = F.col("_metadata.file_block_start").cast("decimal(19,0)")
-    ids_per_task = 1 << 33
-    place_in_task = F.monotonically_increasing_id() % ids_per_task
-    lines = spark.read.text(location).select(
+        lines = spark.read.parquet(location).select("file_id", "line_id", "line_text")
+        return lines.where(F.trim("line_text") != "")
+    filled = spark.read.text(location).where(F.trim("value") != "")
+    lines = filled.select(
         F.col("_metadata.file_path").alias("file_id"),
-        (split_start * ids_per_task + place_in_task).alias("line_id"),
+        F.col("_metadata.file_block_start").alias("split"),
+        (F.monotonically_increasing_id() % _IDS_PER_TASK).alias("line_id"),
         F.col("value").alias("line_text"),
     )
-    return store(lines, new_folder(spark, "csv-lines"))
+    line_id = F.col("split").cast("decimal(19,0)") * _IDS_PER_TASK + F.col("line_id")
+    return with_fixed_tasks(lines).withColumn("line_id", line_id)
 
 
 def record_lines(
@@ -44,19 +46,31 @@ def record_lines(
 ) -> DataFrame:
     """The lines that hold a record, with columns worked out once from their file's ``header``.
 
-    If ``numbered``, each gets its 1-based ``row_number`` within the file.
+    If ``numbered``, each gets its 1-based ``row_number`` within the file. For lines read from CSV
+    files that takes only the sizes of the splits; those of an archive have to be put in order.
     """
-    filled = lines.where(F.trim("line_text") != "")
+    in_splits = "split" in lines.columns
+    keys = ["file_id", "split"] if in_splits else ["file_id"]
+    in_file = Window.partitionBy("file_id").orderBy(keys[-1])
+    before = F.sum(F.count("*")).over(in_file) - F.count("*")
+    starts = lines.groupBy(*keys).agg(F.min("line_id").alias("_first"), before.alias("_before"))
+    splits = Lookup(starts, keys)
+
+    is_header = (F.col("_before") == 0) & (F.col("line_id") == F.col("_first"))
     headers = (
-        filled.groupBy("file_id")
-        .agg(F.min("line_id").alias("header_id"), F.min_by("line_text", "line_id").alias("header"))
-        .withColumn("header", F.transform(raw_fields(F.col("header")), unquote))
+        splits.attach(lines)
+        .where(is_header)
+        .withColumn("header", F.transform(raw_fields(F.col("line_text")), unquote))
+        .withColumnRenamed("line_id", "header_id")
         .select("file_id", "header_id", *(value.alias(name) for name, value in per_file.items()))
     )
-    if numbered:
-        filled = with_position(filled, ["file_id"], "line_id", "row_number", rows=lines.count())
-        filled = filled.withColumn("row_number", F.col("row_number") - 1)
-    with_header = Lookup(headers, ["file_id"]).attach(filled)
+    if numbered and in_splits:
+        number = F.col("_before") + (F.col("line_id") - F.col("_first")).cast("bigint")
+        lines = splits.attach(lines).withColumn("row_number", number).drop("_first", "_before")
+    elif numbered:
+        lines = with_position(lines, ["file_id"], "line_id", "row_number")
+        lines = lines.withColumn("row_number", F.col("row_number") - 1)
+    with_header = Lookup(headers, ["file_id"]).attach(lines)
     return with_header.where(F.col("line_id") != F.col("header_id")).drop("header_id")
 
 

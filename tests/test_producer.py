@@ -8,10 +8,10 @@ from pathlib import Path
 import pytest
 
 from cellgauge.jobs.log_reports import profile_logs, report_kpis, validate_logs
-from cellgauge.jobs.producer import publish_csv, publish_rows
+from cellgauge.jobs.producer import keyed_records, publish_csv, publish_rows
 from cellgauge.plans import csv_exports, logs
 from cellgauge.schema import LOG_FIELDS
-from cellgauge.sources.csv_logs import read_logs
+from cellgauge.sources.csv_logs import read_lines, read_logs
 from cellgauge.sources.record_stream import PublishError, read_records, with_key_position
 from cellgauge.sources.tables import load_table
 from cellgauge.workspace import settings
@@ -141,3 +141,13 @@ def test_every_row_is_either_accepted_or_quarantined_unchanged(spark, odd_dir, t
     assert dict(accepted.dtypes)["signal"] == "double"
     assert 0 < accepted.count() == rows.count() - quarantine.count()
     assert_rows(quarantine.drop("reasons"), rows_of(rows.join(accepted, "log_id", "left_anti")))
+
+
+def test_numbering_neither_copies_nor_shuffles_lines_and_keeps_its_splits(spark, tmp_path, capsys):
+    (tmp_path / "long.csv").write_text("\n" * 3000 + "n\n" + "\n\n".join(map(str, range(1, 2001))))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        numbered = keyed_records(read_lines(spark, str(tmp_path)))
+    numbered.explain()
+    plan = capsys.readouterr().out
+    assert not any(step in plan for step in ("parquet", "hashpartitioning", "Sort"))
+    assert_rows(numbered.select("row_number", "line_text"), [(n, str(n)) for n in range(1, 2001)])
