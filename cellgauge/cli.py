@@ -12,9 +12,11 @@ from cellgauge.jobs import lake_maintenance, log_reports
 from cellgauge.jobs.dashboard import refresh_dashboard
 from cellgauge.jobs.end_to_end import run_flow
 from cellgauge.jobs.producer import publish_csv
+from cellgauge.jobs.reading_table import load_readings, report_mean_signal
 from cellgauge.jobs.stream_schema import infer_stream_schema
 from cellgauge.jobs.weekly_kpis import merge_increment
 from cellgauge.plans.index import named_queries
+from cellgauge.schema import LOG_SHAPE, READING_SHAPE
 from cellgauge.sources.bucket import open_bucket, read_lake
 from cellgauge.sources.catalog import register_lake, run_sql
 from cellgauge.sources.csv_logs import read_logs
@@ -22,7 +24,7 @@ from cellgauge.sources.record_stream import read_records, replay_records
 from cellgauge.sources.tables import store
 from cellgauge.streaming import alerts, live_tables, records, windows
 from cellgauge.streaming.kpi_job import run_kpi_job
-from cellgauge.streaming.lake_summary import start_lake_summary
+from cellgauge.streaming.lake_summary import start_kpi_panels, start_lake_summary
 from cellgauge.streaming.runner import Run, follow_readings, follow_records
 
 # The streaming jobs that need only a source and an output, with the kind of stream each follows.
@@ -35,6 +37,7 @@ _STREAM_JOBS = {
     "latest-status": (follow_readings, live_tables.start_latest_status),
     "outages": (follow_readings, alerts.start_outage_episodes),
 }
+_SHAPES = {"log": [LOG_SHAPE], "reading": [READING_SHAPE], "both": [LOG_SHAPE, READING_SHAPE]}
 _COMMANDS: dict[str, Callable] = {}
 
 
@@ -56,15 +59,18 @@ def replay(spark, archive, stream):
 
 
 @_command
-def infer_schema(spark, stream, output):
-    """Find the fields of the stream's payloads, and a schema that reads them."""
-    infer_stream_schema(spark, stream, output).show()
+def infer_schema(spark, stream, output, fields=None):
+    """Find the fields of the stream's payloads, and a schema for the comma-separated --fields."""
+    infer_stream_schema(spark, stream, output, fields.split(",") if fields else ()).show()
 
 
 @_command
-def kpi_lake(spark, job_name, stream, lake, checkpoints, live=False, files_per_batch=0):
-    """Aggregate the stream into the hourly lake, in batches of 100 seconds."""
-    job = run_kpi_job(spark, job_name, stream, lake, checkpoints, live, files_per_batch)
+def kpi_lake(
+    spark, job_name, stream, lake, checkpoints, live=False, files_per_batch=0, shape="log"
+):
+    """Aggregate records of --shape log, reading or both into the lake, per 100 seconds."""
+    shapes = _choose(_SHAPES, shape)
+    job = run_kpi_job(spark, job_name, stream, lake, checkpoints, live, files_per_batch, shapes)
     job.awaitTermination()
 
 
@@ -99,7 +105,7 @@ def dashboard(spark, lake, output, prefix="", x="operator", y="avg_signal_#0"):
     panels = refresh_dashboard(spark, lake, prefix, x, y, output)
     if panels is None:
         raise SystemExit(f"no data under {prefix!r} in {lake}")
-    _show(vars(panels))
+    _show({name: table for name, table in vars(panels).items() if table is not None})
 
 
 @_command
@@ -131,9 +137,9 @@ def drop_replays(spark, lake, target, prefix=""):
 
 
 @_command
-def backfill(spark, stream, lake):
+def backfill(spark, stream, lake, shape="log"):
     """Recompute the lake's hours that a stream or its archive covers."""
-    lake_maintenance.backfill(read_records(spark, stream), lake)
+    lake_maintenance.backfill(read_records(spark, stream), lake, _choose(_SHAPES, shape))
 
 
 @_command
@@ -149,44 +155,56 @@ def weekly_kpis(spark, readings, table, start, end):
 
 
 @_command
-def stream(spark, job, source, output, checkpoints, live=False, forget_after=None):
+def stream(spark, job, source, output, checkpoints, live=False):
     """Run decode, archive, drop-resends, status-counts, operator-kpis, latest-status or outages."""
     follow, start = _choose(_STREAM_JOBS, job)
-    run = Run(job, checkpoints, live, forget_after=forget_after)
+    run = Run(job, checkpoints, live)
     start(follow(spark, source), output, run).awaitTermination()
 
 
 @_command
-def event_time_kpis(spark, readings, table, set_aside, checkpoints, live=False, forget_after=None):
+def event_time_kpis(spark, readings, table, set_aside, checkpoints, live=False):
     """Keep operator KPIs per five minutes of measurement time."""
     source = follow_readings(spark, readings)
-    run = Run("event-time-kpis", checkpoints, live, forget_after=forget_after)
+    run = Run("event-time-kpis", checkpoints, live)
     windows.start_event_time_kpis(source, table, set_aside, run).awaitTermination()
 
 
 @_command
-def threshold_alerts(
-    spark, readings, table, checkpoints, threshold=-100.0, live=False, forget_after=None
-):
+def threshold_alerts(spark, readings, table, checkpoints, threshold=-100.0, live=False):
     """Alert on quarter hours in which an area's mean signal is below a threshold."""
     source = follow_readings(spark, readings)
-    run = Run("threshold-alerts", checkpoints, live, forget_after=forget_after)
+    run = Run("threshold-alerts", checkpoints, live)
     alerts.start_threshold_alerts(source, table, run, threshold).awaitTermination()
 
 
 @_command
-def deviations(spark, readings, lake, table, checkpoints, live=False, forget_after=None):
+def deviations(spark, readings, lake, table, checkpoints, live=False):
     """Report readings that are far weaker than the lake's history."""
     source = follow_readings(spark, readings)
-    run = Run("deviations", checkpoints, live, forget_after=forget_after)
+    run = Run("deviations", checkpoints, live)
     alerts.start_baseline_deviations(source, _lake_rows(spark, lake), table, run).awaitTermination()
 
 
 @_command
-def lake_summary(spark, lake, summary, checkpoints, append_only=False, live=False):
+def lake_summary(spark, lake, summary, checkpoints, live=False):
     """Keep the dashboard's operator summary current as lake files arrive."""
     run = Run("lake-summary", checkpoints, live)
-    start_lake_summary(spark, lake, summary, run, append_only).awaitTermination()
+    start_lake_summary(spark, lake, summary, run).awaitTermination()
+
+
+@_command
+def kpi_panels(spark, location, panels, checkpoints, live=False):
+    """Keep the three KPI tables current, from a lake, a folder in it or one of its files."""
+    run = Run("kpi-panels", checkpoints, live)
+    start_kpi_panels(spark, location, panels, run).awaitTermination()
+
+
+@_command
+def reading_table(spark, stream, folder, checkpoints, result, table="readings", live=False):
+    """Load the stream's typed readings into a catalog table, and average their signal in SQL."""
+    load_readings(spark, stream, folder, table, Run(table, checkpoints, live))
+    report_mean_signal(spark, table, result).show()
 
 
 @_command

@@ -13,6 +13,7 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+_SEAL = "_seal"
 _UNESCAPED = r'[^"\\\x00-\x1f]*+'
 _STRING_BODY = rf'{_UNESCAPED}(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_UNESCAPED})*+'
 _EMPTY_MEMBER = rf'"{_STRING_BODY}"\s*+:\s*+(?:null|""|\[\s*+\]|\{{\s*+\}})\s*+,?+\s*+'
@@ -27,16 +28,24 @@ def encode_fields(names: Sequence[str]) -> Column:
 def parse_payload(payload: Column, shape: T.StructType | T.MapType) -> Column:
     """Parse a payload as ``shape``; :func:`parsed_object` takes the object from the result.
 
-    ``from_json`` stops after the first value and so accepts trailing junk. Placing the payload in
-    a list, ahead of a closing element, makes it read to the payload's end.
+    ``from_json`` stops after the first value and so accepts trailing junk. The payload is therefore
+    placed in a list between two seals. They hold its own hash, so it cannot supply them itself.
     """
+    if isinstance(shape, T.StructType):
+        shape = T.StructType([*shape, T.StructField(_SEAL, T.StringType())])
     envelope = T.StructType().add("items", T.ArrayType(shape)).add("corrupt", T.StringType())
-    return F.from_json(F.concat(F.lit('{"items":['), payload, F.lit(",null]}")), envelope, _STRICT)
+    seal = [F.lit(f'{{"{_SEAL}":"'), F.md5(payload), F.lit('"}')]
+    items = [*seal, F.lit(","), payload, F.lit(","), *seal]
+    return F.from_json(F.concat(F.lit('{"items":['), *items, F.lit("]}")), envelope, _STRICT)
 
 
-def parsed_object(parsed: Column) -> Column:
+def parsed_object(parsed: Column, payload: Column, shape: T.StructType | T.MapType) -> Column:
     """The object that :func:`parse_payload` read; null unless it was exactly one valid object."""
-    return F.when(parsed["corrupt"].isNull() & (F.size(parsed["items"]) == 2), parsed["items"][0])
+    opening, found, closing = (F.get(parsed["items"], place) for place in range(3))
+    sealed = (opening[_SEAL] == closing[_SEAL]) & (closing[_SEAL] == F.md5(payload))
+    if isinstance(shape, T.StructType):
+        found = found.dropFields(_SEAL)
+    return F.when(parsed["corrupt"].isNull() & sealed, found)
 
 
 def is_empty_object(payload: Column) -> Column:

@@ -9,6 +9,19 @@ MINUTE = 60
 HOUR = 3600
 DAY = 86400
 
+_INSTANT = (
+    r"\A((?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?)"
+    r"(?:Z|([+-](?:[01]\d|2[0-3]):[0-5]\d))\z"
+)
+
+
+def parse_instant(text: Column) -> Column:
+    """Read an ISO 8601 date and time that ends in ``Z`` or an offset; anything else is null."""
+    local, offset = (F.nullif(F.regexp_extract(text, _INSTANT, n), F.lit("")) for n in (1, 2))
+    ahead = F.coalesce(offset, F.lit("00:00")).cast("interval hour to minute").cast("bigint")
+    as_utc = F.concat(local, F.lit("Z")).try_cast("timestamp")
+    return F.timestamp_micros(F.unix_micros(as_utc) - ahead * MINUTE * 1_000_000)
+
 
 def slot_number(at: Column, seconds: int) -> Column:
     """The number of whole slots of ``seconds`` between the Unix epoch and ``at``."""

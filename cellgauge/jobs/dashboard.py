@@ -6,9 +6,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cellgauge.functions.columns import column
 from cellgauge.operators import profile
+from cellgauge.operators.batch_kpis import PANEL_INPUTS, kpi_panels, panel_parts
 from cellgauge.operators.charts import bar_totals, box_statistics
 from cellgauge.operators.cleaning import union_by_name
 from cellgauge.operators.quantiles import QUARTILES
@@ -23,7 +25,10 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Dashboard:
-    """The stored tables behind the dashboard's panels. ``bar`` and ``box`` start with column x."""
+    """The stored tables behind the dashboard's panels. ``bar`` and ``box`` start with column x.
+
+    ``kpis`` needs files with the streaming job's totals, and ``counts`` is the chart of a text y.
+    """
 
     overview: DataFrame
     preview: DataFrame
@@ -31,6 +36,8 @@ class Dashboard:
     bar: DataFrame
     box: DataFrame
     skipped_files: DataFrame
+    kpis: DataFrame | None = None
+    counts: DataFrame | None = None
 
     def figures(self) -> DataFrame:
         """The panels' headline numbers as one long table, for a front end to lay out."""
@@ -53,8 +60,9 @@ def refresh_dashboard(
 ) -> Dashboard | None:
     """Summarize the readable files under a prefix into tables at the new location ``output``.
 
-    If there are none, says so in the log and returns None. A chart column that no file has
-    leaves the charts empty.
+    ``lake`` is a folder, a table of files or one Parquet file. If it has no data there, says so in
+    the log and returns None. A chart column that no file has leaves the charts empty. A ``y`` that
+    is not a number has no sums or quartiles, and is charted as the rows per x and y instead.
     """
     found = LakeFiles(open_bucket(spark, lake), prefix)
     with cached(found.rows()) as keyed:
@@ -66,9 +74,17 @@ def refresh_dashboard(
         if absent:
             log.warning("no file under %r has the column %s", prefix, " or ".join(absent))
         charted = rows.withColumns(dict.fromkeys(absent, F.lit(None).cast("double")))
-        tables = {
+        tables = {}
+        if not isinstance(charted.schema[y].dataType, T.NumericType):
+            log.warning("%s is not a number, so its values are counted instead of summed", y)
+            tables["counts"] = charted.groupBy(column(x).alias("x"), column(y).alias("y")).count()
+            charted = charted.limit(0).withColumn(y, F.lit(None).cast("double"))
+        if set(PANEL_INPUTS) <= set(rows.columns):
+            tables["kpis"] = kpi_panels(panel_parts(rows))
+        plain = [field.name for field in keyed.schema if isinstance(field.dataType, T.AtomicType)]
+        tables |= {
             "overview": profile.overview(rows),
-            "preview": profile.preview(keyed, ["object_key"]),
+            "preview": profile.preview(keyed, plain),
             "statistics": profile.column_statistics(rows),
             "bar": bar_totals(charted, x, y),
             "box": box_statistics(charted, x, y),

@@ -3,25 +3,27 @@
 Each job writes to a new location or replaces whole partitions, so a rerun doubles no row.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellgauge.functions.time import padded_ingest_columns
-from cellgauge.operators.batch_kpis import batch_totals, kpi_records
+from cellgauge.operators.batch_kpis import batch_totals, status_totals
 from cellgauge.operators.joins import Lookup
 from cellgauge.operators.lake_health import daily_history, find_replays
 from cellgauge.operators.sketches import daily_area_sketches
-from cellgauge.schema import INGEST_COLUMNS, INGEST_DAY
+from cellgauge.schema import INGEST_COLUMNS, INGEST_DAY, LOG_SHAPE, RecordShape
 from cellgauge.sources import files
-from cellgauge.sources.bucket import LakeFiles, folder_of_key, ingest_columns_of_key, open_bucket
-from cellgauge.sources.hourly_lake import (
-    HOUR_FOLDER_PATTERN,
-    read_hours,
-    to_stored_names,
-    write_hours,
+from cellgauge.sources.bucket import (
+    LakeFiles,
+    above_hours,
+    folder_of_key,
+    ingest_columns_of_key,
+    open_bucket,
 )
+from cellgauge.sources.hourly_lake import read_hours, to_stored_names, write_hours
 from cellgauge.sources.kpi_lake import lake_rows
 from cellgauge.sources.tables import read_table, write_partitions, write_table
 from cellgauge.workspace import materialize
@@ -45,14 +47,16 @@ def compact_lake(
 ) -> Compaction:
     """Rewrite the hour folders under a prefix to ``target``, as one file per ``file_bytes`` read.
 
-    The source is left as it is, unreadable files included. The rows written are counted against
-    the source's footers, so readers can safely be pointed at the target afterwards.
+    The source is left as it is, and its unreadable files are listed in ``<target>-unreadable``. The
+    rows written are counted against the source's footers, so readers can safely be pointed at the
+    target afterwards.
     """
-    source = files.join(lake, _above_hours(prefix))
+    source = files.join(lake, above_hours(prefix))
     if files.qualified(spark, target) == files.qualified(spark, source):
         raise ValueError("compact into another folder, so that the source survives a failure")
-    found = LakeFiles(open_bucket(spark, lake, read_pages=True), prefix)
-    folders = _hour_folders(found.readable, prefix)
+    found = LakeFiles(open_bucket(spark, lake), prefix, hours_only=True)
+    found.report(f"{target.rstrip('/')}-unreadable")
+    folders = _hour_folders(found.readable)
     needed = F.ceil(F.col("bytes") / file_bytes)
     parts = folders.select("_folder", *INGEST_COLUMNS, needed.alias("_parts"))
     rows = Lookup(parts, ["_folder"]).attach(found.rows().withColumn("_folder", folder_of_key()))
@@ -76,12 +80,12 @@ def drop_replays(lake: DataFrame, target: str) -> DataFrame:
     return verdicts
 
 
-def backfill(records: DataFrame, lake: str) -> None:
+def backfill(records: DataFrame, lake: str, shapes: Sequence[RecordShape] = (LOG_SHAPE,)) -> None:
     """Recompute lake rows from retained or archived records, and replace the hours that get any.
 
     The records must cover each of their hours in full, since its other rows are dropped.
     """
-    totals = batch_totals(kpi_records(records)).withColumn("written_by", F.lit(_BACKFILL))
+    totals = batch_totals(status_totals(records, shapes)).withColumn("written_by", F.lit(_BACKFILL))
     write_hours(lake_rows(totals), lake, "replace")
 
 
@@ -116,17 +120,10 @@ def _replace_days(rows: DataFrame, table: str) -> DataFrame:
     return read_table(rows.sparkSession, table, rows.schema)
 
 
-def _above_hours(prefix: str) -> str:
-    """The folder that holds the years: a prefix may go on to choose a year, month, day or hour."""
-    return prefix.partition(f"{INGEST_COLUMNS[0]}=")[0].strip("/")
-
-
-def _hour_folders(readable: DataFrame, prefix: str) -> DataFrame:
+def _hour_folders(readable: DataFrame) -> DataFrame:
     """Each of the lake's hour folders, with its numbers and the files, rows and bytes in it."""
-    below = F.substr("_folder", F.lit(len(_above_hours(prefix)) + 1))
     return (
         readable.withColumns({"_folder": folder_of_key(), **ingest_columns_of_key()})
-        .where(below.rlike(rf"\A/?{HOUR_FOLDER_PATTERN}\z"))
         .groupBy("_folder", *INGEST_COLUMNS)
         .agg(
             F.count("*").alias("files"),

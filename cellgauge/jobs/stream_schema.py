@@ -1,19 +1,26 @@
 """Finding out what the stream's payloads look like."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cellgauge.operators.records import field_report, schema_of
+from cellgauge.schema import LOG_FIELDS, READING_FIELDS
 from cellgauge.sources import files
 from cellgauge.sources.record_stream import read_records
 from cellgauge.sources.tables import store
 
 
-def infer_stream_schema(spark: SparkSession, stream: str, output: str) -> DataFrame:
+def infer_stream_schema(
+    spark: SparkSession, stream: str, output: str, names: Sequence[str] = ()
+) -> DataFrame:
     """Read every payload, so that a field seen only once is found too, and describe the fields.
 
-    Writes under ``output`` the table ``fields``, which is returned, and ``schema.json``, whose
-    text consumers can give to ``from_json`` to decode the stream.
+    The complete schema is the table ``fields`` under ``output``, which is returned. Beside it,
+    ``schema.json`` is the struct with which ``from_json`` reads ``names``, by default the fields
+    of both known record shapes. :func:`schema_of` builds one for any other choice.
     """
     report = store(field_report(read_records(spark, stream)), files.join(output, "fields"))
-    files.write_text(spark, files.join(output, "schema.json"), schema_of(report).json())
+    chosen = schema_of(report, names or (*LOG_FIELDS, *READING_FIELDS))
+    files.write_text(spark, files.join(output, "schema.json"), chosen.json())
     return report

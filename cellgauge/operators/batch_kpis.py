@@ -5,32 +5,78 @@ on when a job ran or how its input was cut into micro-batches.
 """
 
 from collections.abc import Sequence
+from dataclasses import astuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellgauge.functions.measures import parse_measure
 from cellgauge.functions.time import slot_start
 from cellgauge.operators.records import filled_records
-from cellgauge.operators.totals import kpi_totals
-from cellgauge.schema import AREA_KEYS, BATCH_SECONDS
+from cellgauge.operators.totals import added_totals, kpi_totals
+from cellgauge.schema import AREA_KEYS, BATCH_SECONDS, LOG_SHAPE, RecordShape
 
-KPI_FIELDS = (*AREA_KEYS, "signal", "precission", "status")
 BATCH_KEYS = ("batch_start", *AREA_KEYS)
+PANEL_KEYS = ("panel", *AREA_KEYS, "status")
+PANEL_INPUTS = ("signal_sum", "signal_count", "precision_sum", "precision_count", "statuses")
 
 
-def kpi_records(records: DataFrame, fields: Sequence[str] = KPI_FIELDS) -> DataFrame:
-    """The KPI fields and ``batch_start`` of the records that hold any value.
+def status_totals(
+    records: DataFrame, shapes: Sequence[RecordShape] = (LOG_SHAPE,), per: Sequence[str] = ()
+) -> DataFrame:
+    """The totals of the records that hold any value, per batch, area, status and ``per``.
 
-    Fields are decoded as text, because some senders quote their numbers. KPI fields that
-    ``fields`` lacks are looked for all the same, since later records may bring them.
+    Each field comes from the first of ``shapes`` that has a value for it. Fields are decoded as
+    text, because some senders quote their numbers.
     """
-    names = {name.lower(): name for name in (*fields, *KPI_FIELDS)}
-    return filled_records(records, list(names.values())).select(
+
+    def texts(field: str) -> list[Column]:
+        return [F.col("record")[getattr(shape, field)] for shape in shapes]
+
+    names = dict.fromkeys(name for shape in shapes for name in astuple(shape))
+    decoded = filled_records(records, list(names)).select(
+        *per,
         slot_start(F.col("arrived_at"), BATCH_SECONDS).alias("batch_start"),
-        *(F.col("record")[name].alias(name) for name in KPI_FIELDS),
+        *(F.coalesce(*texts(field)).alias(field) for field in (*AREA_KEYS, "status")),
+        F.coalesce(*map(parse_measure, texts("signal"))).alias(LOG_SHAPE.signal),
+        F.coalesce(*map(parse_measure, texts("precision"))).alias(LOG_SHAPE.precision),
     )
+    return kpi_totals(decoded, [*BATCH_KEYS, "status", *per])
+
+
+def batch_totals(by_status: DataFrame) -> DataFrame:
+    """Add up :func:`status_totals` per batch and area, and list the counts as ``statuses``."""
+    counted = F.struct("status", F.col("row_count").alias("records"))
+    statuses = F.sort_array(F.collect_list(counted)).alias("statuses")
+    return by_status.groupBy(*BATCH_KEYS).agg(*added_totals(), statuses)
 
 
-def batch_totals(decoded: DataFrame) -> DataFrame:
-    """The totals of :func:`kpi_records` per batch, operator and postal code."""
-    return kpi_totals(decoded, BATCH_KEYS)
+def panel_parts(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """What each lake row adds to the three KPI tables, as a ``record_count`` and a ``total``.
+
+    Rows that were stored without their totals cannot give true means, and add nothing.
+    """
+    no_text, no_total = F.lit(None).cast("string"), F.lit(None).cast("double")
+
+    def part(*values: Column) -> Column:
+        names = [*PANEL_KEYS, "record_count", "total"]
+        return F.struct(*(value.alias(name) for value, name in zip(values, names)))
+
+    def of_measure(name: str) -> Column:
+        totals = F.col(f"{name}_count"), F.col(f"{name}_sum")
+        return part(F.lit(name), F.col("operator"), no_text, no_text, *totals)
+
+    def of_status(counted: Column) -> Column:
+        keys = no_text, F.col("postal_code"), counted["status"]
+        return part(F.lit("status"), *keys, counted["records"], no_total)
+
+    means = F.array(of_measure("signal"), of_measure("precision"))
+    return rows.select(*keep, F.inline(F.concat(means, F.transform("statuses", of_status))))
+
+
+def kpi_panels(parts: DataFrame) -> DataFrame:
+    """The tables ``signal``, ``precision`` and ``status`` as one, from :func:`panel_parts`."""
+    count = F.sum("record_count")
+    return parts.groupBy(*PANEL_KEYS).agg(
+        count.alias("record_count"), F.try_divide(F.sum("total"), count).alias("mean_value")
+    )

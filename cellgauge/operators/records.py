@@ -8,10 +8,13 @@ from pyspark.sql import types as T
 
 from cellgauge.functions.json import blank_strings, is_empty_object, parse_payload, parsed_object
 from cellgauge.functions.measures import parse_measure
-from cellgauge.functions.time import HOUR, slot_start
-from cellgauge.schema import AREA_KEYS, BATCH_SECONDS, LOG_FIELDS
+from cellgauge.functions.time import HOUR, parse_instant, slot_start
+from cellgauge.schema import AREA_KEYS, BATCH_SECONDS, LOG_FIELDS, READING_FIELDS
 
-MAX_SCHEMA_FIELDS = 500
+TYPED_READING_SCHEMA = (
+    "seq_no bigint, measured_at timestamp, received_at timestamp, operator string, "
+    "signal_strength double, gps_precision double, network_status string, postal_code string"
+)
 
 _TEXT_MAP = T.MapType(T.StringType(), T.StringType())
 _READ_AS = {
@@ -69,23 +72,28 @@ def field_report(records: DataFrame) -> DataFrame:
     )
 
 
-def schema_of(report: DataFrame) -> T.StructType | T.MapType:
-    """The schema with which ``from_json`` reads the payloads behind a :func:`field_report`.
+def schema_of(report: DataFrame, names: Sequence[str]) -> T.StructType:
+    """The struct with which ``from_json`` reads those ``names`` that a :func:`field_report` has.
 
-    The members of nested lists and objects are read as text. Where senders use more names than
-    make sense as columns, the schema is a map, which reads every field all the same.
+    The members of nested lists and objects are read as text.
     """
-    fields = report.orderBy("field_name").take(MAX_SCHEMA_FIELDS + 1)
-    if len(fields) > MAX_SCHEMA_FIELDS:
-        return _TEXT_MAP
+    fields = sorted(report.where(F.col("field_name").isin(*names)).collect())
     return T.StructType([T.StructField(row.field_name, _READ_AS[row.field_type]) for row in fields])
 
 
-def infer_text_schema(records: DataFrame) -> T.StructType | T.MapType:
-    """The schema that reads every field of all payloads as text. Finding it skips their values."""
-    layouts = records.select(F.json_object_keys("payload").alias("names")).distinct()
-    names = layouts.select(F.explode("names").alias("field_name")).distinct()
-    return schema_of(names.withColumn("field_type", F.lit("string")))
+def typed_readings(records: DataFrame) -> DataFrame:
+    """The records that have a measure or status under a reading's names, as typed columns."""
+    fields = with_record(records, READING_FIELDS).select("seq_no", "arrived_at", "record.*")
+    is_reading = F.coalesce("signal_strength", "gps_precision", "network_status").isNotNull()
+    return fields.where(is_reading).select(
+        "seq_no",
+        parse_instant(F.col("timestamp")).alias("measured_at"),
+        F.col("arrived_at").alias("received_at"),
+        "operator",
+        *(parse_measure(F.col(name)).alias(name) for name in ("signal_strength", "gps_precision")),
+        "network_status",
+        "postal_code",
+    )
 
 
 def hourly_throughput(records: DataFrame) -> DataFrame:
@@ -129,8 +137,9 @@ def batch_mean_bias(records: DataFrame) -> DataFrame:
 
 def _with_object(records: DataFrame, shape: T.StructType | T.MapType) -> DataFrame:
     # Coming from a generator, the parse is not copied into the filters that follow.
-    parsed = F.explode(F.array(parse_payload(F.col("payload"), shape)))
-    return records.withColumn("record", parsed).withColumn("record", parsed_object(F.col("record")))
+    payload = F.col("payload")
+    parsed = records.withColumn("record", F.explode(F.array(parse_payload(payload, shape))))
+    return parsed.withColumn("record", parsed_object(F.col("record"), payload, shape))
 
 
 def _kind(text: Column) -> Column:

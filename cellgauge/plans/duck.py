@@ -73,7 +73,7 @@ JSON_OBJECTS = """(
 )"""
 JSON_FIELD = "CASE WHEN json_valid(payload) THEN payload ->> '$.{0}' END"
 FILLED_RECORDS = f"""(
-    SELECT arrived_at, {each_field(JSON_FIELD)} FROM {JSON_OBJECTS}
+    SELECT arrived_at, payload, {each_field(JSON_FIELD)} FROM {JSON_OBJECTS}
     WHERE CASE WHEN json_valid(payload) THEN len(list_filter(
         json_extract(payload, '$.*'), lambda v: v::VARCHAR NOT IN ('null', '""', '[]', '{{}}')
     )) > 0 END

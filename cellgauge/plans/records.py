@@ -6,18 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellgauge.functions.time import DAY, ingest_hour_start, padded_ingest_columns
+from cellgauge.jobs.reading_table import load_readings, report_mean_signal
 from cellgauge.jobs.stream_schema import infer_stream_schema
 from cellgauge.operators import records
 from cellgauge.plans import duck
 from cellgauge.plans.catch_up import catch_up_on, tasks_for
-from cellgauge.schema import AREA_KEYS, INGEST_COLUMNS, LAKE_MEASURES
+from cellgauge.schema import AREA_KEYS, INGEST_COLUMNS, LAKE_MEASURES, LOG_SHAPE, READING_SHAPE
 from cellgauge.sources import files
+from cellgauge.sources.catalog import temporary_name
 from cellgauge.sources.kpi_lake import read_kpi_lake
 from cellgauge.sources.record_stream import read_records, replay_records
-from cellgauge.sources.tables import load_table, table_path
+from cellgauge.sources.tables import load_table, store, table_path
 from cellgauge.streaming import live_tables, windows
 from cellgauge.streaming import records as record_jobs
 from cellgauge.streaming.kpi_job import run_kpi_job, start_kpi_lake
+from cellgauge.streaming.lake_summary import read_kpi_panels, start_kpi_panels
 from cellgauge.streaming.runner import follow_records, stop_between_batches
 from cellgauge.workspace import new_folder
 
@@ -218,3 +221,63 @@ FROM (
 )
 WHERE coalesce(signal, metres) IS NOT NULL GROUP BY operator
 """
+
+
+def stream_to_kpi_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send records of both shapes through the lake, and return the dashboard's three KPI tables."""
+    job = catch_up_on(spark, data_dir, _TABLE, "kpis")
+    stream, lake = follow_records(spark, job.source), files.join(job.folder, "lake")
+    start_kpi_lake(stream, lake, job.run, (LOG_SHAPE, READING_SHAPE)).awaitTermination()
+    start_kpi_panels(spark, lake, job.output, replace(job.run, name="panels")).awaitTermination()
+    return read_kpi_panels(spark, job.output)
+
+
+STREAM_TO_KPI_DASHBOARD_SQL = f"""
+WITH kept AS MATERIALIZED (
+    SELECT operator, postal_code,
+           coalesce(status, {duck.JSON_FIELD.format("network_status")}) AS status,
+           coalesce({_measure("signal")}, {_measure("signal_strength")}) AS dbm,
+           coalesce({_measure("precission")}, {_measure("gps_precision")}) AS metres
+    FROM {duck.FILLED_RECORDS}
+)
+SELECT 'signal' AS panel, operator, NULL::VARCHAR AS postal_code, NULL::VARCHAR AS status,
+       count(dbm) AS record_count, avg(dbm) AS mean_value
+FROM kept GROUP BY operator
+UNION ALL
+SELECT 'precision', operator, NULL, NULL, count(metres), avg(metres) FROM kept GROUP BY operator
+UNION ALL
+SELECT 'status', NULL, postal_code, status, count(*), NULL FROM kept GROUP BY postal_code, status
+"""
+
+
+def stream_readings_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the stream's readings into a catalog table, query it in SQL, and return its rows."""
+    job = catch_up_on(spark, data_dir, _TABLE, "readings")
+    with temporary_name(spark) as table:
+        load_readings(spark, job.source, job.output, table, job.run)
+        report_mean_signal(spark, table, files.join(job.folder, "mean-signal"))
+        return store(spark.table(table), files.join(job.folder, "rows"))
+
+
+STREAM_READINGS_TO_CATALOG_SQL = rf"""
+WITH fields AS MATERIALIZED (
+    SELECT seq_no, {duck.utc("arrived_at")} AS received_at, regexp_extract(
+               {duck.JSON_FIELD.format("timestamp")},
+               '^(\d{{4}}-\d\d-\d\dT(?:[01]\d|2[0-3]):\d\d:[0-5]\d(?:\.\d{{1,6}})?)'
+               || '(?:Z|([+-])([01]\d|2[0-3]):([0-5]\d))$', ['clock', 'sign', 'hh', 'mm']
+           ) AS stamp,
+           {duck.JSON_FIELD.format("operator")} AS operator,
+           {duck.JSON_FIELD.format("signal_strength")} AS dbm,
+           {duck.JSON_FIELD.format("gps_precision")} AS metres,
+           {duck.JSON_FIELD.format("network_status")} AS network_status,
+           {duck.JSON_FIELD.format("postal_code")} AS postal_code
+    FROM {duck.JSON_OBJECTS}
+)
+SELECT seq_no, try_cast(stamp.clock AS TIMESTAMP) - to_minutes(coalesce(
+           60 * try_cast(stamp.sign || stamp.hh AS INT) + try_cast(stamp.sign || stamp.mm AS INT), 0
+       )) AS measured_at, received_at, operator, {duck.measure("dbm")} AS signal_strength,
+       {duck.measure("metres")} AS gps_precision, network_status, postal_code,
+       year(received_at)::INT AS ingest_year, month(received_at)::INT AS ingest_month,
+       day(received_at)::INT AS ingest_day, hour(received_at)::INT AS ingest_hour
+FROM fields WHERE coalesce(dbm, metres, network_status) IS NOT NULL
+"""

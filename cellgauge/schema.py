@@ -17,6 +17,16 @@ LOG_MEASURES = ("signal", "precission")
 LOG_CATEGORIES = ("network", "operator", "activity")
 NULL_MARKER = "empty_values"
 
+# The fields of the other record shape, which handsets send as typed readings.
+READING_FIELDS = (
+    "timestamp",
+    "operator",
+    "signal_strength",
+    "gps_precision",
+    "network_status",
+    "postal_code",
+)
+
 # A carrier within a postal area: the grain of the lake and of most models.
 AREA_KEYS = ("operator", "postal_code")
 

@@ -74,22 +74,21 @@ def list_files(parts: _Batches, root: str) -> _Batches:
             yield pa.RecordBatch.from_pylist(rows, LISTING)
 
 
-def inspect_files(listing: _Batches, root: str | None, read_pages: bool) -> _Batches:
+def inspect_files(listing: _Batches, root: str | None) -> _Batches:
     """Add each file's row count and columns, or the ``error`` that makes it unreadable.
 
+    Every page is decoded, since a file can be damaged behind a sound footer.
     Files are opened under ``root`` or, without one, taken from the column ``file_bytes``. A file
     that cannot be opened at all fails the task: an outage must not pass for a damaged file.
     """
     system, base = open_location(root) if root else (None, None)
     for batch in listing:
         if system is None:
-            sources = (pa.BufferReader(content.as_buffer()) for content in batch["file_bytes"])
+            findings = [_inspect(pa.BufferReader(one.as_buffer())) for one in batch["file_bytes"]]
         else:
-            keys = batch["object_key"].to_pylist()
-            sources = (system.open_input_file(posixpath.join(base, key)) for key in keys)
-        found = pa.RecordBatch.from_pylist(
-            [_inspect(one, read_pages) for one in sources], _FINDINGS
-        )
+            paths = [posixpath.join(base, key) for key in batch["object_key"].to_pylist()]
+            findings = [_inspect_path(system, path) for path in paths]
+        found = pa.RecordBatch.from_pylist(findings, _FINDINGS)
         listed = batch.select(LISTING.names).cast(LISTING)
         yield pa.RecordBatch.from_arrays(listed.columns + found.columns, schema=INVENTORY)
 
@@ -127,22 +126,40 @@ def write_files(objects: _Batches, root: str) -> _Batches:
         yield pa.record_batch({"written": pa.array([batch.num_rows], pa.int64())})
 
 
+def single_files(table: str) -> dict[str, str]:
+    """The path of the one file in each partition folder of a table, by the folder's name."""
+    system, base = open_location(table)
+    paths = [info.path for info in _entries(system, base, "", True) if info.is_file]
+    paths = [path for path in paths if path.endswith(".parquet")]
+    found = {posixpath.basename(posixpath.dirname(path)): path for path in paths}
+    if len(found) < len(paths):
+        raise ValueError(f"a partition of {table} has several files; unset maxRecordsPerFile")
+    return found
+
+
 def _entries(system: fs.FileSystem, base: str, key: str, recursive: bool) -> list[fs.FileInfo]:
-    """What is at or under a key, less the hidden names under which writers keep unfinished work."""
+    """What is at or under a key, less the hidden folders in which writers keep unfinished work."""
     start = system.get_file_info(posixpath.join(base, key).rstrip("/"))
     if start.type != fs.FileType.Directory:
         return [start] if start.is_file else []
     found = system.get_file_info(fs.FileSelector(start.path, True, recursive))
-    return [info for info in found if not re.search(r"/[._]", info.path[len(start.path) :])]
+    folders = [posixpath.dirname(info.path) if info.is_file else info.path for info in found]
+    hidden = [re.search(r"/[._]", folder[len(start.path) :]) for folder in folders]
+    return [info for info, is_hidden in zip(found, hidden) if not is_hidden]
+
+
+def _inspect_path(system: fs.FileSystem, path: str) -> dict:
+    if posixpath.basename(path).startswith(("_", ".")):
+        return {"error": "Spark reads no file whose name starts with '_' or '.'"}
+    return _inspect(system.open_input_file(path))
 
 
-def _inspect(source: pa.NativeFile, read_pages: bool) -> dict:
+def _inspect(source: pa.NativeFile) -> dict:
     try:
         with source:
             parquet = pq.ParquetFile(source)
-            if read_pages:
-                for _ in parquet.iter_batches(use_threads=False):
-                    pass
+            for _ in parquet.iter_batches(use_threads=False):
+                pass
     except (pa.ArrowInvalid, OSError) as error:
         return {"error": str(error)}
     columns = [

@@ -4,9 +4,11 @@ A :class:`Bucket` is a folder on a file system, or a table that holds files as r
 which a bucket's many small files are archived. Both are listed, inspected and read on executors.
 """
 
+import hashlib
 import json
 import logging
 import math
+import uuid
 from abc import ABC, abstractmethod
 from functools import partial
 
@@ -20,15 +22,14 @@ from cellgauge.functions.columns import columns
 from cellgauge.operators.joins import Lookup
 from cellgauge.schema import INGEST_COLUMNS, STORED_COLUMNS
 from cellgauge.sources import arrow_files, files
-from cellgauge.sources.hourly_lake import to_plain_names
-from cellgauge.sources.tables import empty_table
-from cellgauge.workspace import materialize
+from cellgauge.sources.hourly_lake import HOUR_FOLDER_PATTERN, to_plain_names
+from cellgauge.sources.tables import empty_table, read_table, write_snapshot, write_table
+from cellgauge.workspace import materialize, new_folder, shared_folder
 
 MAX_COLUMNS = 10_000
 
 _FOLDERS_PER_TASK = 8
 _FILES_PER_TASK = 500
-_LOGGED_FILES = 20
 
 log = logging.getLogger(__name__)
 
@@ -46,23 +47,23 @@ class Bucket(ABC):
 
     @abstractmethod
     def inventory(self, prefix: str) -> DataFrame:
-        """The listing with each file's ``row_count`` and ``columns``, or else its ``error``."""
+        """The stored listing with each file's ``row_count`` and ``columns``, or its ``error``."""
 
     @abstractmethod
-    def scan(self, prefix: str, schema: T.StructType) -> DataFrame:
-        """The ``object_key`` and these columns of the rows that can be read."""
+    def scan(self, prefix: str, schema: T.StructType, wanted: Column) -> DataFrame:
+        """The ``object_key`` and these columns of the rows in files with ``wanted`` keys."""
 
 
 class FolderBucket(Bucket):
     """A folder, scanned by Spark's Parquet reader.
 
-    Only footers are inspected, unless ``read_pages`` asks to find damage inside files as well.
+    What inspections find is kept in the shared folder by key, size and time. All readers of the
+    folder use that record, so a file is opened for inspection only once.
     """
 
-    def __init__(self, spark: SparkSession, root: str, read_pages: bool = False):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = files.qualified(spark, root)
-        self.read_pages = read_pages
 
     def listing(self, prefix: str) -> DataFrame:
         keys, recursive = zip(*arrow_files.listing_parts(self.root, prefix.strip("/")))
@@ -73,13 +74,23 @@ class FolderBucket(Bucket):
         return listed.where(_is_parquet())
 
     def inventory(self, prefix: str) -> DataFrame:
+        name = hashlib.sha256(self.root.encode()).hexdigest()
+        record = files.join(shared_folder(self.spark), "cellgauge", f"inventory-{name}")
+        schema, keys = from_arrow_schema(arrow_files.INVENTORY), arrow_files.LISTING.names
+
+        known = read_table(self.spark, record, schema).dropDuplicates(keys)
+        listed = materialize(self.listing(prefix).join(known, keys, "left"))
+        is_new = F.isnull("error") & F.isnull("row_count")
+        if not (count := listed.where(is_new).count()):
+            return listed
         # The work is in opening files, which the listing's size in bytes does not tell Spark.
-        listed = materialize(self.listing(prefix))
-        spread = listed.repartition(listed.count() // _FILES_PER_TASK + 1, _key())
-        inspect = partial(arrow_files.inspect_files, root=self.root, read_pages=self.read_pages)
-        return spread.mapInArrow(inspect, from_arrow_schema(arrow_files.INVENTORY))
+        spread = listed.where(is_new).repartition(count // _FILES_PER_TASK + 1, _key())
+        found = spread.mapInArrow(partial(arrow_files.inspect_files, root=self.root), schema)
+        addition = files.join(record, f"inspection=_{uuid.uuid4().hex}")
+        write_table(found, addition)
+        return listed.where(~is_new).unionByName(read_table(self.spark, addition, schema))
 
-    def scan(self, prefix: str, schema: T.StructType) -> DataFrame:
+    def scan(self, prefix: str, schema: T.StructType, wanted: Column) -> DataFrame:
         rows = (
             self.spark.read.schema(schema)
             .options(recursiveFileLookup=True, pathGlobFilter="*.parquet", ignoreCorruptFiles=True)
@@ -87,7 +98,21 @@ class FolderBucket(Bucket):
         )
         path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
         key = F.substr(path, F.lit(len(self.root.rstrip("/")) + 2))
-        return rows.select(key.alias("object_key"), "*")
+        return rows.select(key.alias("object_key"), "*").where(wanted)
+
+
+class FileBucket(FolderBucket):
+    """One Parquet file, or one table that Spark wrote under such a name, whatever the prefix."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        folder, _, self.name = files.qualified(spark, path).rpartition("/")
+        super().__init__(spark, folder)
+
+    def listing(self, prefix: str) -> DataFrame:
+        return super().listing(self.name)
+
+    def scan(self, prefix: str, schema: T.StructType, wanted: Column) -> DataFrame:
+        return super().scan(self.name, schema, wanted)
 
 
 class TableBucket(Bucket):
@@ -100,13 +125,15 @@ class TableBucket(Bucket):
         return self._under(prefix).select(*arrow_files.LISTING.names)
 
     def inventory(self, prefix: str) -> DataFrame:
-        inspect = partial(arrow_files.inspect_files, root=None, read_pages=True)
-        return self._under(prefix).mapInArrow(inspect, from_arrow_schema(arrow_files.INVENTORY))
+        inspect = partial(arrow_files.inspect_files, root=None)
+        schema = from_arrow_schema(arrow_files.INVENTORY)
+        return materialize(self._under(prefix).mapInArrow(inspect, schema))
 
-    def scan(self, prefix: str, schema: T.StructType) -> DataFrame:
+    def scan(self, prefix: str, schema: T.StructType, wanted: Column) -> DataFrame:
         keyed = _keyed(schema)
         decode = partial(arrow_files.decode_files, schema=to_arrow_schema(keyed))
-        return self._under(prefix).select("object_key", "file_bytes").mapInArrow(decode, keyed)
+        chosen = self._under(prefix).where(wanted)
+        return chosen.select("object_key", "file_bytes").mapInArrow(decode, keyed)
 
     def restore(self, root: str) -> int:
         """Write every object as a file under ``root``, and return how many there were."""
@@ -123,11 +150,17 @@ class TableBucket(Bucket):
         return chosen.withColumn("size_bytes", F.octet_length("file_bytes").cast("bigint"))
 
 
-def open_bucket(spark: SparkSession, location: str, read_pages: bool = False) -> Bucket:
-    """A location ending in ``.parquet`` is a table of files; any other is a folder."""
-    if location.rstrip("/").endswith(".parquet"):
-        return TableBucket(spark.read.parquet(location))
-    return FolderBucket(spark, location, read_pages)
+def open_bucket(spark: SparkSession, location: str) -> Bucket:
+    """Open a folder or, if the location ends in ``.parquet``, a table of files or one lake file."""
+    if not location.rstrip("/").endswith(".parquet"):
+        return FolderBucket(spark, location)
+    table = spark.read.parquet(location)
+    return TableBucket(table) if "file_bytes" in table.columns else FileBucket(spark, location)
+
+
+def above_hours(prefix: str) -> str:
+    """The folder that holds the years: a prefix may go on to choose a year, month, day or hour."""
+    return prefix.partition(f"{INGEST_COLUMNS[0]}=")[0].strip("/")
 
 
 def list_files(bucket: Bucket, prefix: str = "") -> DataFrame:
@@ -151,21 +184,38 @@ def ingest_columns_of_key() -> dict[str, Column]:
 
 
 class LakeFiles:
-    """The Parquet files under a prefix, inspected once: ``readable`` and ``unreadable`` ones."""
+    """The Parquet files under a prefix, inspected once: ``readable`` and ``unreadable`` ones.
 
-    def __init__(self, bucket: Bucket, prefix: str = ""):
+    With ``hours_only``, files outside the hour folders are no part of the lake. A schema is held
+    in one process, so a lake with over ``max_columns`` columns is refused.
+    """
+
+    def __init__(
+        self,
+        bucket: Bucket,
+        prefix: str = "",
+        hours_only: bool = False,
+        max_columns: int = MAX_COLUMNS,
+    ):
         self.bucket = bucket
         self.prefix = prefix
-        inventory = materialize(bucket.inventory(prefix))
+        self.max_columns = max_columns
+        self.wanted = F.lit(True)
+        if hours_only:
+            below = F.substr(_key(), F.lit(len(above_hours(prefix)) + 1))
+            self.wanted = below.rlike(rf"\A/?{HOUR_FOLDER_PATTERN}[^/]+\z")
+        inventory = bucket.inventory(prefix).where(self.wanted)
         damaged = F.col("error").isNotNull()
         self.readable = inventory.where(~damaged).drop("error")
         self.unreadable = inventory.where(damaged).select("object_key", "size_bytes", "error")
-        examples = self.unreadable.take(_LOGGED_FILES)
-        self.has_damage = bool(examples)
-        for file in examples:
-            log.warning("skipping unreadable file %s: %s", file.object_key, file.error)
-        if len(examples) == _LOGGED_FILES:
-            log.warning("skipping %d unreadable files in all", self.unreadable.count())
+        self.skipped = self.unreadable.count()
+
+    def report(self, path: str) -> None:
+        """If any files are unreadable, publish the whole list at ``path`` and say so in the log."""
+        if self.skipped or files.exists(self.unreadable.sparkSession, path):
+            write_snapshot(self.unreadable, path)
+        if self.skipped:
+            log.warning("skipping %d unreadable files, all listed in %s", self.skipped, path)
 
     def column_report(self) -> DataFrame:
         """Per stored column and type: the files with and without it, their rows and period."""
@@ -196,10 +246,10 @@ class LakeFiles:
                 F.min("object_key").alias("example"),
             )
             .orderBy("place", "column_name", "data_type")
-            .take(MAX_COLUMNS + 1)
+            .take(self.max_columns + 1)
         )
-        if len(variants) > MAX_COLUMNS:
-            raise ValueError(f"the files under {self.prefix!r} have over {MAX_COLUMNS} columns")
+        if len(variants) > self.max_columns:
+            raise ValueError(f"the lake's files have more than max_columns={self.max_columns}")
         chosen = {}
         # A column written without a type holds only nulls, and agrees with every type.
         for variant in (variant for variant in variants if variant.data_type != "void"):
@@ -217,21 +267,26 @@ class LakeFiles:
         schema = self.schema()
         if not schema.fields:
             return empty_table(self.readable.sparkSession, _keyed(schema))
-        rows = self.bucket.scan(self.prefix, schema)
-        if self.has_damage and isinstance(self.bucket, FolderBucket) and self.bucket.read_pages:
+        rows = self.bucket.scan(self.prefix, schema, self.wanted)
+        if self.skipped and isinstance(self.bucket, FolderBucket):
             # Spark's reader keeps the rows that come before the damage in a file.
             damaged = Lookup(self.unreadable.select("object_key"), ["object_key"])
             return damaged.attach(rows, "left_anti")
         return rows
 
 
-def read_lake(bucket: Bucket, prefix: str = "") -> DataFrame:
-    """The readable lake files under a prefix as one table; the others are reported in the log.
+def read_lake(
+    bucket: Bucket, prefix: str = "", report: str | None = None, max_columns: int = MAX_COLUMNS
+) -> DataFrame:
+    """The readable lake files under a prefix as one table.
 
     Each row has its file's ``object_key`` and hour, the lake's known columns under their plain
-    names, and any further columns that some file holds.
+    names, and any further columns that some file holds. All other files are listed in the table
+    ``report``, by default a new one in the shared folder, whose place is logged.
     """
-    rows = to_plain_names(LakeFiles(bucket, prefix).rows()).withColumns(ingest_columns_of_key())
+    found = LakeFiles(bucket, prefix, max_columns=max_columns)
+    found.report(report or new_folder(found.readable.sparkSession, "unreadable"))
+    rows = to_plain_names(found.rows()).withColumns(ingest_columns_of_key())
     return rows.select(
         *columns(dict.fromkeys(["object_key", *INGEST_COLUMNS, *STORED_COLUMNS, *rows.columns]))
     )

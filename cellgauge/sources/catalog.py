@@ -1,5 +1,6 @@
 """The lake as a table in Spark's catalog. Nothing here writes to the lake's folders."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,11 +11,14 @@ from pyspark.sql import types as T
 from cellgauge.functions.columns import quoted
 from cellgauge.schema import AREA_KEYS, INGEST_COLUMNS, LAKE_MEASURES
 from cellgauge.sources import files
-from cellgauge.sources.bucket import FolderBucket, LakeFiles, SchemaConflictError
+from cellgauge.sources.bucket import FolderBucket, LakeFiles, SchemaConflictError, folder_of_key
 from cellgauge.sources.hourly_lake import stored_schema, with_ingest_columns
 from cellgauge.sources.tables import store
 from cellgauge.workspace import default_settings
 
+# A file's key within the lake: its four hour folders and its name.
+_FILE_KEY = "url_decode(replace(substring_index(lake._metadata.file_path, '/', -5), '+', '%2B'))"
+
 
 def register_lake(
     spark: SparkSession, name: str, lake: str, schema: T.StructType | None = None
@@ -23,10 +27,13 @@ def register_lake(
 
     ``<name>_files`` is an external table partitioned by the ingest columns. Spark would read any
     file in a partition's folder, unfinished uploads too, so ``name`` is a view of that table's
-    ``.parquet`` files. Without a ``schema``, the columns are gathered from the files' footers.
+    ``.parquet`` files. Without a ``schema``, new files are inspected for their columns, and the
+    view leaves out the unreadable ones, which the warehouse lists under ``<name>_skipped``.
     """
+    found = None
     if schema is None:
-        schema = LakeFiles(FolderBucket(spark, lake)).schema()
+        found = LakeFiles(FolderBucket(spark, lake), hours_only=True)
+        schema = found.schema()
     table, location = table_identifier(f"{name}_files"), files.qualified(spark, lake)
     if spark.catalog.tableExists(table):
         if spark.catalog.getTable(table).description != location:
@@ -40,12 +47,20 @@ def register_lake(
             "OPTIONS (ignoreCorruptFiles 'true') LOCATION :lake COMMENT :lake",
             {"lake": location},
         )
-    if files.exists(spark, lake):
+    if files.exists(spark, lake) and (found is None or _has_new_hours(found, table)):
         with default_settings(spark, {"spark.sql.hive.gatherFastStats": "false"}):
             spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
+    spark.catalog.refreshTable(table)
+
+    source = f"{table} AS lake"
+    if found is not None:
+        skipped = files.join(spark.conf.get("spark.sql.warehouse.dir"), f"{name}_skipped")
+        found.report(skipped)
+        if found.skipped:
+            source += f" ANTI JOIN parquet.{quoted(skipped)} AS bad ON bad.object_key = {_FILE_KEY}"
     spark.sql(
         f"CREATE OR REPLACE VIEW {table_identifier(name)} AS "
-        f"SELECT * FROM {table} WHERE endswith(_metadata.file_name, '.parquet')"
+        f"SELECT * FROM {source} WHERE endswith(lake._metadata.file_name, '.parquet')"
     )
 
 
@@ -70,6 +85,14 @@ def run_sql(spark: SparkSession, text: str, result: str) -> DataFrame:
         return store(spark.sql(text), result)
 
 
+def _has_new_hours(found: LakeFiles, table: str) -> bool:
+    def hours(names: DataFrame) -> set[tuple[int, ...]]:
+        return {tuple(map(int, re.findall(r"=(\d+)", name))) for (name,) in names.collect()}
+
+    registered = found.readable.sparkSession.sql(f"SHOW PARTITIONS {table}")
+    return not hours(found.readable.select(folder_of_key()).distinct()) <= hours(registered)
+
+
 def _add_columns(spark: SparkSession, table: str, schema: T.StructType) -> None:
     known = dict(spark.table(table).dtypes)
     for field in schema:

@@ -1,17 +1,22 @@
 """The lake's layout: Snappy Parquet in ``ingest_year=/ingest_month=/ingest_day=/ingest_hour=``."""
 
 from collections.abc import Iterable
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellgauge.functions.columns import column
-from cellgauge.functions.time import padded_ingest_columns
+from cellgauge.functions.time import ingest_folder, padded_ingest_columns
 from cellgauge.schema import INGEST_COLUMNS, STORED_COLUMNS
-from cellgauge.sources.tables import read_table, struct_of, write_partitions
+from cellgauge.sources import arrow_files, files
+from cellgauge.sources.tables import read_table, struct_of, write_partitions, write_table
 
 HOUR_FOLDER_PATTERN = "".join(f"{name}=[0-9]+/" for name in INGEST_COLUMNS)
+ROWS_PER_FILE = 2_000_000
+
+_SUFFIX = ".snappy.parquet"
 
 
 def write_hours(rows: DataFrame, lake: str, mode: str = "append") -> None:
@@ -22,6 +27,43 @@ def write_hours(rows: DataFrame, lake: str, mode: str = "append") -> None:
     write_partitions(rows.withColumns(padded_ingest_columns()), lake, INGEST_COLUMNS, mode)
 
 
+def append_hours_once(rows: DataFrame, at: str, lake: str, name: str) -> None:
+    """Add a micro-batch to the hour folders of its column ``at``; a retry writes the same files."""
+    placed = rows.withColumn("file", ingest_folder(F.col(at)))
+    # One row per hour that the micro-batch spans.
+    sizes = placed.groupBy("file").agg(F.ceil(F.count("*") / ROWS_PER_FILE).alias("_files"))
+    number = F.pmod(F.xxhash64(*map(column, rows.columns)), F.col("_files"))
+    named = placed.join(F.broadcast(sizes), "file")
+    named = named.withColumn("file", F.concat("file", file_name(number, name)))
+    publish_files(named.drop("_files"), lake, name)
+
+
+def file_name(number: Column, name: str) -> Column:
+    """What the micro-batch ``name`` calls the file with this number in an hour folder."""
+    return F.concat(number.cast("string"), F.lit(f"-{name}{_SUFFIX}"))
+
+
+def publish_files(rows: DataFrame, lake: str, name: str) -> None:
+    """Make the rows of each ``file``, a folder and a :func:`file_name`, that file's content.
+
+    A file of an earlier micro-batch is replaced in one step, and then renamed after this one, so
+    that streams which follow the lake see it as new.
+    """
+    spark = rows.sparkSession
+    lake = files.qualified(spark, lake)
+    system, root = arrow_files.open_location(lake)
+    with files.staging_folder(spark, files.join(lake, "_staged"), name) as attempt:
+        write_table(rows.repartition("file"), attempt, ["file"], "append")
+        for partition, draft in arrow_files.single_files(attempt).items():
+            target = files.join(root, unquote(partition.removeprefix("file=")))
+            folder, _, file = target.rpartition("/")
+            renamed = files.join(folder, f"{file[: file.index('-', 1)]}-{name}{_SUFFIX}")
+            system.create_dir(folder)
+            system.move(draft, target)
+            if renamed != target:
+                system.move(target, renamed)
+
+
 def read_hours(spark: SparkSession, lake: str, schema: T.StructType | str) -> DataFrame:
     """Read these stored columns, and the ingest columns, from a lake written by this library."""
     return read_table(spark, lake, with_ingest_columns(struct_of(schema)))

@@ -2,29 +2,31 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cellgauge.functions.time import ingest_columns, ingest_folder
 from cellgauge.operators.batch_kpis import BATCH_KEYS
-from cellgauge.operators.joins import join_on
-from cellgauge.operators.totals import TOTALS_SCHEMA, added_totals, mean_precision, mean_signal
-from cellgauge.schema import AREA_KEYS
+from cellgauge.operators.totals import added_totals, mean_precision, mean_signal
+from cellgauge.schema import AREA_KEYS, INGEST_COLUMNS
 from cellgauge.sources import files
-from cellgauge.sources.hourly_lake import to_plain_names, to_stored_names, write_hours
-from cellgauge.sources.merge_table import StagedWrites
-from cellgauge.sources.tables import read_folders
+from cellgauge.sources.hourly_lake import file_name, publish_files, to_plain_names, to_stored_names
+from cellgauge.sources.tables import read_folders, struct_of
 
 LAKE_SCHEMA = (
     "operator string, postal_code string, `avg_signal_#0` double, `avg_precission_#1` double, "
     "`count_status_#2` bigint, batch_start timestamp, row_count bigint, signal_sum double, "
-    "signal_count bigint, precision_sum double, precision_count bigint, written_by string, "
+    "signal_count bigint, precision_sum double, precision_count bigint, "
+    "statuses array<struct<status: string, records: bigint>>, written_by string, "
     "ingest_year int, ingest_month int, ingest_day int, ingest_hour int"
 )
-_TOTALS = (
-    f"batch_start timestamp, operator string, postal_code string, {TOTALS_SCHEMA}, "
-    "written_by string"
-)
+
+
+def lake_columns(names: Sequence[str]) -> T.StructType:
+    """The named columns of ``LAKE_SCHEMA``."""
+    schema = struct_of(LAKE_SCHEMA)
+    return T.StructType([schema[name] for name in names])
 
 
 def lake_rows(totals: DataFrame) -> DataFrame:
@@ -40,76 +42,44 @@ def lake_rows(totals: DataFrame) -> DataFrame:
     )
 
 
-def read_kpi_lake(
-    spark: SparkSession, lake: str, folders: Sequence[str] = ("",), skip_unreadable: bool = False
-) -> DataFrame:
-    """The rows of a lake, or of some of its hour folders, under their plain names."""
-    options = {"pathGlobFilter": "*.parquet", "ignoreCorruptFiles": skip_unreadable}
-    return to_plain_names(read_folders(spark, lake, folders, LAKE_SCHEMA, **options))
+def read_kpi_lake(spark: SparkSession, lake: str) -> DataFrame:
+    """The rows of a lake under their plain names."""
+    return to_plain_names(read_folders(spark, lake, [""], LAKE_SCHEMA, pathGlobFilter="*.parquet"))
 
 
-class KpiLake:
-    """Adds micro-batches to the lake, so that it holds one row per batch, operator and area.
+def add_to_lake(totals: DataFrame, lake: str, name: str) -> None:
+    """Store the micro-batch ``<job>-<number>``, keeping one row per batch, operator and area.
 
-    Rows are appended, tagged with the micro-batch that wrote them so that a retry adds only what
-    is missing. When a batch's records come in several micro-batches, its hour is rewritten with
-    the parts added up. An hour that also holds another writer's files is never rewritten: there
-    the parts stay separate rows, whose totals still add up.
+    New batches are appended as one file per hour. The latest gets a file of its own, because the
+    next micro-batch usually brings the rest of it. Such a rest is added to the one file that holds
+    its batch, and no other file is touched. Each file changes in a single step and records the
+    micro-batch that it has taken in, so a retry adds only what is missing.
     """
+    spark, folder = totals.sparkSession, ingest_folder(F.col("batch_start"))
+    start = F.unix_seconds("batch_start")
+    # One name per hour that the micro-batch spans.
+    folders, latest = totals.agg(F.collect_set(folder), F.max(start)).first()
+    stored = _own_rows(spark, lake, folders, name.rpartition("-")[0])
+    homes = stored.select("batch_start", "file", "written_by").distinct()
+
+    first_start = F.min(start).over(Window.partitionBy(folder, "file", start == latest))
+    placed = totals.join(homes, "batch_start", "left")
+    fresh = placed.withColumn("file", F.coalesce("file", file_name(first_start, name)))
+    fresh = fresh.where(~F.col("written_by").eqNullSafe(name))
+    earlier = stored.join(placed.select("file"), "file", "left_semi").select(fresh.columns)
+    merged = (
+        fresh.union(earlier)
+        .withColumn("file", F.concat(folder, "file"))
+        .groupBy("file", *BATCH_KEYS)
+        .agg(*added_totals(), F.flatten(F.collect_list("statuses")).alias("statuses"))
+        .withColumn("written_by", F.lit(name))
+    )
+    publish_files(lake_rows(merged).drop(*INGEST_COLUMNS), lake, name)
+
 
-    def __init__(self, spark: SparkSession, lake: str, staging: str):
-        self.spark = spark
-        self.lake = lake
-        self.rewrites = StagedWrites(
-            spark, staging, _TOTALS, lambda totals: write_hours(lake_rows(totals), lake, "replace")
-        )
-
-    def add(self, totals: DataFrame, name: str) -> None:
-        """Store the totals of the micro-batch ``<job>-<number>``; a repeat changes nothing."""
-        self.rewrites.recover()
-        totals = totals.withColumn("written_by", F.lit(name))
-        if not files.exists(self.spark, self.lake):
-            write_hours(lake_rows(totals), self.lake)
-            return
-
-        folder = ingest_folder(F.col("batch_start"))
-        # One name per hour that the micro-batch spans.
-        folders = [row[0] for row in totals.select(folder).distinct().collect()]
-        job = name.rpartition("-")[0]
-        stored = read_kpi_lake(self.spark, self.lake, folders, skip_unreadable=True)
-        own = stored.where(_writer().startswith(f"{job}-"))
-        fresh = join_on(totals, own.where(_writer() == name), BATCH_KEYS, "left_anti")
-        split = self._split_hours(own, totals, name)
-        if len(split) < len(folders):
-            write_hours(lake_rows(fresh.where(~folder.isin(split))), self.lake)
-        if split:
-            earlier = read_kpi_lake(self.spark, self.lake, split).select(fresh.columns)
-            parts = earlier.union(fresh.where(folder.isin(split)))
-            merged = parts.groupBy(*BATCH_KEYS).agg(
-                *added_totals(), F.lit(name).alias("written_by")
-            )
-            self.rewrites.run(name, merged)
-
-    def _split_hours(self, own: DataFrame, totals: DataFrame, name: str) -> list[str]:
-        """The folders that hold an earlier part of a batch in ``totals``, and only own files."""
-        batches = totals.select("batch_start", F.lit(True).alias("continued")).distinct()
-        hours = (
-            own.withColumn("file", F.input_file_name())
-            .join(batches, "batch_start", "left")
-            .groupBy(ingest_folder(F.col("batch_start")).alias("folder"))
-            .agg(
-                F.count_distinct("file").alias("own_files"),
-                F.bool_or(F.col("continued") & (_writer() != name)).alias("is_split"),
-            )
-            .where("is_split")
-        )
-        return [
-            hour.folder for hour in hours.collect() if hour.own_files == self._files(hour.folder)
-        ]
-
-    def _files(self, folder: str) -> int:
-        return len(files.children(self.spark, files.join(self.lake, folder)))
-
-
-def _writer() -> Column:
-    return F.col("written_by")
+def _own_rows(spark: SparkSession, lake: str, folders: Sequence[str], job: str) -> DataFrame:
+    """What a job has written to these hour folders, with the name of each row's ``file``."""
+    folders = folders if files.exists(spark, lake) else []
+    rows = read_folders(spark, lake, folders, LAKE_SCHEMA, pathGlobFilter=f"*-{job}-*.parquet")
+    file = F.col("_metadata.file_name") if rows.inputFiles() else F.lit(None).cast("string")
+    return to_plain_names(rows.withColumn("file", file))

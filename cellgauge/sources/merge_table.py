@@ -100,10 +100,10 @@ class MergeTable:
         if self.writes.is_done(name):
             return False
         with cached(changes):
-            self.writes.run(name, combine(self._touched_by(changes), changes))
+            self.writes.run(name, combine(self.partitions_of(changes), changes))
         return True
 
-    def _touched_by(self, changes: DataFrame) -> DataFrame:
+    def partitions_of(self, changes: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``changes`` has rows for; no others are listed."""
         if not files.exists(self.spark, self.path):
             return self.read()

@@ -11,19 +11,23 @@ from cellgauge.functions.time import MINUTE, slot_number, utc_date
 from cellgauge.operators.episodes import with_episode
 from cellgauge.operators.joins import Lookup, join_on
 from cellgauge.schema import AREA_KEYS
-from cellgauge.sources.merge_table import MergeTable, replacing
+from cellgauge.sources import files
+from cellgauge.sources.merge_table import MergeTable, adding, replacing
 from cellgauge.sources.tables import read_table
-from cellgauge.streaming.deliveries import first_deliveries
+from cellgauge.streaming.deliveries import for_each_first_delivery
 from cellgauge.streaming.runner import Run, append_batch
 
 OUTAGE_GAP_SECONDS = 10 * MINUTE
 
+_SLOT_SECONDS = 5 * MINUTE
+_SLOTS_PER_WINDOW = 3
 _ALERT_KEYS = ("window_start", *AREA_KEYS)
 _AREA = "operator string, postal_code string"
 _ALERTS = (
     f"window_start timestamp, {_AREA}, readings bigint, avg_signal double, min_signal bigint, "
     "cleared boolean, day date"
 )
+_SLOTS = f"slot bigint, {_AREA}, readings bigint, signal_sum double, min_signal bigint, day date"
 _OUTAGES = f"{_AREA}, first_at timestamp, last_at timestamp, readings bigint, min_signal bigint"
 _DEVIATIONS = (
     f"reading_id bigint, {_AREA}, measured_at timestamp, signal_strength bigint, "
@@ -36,26 +40,47 @@ def start_threshold_alerts(
 ) -> StreamingQuery:
     """Alert on each 15-minute window, of one every 5, in which an area's mean signal is too weak.
 
-    Windows stay open in the state, since a reading counts however late it is. The table ``alerts``
-    has one row for each window that was ever below the threshold, and marks it ``cleared`` if late
-    readings have lifted it.
+    A reading counts however late it is: it is added to stored five-minute totals, and the windows
+    around it are judged again. The table ``alerts`` has one row for each window that was ever below
+    the threshold, and marks it ``cleared`` if late readings have lifted it.
     """
-    fields = ["measured_at", *AREA_KEYS, "signal_strength"]
-    usable = readings.where(not_null(*fields))
-    is_weak = (F.col("readings") >= min_readings) & (F.col("avg_signal") < threshold)
-    start = F.col("window.start")
-    windows = (
-        first_deliveries(usable, *fields, forget_after=run.forget_after)
-        .groupBy(F.window("measured_at", "15 minutes", "5 minutes"), *AREA_KEYS)
-        .agg(
+    slot, count, reach = F.col("slot"), F.col("readings"), _SLOTS_PER_WINDOW - 1
+    start = F.timestamp_seconds(slot * _SLOT_SECONDS)
+    keys = ["slot", *AREA_KEYS]
+    totals = [F.sum(name).alias(name) for name in ("readings", "signal_sum")]
+    totals.append(F.min("min_signal").alias("min_signal"))
+
+    def shifted(rows: DataFrame, first: int, last: int) -> DataFrame:
+        moved = rows.withColumn("slot", F.explode(F.sequence(slot + first, slot + last)))
+        return moved.withColumn("day", utc_date(start))
+
+    def handle(batch: DataFrame, name: str) -> None:
+        spark = batch.sparkSession
+        table = MergeTable(spark, files.join(run.folder, "slots"), _SLOTS, "day")
+        changes = batch.groupBy(
+            slot_number(F.col("measured_at"), _SLOT_SECONDS).alias("slot"), *AREA_KEYS
+        ).agg(
             F.count("*").alias("readings"),
-            F.avg("signal_strength").alias("avg_signal"),
+            F.sum(F.col("signal_strength").cast("double")).alias("signal_sum"),
             F.min("signal_strength").alias("min_signal"),
         )
-        .withColumns({"window_start": start, "day": utc_date(start), "cleared": ~is_weak})
-        .drop("window")
-    )
-    return run.merge_into(windows, _alert_table(readings.sparkSession, alerts), _update_alerts)
+        changes = changes.withColumn("day", utc_date(start))
+        table.merge(name, changes, adding(["day", *keys], totals))
+
+        nearby = table.partitions_of(shifted(changes, -reach, reach))
+        touched = shifted(nearby, -reach, 0).join(shifted(changes, -reach, 0), keys, "left_semi")
+        mean = F.col("signal_sum") / count
+        is_weak = (count >= min_readings) & (mean < threshold)
+        windows = (
+            touched.groupBy("day", *keys)
+            .agg(*totals)
+            .withColumns({"window_start": start, "avg_signal": mean, "cleared": ~is_weak})
+            .drop("slot", "signal_sum")
+        )
+        _alert_table(spark, alerts).merge(name, windows, _update_alerts)
+
+    fields = ["measured_at", *AREA_KEYS, "signal_strength"]
+    return for_each_first_delivery(readings.where(not_null(*fields)), fields, handle, run)
 
 
 def read_alerts(spark: SparkSession, alerts: str) -> DataFrame:
@@ -84,16 +109,17 @@ def start_outage_episodes(readings: DataFrame, table: str, run: Run) -> Streamin
         )
         return _join_outages(spans, keys)
 
+    def handle(batch: DataFrame, name: str) -> None:
+        episodes = MergeTable(batch.sparkSession, table, f"{_OUTAGES}, day date", "day")
+        episodes.merge(
+            name, episodes_of(batch), lambda old, new: _join_outages(old.unionByName(new), keys)
+        )
+
     down = readings.where(
         not_null("measured_at", *AREA_KEYS) & is_disconnected(F.col("network_status"))
     )
     fields = ["measured_at", *AREA_KEYS, "signal_strength"]
-    return run.merge_into(
-        first_deliveries(down, *fields, forget_after=run.forget_after),
-        MergeTable(readings.sparkSession, table, f"{_OUTAGES}, day date", "day"),
-        lambda stored, changes: _join_outages(stored.unionByName(changes), keys),
-        episodes_of,
-    )
+    return for_each_first_delivery(down, fields, handle, run)
 
 
 def read_outage_episodes(spark: SparkSession, table: str) -> DataFrame:
@@ -106,7 +132,7 @@ def start_baseline_deviations(
 ) -> StreamingQuery:
     """Append each reading that is over ``margin`` dB below its area's mean in the lake's rows.
 
-    The means are computed once, when the job starts. Only findings enter the state.
+    The means are computed once, when the job starts. Only the ids of findings are remembered.
     """
     baseline = (
         lake.where(not_null(*AREA_KEYS) & is_finite(F.col("avg_signal")))
@@ -116,9 +142,8 @@ def start_baseline_deviations(
     shortfall = F.col("baseline_signal") - F.col("signal_strength")
     weak = Lookup(baseline, AREA_KEYS).attach(readings).where(F.round(shortfall, 6) > margin)
     fields = [*AREA_KEYS, "measured_at", "signal_strength", "baseline_signal", "baseline_values"]
-    return run.for_each_batch(
-        first_deliveries(weak, *fields, forget_after=run.forget_after),
-        lambda findings, name: append_batch(findings, table, name),
+    return for_each_first_delivery(
+        weak, fields, lambda findings, name: append_batch(findings, table, name), run
     )
 
 

@@ -1,32 +1,48 @@
-"""Counting each reading once in a stream that may deliver it again at any time."""
+"""Counting each reading once in a stream that may deliver it again at any time.
 
-from collections.abc import Iterator
+The ids seen so far are a table, not state of Spark's. Copies of a reading share ``received_at``,
+so a micro-batch consults only the stretches of that table in which its own readings were received.
+"""
+
+from collections.abc import Callable, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from cellgauge.functions.time import utc_date
+from cellgauge.sources import files
+from cellgauge.sources.tables import read_folders, write_partitions
+from cellgauge.streaming.runner import Run
+from cellgauge.workspace import cached
 
+_SEEN = "reading_id bigint, received bigint, day date, batch string"
 
-def first_deliveries(
-    readings: DataFrame, *fields: str, forget_after: str | None = None
-) -> DataFrame:
-    """``reading_id`` and ``fields`` of each reading, in the first micro-batch that delivers it.
 
-    The state keeps every id. Where the source bounds how late it delivers, ``forget_after`` (such
-    as ``"7 days"``) bounds the state too, and drops readings received longer ago than that.
+def for_each_first_delivery(
+    readings: DataFrame, fields: Sequence[str], handle: Callable[[DataFrame, str], object], run: Run
+) -> StreamingQuery:
+    """Give ``handle`` the ``fields`` of each reading, in the first micro-batch that delivers it.
+
+    A retry of a micro-batch gets the same readings and the same name.
     """
+    seen = files.join(run.folder, "seen")
+    received, day = F.unix_micros("received_at"), utc_date(F.col("received_at"))
+
+    def unseen(batch: DataFrame, name: str) -> DataFrame:
+        spark = batch.sparkSession
+        if not files.exists(spark, seen):
+            return batch
+        days, first, last = batch.agg(F.collect_set(day), F.min(received), F.max(received)).first()
+        earlier = read_folders(spark, seen, [f"day={one}" for one in days], _SEEN)
+        earlier = earlier.where((F.col("batch") != name) & F.col("received").between(first, last))
+        return batch.join(earlier, "reading_id", "left_anti")
 
-    # On a stream, dropDuplicates shuffles every copy, so a flood of one would land on one task.
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch["reading_id"].to_numpy(), return_index=True)
-            yield batch.take(firsts)
+    def on_batch(batch: DataFrame, name: str) -> None:
+        with cached(unseen(batch, name)) as fresh:
+            handle(fresh, name)
+            ids = fresh.select("reading_id", received.alias("received"), day.alias("day"))
+            write_partitions(ids.withColumn("batch", F.lit(name)), seen, ["day", "batch"])
 
     needed = readings.select(*dict.fromkeys(["reading_id", "received_at", *fields]))
-    thinned = needed.mapInArrow(thin_out, needed.schema)
-    if forget_after:
-        recent = thinned.withWatermark("received_at", forget_after)
-        once = recent.dropDuplicates(["reading_id", "received_at"])
-    else:
-        once = thinned.dropDuplicates(["reading_id"])
-    return once.select("reading_id", *fields)
+    return run.for_each_batch(needed, on_batch, lambda batch: batch.distinct())

@@ -1,21 +1,17 @@
 """The main streaming job: JSON records in, KPIs per 100-second batch out, in the hourly lake."""
 
-import json
-import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cellgauge.operators.batch_kpis import KPI_FIELDS, batch_totals, kpi_records
-from cellgauge.operators.records import infer_text_schema
-from cellgauge.schema import BATCH_SECONDS
+from cellgauge.operators.batch_kpis import batch_totals, status_totals
+from cellgauge.schema import BATCH_SECONDS, LOG_SHAPE, RecordShape
 from cellgauge.sources import files
-from cellgauge.sources.kpi_lake import KpiLake
-from cellgauge.sources.tables import struct_of
-from cellgauge.streaming.runner import Run, follow_records
-
-log = logging.getLogger(__name__)
+from cellgauge.sources.kpi_lake import add_to_lake
+from cellgauge.sources.tables import read_table
+from cellgauge.streaming.runner import Run, append_batch, follow_records
 
 
 def run_kpi_job(
@@ -26,35 +22,40 @@ def run_kpi_job(
     checkpoints: str,
     live: bool = False,
     files_per_batch: int | None = None,
+    shapes: Sequence[RecordShape] = (LOG_SHAPE,),
 ) -> StreamingQuery:
     """Start the job on a stream folder, or resume it from the checkpoint kept under its name."""
     records = follow_records(spark, stream, files_per_batch)
-    return start_kpi_lake(records, lake, Run(job_name, checkpoints, live))
+    return start_kpi_lake(records, lake, Run(job_name, checkpoints, live), shapes)
+
+
+def start_kpi_lake(
+    records: DataFrame, lake: str, run: Run, shapes: Sequence[RecordShape] = (LOG_SHAPE,)
+) -> StreamingQuery:
+    """Decode any stream of records, drop the empty ones, and add each batch's KPIs to the lake.
 
+    ``shapes`` name the fields to read; a later one stands in where an earlier one has no value.
+    The names of all other fields are only noted, for :func:`read_field_names`.
+    """
 
-def start_kpi_lake(records: DataFrame, lake: str, run: Run) -> StreamingQuery:
-    """Decode any stream of records, drop the empty ones, and add each batch's KPIs to the lake."""
-    sink = KpiLake(records.sparkSession, lake, files.join(run.folder, "rewrites"))
+    def handle(totals: DataFrame, name: str) -> None:
+        names = totals.select(F.explode("field_names").alias("field_name")).distinct()
+        append_batch(names, _names_table(run), name)
+        add_to_lake(batch_totals(totals), lake, name)
 
-    def totals(batch: DataFrame) -> DataFrame:
-        schema = _found_schema(batch, files.join(run.folder, "schema.json"))
-        return batch_totals(kpi_records(batch, schema.names))
+    named = records.withColumn("field_names", F.json_object_keys("payload"))
+    return run.for_each_batch(
+        named,
+        handle,
+        lambda batch: status_totals(batch, shapes, per=["field_names"]),
+        interval_seconds=BATCH_SECONDS,
+    )
 
-    return run.for_each_batch(records, sink.add, totals, interval_seconds=BATCH_SECONDS)
 
+def read_field_names(spark: SparkSession, run: Run) -> DataFrame:
+    """The schema found in the data: every ``field_name`` of the records that the job has kept."""
+    return read_table(spark, _names_table(run), "field_name string").distinct()
 
-def _found_schema(batch: DataFrame, path: str) -> T.StructType:
-    """The payloads' schema: inferred from the job's first micro-batch, and kept at ``path``.
 
-    If there are too many names for a column each, it holds just the fields that the KPIs need.
-    """
-    spark = batch.sparkSession
-    if files.exists(spark, path):
-        return T.StructType.fromJson(json.loads(files.read_text(spark, path)))
-    schema = infer_text_schema(batch)
-    if not isinstance(schema, T.StructType):
-        schema = struct_of(", ".join(f"{name} string" for name in KPI_FIELDS))
-    files.write_text(spark, path, schema.json())
-    if absent := [name for name in KPI_FIELDS if name not in schema.names]:
-        log.warning("so far no record has the fields %s", ", ".join(absent))
-    return schema
+def _names_table(run: Run) -> str:
+    return files.join(run.folder, "fields")

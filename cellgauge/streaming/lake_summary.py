@@ -1,15 +1,25 @@
-"""The dashboard's operator summary, kept current without reading any lake file twice."""
+"""The dashboard's live tables, kept current without reading any lake file twice.
+
+Totals are stored per file and per day, not in Spark's state. A refresh reads the new files, checks
+only their own folders for files that they have replaced, and adds up only their own days again.
+"""
+
+from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellgauge.functions.measures import finite
-from cellgauge.schema import LAKE_MEASURES
+from cellgauge.operators.batch_kpis import PANEL_INPUTS, PANEL_KEYS, kpi_panels, panel_parts
+from cellgauge.schema import AREA_KEYS, INGEST_COLUMNS, LAKE_MEASURES
 from cellgauge.sources import files
 from cellgauge.sources.hourly_lake import stored_schema, to_plain_names
-from cellgauge.sources.tables import read_table, write_snapshot
-from cellgauge.streaming.runner import Run, follow
+from cellgauge.sources.kpi_lake import lake_columns
+from cellgauge.sources.merge_table import MergeTable
+from cellgauge.sources.tables import read_table, write_partitions, write_snapshot
+from cellgauge.streaming.runner import Run, Transform, follow
 
 REFRESH_SECONDS = 300
 
@@ -23,47 +33,35 @@ _SUMMARY = (
     "operator string, lake_rows bigint, avg_signal double, avg_precission double, "
     "min_signal double, max_signal double, count_status bigint"
 )
+_PANELS = (
+    "panel string, operator string, postal_code string, status string, record_count bigint, "
+    "mean_value double"
+)
 
 
 def start_lake_summary(
-    spark: SparkSession,
-    lake: str,
-    summary: str,
-    run: Run,
-    append_only: bool = False,
-    stored_names: bool = True,
+    spark: SparkSession, lake: str, summary: str, run: Run, stored_names: bool = True
 ) -> StreamingQuery:
-    """Follow the lake's files and publish the whole summary at each refresh.
+    """Follow the lake's files and publish the whole operator summary at each refresh.
 
-    For an ``append_only`` lake the state is one row per operator. Otherwise it is kept per file,
-    and only files that still exist are published, so that an hour which the streaming job or a
-    backfill rewrites is not counted twice. Without ``stored_names`` the files have plain column
-    names, such as ``avg_signal``.
+    Without ``stored_names`` the files have plain column names, such as ``avg_signal``.
     """
     schema = stored_schema(["operator", *LAKE_MEASURES]) if stored_names else _PLAIN
     rows = follow(spark, lake, schema, **_SOUND_FILES).select("*", "_metadata.file_path")
     signal, precision = finite(F.col("avg_signal")), finite(F.col("avg_precission"))
-    state = (
-        (to_plain_names(rows) if stored_names else rows)
-        .groupBy(["operator"] if append_only else ["operator", "file_path"])
-        .agg(
-            F.count("*").alias("lake_rows"),
-            F.sum(signal).alias("signal_sum"),
-            F.count(signal).alias("signal_count"),
-            F.sum(precision).alias("precision_sum"),
-            F.count(precision).alias("precision_count"),
-            F.min(signal).alias("min_signal"),
-            F.max(signal).alias("max_signal"),
-            F.sum("count_status").alias("count_status"),
-        )
-    )
-
-    def publish(totals: DataFrame, _name: str) -> None:
-        if not append_only:
-            totals = totals.join(_existing_files(spark, lake), "file_path", "left_semi")
-        write_snapshot(_summarize(totals), summary)
-
-    return run.for_each_batch(state, publish, mode="complete", interval_seconds=REFRESH_SECONDS)
+    amounts = {
+        "lake_rows": F.lit(1),
+        "signal_sum": signal,
+        "signal_count": signal.isNotNull().cast("int"),
+        "precision_sum": precision,
+        "precision_count": precision.isNotNull().cast("int"),
+        "count_status": F.col("count_status"),
+        "min_signal": signal,
+        "max_signal": signal,
+    }
+    parts = (to_plain_names(rows) if stored_names else rows).withColumns(amounts)
+    functions = dict.fromkeys(amounts, "sum") | {"min_signal": "min", "max_signal": "max"}
+    return _publish_totals(parts, ["operator"], functions, _summarize, summary, run)
 
 
 def read_lake_summary(spark: SparkSession, summary: str) -> DataFrame:
@@ -71,9 +69,65 @@ def read_lake_summary(spark: SparkSession, summary: str) -> DataFrame:
     return read_table(spark, summary, _SUMMARY)
 
 
-def _existing_files(spark: SparkSession, lake: str) -> DataFrame:
-    listing = spark.read.format("binaryFile").options(recursiveFileLookup=True, **_SOUND_FILES)
-    return listing.load(files.literal(lake)).select("_metadata.file_path")
+def start_kpi_panels(spark: SparkSession, location: str, panels: str, run: Run) -> StreamingQuery:
+    """Follow a lake, a folder in it or one file, and publish the three KPI tables at each refresh.
+
+    The means are over records, taken from the sums and counts that the streaming job stores.
+    """
+    rows = follow(spark, location, lake_columns([*AREA_KEYS, *PANEL_INPUTS]), **_SOUND_FILES)
+    parts = panel_parts(rows, keep=["_metadata.file_path"])
+    functions = {"record_count": "sum", "total": "sum"}
+    return _publish_totals(parts, PANEL_KEYS, functions, kpi_panels, panels, run)
+
+
+def read_kpi_panels(spark: SparkSession, panels: str) -> DataFrame:
+    """The tables that :func:`start_kpi_panels` published last, told apart by ``panel``."""
+    return read_table(spark, panels, _PANELS)
+
+
+def _publish_totals(
+    parts: DataFrame,
+    keys: Sequence[str],
+    functions: Mapping[str, str],
+    finish: Transform,
+    output: str,
+    run: Run,
+) -> StreamingQuery:
+    """Aggregate columns of a file stream by ``functions``, and publish what ``finish`` makes."""
+    totals = [F.call_function(function, name).alias(name) for name, function in functions.items()]
+    day = F.xxhash64(F.substring_index("folder", f"/{INGEST_COLUMNS[-1]}=", 1))
+    days = files.join(run.folder, "day-totals")
+
+    def by_file(batch: DataFrame) -> DataFrame:
+        summed = batch.groupBy("file_path", *keys).agg(*totals)
+        folder = F.regexp_replace("file_path", "/[^/]*$", "")
+        return summed.withColumn("folder", folder).withColumn("day", day)
+
+    def refresh(new: DataFrame, name: str) -> None:
+        spark = new.sparkSession
+        table = MergeTable(
+            spark, files.join(run.folder, "file-totals"), new.schema.toNullable().toDDL(), "day"
+        )
+        table.merge(name, new, _with_surviving_files)
+        by_day = table.partitions_of(new).groupBy("day", *keys).agg(*totals)
+        write_partitions(by_day, days, ["day"])
+        write_snapshot(finish(read_table(spark, days, by_day.schema)), output)
+
+    return run.for_each_batch(parts, refresh, by_file, interval_seconds=REFRESH_SECONDS)
+
+
+def _with_surviving_files(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Add the totals of new files, and drop those of files that have left the same folders."""
+    # One name for each hour that gets further files in this micro-batch.
+    revisited = [row.folder for row in new.select("folder").intersect(stored[["folder"]]).collect()]
+    if revisited:
+        reader = new.sparkSession.read.format("binaryFile")
+        reader = reader.options(recursiveFileLookup=True, **_SOUND_FILES)
+        listed = reader.load([files.literal(unquote(folder)) for folder in revisited])
+        known = stored.where(F.col("folder").isin(revisited)).select("file_path")
+        gone = known.subtract(listed.select("_metadata.file_path"))
+        stored = stored.join(gone, "file_path", "left_anti")
+    return stored.unionByName(new)
 
 
 def _summarize(totals: DataFrame) -> DataFrame:

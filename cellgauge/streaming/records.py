@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellgauge.functions.time import padded_ingest_columns
-from cellgauge.operators.joins import Lookup
-from cellgauge.operators.records import decode
+from cellgauge.operators.records import decode, typed_readings
 from cellgauge.schema import INGEST_COLUMNS, LOG_FIELDS, RECORD_SCHEMA
-from cellgauge.sources.hourly_lake import HOUR_FOLDER_PATTERN
-from cellgauge.sources.tables import read_table, struct_of
-from cellgauge.streaming.runner import Run, append_batch
+from cellgauge.sources.hourly_lake import HOUR_FOLDER_PATTERN, append_hours_once
+from cellgauge.sources.merge_table import MergeTable, replacing
+from cellgauge.sources.tables import read_table
+from cellgauge.streaming.runner import Run
 
 _DECODED = ", ".join(
     ["seq_no bigint", *(f"{name} string" for name in LOG_FIELDS), "corrupt_payload string"]
@@ -39,6 +39,15 @@ def start_archive(records: DataFrame, archive: str, run: Run) -> StreamingQuery:
     return run.start(records.sparkSession, writer.options(path=archive, compression="snappy"))
 
 
+def start_reading_archive(records: DataFrame, archive: str, run: Run) -> StreamingQuery:
+    """Keep the records that are readings, as typed columns, in the folder of their arrival."""
+
+    def append(readings: DataFrame, name: str) -> None:
+        append_hours_once(readings, "received_at", archive, name)
+
+    return run.for_each_batch(records, append, typed_readings)
+
+
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
     """The archived records, each with the ``folder`` in which its file lies."""
     folder = F.regexp_extract(F.input_file_name(), f"({HOUR_FOLDER_PATTERN})[^/]*$", 1)
@@ -50,16 +59,15 @@ def start_dropping_resends(records: DataFrame, output: str, run: Run) -> Streami
 
     The state holds a digest and the first arrival of each set of copies, not their payload, and
     copies that meet in a task are merged before the shuffle. A record delivered after a copy that
-    arrived later is written with ``overtakes`` set, and :func:`read_first_arrivals` drops the copy.
+    arrived later takes that copy's place in the table, which is partitioned by first ``delivery``.
     """
     identity = F.concat_ws(":", F.length("partition_key"), "partition_key", "payload")
-    delivered = F.col("delivered_at")
     firsts = (
         records.withColumn("delivered_at", F.current_timestamp())
         .groupBy(F.unhex(F.sha2(identity, 256)).alias("digest"))
         .agg(
             F.min(F.struct("arrived_at", "seq_no"))["seq_no"].alias("seq_no"),
-            (F.min(delivered) != F.max(delivered)).alias("overtakes"),
+            F.unix_micros(F.min("delivered_at")).alias("delivery"),
         )
     )
 
@@ -70,14 +78,13 @@ def start_dropping_resends(records: DataFrame, output: str, run: Run) -> Streami
 
     # Each micro-batch carries its records beside the state's verdicts on them.
     both = firsts.unionByName(records, allowMissingColumns=True)
-    return run.for_each_batch(both, lambda batch, name: append_batch(kept(batch), output, name))
+    schema = f"{RECORD_SCHEMA}, digest binary, delivery bigint"
+    table = MergeTable(records.sparkSession, output, schema, "delivery")
+    return run.for_each_batch(
+        both, lambda batch, name: table.merge(name, kept(batch), replacing(["digest"]))
+    )
 
 
 def read_first_arrivals(spark: SparkSession, output: str) -> DataFrame:
     """The records kept by :func:`start_dropping_resends`: one per set of copies."""
-    written = read_table(spark, output, f"{RECORD_SCHEMA}, digest binary, overtakes boolean")
-    first = F.min(F.struct("arrived_at", "seq_no"))["seq_no"].alias("first")
-    overtakers = Lookup(written.where("overtakes").groupBy("digest").agg(first), ["digest"])
-    still_first = F.coalesce("first", "seq_no") == F.col("seq_no")
-    kept = overtakers.attach(written, "left").where(still_first)
-    return kept.select(struct_of(RECORD_SCHEMA).names)
+    return read_table(spark, output, RECORD_SCHEMA)

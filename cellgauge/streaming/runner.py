@@ -45,7 +45,6 @@ class Run:
     Each ``name`` has its own folder under ``checkpoints``, from which a later run resumes. A
     ``live`` job runs a batch every ``interval_seconds``, by default the job's own interval; any
     other works off what has arrived and stops. ``state_partitions`` is fixed by the first run.
-    ``forget_after`` limits how long jobs on readings remember one; by default they never forget.
     """
 
     name: str
@@ -53,7 +52,6 @@ class Run:
     live: bool = False
     interval_seconds: int | None = None
     state_partitions: int | None = None
-    forget_after: str | None = None
 
     @property
     def folder(self) -> str:
@@ -81,7 +79,6 @@ class Run:
         stream: DataFrame,
         handle: Callable[[DataFrame, str], object],
         summarize: Transform = lambda batch: batch,
-        mode: str = "update",
         interval_seconds: int = BATCH_SECONDS,
     ) -> StreamingQuery:
         """Give ``handle`` the summary of each micro-batch, and a name that a retry keeps.
@@ -99,7 +96,7 @@ class Run:
                 if summary.count():
                     handle(summary, f"{query_id}-{number}")
 
-        writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch)
+        writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
         return self.start(stream.sparkSession, writer, interval_seconds)
 
     def merge_into(

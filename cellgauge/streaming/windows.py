@@ -23,7 +23,7 @@ from cellgauge.operators.totals import TOTALS_SCHEMA, added_totals, kpi_totals,
 from cellgauge.schema import READING_SCHEMA, READING_SHAPE
 from cellgauge.sources.merge_table import MergeTable, adding
 from cellgauge.sources.tables import read_table
-from cellgauge.streaming.deliveries import first_deliveries
+from cellgauge.streaming.deliveries import for_each_first_delivery
 from cellgauge.streaming.runner import Run, append_batch
 
 WINDOW_SECONDS = 5 * MINUTE
@@ -74,9 +74,8 @@ def start_event_time_kpis(
         )
         windows.merge(name, kpi_totals(on_time, keys, READING_SHAPE), adding(keys, added_totals()))
 
-    fields = [name for name in readings.columns if name != "reading_id"]
-    once = first_deliveries(readings, *fields, forget_after=run.forget_after)
-    return run.for_each_batch(once.withColumn("reason", reason), handle)
+    judged = readings.withColumn("reason", reason)
+    return for_each_first_delivery(judged, judged.columns, handle, run)
 
 
 def read_event_time_kpis(spark: SparkSession, table: str) -> DataFrame:

@@ -45,6 +45,8 @@ def test_from_csv_files_to_reports(spark, tmp_path):
     assert_rows(
         table("panels/bar").select("postal_code", "y_total"), [("08001", -75.0), ("08002", -90.0)]
     )
+    signal = table("panels/kpis").where("panel = 'signal'")
+    assert_rows(signal.select("operator", "record_count", "mean_value"), [("A", 3, -80.0)])
     assert table("panels/preview").count() == 2
     assert table("panels/overview").first().data_bytes > 0
 
@@ -65,7 +67,7 @@ def test_jobs_on_readings(spark, tmp_path):
         "event-time-kpis {readings} {output} {output}-late {folder}/state": 1,
         "threshold-alerts {readings} {output} {folder}/state --threshold -95.5": 3,
         "deviations {readings} {folder}/lake {output} {folder}/state": 3,
-        "lake-summary {folder}/lake {output} {folder}/state --append-only": 1,
+        "lake-summary {folder}/lake {output} {folder}/state": 1,
         "query kpi_avg_precision {folder} --output {output}": 1,
     }
     for number, (command, count) in enumerate(commands.items()):

@@ -18,7 +18,6 @@ from cellgauge.functions.text import is_disconnected, mended_postal_code
 from cellgauge.operators.records import (
     field_report,
     filled_records,
-    infer_text_schema,
     schema_of,
     with_record,
 )
@@ -107,19 +106,28 @@ def test_inferred_schema_reads_the_payloads(spark):
         '{"x": 2.5, "s": 2, "z": null}',
     ]
     records = payloads(spark, [*texts, "not JSON"])
-    schema = schema_of(field_report(records))
+    schema = schema_of(field_report(records), [*"blnosxz", "absent"])
     assert schema.simpleString() == (
         "struct<b:boolean,l:array<string>,n:bigint,o:map<string,string>,s:string,x:double,z:string>"
     )
-    assert infer_text_schema(records).names == schema.names
     first = payloads(spark, texts[:1]).select(F.from_json("payload", schema)).first()[0]
     assert tuple(first) == (True, ["1"], 1, {"k": "2"}, "1", 1.0, None)
 
 
-def test_payloads_with_countless_names_are_read_as_maps(spark):
-    records = payloads(spark, [f'{{"cell_{n}": "x"}}' for n in range(600)])
-    schema = schema_of(field_report(records)).json()
-    assert records.select(F.from_json("payload", schema)).first()[0] == {"cell_0": "x"}
+def test_the_schema_is_complete_and_typed_however_many_names_there_are(spark):
+    report = field_report(payloads(spark, [f'{{"cell_{n}": 1}}' for n in range(600)]))
+    assert_rows(report, [(f"cell_{n}", "bigint", 1) for n in range(600)])
+    assert schema_of(report, ["cell_599"]).simpleString() == "struct<cell_599:bigint>"
+
+
+def test_a_payload_cannot_close_or_reopen_its_envelope(spark):
+    forged = [
+        '{"a":"X"},null]} junk',
+        '{"a":1}],"items":[{"a":"Y"}',
+        '{"a":1}],"other":[{"a":"Y"}',
+        '{}],"items":[{"_seal":"x"},{"a":"Y"},{"_seal":"x"}]} junk',
+    ]
+    assert with_record(payloads(spark, forged), ["a"]).where("record IS NULL").count() == 4
 
 
 def test_a_name_that_a_payload_repeats_counts_once(spark):

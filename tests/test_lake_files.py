@@ -1,6 +1,7 @@
 """Reading, cataloguing and compacting lake files, against Arrow. The damage is made up."""
 
 import io
+import os
 import re
 from collections import defaultdict
 from pathlib import Path
@@ -19,6 +20,7 @@ from cellgauge.sources.bucket import (
     SchemaConflictError,
     TableBucket,
     list_files,
+    read_lake,
 )
 from cellgauge.sources.catalog import register_lake, temporary_name
 from cellgauge.sources.tables import load_table
@@ -223,3 +225,50 @@ def test_compaction_is_repeatable_and_leaves_out_files_damaged_inside(spark, tmp
     assert contents(lake) == before
     with pytest.raises(ValueError, match="another folder"):
         compact_lake(spark, str(lake), hour, str(lake))
+
+
+def test_all_readers_skip_and_report_the_same_files(spark, tmp_path, capsys):
+    lake, hour = tmp_path / "the lake", hour_folder(13, 9)
+    sound = parquet_bytes({"count_status_#2": list(range(2000))}, row_group_size=1000)
+    page = pq.read_metadata(io.BytesIO(sound)).row_group(1).column(0).data_page_offset
+    skipped = {f"{hour}{number}.parquet": b"cut short" for number in range(28)}
+    skipped[f"{hour}a+b c.parquet"] = sound[:page] + b"\xff" * 64 + sound[page + 64 :]
+    skipped[f"{hour}_hidden.parquet"] = sound
+    for key, content in {**skipped, f"{hour}sound.parquet": sound}.items():
+        put(lake, key, content)
+
+    loaded = read_lake(FolderBucket(spark, str(lake)), report=str(tmp_path / "report"))
+    panels = refresh_dashboard(spark, str(lake), "", "x", "y", str(tmp_path / "panels"))
+    assert loaded.count() == panels.overview.first().row_count == 2000
+    put(lake, "stray.parquet", parquet_bytes({"battery": ["low"]}))
+    put(lake, f"{hour_folder(13, 10)}a.parquet", parquet_bytes({"battery": [1]}))
+    assert compact_lake(spark, str(lake), "", str(tmp_path / "compact")).rows.count() == 2001
+    with temporary_name(spark) as name:
+        register_lake(spark, name, str(lake))
+        assert len(spark.table(name).collect()) == 2001
+        spark.table(name).where("ingest_hour = 10").explain("formatted")
+        assert re.search(r"PartitionFilters: .*ingest_hour#\d+ = 10", capsys.readouterr().out)
+    for report in ("report", "compact-unreadable", "panels/skipped_files"):
+        listed = spark.read.parquet(str(tmp_path / report)).select("object_key")
+        assert_rows(listed, [(key,) for key in skipped])
+
+
+def test_only_new_and_changed_files_are_inspected(spark, tmp_path):
+    content, path = parquet_bytes({"operator": ["A"], "cells": [1]}), tmp_path / "a.parquet"
+    # Spoiling the file behind an unchanged size and time shows whether it is opened again.
+    for written, time, skipped in [(content, 1, 0), (bytes(len(content)), 1, 0), (b"", 2, 1)]:
+        path.write_bytes(written)
+        os.utime(path, (time, time))
+        assert LakeFiles(FolderBucket(spark, str(tmp_path))).skipped == skipped
+    put(tmp_path, "b.parquet", content)
+    with pytest.raises(ValueError, match="max_columns=1"):
+        read_lake(FolderBucket(spark, str(tmp_path)), max_columns=1)
+
+
+def test_dashboard_of_one_file_counts_a_text_column(spark, tmp_path):
+    put(tmp_path, "one.parquet", parquet_bytes({"operator": ["A", "A"], "postal_code": ["1", "1"]}))
+    put(tmp_path, "other.parquet", parquet_bytes({"operator": ["B"]}))
+    location, output = str(tmp_path / "one.parquet"), str(tmp_path / "panels")
+    panels = refresh_dashboard(spark, location, "", "operator", "postal_code", output)
+    assert_rows(panels.counts, [("A", "1", 2)])
+    assert panels.bar.isEmpty() and panels.kpis is None

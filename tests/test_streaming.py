@@ -7,18 +7,25 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cellgauge.functions.time import DAY
+from cellgauge.jobs.reading_table import load_readings, report_mean_signal
 from cellgauge.operators import joins
 from cellgauge.plans import duck, lake_rows, reading_streams
 from cellgauge.plans import records as record_plans
-from cellgauge.schema import AREA_KEYS, LAKE_MEASURES
+from cellgauge.schema import AREA_KEYS, LAKE_MEASURES, LOG_SHAPE, READING_SHAPE
+from cellgauge.sources.catalog import temporary_name
 from cellgauge.sources.kpi_lake import read_kpi_lake
 from cellgauge.sources.tables import load_table
 from cellgauge.streaming import alerts, live_tables, records, windows
-from cellgauge.streaming.kpi_job import run_kpi_job, start_kpi_lake
-from cellgauge.streaming.lake_summary import read_lake_summary, start_lake_summary
+from cellgauge.streaming.kpi_job import read_field_names, run_kpi_job, start_kpi_lake
+from cellgauge.streaming.lake_summary import (
+    read_kpi_panels,
+    read_lake_summary,
+    start_kpi_panels,
+    start_lake_summary,
+)
 from cellgauge.streaming.runner import Run, follow_readings, follow_records, stop_between_batches
 from cellgauge.workspace import settings
 from tests.comparison import assert_matches_sql, assert_rows
@@ -192,9 +199,7 @@ def test_lake_summary_across_restarts(spark, odd_dir, rig):
     rig.run_roughly(
         odd_dir,
         "kpi_lake",
-        lambda: start_lake_summary(
-            spark, rig.source, rig.output, rig.run, append_only=True, stored_names=False
-        ),
+        lambda: start_lake_summary(spark, rig.source, rig.output, rig.run, stored_names=False),
     )
     summary = read_lake_summary(spark, rig.output)
     assert_matches_sql(summary, lake_rows.STREAM_LAKE_REFRESH_SQL, odd_dir)
@@ -233,12 +238,89 @@ def test_files_that_a_killed_write_left_behind_are_not_published(spark, rig):
     assert read_kpi_lake(spark, rig.output).count() == 1
 
 
-def test_countless_field_names_do_not_stop_the_job(spark, rig):
-    payloads = [json.dumps({"signal": -70, f"cell_{n}": 1}) for n in range(600)]
-    rows = [(n, "k", at("2025-05-13"), payload) for n, payload in enumerate(payloads)]
-    rig.deliver(arrow_table("stream_records", rows))
-    start_kpi_job(spark, rig).awaitTermination()
-    assert_rows(read_kpi_lake(spark, rig.output).select("avg_signal", "row_count"), [(-70.0, 600)])
+def test_no_field_name_stops_the_job_and_later_ones_are_recorded(spark, rig):
+    names = [["s\N{LATIN SMALL LETTER DOTLESS I}gnal", "Signal"], [f"cell_{n}" for n in range(600)]]
+    for some in names:
+        payloads = [json.dumps({"signal": -70, name: 1}) for name in some]
+        rows = [(n, "k", at("2025-05-13"), payload) for n, payload in enumerate(payloads)]
+        rig.deliver(arrow_table("stream_records", rows))
+        start_kpi_job(spark, rig).awaitTermination()
+    assert_rows(read_kpi_lake(spark, rig.output).select("avg_signal", "row_count"), [(-70.0, 602)])
+    assert_rows(read_field_names(spark, rig.run), [(name,) for name in sum(names, ["signal"])])
+
+
+def test_a_continued_batch_leaves_the_files_of_finished_ones_untouched(spark, rig):
+    finished, hour = {}, Path(rig.output) / hour_folder(13, 9)
+    triggers = [("09:00:50", "09:01:40"), ("09:02:30", "09:03:20"), ("09:04:10", "09:05:00")]
+    for rest, beginning in triggers:
+        rig.deliver(signals((rest, -60), (beginning, -80)))
+        start_kpi_job(spark, rig).awaitTermination()
+        assert all(path.stat().st_mtime_ns == time for path, time in finished.items())
+        finished = {path: path.stat().st_mtime_ns for path in sorted(hour.glob("*.parquet"))[:-1]}
+        (hour / "_SUCCESS").touch()
+    assert len(finished) == 3
+    means = read_kpi_lake(spark, rig.output).select("avg_signal")
+    assert_rows(means, [(-60.0,), (-70.0,), (-70.0,), (-80.0,)])
+
+
+@pytest.mark.parametrize(
+    ("start", "interval"),
+    [
+        (lambda spark, source, *to: start_kpi_lake(follow_records(spark, source), *to), 100),
+        (start_lake_summary, 300),
+        (start_kpi_panels, 300),
+    ],
+)
+def test_live_jobs_run_at_their_own_intervals(spark, rig, monkeypatch, start, interval):
+    triggers = []
+    monkeypatch.setattr(DataStreamWriter, "trigger", lambda _, **given: triggers.append(given))
+    monkeypatch.setattr(DataStreamWriter, "start", lambda _: None)
+    start(spark, rig.source, rig.output, replace(rig.run, live=True))
+    assert triggers == [{"processingTime": f"{interval} seconds"}]
+
+
+def test_an_earlier_arrival_takes_the_place_of_its_stored_copy(spark, rig):
+    for record in [(2, "k", at("2025-05-13 10:00"), "x"), (1, "k", at("2025-05-13 09:00"), "x")]:
+        rig.deliver(arrow_table("stream_records", [record]))
+        stream = follow_records(spark, rig.source)
+        records.start_dropping_resends(stream, rig.output, rig.run).awaitTermination()
+    assert_rows(spark.read.parquet(rig.output).select("seq_no"), [(1,)])
+
+
+def test_panels_have_true_means_over_both_shapes_and_a_continued_batch(spark, rig, tmp_path):
+    panels, run = str(tmp_path / "panels"), Run("panels", rig.run.checkpoints)
+    reading = {"signal": "n/a", "signal_strength": -90, "network_status": "up"}
+    for sent in ([{"signal": "-60", "status": "up"}], [reading, reading | {"status": ""}]):
+        rows = [(n, "k", at("2025-05-13"), json.dumps(one)) for n, one in enumerate(sent)]
+        rig.deliver(arrow_table("stream_records", rows))
+        start_kpi_job(spark, rig, shapes=(LOG_SHAPE, READING_SHAPE)).awaitTermination()
+        start_kpi_panels(spark, rig.output, panels, run).awaitTermination()
+    means = [("signal", None, 3, -80.0), ("precision", None, 0, None)]
+    found = read_kpi_panels(spark, panels).drop(*AREA_KEYS)
+    assert_rows(found, [*means, ("status", "up", 2, None), ("status", "", 1, None)])
+
+
+def test_the_reading_table_takes_new_hours_and_only_valid_instants(spark, rig, tmp_path):
+    stamps = {
+        "2025-05-13T11:30:00.5+02:30": at("2025-05-13 09:00:00.5"),
+        "2025-05-13T08:30:00-00:30": at("2025-05-13 09:00"),
+        "2025-05-13T09:00:00Z": at("2025-05-13 09:00"),
+        "2025-05-13T09:00:00": None,
+        "2025-02-30T09:00:00Z": None,
+        "2025-05-13T24:00:00Z": None,
+        "2025-05-13T09:00:00.1234567Z": None,
+    }
+    with temporary_name(spark) as table:
+        for hour, signal in (("09", -70), ("10", "-80")):
+            sent = [json.dumps({"timestamp": one, "signal_strength": signal}) for one in stamps]
+            sent += ['{"signal": -1, "gps_precision": null}', "{"]
+            rows = [(n, "k", at(f"2025-05-13 {hour}:00"), one) for n, one in enumerate(sent)]
+            rig.deliver(arrow_table("stream_records", rows))
+            load_readings(spark, rig.source, rig.output, table, rig.run)
+            found = spark.table(table).where(f"ingest_hour = {hour}").select("measured_at")
+            assert_rows(found, [(instant,) for instant in stamps.values()])
+            rig.forget_last_commit()
+        assert_rows(report_mean_signal(spark, table, str(tmp_path / "mean")), [(None, -75.0)])
 
 
 def test_a_live_job_waits_and_writes_nothing_for_an_empty_batch(spark, rig):
@@ -269,7 +351,7 @@ def test_other_writers_files_in_an_hour_survive(spark, rig):
     rig.deliver(signals(("09:00:01", -80)))
     start_kpi_job(spark, rig, files_per_batch=1).awaitTermination()
     assert foreign.exists()
-    totals = read_kpi_lake(spark, rig.output).groupBy("operator").sum("signal_sum", "row_count")
+    totals = read_kpi_lake(spark, rig.output).select("operator", "signal_sum", "row_count")
     assert_rows(totals, [("A", -150.0, 2), ("B", None, None)])
 
 
@@ -283,23 +365,32 @@ def test_the_summary_does_not_count_a_rewritten_hour_twice(spark, rig, tmp_path)
     assert_rows(read_lake_summary(spark, summary), [("A", 2, -70.0, None, -80.0, -60.0, 0)])
 
 
-@pytest.mark.parametrize("forget_after", [None, "1 day"])
-def test_a_late_reading_clears_the_only_alert_of_its_day(spark, rig, forget_after):
-    run = replace(rig.run, forget_after=forget_after)
+def test_a_late_reading_clears_the_only_alert_of_its_day(spark, rig):
     weak = readings(*((n, "13 09:00", -110) for n in range(3)))
     for delivery, standing in [(weak, 3), (readings((3, "13 09:01", -70)), 0)]:
         rig.deliver(delivery)
         stream = follow_readings(spark, rig.source)
-        alerts.start_threshold_alerts(stream, rig.output, run).awaitTermination()
+        alerts.start_threshold_alerts(stream, rig.output, rig.run).awaitTermination()
         assert alerts.read_alerts(spark, rig.output).count() == standing
     assert_rows(spark.read.parquet(rig.output).select("cleared"), [(True,)] * 3)
 
 
-def test_a_late_reading_joins_two_episodes_within_the_memory_of_a_run(spark, rig):
-    run = Run("job", rig.run.checkpoints, state_partitions=1, forget_after="1 day")
+def test_readings_ten_days_late_count_once_without_any_state(spark, rig):
+    before_midnight = [(1, "13 23:58", -110), (2, "13 23:59", -110)]
+    late = [*before_midnight, (3, "14 00:01", -113), (3, "14 00:01", -113)]
+    for delivery in (before_midnight + [(9, "24 09:00", -70)], late):
+        rig.deliver(readings(*delivery))
+        job = alerts.start_threshold_alerts(follow_readings(spark, rig.source), rig.output, rig.run)
+        job.awaitTermination()
+        assert not job.lastProgress["stateOperators"]
+    expected = [(at(f"2025-05-13 23:{minute}"), 3, -111.0, -113) for minute in (50, 55)]
+    assert_rows(alerts.read_alerts(spark, rig.output).drop(*AREA_KEYS), expected)
+
+
+def test_a_late_reading_joins_two_episodes(spark, rig):
     apart = [(1, "13 23:52", -110), (2, "14 00:08", -120)]
     for delivery, counts in [(apart, [(1,), (1,)]), ([*apart, (3, "14 00:00", -100)], [(3,)])]:
         rig.deliver(readings(*delivery))
         stream = follow_readings(spark, rig.source)
-        alerts.start_outage_episodes(stream, rig.output, run).awaitTermination()
+        alerts.start_outage_episodes(stream, rig.output, rig.run).awaitTermination()
         assert_rows(alerts.read_outage_episodes(spark, rig.output).select("readings"), counts)
