@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 Batches = Iterator[pa.RecordBatch]
 
 # Working arrays take some tens of bytes per character, so a task looks at this much text at once.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _ROW_BYTES = 64
 
@@ -21,12 +21,14 @@ def runs(sizes: np.ndarray, limit: int) -> Iterable[tuple[int, int]]:
     return pairwise([*firsts.tolist(), len(sizes)])
 
 
-def text_slices(batches: Batches, name: str = "text") -> Batches:
-    """Cut batches into runs of whole rows with about ``SLICE_BYTES`` of text each."""
+def text_slices(batches: Batches, name: str = "text", size: int = SLICE_BYTES) -> Batches:
+    """Cut batches into runs of whole rows with about ``size`` bytes of text each."""
     for batch in batches:
         sizes = pc.binary_length(batch[name]).fill_null(0).to_numpy() + _ROW_BYTES
-        for start, stop in runs(sizes, SLICE_BYTES):
+        for start, stop in runs(sizes, size):
             yield batch.slice(start, stop - start)
+        # A worker outlives its task, and would keep its largest footprint while others run.
+        pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Batches, name: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

@@ -25,6 +25,8 @@ from cellgauge.workspace import shuffle_partitions
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
+# The encoder looks through its remembered words once per slice, so it gets larger ones.
+_SLICE_BYTES = 5 << 19
 _PIECE = "piece int, start bigint, length bigint, ids_crc32 bigint"
 _SLOTS = ("length", "first_rank", "end_rank", "first_sequence", "per_sequence", "first_offset")
 
@@ -54,7 +56,7 @@ def pack_documents(
 
     def cut(batches: Batches) -> Batches:
         encoder = None
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, size=_SLICE_BYTES):
             encoder = encoder or Encoder(definition.value)
             pieces = _pieces(batch, encoder, capacity, end_id)
             yield pieces if keep_ids else pieces.drop_columns("ids")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from cellgauge.workspace import new_folder
+from cellgauge.workspace import default_settings, new_folder
 
 # Most columns here are hashes or whole texts, for which a dictionary is built only to be dropped.
 _FORMAT = {
@@ -10,6 +10,8 @@ _FORMAT = {
     "parquet.compression.codec.zstd.level": "1",
     "parquet.enable.dictionary": "false",
 }
+# By default a whole split of text goes to Python at once, through buffers outside the heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 
 
 def staged(df: DataFrame, purpose: str) -> DataFrame:
@@ -18,5 +20,6 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     Unlike a checkpoint, the table is compressed, and a reader pays only for its own columns.
     """
     path = new_folder(df.sparkSession, purpose)
-    df.write.options(**_FORMAT).parquet(path)
+    with default_settings(df.sparkSession, _SMALL_BATCHES):
+        df.write.options(**_FORMAT).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
