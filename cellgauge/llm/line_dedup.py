@@ -11,15 +11,17 @@ A line needs only one earlier match, so pairs are listed as late as possible:
 2. A semi-join, which lists no pairs, finds the few lines that pass the filters with any other.
 3. Each of them is tried against one early line, which settles the bulk of a group of near copies.
 4. Only those still open are compared with all their candidates.
+
+A word that is in the prefix of very many lines skips step 2, and is salted in steps 3 and 4.
 """
 
+import math
 import operator
 from fractions import Fraction
 from functools import reduce
 from itertools import pairwise
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellgauge.functions.columns import columns
@@ -29,7 +31,12 @@ from cellgauge.operators.joins import Lookup
 # Words are counted by this many bits of their hash, which bounds the table of their rarity. Any
 # order that all lines share keeps the join exact, so a collision costs time only.
 RARITY_BITS = 20
+# A word in the prefixes of more lines than this is spread over tasks. Results do not depend on it.
+LINES_PER_SALT = 100_000
 
+_LEVELS_PER_DOUBLING = 4
+# The table of rarity is assembled in pieces of 2**12 bytes.
+_PIECE_BITS = 12
 # From this many different words on, a line's bitmap has 256 bits instead of 64.
 _WIDE_BITMAP_WORDS = 72
 # For each 2**6 words, a line's prefix is one word longer and must share one word more.
@@ -74,15 +81,17 @@ def remove_repeated_lines(documents: DataFrame, threshold: float = 0.8) -> DataF
 
 def _repeated_lines(rows: DataFrame, threshold: Fraction) -> DataFrame:
     """The ``place`` of each line that has an earlier match."""
-    lines = staged(_sketches(rows, threshold), "line-sketches")
+    ranks, codes = _levels(rows.sparkSession)
+    lines = staged(_sketches(rows, _rarity_table(rows, codes), threshold), "line-sketches")
     first = F.min(F.struct("place", "line_id")).alias("first")
     groups = lines.groupBy("digest").agg(first, F.count("*").alias("copies"))
     lines_and_firsts = Lookup(groups.where("copies > 1"), ["digest"]).attach(lines, "left")
     originals = lines_and_firsts.where(F.coalesce("first.line_id", "line_id") == F.col("line_id"))
     copies = lines_and_firsts.where(F.col("place") != F.col("first.place"))
 
-    suspects = _suspects(originals, threshold).join(lines.select("line_id", "place"), "line_id")
-    near = _near_matches(rows, staged(suspects.drop("line_id"), "suspect-lines"), threshold)
+    suspects = _suspects(originals, _crowded_tokens(originals, ranks), threshold)
+    suspects = suspects.join(lines.select("line_id", "place"), "line_id").drop("line_id")
+    near = _near_matches(rows, staged(suspects, "suspect-lines"), threshold)
     return copies.select("place").union(near)
 
 
@@ -103,28 +112,42 @@ def _bucket(word_hash: Column) -> Column:
     return F.shiftrightunsigned(word_hash, 64 - RARITY_BITS).cast("int")
 
 
-def _rarity_table(rows: DataFrame) -> bytes:
-    """One byte per bucket, whose hash rises with the bucket's count in the whole corpus.
+def _levels(spark: SparkSession) -> tuple[list[int], bytes]:
+    """For each level of frequency, the lowest rank of its words and the byte that stands for it.
+
+    Hashing is the cheapest way in which SQL turns a byte into a number, so the levels take the 256
+    bytes in the order of their hashes.
+    """
+    code = F.unhex(F.lpad(F.hex("id"), 2, "0"))
+    lowest_rank = F.xxhash64(code).bitwiseAND(~_TIE_BREAKING_BITS)
+    ranks, codes = zip(*sorted(spark.range(0, 256, 1, 1).select(lowest_rank, code).collect()))
+    return list(ranks), b"".join(codes)
+
+
+def _rarity_table(rows: DataFrame, codes: bytes) -> Column:
+    """A constant with one byte per bucket, for the level of its count in the whole corpus.
 
-    Hashing is the cheapest way in which SQL turns a byte into a number. SQL also counts bytes
-    from 1 and reads place 0 as 1, so bucket 0 shares the byte of bucket 1.
+    SQL counts bytes from 1 and reads place 0 as 1, so bucket 0 shares the byte of bucket 1.
     """
     words = rows.select(F.explode(_lines()).alias("line")).select(F.explode(_words("line")))
-    level = F.floor(4 * F.log2(F.count("*"))).cast("smallint")
-    levels = words.groupBy(F.greatest(_bucket(F.xxhash64("col")), F.lit(1))).agg(level).toArrow()
-    byte = F.unhex(F.lpad(F.hex("id"), 2, "0"))
-    codes = rows.sparkSession.range(0, 256, 1, 1).sortWithinPartitions(F.xxhash64(byte)).toArrow()
-    table = np.zeros(1 << RARITY_BITS, np.uint8)
-    table[levels[0].to_numpy() - 1] = codes["id"].take(levels[1]).to_numpy()
-    return table.tobytes()
+    used = words.select(F.greatest(_bucket(F.xxhash64("col")), F.lit(1)).alias("bucket"))
+    every = rows.sparkSession.range(1, 1 << RARITY_BITS, 1, 1).select(F.col("id").cast("int"))
+    level = F.floor(_LEVELS_PER_DOUBLING * F.log2(F.count("*"))).cast("int")
+    pieces = (
+        used.union(every)
+        .groupBy("bucket")
+        .agg(F.substring(F.lit(codes), level + 1, 1).alias("code"))
+        .groupBy(F.shiftright("bucket", _PIECE_BITS))
+        .agg(F.expr("listagg(code) WITHIN GROUP (ORDER BY bucket)"))
+    )
+    return F.lit(b"".join(piece for _, piece in sorted(pieces.collect())))
 
 
-def _sketches(rows: DataFrame, threshold: Fraction) -> DataFrame:
+def _sketches(rows: DataFrame, rarity: Column, threshold: Fraction) -> DataFrame:
     """Reduce each line with words to what the filters need.
 
     Spark interprets a lambda and all that feeds it, so each step is a column of its own.
     """
-    rarity = F.lit(_rarity_table(rows))
 
     def rank(word_hash: Column) -> Column:
         level = F.xxhash64(F.substring(rarity, _bucket(word_hash), 1))
@@ -205,15 +228,34 @@ def _may_match(threshold: Fraction) -> Column:
     )
 
 
-def _suspects(originals: DataFrame, threshold: Fraction) -> DataFrame:
-    """The prefix entries that pass the filters with some other line, earlier or later.
+def _crowded_tokens(originals: DataFrame, ranks: list[int]) -> Lookup:
+    """The prefix words that need several ``salts``; only frequent words have to be counted."""
+    frequent = ranks[math.floor(_LEVELS_PER_DOUBLING * math.log2(LINES_PER_SALT))]
+    tokens = originals.select(F.explode("prefix").alias("rank")).where(F.col("rank") >= frequent)
+    salts = F.ceil(F.count("*") / LINES_PER_SALT).cast("int").alias("salts")
+    counted = tokens.groupBy(F.hash("rank").alias("token")).agg(salts)
+    return Lookup(counted.where(F.col("salts") > 1), ["token"])
+
+
+def _suspects(originals: DataFrame, crowded: Lookup, threshold: Fraction) -> DataFrame:
+    """The prefix entries that are crowded, or pass the filters with an earlier or later line.
 
     Both sides of the join are the same rows, so they are shuffled once.
     """
     prefix = F.posexplode("prefix").alias("position", "token")
     entries = originals.select("line_id", *_SKETCH, prefix).withColumn("token", F.hash("token"))
+    sparse = crowded.attach(entries, "left_anti")
     partnered = _may_match(threshold) & (F.col("a.line_id") != F.col("b.line_id"))
-    return entries.alias("a").join(entries.alias("b").hint("merge"), partnered, "left_semi")
+    passing = sparse.alias("a").join(sparse.alias("b").hint("merge"), partnered, "left_semi")
+    return passing.withColumn("salts", F.lit(1)).unionByName(crowded.attach(entries))
+
+
+def _under_one_salt(entries: DataFrame) -> DataFrame:
+    return entries.withColumn("salt", F.pmod(F.hash("place"), F.col("salts")))
+
+
+def _under_every_salt(entries: DataFrame) -> DataFrame:
+    return entries.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
 
 
 def _near_matches(rows: DataFrame, suspects: DataFrame, threshold: Fraction) -> DataFrame:
@@ -222,7 +264,8 @@ def _near_matches(rows: DataFrame, suspects: DataFrame, threshold: Fraction) ->
 
     def candidates(later: DataFrame, earlier: DataFrame) -> DataFrame:
         in_order = _may_match(threshold) & (F.col("b.place") < F.col("a.place"))
-        pairs = later.alias("a").join(earlier.alias("b"), in_order)
+        same_salt = F.col("a.salt") == F.col("b.salt")
+        pairs = later.alias("a").join(earlier.alias("b"), in_order & same_salt)
         return pairs.groupBy(
             "a.place",
             F.col("b.place").alias("other"),
@@ -236,13 +279,15 @@ def _near_matches(rows: DataFrame, suspects: DataFrame, threshold: Fraction) ->
         part, whole = threshold.numerator, threshold.denominator
         return loaded.where(shared >= F.col("sizes") * part / (whole + part)).select("place")
 
-    earliest = F.min(F.struct("place", "position", *_SKETCH)).alias("entry")
+    earliest = F.min(F.struct("place", "position", "salts", *_SKETCH)).alias("entry")
     leaders = suspects.groupBy("token").agg(earliest).select("token", "entry.*")
     likeliest = F.min(F.struct(-F.col("count"), "other", "sizes")).alias("pair")
-    tried = candidates(suspects, leaders).groupBy("place").agg(likeliest).select("place", "pair.*")
+    led = candidates(_under_one_salt(suspects), _under_every_salt(leaders))
+    tried = led.groupBy("place").agg(likeliest).select("place", "pair.*")
     settled = staged(verified(tried), "settled-lines")
 
-    rest = candidates(suspects.join(settled, "place", "left_anti"), suspects)
+    unsettled = suspects.join(settled, "place", "left_anti")
+    rest = candidates(_under_every_salt(unsettled), _under_one_salt(suspects))
     return settled.union(verified(rest.where(F.col("count") > F.col("extension"))))
 
 

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from cellgauge.llm import line_dedup
 from cellgauge.llm.line_dedup import remove_repeated_lines
 from cellgauge.operators import joins
 from tests.llm.corpus import ODD_TEXTS, documents, edited, table, words
@@ -39,6 +40,23 @@ def test_removed_lines_equal_brute_force(spark, monkeypatch, threshold, broadcas
     assert sorted(map(tuple, result)) == brute_force(texts, threshold)
 
 
+def test_a_dominant_group_of_near_copies_is_salted_and_stays_exact(spark, monkeypatch):
+    tables, staged = {}, line_dedup.staged
+    monkeypatch.setattr(line_dedup, "LINES_PER_SALT", 10)
+    monkeypatch.setattr(
+        line_dedup, "staged", lambda df, purpose: tables.setdefault(purpose, staged(df, purpose))
+    )
+    rng = random.Random(9)
+    original = words(rng, 30, 10**5)
+    texts = [" ".join(edited(rng, original, rng.randrange(6))) for _ in range(200)]
+    texts += [" ".join(words(rng, 5, 9)) for _ in range(200)]
+    texts += [" ".join(words(rng, 30, 10**5)) for _ in range(200)]
+    rng.shuffle(texts)
+    result = remove_repeated_lines(documents(spark, texts)).collect()
+    assert sorted(map(tuple, result)) == brute_force(texts, 0.8)
+    assert tables["suspect-lines"].groupBy().max("salts").first()[0] > 10
+
+
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     rows = [("v", 1, "a\nb\nb", "x"), ("v", 1, "a\nb\nb", "x"), ("w", None, "a", "x")]
     docs = table(spark, rows, "version string, doc_id int, text string, removed_lines string")
