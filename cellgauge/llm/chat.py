@@ -69,7 +69,7 @@ def render_turns(
     size = (F.length(who) + F.length(content) + _FRAME_CHARS).cast("bigint")
     part = F.floor((F.col("running_total") - size) / part_chars)
     parts = running_total(turns, ["conv_id"], "said", size).withColumn("part", part)
-    people = turns.where(who != SYSTEM).select("conv_id", who.alias("perspective")).distinct()
+    spoken = turns.groupBy("conv_id", who.alias("perspective")).agg(F.sum(size).alias("size"))
 
     own = who == F.col("perspective")
     role = F.when(own, "assistant").when(who == SYSTEM, SYSTEM).otherwise("user")
@@ -77,8 +77,8 @@ def render_turns(
     header = F.concat(F.lit(START), named, F.lit("\n"))
     text = F.concat(header, content, F.lit(f"{END}\n"))
     so_far = Window.partitionBy(*_EXAMPLE).orderBy("running_total")
-    seen = join_on(parts, people, ["conv_id"]).withColumn("text", text)
-    seen = seen.withColumn("stop", F.sum(F.length("text")).over(so_far))
+    seen = join_on(parts, _examples(spoken, part_chars), ["conv_id", "part"])
+    seen = seen.withColumn("text", text).withColumn("stop", F.sum(F.length("text")).over(so_far))
     start = F.col("stop") - F.length("text")
     span = F.struct((start + F.length(header)).alias("start"), (F.col("stop") - 1).alias("end"))
     return seen.select(
@@ -92,6 +92,15 @@ def render_turns(
     )
 
 
+def _examples(spoken: DataFrame, part_chars: int) -> DataFrame:
+    """Each participant once per part, so that a long conversation is joined in many tasks."""
+    last = F.floor(F.sum("size") / part_chars).alias("last")
+    people = spoken.where(F.col("perspective") != SYSTEM)
+    return join_on(people, spoken.groupBy("conv_id").agg(last), ["conv_id"]).select(
+        "conv_id", "perspective", F.explode(F.sequence(F.lit(0), "last")).alias("part")
+    )
+
+
 def _defused(text: Column) -> Column:
     """Break up control tokens, so that nobody can forge a turn from inside a text or a name."""
     return F.regexp_replace(text, r"<\|(im_start|im_end)\|>", "<| $1 |>")
