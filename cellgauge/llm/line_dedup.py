@@ -45,6 +45,8 @@ _TIE_BREAKING_BITS = 2**40 - 1
 _QUARTERS = ["quarter1", "quarter2", "quarter3"]
 _SKETCH = ["size", "bitmap", *_QUARTERS]
 _DOCUMENT = ["doc_id", "version"]
+# Among billions of lines some digests collide, and their bitmaps tell them apart.
+_WORD_SET = ["digest", "bitmap"]
 
 
 def remove_repeated_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -84,8 +86,8 @@ def _repeated_lines(rows: DataFrame, threshold: Fraction) -> DataFrame:
     ranks, codes = _levels(rows.sparkSession)
     lines = staged(_sketches(rows, _rarity_table(rows, codes), threshold), "line-sketches")
     first = F.min(F.struct("place", "line_id")).alias("first")
-    groups = lines.groupBy("digest").agg(first, F.count("*").alias("copies"))
-    lines_and_firsts = Lookup(groups.where("copies > 1"), ["digest"]).attach(lines, "left")
+    groups = lines.groupBy(*_WORD_SET).agg(first, F.count("*").alias("copies"))
+    lines_and_firsts = Lookup(groups.where("copies > 1"), _WORD_SET).attach(lines, "left")
     originals = lines_and_firsts.where(F.coalesce("first.line_id", "line_id") == F.col("line_id"))
     copies = lines_and_firsts.where(F.col("place") != F.col("first.place"))
 
