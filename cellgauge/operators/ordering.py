@@ -18,6 +18,9 @@ from cellgauge.workspace import shuffle_partitions
 ROWS_PER_TASK = 250_000
 
 _MOST_SLICES = 10_000
+# Texts are sliced at some of their own values, cut to this many bytes.
+_EDGE_BYTES = 512
+_TEXTS_PER_EDGE = 10
 
 
 def running_total(
@@ -28,7 +31,8 @@ def running_total(
     ``order_by`` is unique in a group, and never null. ``rows`` bounds the size of ``df``, and is
     counted if not given. A large ``df`` is read several times, so it should be a stored table.
     """
-    edges = _slice_edges(df, order_by, df.count() if rows is None else rows)
+    place, kind = _place(column(order_by), df.schema[order_by].dataType)
+    edges = _slice_edges(df.select(place.alias("place")), df.count() if rows is None else rows)
     if not edges:
         group = Window.partitionBy(*columns(keys)).orderBy(column(order_by))
         whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -36,8 +40,7 @@ def running_total(
             {"running_total": _sum_so_far(amount, group), "group_total": F.sum(amount).over(whole)}
         )
 
-    place = _place(column(order_by), df.schema[order_by].dataType)
-    sliced = df.withColumns({"_slice": slice_number(place, edges, "double"), "_amount": amount})
+    sliced = df.withColumns({"_slice": slice_number(place, edges, kind), "_amount": amount})
     cell, group = columns([*keys, "_slice"]), Window.partitionBy(*columns(keys))
     size = F.sum("_amount")
     # Each slice of a group is opened by a row that carries the total of the slices before it.
@@ -103,23 +106,26 @@ def _sum_so_far(amount: Column, window: WindowSpec) -> Column:
     return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
-def _slice_edges(df: DataFrame, order_by: str, rows: int) -> list[float]:
-    """Cut points that share the rows about evenly; none if they all fit one task."""
+def _slice_edges(places: DataFrame, rows: int) -> list:
+    """Values of ``place`` that share the rows about evenly; none if they all fit one task."""
     if rows <= ROWS_PER_TASK:
         return []
-    slices = min(4 * shuffle_partitions(df.sparkSession), _MOST_SLICES)
-    places = df.select(_place(column(order_by), df.schema[order_by].dataType).alias("place"))
+    slices = min(4 * shuffle_partitions(places.sparkSession), _MOST_SLICES)
+    if isinstance(places.schema["place"].dataType, T.StringType):
+        drawn = places.withColumn("lot", F.rand(0)).orderBy("lot").limit(slices * _TEXTS_PER_EDGE)
+        ordered = F.sort_array(F.collect_list("place"))
+        edges = drawn.agg(F.filter(ordered, lambda _, n: n % _TEXTS_PER_EDGE == 0)).first()[0]
+        return sorted(set(edges))
     edges = places.approxQuantile("place", [i / slices for i in range(1, slices)], 0.25 / slices)
     return sorted({edge for edge in edges if math.isfinite(edge)})
 
 
-def _place(value: Column, kind: T.DataType) -> Column:
-    """A double that never decreases along the column's order. It only chooses the slice."""
+def _place(value: Column, kind: T.DataType) -> tuple[Column, str]:
+    """A value that never decreases along the column's order, to choose the slice, and its type."""
     if isinstance(kind, T.StructType):
         return _place(value[kind[0].name], kind[0].dataType)
     if isinstance(kind, T.StringType):
-        leading_bytes = F.rpad(F.hex(F.substring(value.cast("binary"), 1, 6)), 12, "0")
-        value = F.conv(leading_bytes, 16, 10)
-    elif isinstance(kind, T.DateType):
+        return F.hex(F.substring(value.cast("binary"), 1, _EDGE_BYTES)), "string"
+    if isinstance(kind, T.DateType):
         value = F.unix_date(value)
-    return value.cast("double")
+    return value.cast("double"), "double"

@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
 
 import numpy as np
@@ -15,6 +15,7 @@ from cellgauge.operators.aggregate import SPARK_AGGREGATES, aggregate
 from cellgauge.operators.cleaning import drop_null_rows
 from cellgauge.plans import csv_exports, lake_rows, readings
 from cellgauge.schema import RecordShape
+from cellgauge.workspace import settings
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 
 
@@ -48,6 +49,15 @@ def test_positions_in_a_dominant_group_span_slices(spark, as_if_huge, kind):
     assert_rows(ordering.with_position(df, ["key"], "id", "position"), expected)
 
 
+def test_texts_with_a_long_common_prefix_are_spread_over_tasks(spark, as_if_huge):
+    keys = spark.range(2000).select(F.format_string("folder/" * 20 + "%04d", "id").alias("key"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = ordering.with_position(keys, [], "key", "position")
+        rows = rows_of(numbered.withColumn("task", F.spark_partition_id()))
+    assert [position for _, position, _ in sorted(rows)] == list(range(1, 2001))
+    assert max(Counter(task for _, _, task in rows).values()) < 800
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(spark, as_if_huge, how):
     rows = spark.range(300).selectExpr("id", "CASE WHEN id < 100 THEN NULL ELSE id % 7 END AS key")
