@@ -117,16 +117,15 @@ def text_statistics(df: DataFrame, names: Sequence[str]) -> DataFrame:
 def numeric_statistics(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each named column."""
     values = stack_measures(df, names, "column_name")
-    moments = values.groupBy("column_name").agg(
-        F.count("value").alias("value_count"),
+    moments = [
         F.avg("value").alias("mean_value"),
         F.stddev_samp("value").alias("stddev_value"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
-    )
-    quartiles = exact_quantiles(values, ["column_name"], QUARTILES).drop("value_count")
-    statistics = moments.join(F.broadcast(quartiles), "column_name", "left")
-    in_order = statistics.select(*moments.columns[:-1], *QUARTILES, "max_value")
+    ]
+    leading = ["column_name", "value_count", "mean_value", "stddev_value", "min_value"]
+    statistics = exact_quantiles(values, ["column_name"], QUARTILES, also=moments)
+    in_order = statistics.select(*leading, *QUARTILES, "max_value")
     return _for_every_column(in_order, names, ["value_count"])
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellgauge.functions.columns import columns
-from cellgauge.operators.joins import Lookup
+from cellgauge.operators.joins import Lookup, join_on
 from cellgauge.operators.ordering import running_total
 from cellgauge.workspace import materialize
 
@@ -60,32 +60,36 @@ class Histogram:
 
 
 def exact_quantiles(
-    values: DataFrame, keys: Sequence[str], wanted: Mapping[str, float]
+    values: DataFrame, keys: Sequence[str], wanted: Mapping[str, float], also: Sequence[Column] = ()
 ) -> DataFrame:
     """:meth:`Histogram.quantiles` of the column ``value``, shuffling about 1% of a large group.
 
     A first pass measures the groups and brackets each quantile with a sketch whose error in rank
     is bounded. In the second, the values between two brackets are counted as one, which moves no
-    value inside a bracket.
+    value inside a bracket. The aggregates ``also`` are added without a pass of their own.
     """
     value, edges = F.col("value"), F.col("_edges")
     values = values.where(value.isNotNull())
     groups, size = values.groupBy(*columns(keys)), F.count("*").alias("value_count")
     margins = (-4 / SKETCH_ACCURACY, 4 / SKETCH_ACCURACY)
     ranks = [min(max(p + margin, 0.0), 1.0) for p in sorted(wanted.values()) for margin in margins]
-    sketched = groups.agg(size, F.percentile_approx(value, ranks, SKETCH_ACCURACY).alias("_edges"))
+    sketch = F.percentile_approx(value, ranks, SKETCH_ACCURACY).alias("_edges")
+    sketched = groups.agg(size, sketch, *also)
+    if also:
+        sketched = materialize(sketched)
     large = sketched.where(F.col("value_count") > SMALL_GROUP)
-    brackets = Lookup(large.drop("value_count"), keys)
+    brackets = Lookup(large.select(*columns(keys), edges), keys)
     if not brackets.size_bytes:
         exact = F.percentile(value, list(wanted.values()))
-        return groups.agg(size, *(exact[place].alias(name) for place, name in enumerate(wanted)))
+        return groups.agg(size, *(exact[n].alias(name) for n, name in enumerate(wanted)), *also)
 
     # Each value is lowered into the last bracket that begins at or below it.
     lowered = [
         F.when(value >= edges[n], F.least(value, edges[n + 1])) for n in range(0, len(ranks), 2)
     ]
     narrowed = F.coalesce(*reversed(lowered), edges[0], value)
-    return Histogram.of(brackets.attach(values, "left"), keys, narrowed).quantiles(wanted)
+    found = Histogram.of(brackets.attach(values, "left"), keys, narrowed).quantiles(wanted)
+    return join_on(found, sketched.drop("value_count", "_edges"), keys) if also else found
 
 
 def _quantile(probability: float) -> Column:
