@@ -25,10 +25,11 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove repeated lines and update ``n_chars``; a document that loses all its lines goes."""
     others = F.struct("*").withField("text", F.lit(None).cast("string")).alias("others")
     cleaned = remove_repeated_lines(docs.select("doc_id", "text", others))
-    kept = cleaned.where((F.size("removed_lines") == 0) | F.col("text").rlike(r"\S"))
+    stays = (F.size("removed_lines") == 0) | F.col("text").rlike(r"\S")
     row = F.col("others").withField("text", F.col("text"))
     row = row.withField("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast("bigint"))
-    return kept.select(row.alias("row")).select("row.*")
+    # A filter would get its own copy of the cleaning, which splits the text anew for every line.
+    return cleaned.select(F.explode(F.when(stays, F.array(row))).alias("row")).select("row.*")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -43,5 +43,16 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert {row.doc_id for row in corpus_pipeline.packing(spark, docs, folder).collect()} == left
 
 
+def test_a_text_of_very_many_lines_is_split_once(spark, capsys):
+    lines = [f"line{n}" for n in range(20_000)]
+    rows = [(1, "\n".join(lines + lines[:1]), 0)]
+    docs = table(spark, rows, "doc_id bigint, text string, n_chars bigint")
+    kept = corpus_pipeline.line_dedup(spark, docs, "")
+    kept.explain()
+    assert capsys.readouterr().out.count("split(") == 1
+    text = "\n".join(lines)
+    assert kept.collect() == [(1, text, len(text))]
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write(spark, tmp_path)).collect() == []
