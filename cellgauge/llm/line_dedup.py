@@ -27,16 +27,19 @@ from pyspark.sql import functions as F
 from cellgauge.functions.columns import columns
 from cellgauge.llm.staging import staged
 from cellgauge.operators.joins import Lookup
+from cellgauge.workspace import default_settings
 
 # Words are counted by this many bits of their hash, which bounds the table of their rarity. Any
 # order that all lines share keeps the join exact, so a collision costs time only.
-RARITY_BITS = 20
+RARITY_BITS = 18
 # A word in the prefixes of more lines than this is spread over tasks. Results do not depend on it.
 LINES_PER_SALT = 100_000
 
 _LEVELS_PER_DOUBLING = 4
 # The table of rarity is assembled in pieces of 2**12 bytes.
 _PIECE_BITS = 12
+# With room for every bucket in Spark's generated hash map, none falls back to the general one.
+_ROOMY_MAP = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(RARITY_BITS + 1)}
 # From this many different words on, a line's bitmap has 256 bits instead of 64.
 _WIDE_BITMAP_WORDS = 72
 # For each 2**6 words, a line's prefix is one word longer and must share one word more.
@@ -142,7 +145,8 @@ def _rarity_table(rows: DataFrame, codes: bytes) -> Column:
         .groupBy(F.shiftright("bucket", _PIECE_BITS))
         .agg(F.expr("listagg(code) WITHIN GROUP (ORDER BY bucket)"))
     )
-    return F.lit(b"".join(piece for _, piece in sorted(pieces.collect())))
+    with default_settings(rows.sparkSession, _ROOMY_MAP):
+        return F.lit(b"".join(piece for _, piece in sorted(pieces.collect())))
 
 
 def _sketches(rows: DataFrame, rarity: Column, threshold: Fraction) -> DataFrame:
