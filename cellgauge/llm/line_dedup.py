@@ -165,29 +165,31 @@ def _sketches(rows: DataFrame, rarity: Column, threshold: Fraction) -> DataFrame
     hashes = F.array_distinct(F.transform(_words("line"), lambda word: F.xxhash64(word)))
     hashed = lines.where(F.trim("line") != "").select(
         F.struct(*_DOCUMENT, "number").alias("place"),
-        F.sort_array(F.array_remove(hashes, F.xxhash64(F.lit("")))).alias("hashes"),
+        F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("hashes"),
     )
 
     size, part, whole = F.size("hashes").cast("bigint"), threshold.numerator, threshold.denominator
     is_wide = size >= _WIDE_BITMAP_WORDS
     # Where three fences land among the sorted hashes tells where each quarter of them ends.
     fences = [F.lit(edge << 62).cast("bigint") for edge in (-1, 0, 1)]
-    fenced = F.when(is_wide, F.sort_array(F.concat("hashes", F.array(*fences))))
-    ends = [F.array_position("fenced", fence) - n for n, fence in enumerate(fences, start=1)]
+    fenced = F.sort_array(F.concat("hashes", F.array(*fences)))
+    ends = [F.lit(0), *[F.array_position("fenced", fence) for fence in fences], size + 4]
     edges = [F.col("edges")[n] for n in range(5)]
-    quarters = [_bitmap(F.slice("hashes", low + 1, high - low)) for low, high in pairwise(edges)]
-    bitmaps = F.when(is_wide, F.array(*quarters)).otherwise(F.array(_bitmap(F.col("hashes"))))
+    quarters = [F.slice("fenced", low + 1, high - low - 1) for low, high in pairwise(edges)]
+    # Behind a generator, the slices are cut by generated code and not boxed for the lambda.
+    groups = F.explode(F.array(F.when(is_wide, F.array(*quarters)).otherwise(F.array("hashes"))))
     parts = [F.get("bitmaps", n) for n in range(4)]
     length = F.floor(size * (whole - part) / whole) + 1 + F.shiftright(size, _EXTENSION_SHIFT)
     prefix = F.slice(F.sort_array(F.transform("hashes", rank)), 1, length.cast("int"))
     return (
         hashed.withColumn("fenced", fenced)
-        .withColumn("edges", F.array(F.lit(0), *ends, size).cast("array<int>"))
-        .withColumn("bitmaps", bitmaps)
+        .withColumn("edges", F.when(is_wide, F.array(*[end.cast("int") for end in ends])))
+        .withColumn("groups", groups)
+        .withColumn("bitmaps", F.transform("groups", _bitmap))
         .select(
             F.monotonically_increasing_id().alias("line_id"),
             "place",
-            F.xxhash64("hashes").alias("digest"),
+            F.xxhash64("fenced").alias("digest"),
             size.alias("size"),
             F.when(is_wide, _folded(parts)).otherwise(parts[0]).alias("bitmap"),
             *[F.when(is_wide, bits).alias(name) for bits, name in zip(parts, _QUARTERS)],
