@@ -11,8 +11,8 @@ from cellgauge.llm.batches import ranges, sums
 
 ORDER = 6
 DISCOUNT = 0.75
+BITS = 10
 
-_BITS = 10
 _END_OF_WORD = 1
 _ALPHABET = 1021
 
@@ -26,26 +26,26 @@ def spelled_ngrams(letters: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     symbols = np.where(letters > 0, letters % _ALPHABET + 2, _END_OF_WORD).astype(np.int64)
     ngrams = symbols.copy()
     for back in range(1, ORDER):
-        ngrams[back:] |= symbols[:-back] << (_BITS * back)
-    return _suffix(ngrams, np.minimum(ranges(np.ones_like(sizes), sizes), ORDER))
+        ngrams[back:] |= symbols[:-back] << (BITS * back)
+    return suffix(ngrams, np.minimum(ranges(np.ones_like(sizes), sizes), ORDER))
 
 
-def estimate(ngrams: np.ndarray, counts: np.ndarray) -> list[Level]:
+def estimate(ngrams: np.ndarray, counts: np.ndarray, highest: int = ORDER) -> list[Level]:
     """Build the models from different n-grams and their counts, one column per class.
 
-    Only the highest order tells the classes apart. Each lower one counts in how many different
+    Only the ``highest`` order tells the classes apart. Each lower one counts in how many different
     contexts an n-gram was seen in any class.
     """
     tables = [(ngrams, counts)]
-    for order in range(ORDER - 1, 0, -1):
-        shorter, continuations = np.unique(_suffix(tables[0][0], order), return_counts=True)
+    for order in range(highest - 1, 0, -1):
+        shorter, continuations = np.unique(suffix(tables[0][0], order), return_counts=True)
         tables.insert(0, (shorter, continuations[:, None]))
 
     levels: list[Level] = []
     for ngrams, counts in tables:
         order = np.argsort(ngrams)
         ngrams, counts = ngrams[order], counts[order]
-        contexts, sizes = np.unique(ngrams >> _BITS, return_counts=True)
+        contexts, sizes = np.unique(ngrams >> BITS, return_counts=True)
         kept = np.maximum(counts - DISCOUNT, 0)
         totals = sums(kept, sizes)
         # The classes that know a context pass on the same weight, so the unseen favours neither.
@@ -53,7 +53,7 @@ def estimate(ngrams: np.ndarray, counts: np.ndarray) -> list[Level]:
         weights = 1 - retained[:, None] * (totals > 0)
         scales = (1 - weights) / np.where(totals > 0, totals, 1)
         own = kept * np.repeat(scales, sizes, axis=0)
-        lower = Models(levels).probabilities(_suffix(ngrams, len(levels)))
+        lower = Models(levels).probabilities(suffix(ngrams, len(levels)))
         probabilities = own + np.repeat(weights, sizes, axis=0) * lower
         levels.append((ngrams, probabilities.astype("f4"), contexts, weights.astype("f4")))
     return levels
@@ -77,13 +77,14 @@ class Models:
         places = known.get_indexer(ngrams)
         result = _rows_or_ones(probabilities, places)
         unseen = ngrams[places < 0]
-        backoff = _rows_or_ones(weights, contexts.get_indexer(unseen >> _BITS))
-        result[places < 0] = backoff * self.probabilities(_suffix(unseen, order - 1), order - 1)
+        backoff = _rows_or_ones(weights, contexts.get_indexer(unseen >> BITS))
+        result[places < 0] = backoff * self.probabilities(suffix(unseen, order - 1), order - 1)
         return result
 
 
-def _suffix(ngrams: np.ndarray, order: int | np.ndarray) -> np.ndarray:
-    return ngrams & ((1 << (_BITS * order)) - 1)
+def suffix(ngrams: np.ndarray, order: int | np.ndarray) -> np.ndarray:
+    """The last ``order`` characters of each n-gram."""
+    return ngrams & ((1 << (BITS * order)) - 1)
 
 
 def _rows_or_ones(table: np.ndarray, places: np.ndarray) -> np.ndarray:

@@ -8,7 +8,9 @@ own in each class only if it is significantly more frequent in toxic documents.
 unremarkable ones share their counts, as do all lower orders.
 """
 
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -18,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellgauge.llm import kneser_ney
-from cellgauge.llm.batches import Batches, distinct, owners, sums, text_slices
+from cellgauge.llm.batches import Batches, distinct, offsets_of, owners, ranges, sums, text_slices
+from cellgauge.llm.kneser_ney_tables import BY_CLASS, CLASSES, ModelTables, estimate_tables
 from cellgauge.llm.scoring import with_scores
 from cellgauge.llm.staging import staged
 from cellgauge.llm.words import Words
@@ -31,15 +34,24 @@ _CRITICAL_G = 10.83
 _MARGIN_UNIT = 0.02
 _NEWTON_STEPS = 50
 _RIDGE = 0.1
+# Spark adds log-likelihoods as whole multiples of this, so that their order does not matter.
+_LOG_UNIT = 2.0**-28
+
+_HEAD_SUMS = "digest binary, words bigint, ordinary double, toxic double, rest array<bigint>"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The two language models, and the logistic curve that turns their margin into a score."""
+    """The two language models, and the logistic curve that turns their margin into a score.
+
+    Models that are too large to broadcast lie in ``tables``. ``levels`` then has only their head:
+    the most frequent n-grams with their probabilities, which need no join.
+    """
 
     levels: Broadcast
     slope: float = 1.0
     intercept: float = 0.0
+    tables: ModelTables | None = None
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Add ``toxic_ll`` and ``ordinary_ll`` per word, ``score`` (0 to 1) and ``predicted``.
@@ -49,12 +61,15 @@ class ToxicityModel:
         toxic. Columns of these four names are replaced, and all others are kept.
         """
         levels = self.levels
-        scored = with_scores(
-            documents,
-            "ordinary_ll double, toxic_ll double",
-            lambda: kneser_ney.Models(levels.value),
-            _log_likelihoods,
-        )
+        if self.tables:
+            scored = _with_joined_likelihoods(documents, levels, self.tables)
+        else:
+            scored = with_scores(
+                documents,
+                "ordinary_ll double, toxic_ll double",
+                lambda: kneser_ney.Models(levels.value),
+                _log_likelihoods,
+            )
         chance = 1 / (1 + F.exp(-(self.slope * _evidence() + self.intercept)))
         score = F.when(F.col("ordinary_ll") < 0, chance).otherwise(0.0)
         return scored.withColumns({"score": score, "predicted": (score >= 0.5).cast("int")})
@@ -70,8 +85,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from every document that ``labels`` marks as ``toxic`` (1) or not (0).
 
-    All labelled text is counted. The model keeps at most ``max_ngrams`` of the most frequent
-    n-grams, about 50 bytes each, and leaves the others to its lower orders.
+    All labelled text is counted, and the model keeps every n-gram. At most ``max_ngrams`` of each
+    order are broadcast, and the others are scored by joins. Beyond rounding, scores do not depend
+    on that number.
 
     Null ids and null labels teach nothing, and a document with both labels is toxic. A repeated
     document counts each time. Without any toxic example, no text is predicted to be toxic.
@@ -81,15 +97,32 @@ def fit_toxicity(
     examples = known.attach(documents.select("doc_id", "text")).select("text", "toxic")
 
     counts = examples.mapInArrow(_count_ngrams, "ngram bigint, ordinary bigint, toxic bigint")
-    totals = [F.sum(name).alias(name) for name in ("ordinary", "toxic")]
-    table = _most_frequent(staged(counts.groupBy("ngram").agg(*totals), "ngrams"), max_ngrams)
-    by_class = np.column_stack([table["ordinary"].to_numpy(), table["toxic"].to_numpy()])
-    levels = kneser_ney.estimate(table["ngram"].to_numpy(), _shared_unless_toxic(by_class))
+    totals = [F.sum(name).alias(name) for name in CLASSES]
+    model = _language_models(staged(counts.groupBy("ngram").agg(*totals), "ngrams"), max_ngrams)
 
-    model = ToxicityModel(documents.sparkSession.sparkContext.broadcast(levels))
     # Evidence is logarithmic, so there are at most a few thousand of these bins.
     bins = model.score(examples).groupBy(F.round(_evidence(), 2), "toxic").count().collect()
-    return ToxicityModel(model.levels, *_logistic_curve(np.array(sorted(bins), float)))
+    slope, intercept = _logistic_curve(np.array(sorted(bins), float))
+    return replace(model, slope=slope, intercept=intercept)
+
+
+def _language_models(counts: DataFrame, max_ngrams: int) -> ToxicityModel:
+    broadcast = counts.sparkSession.sparkContext.broadcast
+    different, *totals = counts.agg(F.count("*"), *map(F.sum, CLASSES)).first()
+    class_totals = np.array([total or 0 for total in totals])
+    if different <= max_ngrams:
+        ngrams, by_class = _arrays(counts.toArrow())
+        tested = _shared_unless_toxic(by_class, class_totals)
+        return ToxicityModel(broadcast(kneser_ney.estimate(ngrams, tested)))
+
+    tested = counts.mapInArrow(partial(_tested_counts, class_totals), BY_CLASS)
+    tables = estimate_tables(tested, max_ngrams)
+    head = tables.probabilities(_most_frequent(counts, max_ngrams))
+    return ToxicityModel(broadcast([_arrays(head.toArrow())]), tables=tables)
+
+
+def _arrays(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return table["ngram"].to_numpy(), np.column_stack([table[name].to_numpy() for name in CLASSES])
 
 
 def _evidence() -> Column:
@@ -113,8 +146,8 @@ def _count_ngrams(batches: Batches) -> Batches:
         yield pa.record_batch(counts)
 
 
-def _most_frequent(counts: DataFrame, most: int) -> pa.Table:
-    """Fetch the n-grams above the lowest count that leaves no more than ``most`` of them."""
+def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The n-grams above the lowest count that leaves no more than ``most`` of them."""
     total = (F.col("ordinary") + F.col("toxic")).alias("total")
     kept, floor = 0, 0
     for count, ngrams in counts.groupBy(total).count().orderBy(F.desc("total")).take(most + 1):
@@ -122,15 +155,22 @@ def _most_frequent(counts: DataFrame, most: int) -> pa.Table:
         if kept > most:
             floor = count
             break
-    return counts.where(total > floor).toArrow()
+    return counts.where(total > floor)
+
+
+def _tested_counts(class_totals: np.ndarray, batches: Batches) -> Batches:
+    for batch in batches:
+        ngrams, counts = _arrays(batch)
+        tested = _shared_unless_toxic(counts, class_totals).astype(float)
+        yield pa.record_batch({"ngram": ngrams, **dict(zip(CLASSES, tested.T))})
 
 
-def _shared_unless_toxic(counts: np.ndarray) -> np.ndarray:
+def _shared_unless_toxic(counts: np.ndarray, class_totals: np.ndarray) -> np.ndarray:
     """Each class's counts, on the scale of the whole corpus."""
     totals = counts.sum(axis=1, keepdims=True)
-    if not counts.sum(axis=0).all():
+    if not class_totals.all():
         return np.repeat(totals, 2, axis=1)
-    shares = counts.sum(axis=0) / counts.sum()
+    shares = class_totals / class_totals.sum()
     tilted = shares * [1, _RATE_RATIO]
     expected = totals * tilted / tilted.sum()
     g = 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=1)
@@ -147,6 +187,58 @@ def _log_likelihoods(models: kneser_ney.Models, texts: pa.Array) -> list[np.ndar
     return list(of_texts.T / np.maximum(words.counts, 1))
 
 
+def _with_joined_likelihoods(
+    documents: DataFrame, head: Broadcast, tables: ModelTables
+) -> DataFrame:
+    """Add the log-likelihoods: the head's n-grams are scored in place, and the rest by a join."""
+    text = F.col("text").cast("string")
+    digest = F.unhex(F.sha2(text, 256))
+    texts = documents.select(digest.alias("digest"), text.alias("text"))
+    texts = texts.mapInArrow(partial(_head_sums, head), _HEAD_SUMS).dropDuplicates(["digest"])
+    # A number stands in for the digest, which would be most of each shuffled row.
+    texts = staged(texts.withColumn("number", F.monotonically_increasing_id()), "head-sums")
+
+    # Only n-grams outside the head are joined, so the frequent ones cannot crowd a task.
+    rest = texts.select("number", F.explode("rest").alias("ngram"))
+    rest = rest.join(tables.probabilities(rest.select("ngram").distinct()), "ngram")
+    units = [F.sum(F.rint(F.log(c) / _LOG_UNIT).cast("bigint")).alias(f"rest_{c}") for c in CLASSES]
+    totals = texts.join(rest.groupBy("number").agg(*units), "number", "left").fillna(0)
+    words = F.greatest("words", F.lit(1))
+    per_word = [(F.col(c) + F.col(f"rest_{c}") * _LOG_UNIT) / words for c in CLASSES]
+    totals = totals.select("digest", *per_word)
+
+    key, names = f"digest_{uuid.uuid4().hex}", [f"{name}_ll" for name in CLASSES]
+    rows = documents.drop(*names).withColumn(key, digest)
+    return Lookup(totals.toDF(key, *names), [key]).attach(rows, "left").drop(key)
+
+
+def _head_sums(head: Broadcast, batches: Batches) -> Batches:
+    """Each text's log-likelihoods over the n-grams of the head, and a list of its other ones."""
+    ((frequent, probabilities),) = head.value
+    known = pd.Index(frequent)
+    # An n-gram outside the head has place -1, and so gets the last row.
+    logs = np.vstack([np.log(probabilities), np.zeros(len(CLASSES))])
+    for batch in text_slices(batches):
+        words = Words(batch["text"])
+        numbers, letters, sizes = words.spellings()
+        ngrams = kneser_ney.spelled_ngrams(letters, sizes)
+        places = known.get_indexer(ngrams)
+        of_words = sums(logs.take(places, axis=0), sizes)
+        of_texts = sums(of_words.take(numbers, axis=0), words.counts)
+
+        missing = sums(places < 0, sizes).astype(np.int64)
+        rest = ngrams[places < 0][ranges(offsets_of(missing)[numbers], missing[numbers])]
+        offsets = offsets_of(missing[numbers])[words.offsets]
+        yield pa.record_batch(
+            {
+                "digest": batch["digest"],
+                "words": words.counts,
+                **dict(zip(CLASSES, of_texts.T)),
+                "rest": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), rest),
+            }
+        )
+
+
 def _logistic_curve(bins: np.ndarray) -> tuple[float, float]:
     """Fit slope and intercept to rows of evidence, label and count.
 

@@ -61,6 +61,24 @@ def test_toxicity_finds_unseen_forms_and_takes_odd_rows(spark, max_ngrams):
     assert list(map(tuple, model.drop_toxic(table(spark, rows, CLASHING)).collect())) == rows[:-2]
 
 
+@pytest.mark.parametrize("max_ngrams", [300, 0])
+def test_a_rare_insult_counts_however_few_ngrams_are_broadcast(spark, max_ngrams):
+    # "grumbler" and the rare "zyxquav" are made-up insults.
+    rng = random.Random(3)
+    insults = ["grumbler"] * 24 + ["zyxquav"] * 6 + [""] * 270
+    examples = documents(spark, [" ".join([*words(rng, 60), insult]) for insult in insults])
+    labels = table(spark, [(n, int(bool(insult))) for n, insult in enumerate(insults)], LABELS)
+    texts = ["w1 w2 zyxquav"] * 2 + [" ".join(words(rng, 500)), "unseen zyx zyx", *ODD_TEXTS]
+
+    whole, joined = (
+        fit_toxicity(examples, labels, most).score(documents(spark, texts)).sort("doc_id").collect()
+        for most in (10**6, max_ngrams)
+    )
+    assert [row.predicted for row in joined[:3]] == [1, 1, 0]
+    for found, expected in zip(joined, whole, strict=True):
+        assert found[2:] == pytest.approx(expected[2:], rel=1e-4)
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0), (1, 0)]])
 def test_nothing_is_toxic_without_toxic_examples(spark, labels):
     rows = documents(spark, ["one text", "another"])
