@@ -1,15 +1,18 @@
 """Finding test items in training documents, by BM25 retrieval and a check of their overlap.
 
-The items are indexed, and every passage of every document is a query. Terms are pairs of words:
-single words are so common that each passage would have to be scored against most items. A score
-is divided by the one that the item gives itself, so one threshold suits all items. Documents are
-read where they lie, and only matches are shuffled.
+Questions and answers are indexed apart, and every document is a query. Terms are pairs of words:
+single words are so common that each document would have to be scored against most items. An
+entry's threshold is the lowest score that a leak can give it, so retrieval loses nothing that the
+check would accept. Documents are read where they lie, and only matches are shuffled.
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import groupby
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
@@ -34,6 +37,11 @@ STRIDE = 64
 RUN_WORDS = 4
 # Found without the other, a question or an answer is evidence only from this many words on.
 LONE_WORDS = 8
+# So many of an item's words in a row are a leak, whatever their share of it.
+VERBATIM_WORDS = 13
+
+# Scores and thresholds are sums of floats, so a score may fall short by this share.
+_ROUNDING = 1e-6
 
 _MATCH = pa.schema(
     {
@@ -60,16 +68,17 @@ def split_items(benchmark: DataFrame) -> DataFrame:
 def find_leaks(
     documents: DataFrame,
     items: DataFrame,
-    min_score: float = 0.3,
+    *,
     min_overlap: float = 0.5,
     index_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Return a row for each ``doc_id`` and each ``item_id`` that its ``text`` gives away.
 
-    All items that score ``min_score`` for a passage are retrieved. One has leaked if the text
-    around the passage holds ``min_overlap`` of the words of both its ``question`` and its
-    ``answer``, or of one of them and at least ``LONE_WORDS``. The best passage supplies ``bm25``,
-    ``question_overlap``, ``answer_overlap`` and its ``word_offset``; a tie goes to the first.
+    An item has leaked if the text around a passage holds ``min_overlap`` of the words of both its
+    ``question`` and its ``answer``, or of one of them and at least ``LONE_WORDS``, or any
+    ``VERBATIM_WORDS`` of its words in a row. The best passage supplies ``question_overlap``,
+    ``answer_overlap``, its ``word_offset`` and ``bm25``, which is its highest share of the score
+    that an entry of the item gives itself; a tie goes to the first.
 
     An index covers about ``index_bytes`` of item text, which bounds what is broadcast. A larger
     benchmark takes several indexes, a pass over the documents each, and gives the same result.
@@ -79,13 +88,13 @@ def find_leaks(
     texts match nothing. Repeated rows count once, a null id is an id like any other, and further
     columns are ignored.
     """
-    if min_score <= 0:
-        raise ValueError("min_score must be above 0")
+    if not 0 < min_overlap <= 1:
+        raise ValueError("min_overlap must be above 0 and at most 1")
     parts = [F.coalesce(name, F.lit("")).alias(name) for name in ("question", "answer")]
     named = items.select("item_id", *parts).withColumn("item", F.xxhash64("question", "answer"))
     texts = named.drop("item_id").distinct()
     texts = staged(texts.withColumn("text", F.concat_ws(" ", "question", "answer")), "items")
-    postings = _weighted_postings(texts)
+    postings = _weighted_postings(texts, min_overlap)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
 
     rows = documents.select("doc_id", "text")
@@ -95,7 +104,7 @@ def find_leaks(
         inside = F.pmod("item", F.lit(indexes)) == number
         tables = postings.where(inside).toArrow(), texts.where(inside).drop("text").toArrow()
         index = documents.sparkSession.sparkContext.broadcast(tables)
-        search = partial(_search, index, min_score, min_overlap)
+        search = partial(_search, index, min_overlap)
         found.append(staged(rows.mapInArrow(search, schema), "leaks"))
         index.destroy()
 
@@ -130,11 +139,15 @@ def drop_contaminated(documents: DataFrame, items: DataFrame, **options: float)
     return Lookup(leaked, ["doc_id"]).attach(rows, "left_anti").select("row.*")
 
 
-def _weighted_postings(texts: DataFrame) -> DataFrame:
-    """Each term's share of its entry's own BM25 score, from the statistics of all items."""
-    terms = texts.mapInArrow(_terms, "item bigint, entry bigint, term bigint")
+def _weighted_postings(texts: DataFrame, min_overlap: float) -> DataFrame:
+    """Each term's share of its entry's own BM25 score, from the statistics of all items.
+
+    An entry's ``threshold`` is the score of a leak with only the fewest and lightest of its terms.
+    """
+    schema = "item bigint, entry bigint, term bigint, needed double"
+    terms = texts.mapInArrow(partial(_terms, min_overlap), schema)
     entry = Window.partitionBy("item", "entry")
-    counts = terms.groupBy("item", "entry", "term").agg(F.count("*").alias("uses"))
+    counts = terms.groupBy(*terms.columns).agg(F.count("*").alias("uses"))
     counts = staged(counts.withColumn("length", F.sum("uses").over(entry)), "postings")
     entries, length = counts.agg(F.count_distinct("item", "entry"), F.sum("uses")).first()
     mean_length = length / entries if entries else 1.0
@@ -147,59 +160,145 @@ def _weighted_postings(texts: DataFrame) -> DataFrame:
     # Summed in a fixed order, so that a repeated task gives the same last digits.
     whole = entry.orderBy("term").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     share = weight / F.sum(weight).over(whole)
-    return counts.join(idf, "term").select("item", "entry", "term", share.alias("weight"))
+    shares = counts.join(idf, "term").withColumn("weight", share)
 
-
-def _terms(batches: Batches) -> Batches:
-    """List each item's terms, dealt evenly over as few entries as will hold them."""
-    for batch in text_slices(batches):
-        terms, counts = Words(batch["text"]).ngrams(TERM_WORDS)
-        rows, places = owners(counts), ranges(np.zeros_like(counts), counts)
-        entries = places * -(-counts[rows] // STRIDE) // counts[rows]
-        yield pa.record_batch(
-            {"item": batch["item"].take(rows), "entry": entries, "term": terms.view(np.int64)}
-        )
+    per_use = F.col("weight") / F.col("uses")
+    lighter = F.sum("uses").over(entry.orderBy(per_use, "term")) - F.col("uses")
+    needed = F.ceil(F.col("needed") * F.col("length") * (1 - _ROUNDING))
+    taken = F.greatest(F.least("uses", needed - lighter), F.lit(0))
+    threshold = F.sum(taken * per_use).over(whole)
+    return shares.select("item", "entry", "term", "weight", threshold.alias("threshold"))
 
 
-def _search(tables: Broadcast, min_score: float, min_overlap: float, batches: Batches) -> Batches:
-    postings, items = tables.value
-    keys = np.column_stack([postings["item"].to_numpy(), postings["entry"].to_numpy()])
-    entries, numbers = np.unique(keys, axis=0, return_inverse=True)
-    index = BlockMaxIndex(postings["term"].to_numpy(), numbers, postings["weight"].to_numpy())
-    item_rows = {item: row for row, item in enumerate(items["item"].to_pylist())}
-    parts = Words(items["question"]), Words(items["answer"])
+def _terms(min_overlap: float, batches: Batches) -> Batches:
+    """List the terms of questions and answers, each dealt evenly over as few entries as hold it.
 
+    A leak has the share ``needed`` of some part's terms, and so of one of that part's entries.
+    Where both parts leak, the longer one finds the item, so the shorter is indexed only if it can
+    leak alone. The term of a one-word part is that word.
+    """
+    for batch in text_slices(batches):
+        question, answer = Words(batch["question"]), Words(batch["answer"])
+        longer = question.counts >= answer.counts
+        for number, (part, leads) in enumerate([(question, longer), (answer, ~longer)]):
+            fewest = np.where(leads, np.minimum(part.counts, RUN_WORDS), LONE_WORDS)
+            fewest = np.maximum(fewest, np.ceil(min_overlap * part.counts))
+            indexed = (fewest <= part.counts) & (question.counts + answer.counts >= 2)
+            for size, chosen in ((1, part.counts == 1), (TERM_WORDS, part.counts > 1)):
+                # The words give the fewest terms if they lie in as many separate runs as they can.
+                needed = fewest - np.maximum(fewest // RUN_WORDS, 1) * (size - 1)
+                terms, counts = part.ngrams(size)
+                rows, places = owners(counts), ranges(np.zeros_like(counts), counts)
+                entries = places * -(-counts[rows] // STRIDE) // counts[rows]
+                columns = {
+                    "item": batch["item"].take(rows),
+                    "entry": 2 * entries + number,
+                    "term": terms.view(np.int64),
+                    "needed": needed[rows] / counts[rows],
+                }
+                yield pa.record_batch(columns).filter((indexed & chosen)[rows])
+
+
+def _search(tables: Broadcast, min_overlap: float, batches: Batches) -> Batches:
+    index = _ItemIndex(*tables.value)
     for batch in text_slices(batches):
         words = Words(batch["text"])
+        yield from index.leaks(batch["doc_id"], words.hashes, words.offsets, min_overlap)
+
+
+class _ItemIndex:
+    """Some items and their postings, ready to be searched for in texts."""
+
+    def __init__(self, postings: pa.Table, items: pa.Table):
+        self._items = items["item"].to_numpy()
+        self._parts = Words(items["question"]), Words(items["answer"])
+        pairs = zip(items["question"].to_pylist(), items["answer"].to_pylist())
+        whole = Words(pa.array(map(" ".join, pairs), pa.large_string()))
+
+        # Every leak of an item holds a run of this many of its words.
+        self._run_sizes = np.maximum(*(part.counts for part in self._parts)).clip(1, RUN_WORDS)
+        self._runs = {}
+        for size in distinct(self._run_sizes).tolist():
+            hashes, counts = whole.ngrams(size)
+            self._runs[size] = pd.Index(distinct(hashes[self._run_sizes.repeat(counts) == size]))
+
+        rows = pd.Index(self._items).get_indexer(postings["item"].to_numpy())
+        keys = rows << 32 | postings["entry"].to_numpy()
+        order = np.lexsort([postings["term"].to_numpy(), keys])
+        self._terms, self._weights, thresholds = (
+            postings[name].to_numpy()[order] for name in ("term", "weight", "threshold")
+        )
+        entries, self._entries = np.unique(keys[order], return_inverse=True)
+        self._offsets = offsets_of(np.bincount(rows, minlength=len(self._items)))
+
+        # Each item has one more entry, of its long runs, any of which reaches the threshold.
+        verbatim, counts = whole.ngrams(VERBATIM_WORDS)
+        self._entry_items = np.concatenate([entries >> 32, np.arange(len(self._items))])
+        self._index = BlockMaxIndex(
+            np.concatenate([self._terms, verbatim.view(np.int64)]),
+            np.concatenate([self._entries, len(entries) + owners(counts)]),
+            np.concatenate([np.minimum(self._weights / thresholds, 1), np.ones(len(verbatim))]),
+        )
+
+    def leaks(
+        self, ids: pa.Array, hashes: np.ndarray, offsets: np.ndarray, min_overlap: float
+    ) -> Batches:
+        """The matches in the texts whose words are laid end to end in ``hashes``."""
         rows, matches = [], []
-        for row, start, entry, score in _retrieve(index, words, min_score):
-            item = int(entries[entry, 0])
-            wanted = [part.of_text(item_rows[item]) for part in parts]
-            reach = sum(map(len, wanted))
-            around = words.of_text(row)[max(start - reach, 0) : start + 2 * STRIDE + reach]
-            if overlaps := _leaked_shares(wanted, around, min_overlap):
-                rows.append(row)
-                matches.append(dict(zip(_MATCH.names, (item, start, min(score, 1.0), *overlaps))))
+        for (row, size), hits in groupby(self._retrieve(hashes, offsets), lambda hit: hit[:2]):
+            text = hashes[offsets[row] : offsets[row + 1]]
+            runs = ngram_hashes(text, size)
+            order = np.argsort(runs)
+            for _, _, item in hits:
+                wanted = [part.of_text(item) for part in self._parts]
+                own = distinct(ngram_hashes(np.concatenate(wanted), size))
+                firsts, ends = (runs.searchsorted(own, side, order) for side in ("left", "right"))
+                places = np.sort(order[ranges(firsts, ends - firsts)])
+                for start, around in _surroundings(text, places, sum(map(len, wanted))):
+                    if overlaps := _leaked_shares(wanted, around, min_overlap):
+                        score = self._bm25(item, text[start : start + 2 * STRIDE + TERM_WORDS - 1])
+                        match = int(self._items[item]), start, score, *overlaps
+                        rows.append(row)
+                        matches.append(dict(zip(_MATCH.names, match)))
         if rows:
             found = pa.RecordBatch.from_pylist(matches, _MATCH)
-            yield found.add_column(0, "doc_id", batch["doc_id"].take(rows))
-
-
-def _retrieve(index: BlockMaxIndex, words: Words, min_score: float) -> list[tuple]:
-    """Query every passage; a hit is its text's row, its first word, an entry and the score."""
-    terms, counts = words.ngrams(TERM_WORDS)
-    numbers = index.term_numbers(terms.view(np.int64))
-    known = np.flatnonzero(numbers >= 0)
-    rows = owners(counts)[known]
-    steps = (known - offsets_of(counts)[rows]) // STRIDE
-    passages = counts // STRIDE + 1
-    firsts, holders = offsets_of(passages), owners(passages)
-    cursors = (firsts[rows] + steps) << 32 | numbers[known]
-    cursors = distinct(np.concatenate([cursors, cursors[steps > 0] - (1 << 32)]))
-    return [
-        (int(holders[passage]), int(passage - firsts[holders[passage]]) * STRIDE, entry, score)
-        for passage, entry, score in index.search(cursors >> 32, cursors % (1 << 32), min_score)
-    ]
+            yield found.add_column(0, "doc_id", ids.take(rows))
+
+    def _retrieve(self, hashes: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int]]:
+        """Query every text; a hit is its row, an item's run size and that item's row, in order."""
+        # Only words in a run that some item has can be found, so only they start a query's terms.
+        shared = np.zeros(len(hashes), bool)
+        for size, known in self._runs.items():
+            starts = np.flatnonzero(known.get_indexer(ngram_hashes(hashes, size)) >= 0)
+            shared[starts[:, None] + np.arange(size)] = True
+        cursors = []
+        for size in (1, TERM_WORDS, VERBATIM_WORDS):
+            terms = ngram_hashes(hashes, size).view(np.int64)
+            places = np.flatnonzero(shared[: len(terms)])
+            numbers = self._index.term_numbers(terms[places])
+            rows = np.searchsorted(offsets, places, "right") - 1
+            cursors.append((rows << 32 | numbers)[numbers >= 0])
+        hits = self._index.search(*divmod(distinct(np.hstack(cursors)), 1 << 32), 1 - _ROUNDING)
+        pairs = {(row, int(self._entry_items[entry])) for row, entry, _ in hits}
+        return sorted((row, int(self._run_sizes[item]), item) for row, item in pairs)
+
+    def _bm25(self, item: int, passage: np.ndarray) -> float:
+        own = slice(*self._offsets[item : item + 2])
+        terms = np.concatenate([ngram_hashes(passage, size) for size in (1, TERM_WORDS)])
+        weights = self._weights[own] * np.isin(self._terms[own], terms.view(np.int64))
+        entries = self._entries[own]
+        return min(float(np.bincount(entries - entries[0], weights).max()), 1.0)
+
+
+def _surroundings(
+    text: np.ndarray, places: np.ndarray, reach: int
+) -> Iterator[tuple[int, np.ndarray]]:
+    """The start of each passage within ``reach`` of a sorted place, and the text around it."""
+    firsts = np.maximum((places - reach) // STRIDE - 1, 0)
+    ends = np.minimum(places + reach, len(text) - 1) // STRIDE + 1
+    firsts[1:] = np.maximum(firsts[1:], ends[:-1])
+    for start in (ranges(firsts, ends - firsts) * STRIDE).tolist():
+        yield start, text[max(start - reach, 0) : start + 2 * STRIDE + reach]
 
 
 def _leaked_shares(
@@ -208,11 +307,16 @@ def _leaked_shares(
     """The share of each part's words that the text has, or None if that makes no leak."""
     found = [(_found_words(part, text), len(part)) for part in parts]
     enough = [count for count, size in found if count >= min_overlap * size]
-    if len(enough) == len(parts) or max(enough, default=0) >= LONE_WORDS:
+    if len(enough) == len(parts) or max(enough, default=0) >= LONE_WORDS or _quoted(parts, text):
         return [count / size if size else None for count, size in found]
     return None
 
 
+def _quoted(parts: list[np.ndarray], text: np.ndarray) -> bool:
+    runs = ngram_hashes(np.concatenate(parts), VERBATIM_WORDS)
+    return bool(np.isin(runs, ngram_hashes(text, VERBATIM_WORDS)).any())
+
+
 def _found_words(part: np.ndarray, text: np.ndarray) -> int:
     size = min(RUN_WORDS, len(part))
     if not size:

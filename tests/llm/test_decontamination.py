@@ -53,6 +53,58 @@ def test_leaks_are_found_wherever_they_stand(spark, index_bytes):
     assert (leaks[22, 22].question_overlap, leaks[22, 22].answer_overlap) == (1, 0)
 
 
+def leaking(spark, items, lists, **options):
+    rows = [(n, " ".join(question), " ".join(answer)) for n, (question, answer) in enumerate(items)]
+    leaks = find_leaks(documents(spark, map(" ".join, lists)), table(spark, rows, ITEMS), **options)
+    return {(row.doc_id, row.item_id) for row in leaks.collect()}
+
+
+def test_a_small_share_of_an_item_can_leak(spark):
+    sizes = [(8, 50), (50, 8), (200, 30)]
+    items = [
+        ([f"q{n}x{at}" for at in range(asked)], [f"a{n}x{at}" for at in range(answered)])
+        for n, (asked, answered) in enumerate(sizes)
+    ]
+    long = sum(items[2], [])
+    lists = [items[0][0], items[1][1], long[44:57], long[193:206], long[44:56], items[1][1][:7]]
+    assert leaking(spark, items, lists) == {(0, 0), (1, 1), (2, 2), (3, 2)}
+
+
+@pytest.mark.parametrize("min_overlap", [0.2, 0.5])
+def test_retrieval_finds_what_checking_every_passage_finds(spark, min_overlap):
+    def runs(some, size):
+        return [tuple(some[at : at + size]) for at in range(len(some) - size + 1)]
+
+    def found(part, text, size):
+        held = set(runs(text, size))
+        starts = [at for at, run in enumerate(runs(part, size)) if run in held]
+        return len({at + step for at in starts for step in range(size)})
+
+    def leaks(item, text, start):
+        whole = sum(item, [])
+        around = text[max(start - len(whole), 0) : start + 128 + len(whole)]
+        counts = [(found(part, around, min(4, len(part))), len(part)) for part in item]
+        enough = [count for count, size in counts if count >= min_overlap * size]
+        return len(enough) == 2 or max(enough, default=0) >= 8 or found(whole, around, 13)
+
+    rng = random.Random(7)
+    sizes = [(q, a) for q in (1, 3, 9, 30, 150) for a in (0, 1, 5, 16) if q + a > 1]
+    items = [(words(rng, q, 300), words(rng, a, 300)) for q, a in sizes]
+    lists = []
+    for item in items * 6:
+        whole, text = sum(item, []), []
+        for at in rng.choices(range(len(whole)), k=len(whole) // 6 + 1):
+            text += words(rng, rng.randrange(40)) + whole[at : at + rng.choice([4, 4, 5, 8, 13])]
+        lists.append(text)
+    expected = {
+        (doc_id, item_id)
+        for doc_id, text in enumerate(lists)
+        for item_id, item in enumerate(items)
+        if any(leaks(item, text, start) for start in range(0, len(text), 64))
+    }
+    assert leaking(spark, items, lists, min_overlap=min_overlap) == expected != set()
+
+
 def test_items_split_before_their_last_sentence(spark):
     texts = ["A b. Which? C d. ", "One line", "Q\nA", None]
     items = split_items(table(spark, enumerate(texts), "item_id int, text string")).collect()
