@@ -9,11 +9,13 @@ check would accept. Documents are read where they lie, and only matches are shuf
 import math
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import groupby
+from itertools import batched, groupby
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +27,9 @@ from cellgauge.llm.staging import staged
 from cellgauge.llm.wand import BlockMaxIndex
 from cellgauge.llm.words import Words, ngram_hashes
 from cellgauge.operators.joins import Lookup
+from cellgauge.sources.arrow_files import open_location
+from cellgauge.sources.files import qualified
+from cellgauge.workspace import new_folder
 
 # The usual parameters of BM25.
 K1 = 1.2
@@ -42,6 +47,8 @@ VERBATIM_WORDS = 13
 
 # Scores and thresholds are sums of floats, so a score may fall short by this share.
 _ROUNDING = 1e-6
+# A task holds the words of this many slices of text while it loads one index after another.
+_HELD_SLICES = 64
 
 _MATCH = pa.schema(
     {
@@ -80,8 +87,10 @@ def find_leaks(
     ``answer_overlap``, its ``word_offset`` and ``bm25``, which is its highest share of the score
     that an entry of the item gives itself; a tie goes to the first.
 
-    An index covers about ``index_bytes`` of item text, which bounds what is broadcast. A larger
-    benchmark takes several indexes, a pass over the documents each, and gives the same result.
+    An index covers about ``index_bytes`` of item text, which bounds what a task holds. A larger
+    benchmark takes several, which Spark writes to the shared folder and tasks load from there, in
+    one pass over the documents. If Arrow cannot open that folder, each index is broadcast for a
+    pass of its own. The result is the same either way.
 
     Case and punctuation do not matter, and texts of any length are searched whole. A null or empty
     part of an item has a null overlap and need not be found. Items of under two words and null
@@ -99,14 +108,22 @@ def find_leaks(
 
     rows = documents.select("doc_id", "text")
     schema = T.StructType([rows.schema["doc_id"], *from_arrow_schema(_MATCH)])
-    indexes, found = math.ceil(size / index_bytes), []
-    for number in range(indexes):
-        inside = F.pmod("item", F.lit(indexes)) == number
-        tables = postings.where(inside).toArrow(), texts.where(inside).drop("text").toArrow()
-        index = documents.sparkSession.sparkContext.broadcast(tables)
-        search = partial(_search, index, min_overlap)
+    spark, indexes, found = documents.sparkSession, math.ceil(size / index_bytes), []
+    part = F.pmod("item", F.lit(indexes))
+    tables = {"postings": postings, "items": texts.drop("text")}
+    if indexes > 1 and _arrow_opens(folder := qualified(spark, new_folder(spark, "indexes"))):
+        for name, table in tables.items():
+            dealt = table.withColumn("part", part).repartition("part")
+            dealt.write.partitionBy("part").parquet(f"{folder}/{name}", compression="zstd")
+        search = partial(_search_stored, folder, indexes, min_overlap)
         found.append(staged(rows.mapInArrow(search, schema), "leaks"))
-        index.destroy()
+    else:
+        for number in range(indexes):
+            inside = [table.where(part == number).toArrow() for table in tables.values()]
+            index = spark.sparkContext.broadcast(inside)
+            search = partial(_search, index, min_overlap)
+            found.append(staged(rows.mapInArrow(search, schema), "leaks"))
+            index.destroy()
 
     details = _MATCH.names[1:]
     merit = F.struct("question_overlap", "answer_overlap", "bm25", -F.col("word_offset"))
@@ -206,6 +223,34 @@ def _search(tables: Broadcast, min_overlap: float, batches: Batches) -> Batches:
         yield from index.leaks(batch["doc_id"], words.hashes, words.offsets, min_overlap)
 
 
+def _search_stored(folder: str, indexes: int, min_overlap: float, batches: Batches) -> Batches:
+    def tokenized(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        words = Words(batch["text"])
+        # The ids are copied, since a view of them would keep the batch's text in memory.
+        return batch["doc_id"].take(np.arange(len(batch))), words.hashes, words.offsets
+
+    system, path = open_location(folder)
+    # A part whose items can match nothing has no postings, and so no folder.
+    written = {info.base_name for info in system.get_file_info(fs.FileSelector(f"{path}/postings"))}
+    parts = [part for number in range(indexes) if (part := f"part={number}") in written]
+    for held in batched(map(tokenized, text_slices(batches)), _HELD_SLICES):
+        for part in parts:
+            paths = [f"{path}/{name}/{part}" for name in ("postings", "items")]
+            index = _ItemIndex(*(pq.read_table(one, filesystem=system) for one in paths))
+            for texts in held:
+                yield from index.leaks(*texts, min_overlap)
+            del index
+
+
+def _arrow_opens(folder: str) -> bool:
+    try:
+        system, path = open_location(folder)
+        system.get_file_info(path)
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
 class _ItemIndex:
     """Some items and their postings, ready to be searched for in texts."""
 

@@ -105,6 +105,29 @@ def test_retrieval_finds_what_checking_every_passage_finds(spark, min_overlap):
     assert leaking(spark, items, lists, min_overlap=min_overlap) == expected != set()
 
 
+def test_a_large_benchmark_is_not_collected_and_takes_one_pass(spark, monkeypatch):
+    texts = [" ".join(f"w{n}x{at}" for at in range(10)) for n in range(6)]
+    items = table(spark, [(n, text, None) for n, text in enumerate([*texts, "w1"])], ITEMS)
+    docs, read = documents(spark, texts), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(type(items), "toArrow", lambda _: pytest.fail("a table was collected"))
+    leaks = find_leaks(docs.mapInArrow(counted, docs.schema), items, index_bytes=40).collect()
+    assert sorted(row[:2] for row in leaks) == [(n, n) for n in range(6)]
+    assert read.value == len(texts)
+
+
+def test_indexes_are_broadcast_if_arrow_cannot_open_the_shared_folder(spark, monkeypatch):
+    monkeypatch.setattr("cellgauge.llm.decontamination.qualified", lambda *_: "unknown://shared")
+    lists = [[f"w{n}x{at}" for at in range(10)] for n in range(6)]
+    found = leaking(spark, [(some, []) for some in lists], lists, index_bytes=200)
+    assert found == {(n, n) for n in range(6)}
+
+
 def test_items_split_before_their_last_sentence(spark):
     texts = ["A b. Which? C d. ", "One line", "Q\nA", None]
     items = split_items(table(spark, enumerate(texts), "item_id int, text string")).collect()
