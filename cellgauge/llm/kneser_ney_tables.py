@@ -4,13 +4,14 @@ The orders that are too large are estimated by Spark, stay in tables and are loo
 Every n-gram takes part, so the probabilities are those of ``kneser_ney.estimate``.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellgauge.llm import kneser_ney
@@ -21,24 +22,25 @@ from cellgauge.llm.staging import staged
 CLASSES = ("ordinary", "toxic")
 BY_CLASS = "ngram bigint, ordinary double, toxic double"
 
+_SHARED = "ngram bigint, shared double"
+
 
 @dataclass(frozen=True)
 class ModelTables:
-    """The broadcast levels of the low orders, and a table for each order above them."""
+    """The broadcast levels of the low orders, and a table of contexts for each order above them."""
 
     low_levels: Broadcast
     tables: dict[int, DataFrame]
 
     def probabilities(self, ngrams: DataFrame) -> DataFrame:
-        """Each ``ngram``, seen or not, with its probability in a column per class."""
-        rows = ngrams.select("ngram").mapInArrow(partial(_low_orders, self.low_levels), BY_CLASS)
+        """Each ``ngram``, seen or not, with its probability in a column per class.
+
+        An order takes one join, to which an n-gram brings only its probability in the order below.
+        """
+        rows = ngrams.select("ngram").mapInArrow(partial(_low_orders, self.low_levels), _SHARED)
         for order, table in sorted(self.tables.items()):
-            own = table.select(F.col("ngram").alias("suffix"), "own")
-            weights = table.where("first").select("context", "weight")
-            rows = rows.withColumn("suffix", _suffix(order)).join(own, "suffix", "left")
-            rows = rows.withColumn("context", F.shiftright("suffix", BITS))
-            rows = rows.join(weights, "context", "left")
-            rows = rows.select("ngram", *map(_interpolated, CLASSES))
+            rows = rows.join(table, F.shiftright(_suffix(order), BITS) == F.col("context"), "left")
+            rows = rows.select("ngram", *_interpolated(_columns(order)))
         return rows
 
 
@@ -47,40 +49,44 @@ def estimate_tables(counts: DataFrame, max_ngrams: int) -> ModelTables:
 
     The lower orders of at most ``max_ngrams`` n-grams are broadcast whole.
     """
-    tables, low_levels = {ORDER: _discounted(counts)}, []
+    tables, low_levels = {ORDER: _contexts(counts, CLASSES)}, []
     for order in range(ORDER - 1, 0, -1):
-        shorter = tables[order + 1].groupBy(_suffix(order).alias("ngram")).count()
-        shorter = staged(shorter, "continuations")
-        if shorter.count() <= max_ngrams:
-            ngrams, continuations = (column.to_numpy() for column in shorter.toArrow().columns)
+        counts = counts.groupBy(_suffix(order).alias("ngram")).agg(F.count("*").alias("shared"))
+        counts = staged(counts, "continuations")
+        if counts.count() <= max_ngrams:
+            ngrams, continuations = (column.to_numpy() for column in counts.toArrow().columns)
             low_levels = kneser_ney.estimate(ngrams, continuations[:, None], order)
             break
-        tables[order] = _discounted(shorter.withColumns(dict.fromkeys(CLASSES, F.col("count"))))
+        tables[order] = _contexts(counts, _columns(order))
     return ModelTables(counts.sparkSession.sparkContext.broadcast(low_levels), tables)
 
 
-def _discounted(counts: DataFrame) -> DataFrame:
-    """Each n-gram's ``own`` probability, and the ``weight`` that its context passes on.
+def _columns(order: int) -> tuple[str, ...]:
+    """Only the highest order tells the classes apart."""
+    return CLASSES if order == ORDER else ("shared",)
+
 
-    A context has at most a row per letter of the alphabet, and one of them is its ``first``.
+def _contexts(counts: DataFrame, names: tuple[str, ...]) -> DataFrame:
+    """Each ``context`` with the ``letters`` after it, and their counts and totals by class.
+
+    The alphabet bounds a row. Counts take less room in a shuffle than probabilities would.
     """
-    context = Window.partitionBy("context").orderBy("ngram")
-    whole = context.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    kept = {name: F.greatest(F.col(name) - DISCOUNT, F.lit(0.0)) for name in CLASSES}
-    rows = counts.withColumn("context", F.shiftright("ngram", BITS)).select(
-        "*",
-        (F.row_number().over(context) == 1).alias("first"),
-        F.sum(sum(map(F.col, CLASSES))).over(whole).alias("seen"),
-        F.struct(*[F.sum(kept[name]).over(whole).alias(name) for name in CLASSES]).alias("totals"),
+    rows = counts.repartition(F.shiftright("ngram", BITS))
+    rows = rows.withColumn("context", F.shiftright("ngram", BITS)).groupBy("context")
+    # Sorted, so that the sums do not depend on the order in which the rows arrive.
+    rows = rows.agg(F.sort_array(F.collect_list(F.struct(_letter(), *names))).alias("next"))
+
+    def total(term: Callable[[Column], Column]) -> Column:
+        return F.aggregate("next", F.lit(0.0), lambda so_far, row: so_far + term(row))
+
+    table = rows.select(
+        "context",
+        F.col("next.letter").alias("letters"),
+        total(lambda row: sum(row[name] for name in names)).alias("seen"),
+        *[F.col("next")[name].alias(f"{name}_counts") for name in names],
+        *[total(lambda row: _kept(row[name])).alias(f"{name}_kept") for name in names],
     )
-    totals = {name: F.col("totals")[name] for name in CLASSES}
-    retained = sum(totals.values()) / (F.col("seen") + len(CLASSES) * DISCOUNT)
-    own, weights = [], []
-    for name, total in totals.items():
-        own.append(F.when(total > 0, kept[name] * retained / total).otherwise(0.0).alias(name))
-        weights.append(F.when(total > 0, 1 - retained).otherwise(1.0).alias(name))
-    shares = F.struct(*own).alias("own"), F.struct(*weights).alias("weight")
-    return staged(rows.select("ngram", "context", "first", *shares), "level")
+    return staged(table, "level")
 
 
 def _low_orders(levels: Broadcast, batches: Batches) -> Batches:
@@ -88,12 +94,27 @@ def _low_orders(levels: Broadcast, batches: Batches) -> Batches:
     for batch in batches:
         suffixes = kneser_ney.suffix(batch["ngram"].to_numpy(), len(levels.value))
         shared = models.probabilities(suffixes)[:, 0].astype(np.float64)
-        yield pa.record_batch({"ngram": batch["ngram"], **dict.fromkeys(CLASSES, shared)})
+        yield pa.record_batch({"ngram": batch["ngram"], "shared": shared})
+
+
+def _interpolated(names: tuple[str, ...]) -> Iterator[Column]:
+    """An n-gram's probabilities, from its context's row, if any, and from the order below."""
+    place = F.nullif(F.array_position("letters", _letter()), F.lit(0)).cast("int")
+    totals = {name: F.col(f"{name}_kept") for name in names}
+    retained = sum(totals.values()) / (F.col("seen") + len(names) * DISCOUNT)
+    lower = F.col("shared")
+    for name, total in totals.items():
+        count = F.coalesce(F.element_at(f"{name}_counts", place), F.lit(0))
+        mixed = _kept(count) * retained / total + (1 - retained) * lower
+        yield F.when(total > 0, mixed).otherwise(lower).alias(name)
+
+
+def _kept(count: Column) -> Column:
+    return F.greatest(count - DISCOUNT, F.lit(0.0))
 
 
-def _interpolated(name: str) -> Column:
-    own = F.coalesce(F.col("own")[name], F.lit(0.0))
-    return (own + F.coalesce(F.col("weight")[name], F.lit(1.0)) * F.col(name)).alias(name)
+def _letter() -> Column:
+    return _suffix(1).cast("smallint").alias("letter")
 
 
 def _suffix(order: int) -> Column:

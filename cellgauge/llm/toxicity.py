@@ -25,7 +25,7 @@ from cellgauge.llm.kneser_ney_tables import BY_CLASS, CLASSES, ModelTables, esti
 from cellgauge.llm.scoring import with_scores
 from cellgauge.llm.staging import staged
 from cellgauge.llm.words import Words
-from cellgauge.operators.joins import Lookup
+from cellgauge.operators import joins
 
 # An n-gram is toxic if a G-test at the 0.1% level finds it over twice as frequent in that class.
 _RATE_RATIO = 2.0
@@ -36,6 +36,10 @@ _NEWTON_STEPS = 50
 _RIDGE = 0.1
 # Spark adds log-likelihoods as whole multiples of this, so that their order does not matter.
 _LOG_UNIT = 2.0**-28
+# A slot has 64 bits. The fuller they are, the more unlabelled texts are left for the join to drop.
+_BITMAP_SLOTS = 1 << 19
+# Partitions hold mostly the same n-grams, so a task adds up several before it shuffles its counts.
+_PARTITIONS_PER_TASK = 8
 
 _HEAD_SUMS = "digest binary, words bigint, ordinary double, toxic double, rest array<bigint>"
 
@@ -92,13 +96,8 @@ def fit_toxicity(
     Null ids and null labels teach nothing, and a document with both labels is toxic. A repeated
     document counts each time. Without any toxic example, no text is predicted to be toxic.
     """
-    verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
-    known = Lookup(verdicts.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")), ["doc_id"])
-    examples = known.attach(documents.select("doc_id", "text")).select("text", "toxic")
-
-    counts = examples.mapInArrow(_count_ngrams, "ngram bigint, ordinary bigint, toxic bigint")
-    totals = [F.sum(name).alias(name) for name in CLASSES]
-    model = _language_models(staged(counts.groupBy("ngram").agg(*totals), "ngrams"), max_ngrams)
+    examples = _labelled_texts(documents, labels)
+    model = _language_models(_ngram_counts(examples), max_ngrams)
 
     # Evidence is logarithmic, so there are at most a few thousand of these bins.
     bins = model.score(examples).groupBy(F.round(_evidence(), 2), "toxic").count().collect()
@@ -106,6 +105,42 @@ def fit_toxicity(
     return replace(model, slope=slope, intercept=intercept)
 
 
+def _labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``text`` of each labelled document, and whether it is ``toxic``."""
+    verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
+    verdicts = verdicts.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
+    known = joins.Lookup(verdicts, ["doc_id"])
+    texts = documents.select("doc_id", "text")
+    if known.size_bytes <= joins.BROADCAST_BYTES:
+        return known.attach(texts).select("text", "toxic")
+    # This join shuffles texts, so most unlabelled ones are dropped first, and it runs only once.
+    examples = known.attach(_possibly_labelled(texts, known.table))
+    return staged(examples.select("text", "toxic"), "examples")
+
+
+def _possibly_labelled(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """Filter by a bitmap of the labels' hashed ids, which keeps every text that has a label."""
+    if texts.schema["doc_id"].dataType != labels.schema["doc_id"].dataType:
+        # Equal ids of different types have different hashes.
+        return texts
+    hashed = F.xxhash64("doc_id")
+    slot = F.pmod(hashed, F.lit(_BITMAP_SLOTS)).alias("slot")
+    place = F.shiftrightunsigned(hashed, 58).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    bitmap = labels.groupBy(slot).agg(F.bit_or(bit).alias("bits"))
+    marked = texts.select("*", slot).join(F.broadcast(bitmap), "slot")
+    return marked.where(F.bit_get("bits", place) == 1).select(texts.columns)
+
+
+def _ngram_counts(examples: DataFrame) -> DataFrame:
+    """Each ``ngram`` with its count in a column per class."""
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    texts = examples.coalesce(max(cores, examples.rdd.getNumPartitions() // _PARTITIONS_PER_TASK))
+    counts = texts.mapInArrow(_count_ngrams, "ngram bigint, ordinary bigint, toxic bigint")
+    totals = [F.sum(name).alias(name) for name in CLASSES]
+    return staged(counts.groupBy("ngram").agg(*totals), "ngrams")
+
+
 def _language_models(counts: DataFrame, max_ngrams: int) -> ToxicityModel:
     broadcast = counts.sparkSession.sparkContext.broadcast
     different, *totals = counts.agg(F.count("*"), *map(F.sum, CLASSES)).first()
@@ -200,16 +235,18 @@ def _with_joined_likelihoods(
 
     # Only n-grams outside the head are joined, so the frequent ones cannot crowd a task.
     rest = texts.select("number", F.explode("rest").alias("ngram"))
-    rest = rest.join(tables.probabilities(rest.select("ngram").distinct()), "ngram")
-    units = [F.sum(F.rint(F.log(c) / _LOG_UNIT).cast("bigint")).alias(f"rest_{c}") for c in CLASSES]
-    totals = texts.join(rest.groupBy("number").agg(*units), "number", "left").fillna(0)
+    units = [F.rint(F.log(c) / _LOG_UNIT).cast("bigint").alias(c) for c in CLASSES]
+    logs = tables.probabilities(rest.select("ngram").distinct()).select("ngram", *units)
+    rest = rest.join(logs, "ngram").groupBy("number")
+    rest = rest.agg(*[F.sum(c).alias(f"rest_{c}") for c in CLASSES])
+    totals = texts.join(rest, "number", "left").fillna(0)
     words = F.greatest("words", F.lit(1))
     per_word = [(F.col(c) + F.col(f"rest_{c}") * _LOG_UNIT) / words for c in CLASSES]
     totals = totals.select("digest", *per_word)
 
     key, names = f"digest_{uuid.uuid4().hex}", [f"{name}_ll" for name in CLASSES]
     rows = documents.drop(*names).withColumn(key, digest)
-    return Lookup(totals.toDF(key, *names), [key]).attach(rows, "left").drop(key)
+    return joins.Lookup(totals.toDF(key, *names), [key]).attach(rows, "left").drop(key)
 
 
 def _head_sums(head: Broadcast, batches: Batches) -> Batches:

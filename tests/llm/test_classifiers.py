@@ -6,14 +6,17 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from cellgauge.llm import kneser_ney
+from cellgauge.llm import kneser_ney, toxicity
+from cellgauge.llm.kneser_ney_tables import BY_CLASS, estimate_tables
 from cellgauge.llm.language_id import fit_language_model
 from cellgauge.llm.queries import document_languages, toxicity_scores
 from cellgauge.llm.toxicity import fit_toxicity
 from cellgauge.llm.words import Words
+from cellgauge.operators import joins
 from cellgauge.sources.tables import load_table
-from tests.llm.corpus import ODD_TEXTS, documents, table, words
+from tests.llm.corpus import ODD_TEXTS, documents, plan, table, words
 
 LABELS = "doc_id bigint, toxic int"
 CLASHING = "text string, score string, row int"
@@ -79,6 +82,66 @@ def test_a_rare_insult_counts_however_few_ngrams_are_broadcast(spark, max_ngrams
         assert found[2:] == pytest.approx(expected[2:], rel=1e-4)
 
 
+def test_model_tables_give_the_same_probabilities_with_one_join_per_order(spark):
+    def ngrams(seed):
+        text = pa.array([" ".join(words(random.Random(seed), 400))])
+        return np.unique(kneser_ney.spelled_ngrams(*Words(text).spellings()[1:]))
+
+    seen, asked = ngrams(4), ngrams(5)
+    counts = np.random.default_rng(0).integers(0, 4, (len(seen), 2)) * 0.6
+    rows = table(spark, zip(seen.tolist(), *counts.T.tolist()), BY_CLASS)
+    model = estimate_tables(rows, 200)
+    found = model.probabilities(table(spark, zip(asked.tolist()), "ngram bigint"))
+    assert plan(found).count("Join") == len(model.tables) > 1
+
+    expected = kneser_ney.Models(kneser_ney.estimate(seen, counts)).probabilities(asked)
+    assert np.array([row[1:] for row in sorted(found.collect())]) == pytest.approx(expected)
+
+
+def test_a_task_adds_up_the_ngrams_of_several_partitions(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    tasks, count_ngrams = spark.sparkContext.accumulator(0), toxicity._count_ngrams
+
+    def counted(batches):
+        tasks.add(1)
+        return count_ngrams(batches)
+
+    monkeypatch.setattr(toxicity, "_count_ngrams", counted)
+    ids = spark.range(0, 100, 1, 3 * cores).toDF("doc_id")
+    fit_toxicity(ids.withColumn("text", F.lit("same words")), ids.withColumn("toxic", F.lit(0)))
+    assert tasks.value == cores
+
+
+@pytest.mark.parametrize(("id_type", "joined"), [("bigint", 101), ("int", 401)])
+def test_texts_are_joined_once_to_labels_that_are_too_many_to_broadcast(
+    spark, monkeypatch, id_type, joined
+):
+    # "grumbler" is a made-up insult.
+    rng = random.Random(6)
+    texts = [(n, " ".join(words(rng, 30) + ["grumbler"] * (n % 4 == 0))) for n in range(-50, 350)]
+    rows = table(spark, [*texts, texts[2]], "doc_id bigint, text string")
+    verdicts = [(n, int(n % 4 == 0)) for n in range(-50, 50)] + [(None, 1), (60, None), (4, 0)]
+    labels = table(spark, verdicts, f"doc_id {id_type}, toxic int")
+    expected = sorted(fit_toxicity(rows, labels).score(rows).collect())
+
+    reads, sizes, attach = spark.sparkContext.accumulator(0), [], joins.Lookup.attach
+
+    def read(text):
+        reads.add(1)
+        return text
+
+    def measured(lookup, some):
+        sizes.append(some.count())
+        return attach(lookup, some)
+
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins.Lookup, "attach", measured)
+    model = fit_toxicity(rows.withColumn("text", F.udf(read)("text")), labels)
+    assert reads.value <= rows.count()
+    assert sizes == [joined]
+    assert sorted(model.score(rows).collect()) == expected
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0), (1, 0)]])
 def test_nothing_is_toxic_without_toxic_examples(spark, labels):
     rows = documents(spark, ["one text", "another"])
