@@ -37,7 +37,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, held_out = load_table(spark, data_dir, "documents"), _in_fold(0, 5)
     model = fit_toxicity(documents, load_table(spark, data_dir, "labels").where(~held_out))
     scores = ["score", "predicted", "toxic_ll", "ordinary_ll"]
-    return model.score(documents).select("doc_id", held_out.alias("held_out"), *scores)
+    scored = model.score(documents, keep=["doc_id"])
+    return scored.select("doc_id", held_out.alias("held_out"), *scores)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ unremarkable ones share their counts, as do all lower orders.
 """
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -18,7 +19,9 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from cellgauge.functions.columns import columns
 from cellgauge.llm import kneser_ney
 from cellgauge.llm.batches import Batches, distinct, offsets_of, owners, ranges, sums, text_slices
 from cellgauge.llm.kneser_ney_tables import BY_CLASS, CLASSES, ModelTables, estimate_tables
@@ -41,7 +44,8 @@ _BITMAP_SLOTS = 1 << 19
 # Partitions hold mostly the same n-grams, so a task adds up several before it shuffles its counts.
 _PARTITIONS_PER_TASK = 8
 
-_HEAD_SUMS = "digest binary, words bigint, ordinary double, toxic double, rest array<bigint>"
+_HEAD_SUMS = "words bigint, ordinary double, toxic double, rest array<bigint>"
+_LIKELIHOODS = [f"{name}_ll" for name in CLASSES]
 
 
 @dataclass(frozen=True)
@@ -57,16 +61,19 @@ class ToxicityModel:
     intercept: float = 0.0
     tables: ModelTables | None = None
 
-    def score(self, documents: DataFrame) -> DataFrame:
+    def score(self, documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Add ``toxic_ll`` and ``ordinary_ll`` per word, ``score`` (0 to 1) and ``predicted``.
 
         Only ``text`` is read, and all of it. A text without words, null included, has score 0 and
         log-likelihoods 0. Equal texts get equal scores, and a score of exactly 0.5 counts as
         toxic. Columns of these four names are replaced, and all others are kept.
+
+        If ``keep`` names some of the others, only those are kept. They should be narrow, like an
+        id: a large model takes them through its joins, and so reads the documents only once.
         """
         levels = self.levels
         if self.tables:
-            scored = _with_joined_likelihoods(documents, levels, self.tables)
+            scored = _with_joined_likelihoods(documents, levels, self.tables, keep)
         else:
             scored = with_scores(
                 documents,
@@ -74,6 +81,8 @@ class ToxicityModel:
                 lambda: kneser_ney.Models(levels.value),
                 _log_likelihoods,
             )
+        if keep:
+            scored = scored.select(*columns(keep), *_LIKELIHOODS)
         chance = 1 / (1 + F.exp(-(self.slope * _evidence() + self.intercept)))
         score = F.when(F.col("ordinary_ll") < 0, chance).otherwise(0.0)
         return scored.withColumns({"score": score, "predicted": (score >= 0.5).cast("int")})
@@ -99,8 +108,9 @@ def fit_toxicity(
     examples = _labelled_texts(documents, labels)
     model = _language_models(_ngram_counts(examples), max_ngrams)
 
+    scored = model.score(examples, keep=["toxic"])
     # Evidence is logarithmic, so there are at most a few thousand of these bins.
-    bins = model.score(examples).groupBy(F.round(_evidence(), 2), "toxic").count().collect()
+    bins = scored.groupBy(F.round(_evidence(), 2), "toxic").count().collect()
     slope, intercept = _logistic_curve(np.array(sorted(bins), float))
     return replace(model, slope=slope, intercept=intercept)
 
@@ -223,14 +233,28 @@ def _log_likelihoods(models: kneser_ney.Models, texts: pa.Array) -> list[np.ndar
 
 
 def _with_joined_likelihoods(
-    documents: DataFrame, head: Broadcast, tables: ModelTables
+    documents: DataFrame, head: Broadcast, tables: ModelTables, keep: Sequence[str]
 ) -> DataFrame:
     """Add the log-likelihoods: the head's n-grams are scored in place, and the rest by a join."""
     text = F.col("text").cast("string")
     digest = F.unhex(F.sha2(text, 256))
-    texts = documents.select(digest.alias("digest"), text.alias("text"))
-    texts = texts.mapInArrow(partial(_head_sums, head), _HEAD_SUMS).dropDuplicates(["digest"])
-    # A number stands in for the digest, which would be most of each shuffled row.
+    tag = F.struct(*columns(keep)) if keep else digest
+    texts = documents.select(tag.alias("tag"), text.alias("text"))
+    schema = T.StructType([texts.schema["tag"], *T.StructType.fromDDL(_HEAD_SUMS)])
+    texts = texts.mapInArrow(partial(_head_sums, head), schema)
+    if keep:
+        return _completed(texts, tables).select("tag.*", *_LIKELIHOODS)
+
+    # Whole rows are too wide to take along, so they find their scores by the digest of their text.
+    totals = _completed(texts.dropDuplicates(["tag"]), tables)
+    key = f"digest_{uuid.uuid4().hex}"
+    rows = documents.drop(*_LIKELIHOODS).withColumn(key, digest)
+    return joins.Lookup(totals.withColumnRenamed("tag", key), [key]).attach(rows, "left").drop(key)
+
+
+def _completed(texts: DataFrame, tables: ModelTables) -> DataFrame:
+    """Each row's ``tag`` and log-likelihoods per word, from its head sums and its other n-grams."""
+    # A number stands in for the tag, which would be most of each shuffled row.
     texts = staged(texts.withColumn("number", F.monotonically_increasing_id()), "head-sums")
 
     # Only n-grams outside the head are joined, so the frequent ones cannot crowd a task.
@@ -242,11 +266,7 @@ def _with_joined_likelihoods(
     totals = texts.join(rest, "number", "left").fillna(0)
     words = F.greatest("words", F.lit(1))
     per_word = [(F.col(c) + F.col(f"rest_{c}") * _LOG_UNIT) / words for c in CLASSES]
-    totals = totals.select("digest", *per_word)
-
-    key, names = f"digest_{uuid.uuid4().hex}", [f"{name}_ll" for name in CLASSES]
-    rows = documents.drop(*names).withColumn(key, digest)
-    return joins.Lookup(totals.toDF(key, *names), [key]).attach(rows, "left").drop(key)
+    return totals.select("tag", *per_word).toDF("tag", *_LIKELIHOODS)
 
 
 def _head_sums(head: Broadcast, batches: Batches) -> Batches:
@@ -268,7 +288,7 @@ def _head_sums(head: Broadcast, batches: Batches) -> Batches:
         offsets = offsets_of(missing[numbers])[words.offsets]
         yield pa.record_batch(
             {
-                "digest": batch["digest"],
+                "tag": batch["tag"],
                 "words": words.counts,
                 **dict(zip(CLASSES, of_texts.T)),
                 "rest": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), rest),

@@ -82,6 +82,44 @@ def test_a_rare_insult_counts_however_few_ngrams_are_broadcast(spark, max_ngrams
         assert found[2:] == pytest.approx(expected[2:], rel=1e-4)
 
 
+def labelled_examples(spark):
+    # "grumbler" is a made-up insult.
+    rng = random.Random(7)
+    texts = [" ".join(words(rng, 30) + ["grumbler"] * (n % 4 == 0)) for n in range(100)]
+    labels = [(n, int(n % 4 == 0)) for n in range(100)]
+    return documents(spark, texts), table(spark, labels, LABELS)
+
+
+def test_a_large_model_reads_each_text_once_to_count_to_calibrate_and_to_score(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(text):
+        reads.add(1)
+        return text
+
+    examples, labels = labelled_examples(spark)
+    counted = examples.withColumn("text", F.udf(read)("text"))
+    model = fit_toxicity(counted, labels, 1000)
+    assert model.tables
+    assert reads.value == 200
+    assert len(model.score(counted, keep=["doc_id"]).collect()) == 100
+    assert reads.value == 300
+
+
+@pytest.mark.parametrize("max_ngrams", [500_000, 1000])
+def test_keeping_few_columns_changes_no_score_of_odd_or_repeated_rows(spark, max_ngrams):
+    model = fit_toxicity(*labelled_examples(spark), max_ngrams)
+    # "grumbler" is a made-up insult.
+    repeated = [(1, "w1 grumbler"), (1, "w1 grumbler"), (1, "unseen"), (None, "unseen")]
+    odd = [*enumerate(ODD_TEXTS), *repeated, (None, None)]
+    rows = table(spark, odd, "number bigint, text string")
+    found = model.score(rows, keep=["number"])
+    expected = model.score(rows).drop("text")
+    assert found.dtypes == expected.dtypes
+    assert Counter(found.collect()) == Counter(expected.collect())
+    assert model.score(rows.limit(0), keep=["number"]).collect() == []
+
+
 def test_model_tables_give_the_same_probabilities_with_one_join_per_order(spark):
     def ngrams(seed):
         text = pa.array([" ".join(words(random.Random(seed), 400))])
