@@ -18,6 +18,7 @@ from cellgauge.llm import kneser_ney
 from cellgauge.llm.batches import Batches
 from cellgauge.llm.kneser_ney import BITS, DISCOUNT, ORDER
 from cellgauge.llm.staging import staged
+from cellgauge.workspace import materialize, settings
 
 CLASSES = ("ordinary", "toxic")
 BY_CLASS = "ngram bigint, ordinary double, toxic double"
@@ -49,7 +50,7 @@ def estimate_tables(counts: DataFrame, max_ngrams: int) -> ModelTables:
 
     The lower orders of at most ``max_ngrams`` n-grams are broadcast whole.
     """
-    tables, low_levels = {ORDER: _contexts(counts, CLASSES)}, []
+    tables, low_levels = {ORDER: _stored_by_context(_contexts(counts, CLASSES))}, []
     for order in range(ORDER - 1, 0, -1):
         counts = counts.groupBy(_suffix(order).alias("ngram")).agg(F.count("*").alias("shared"))
         counts = staged(counts, "continuations")
@@ -57,7 +58,7 @@ def estimate_tables(counts: DataFrame, max_ngrams: int) -> ModelTables:
             ngrams, continuations = (column.to_numpy() for column in counts.toArrow().columns)
             low_levels = kneser_ney.estimate(ngrams, continuations[:, None], order)
             break
-        tables[order] = _contexts(counts, _columns(order))
+        tables[order] = staged(_contexts(counts, _columns(order)), "level")
     return ModelTables(counts.sparkSession.sparkContext.broadcast(low_levels), tables)
 
 
@@ -79,14 +80,24 @@ def _contexts(counts: DataFrame, names: tuple[str, ...]) -> DataFrame:
     def total(term: Callable[[Column], Column]) -> Column:
         return F.aggregate("next", F.lit(0.0), lambda so_far, row: so_far + term(row))
 
-    table = rows.select(
+    return rows.select(
         "context",
         F.col("next.letter").alias("letters"),
         total(lambda row: sum(row[name] for name in names)).alias("seen"),
         *[F.col("next")[name].alias(f"{name}_counts") for name in names],
         *[total(lambda row: _kept(row[name])).alias(f"{name}_kept") for name in names],
     )
-    return staged(table, "level")
+
+
+def _stored_by_context(table: DataFrame) -> DataFrame:
+    """Store the highest order, which is the largest, so that no lookup shuffles it again.
+
+    Spark cannot split a crowded task of such a join. That is safe for this order alone, where no
+    more different n-grams can share a context than the alphabet has letters.
+    """
+    # The checkpoint of an adaptive plan forgets how its rows are partitioned.
+    with settings(table.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return materialize(table)
 
 
 def _low_orders(levels: Broadcast, batches: Batches) -> Batches:

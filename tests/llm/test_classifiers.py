@@ -16,6 +16,7 @@ from cellgauge.llm.toxicity import fit_toxicity
 from cellgauge.llm.words import Words
 from cellgauge.operators import joins
 from cellgauge.sources.tables import load_table
+from cellgauge.workspace import settings
 from tests.llm.corpus import ODD_TEXTS, documents, plan, table, words
 
 LABELS = "doc_id bigint, toxic int"
@@ -136,6 +137,14 @@ def test_model_tables_give_the_same_probabilities_with_one_join_per_order(spark)
     assert np.array([row[1:] for row in sorted(found.collect())]) == pytest.approx(expected)
 
 
+def test_a_lookup_shuffles_its_ngrams_but_not_the_highest_order(spark):
+    seen = np.unique(kneser_ney.spelled_ngrams(*Words(pa.array(["banana band"])).spellings()[1:]))
+    rows = table(spark, [(ngram, 2.0, 1.0) for ngram in seen.tolist()], BY_CLASS)
+    model = estimate_tables(rows, len(seen))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert plan(model.probabilities(rows)).count("Exchange") == 1
+
+
 def test_a_task_adds_up_the_ngrams_of_several_partitions(spark, monkeypatch):
     cores = spark.sparkContext.defaultParallelism
     tasks, count_ngrams = spark.sparkContext.accumulator(0), toxicity._count_ngrams
