stream_drop_resends: write new deliveries without staging

Symptom: Every kept record was written twice and read back in between.
Evidence: On 500,000 records the merge staged 489,979 rows (42 MB) and scanned them again, although they formed a new partition and no stored row was at risk.
Fix: MergeTable.merge takes verbatim=True for changes that are stored as they are, and writes them directly if they only add partitions. A retry replaces whatever got through; rewrites of stored partitions are still staged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 385 -> 330 s, shuffle 1.28 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 6.31 -> 2.86 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 1346 -> 1078 s, shuffle 7.88 -> 8.01 GB, spill 1.84 -> 0.00 GB, read 38.12 -> 17.43 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 470 -> 235 MB; with hot keys, at 1 GB of input CPU 376 -> 342 s, shuffle 1.28 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 6.30 -> 2.86 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -52,22 +52,29 @@ class StagedWrites:
         names = files.children(self.spark, files.join(self.folder, "_done"))
         return [name for name in names if not name.startswith(".")]
 
-    def run(self, name: str, rows: DataFrame) -> None:
-        """Save the rows, write them and record the name."""
+    def run(self, name: str, rows: DataFrame, save: bool = True) -> None:
+        """Save the rows, write them and record the name.
+
+        Without ``save``, a write that dies cannot be recovered, and the caller has to repeat it.
+        """
+        rows = rows.to(struct_of(self.schema))
+        if not save:
+            self._finish(name, rows)
+            return
         with files.staging_folder(self.spark, files.join(self.folder, "_staged"), name) as attempt:
-            write_table(rows.to(struct_of(self.schema)), attempt, mode="append")
+            write_table(rows, attempt, mode="append")
             files.touch(self.spark, files.join(attempt, "_READY"))
-            self._finish(name, attempt)
+            self._finish(name, read_table(self.spark, attempt, self.schema))
 
     def recover(self) -> None:
         """Complete a write whose rows were saved by a run that then died."""
         for entry in files.children(self.spark, files.join(self.folder, "_staged")):
             name, attempt = entry.partition("-")[2], files.join(self.folder, "_staged", entry)
             if files.exists(self.spark, files.join(attempt, "_READY")) and not self.is_done(name):
-                self._finish(name, attempt)
+                self._finish(name, read_table(self.spark, attempt, self.schema))
 
-    def _finish(self, name: str, attempt: str) -> None:
-        self.write(read_table(self.spark, attempt, self.schema))
+    def _finish(self, name: str, rows: DataFrame) -> None:
+        self.write(rows)
         files.touch(self.spark, files.join(self.folder, "_done", name))
 
 
@@ -90,17 +97,27 @@ class MergeTable:
         """The table's rows; none before the first merge."""
         return read_table(self.spark, self.path, self.schema)
 
-    def merge(self, name: str, changes: DataFrame, combine: Combine) -> bool:
+    def merge(
+        self, name: str, changes: DataFrame, combine: Combine, verbatim: bool = False
+    ) -> bool:
         """Merge ``changes`` in, unless a merge of this name was done before; say whether it ran.
 
         ``combine`` gets the touched partitions' rows and the changes, and gives those partitions'
         new rows. It cannot empty a partition, which would then stay as it was.
+
+        ``verbatim`` promises that ``combine`` stores the changes as they are, like
+        :func:`replacing`, and that a merge that fails is tried again. Changes that only add
+        partitions are then not staged, since the next try replaces whatever got through.
         """
         self.writes.recover()
         if self.writes.is_done(name):
             return False
         with cached(changes):
-            self.writes.run(name, combine(self.partitions_of(changes), changes))
+            stored = self.partitions_of(changes)
+            if verbatim and stored.isEmpty():
+                self.writes.run(name, changes, save=False)
+            else:
+                self.writes.run(name, combine(stored, changes))
         return True
 
     def partitions_of(self, changes: DataFrame) -> DataFrame:

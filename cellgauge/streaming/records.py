@@ -80,9 +80,11 @@ def start_dropping_resends(records: DataFrame, output: str, run: Run) -> Streami
     both = firsts.unionByName(records, allowMissingColumns=True)
     schema = f"{RECORD_SCHEMA}, digest binary, delivery bigint"
     table = MergeTable(records.sparkSession, output, schema, "delivery")
-    return run.for_each_batch(
-        both, lambda batch, name: table.merge(name, kept(batch), replacing(["digest"]))
-    )
+
+    def store(batch: DataFrame, name: str) -> None:
+        table.merge(name, kept(batch), replacing(["digest"]), verbatim=True)
+
+    return run.for_each_batch(both, store)
 
 
 def read_first_arrivals(spark: SparkSession, output: str) -> DataFrame:

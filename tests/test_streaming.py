@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cellgauge.functions.time import DAY
@@ -15,6 +16,7 @@ from cellgauge.operators import joins
 from cellgauge.plans import duck, lake_rows, reading_streams
 from cellgauge.plans import records as record_plans
 from cellgauge.schema import AREA_KEYS, LAKE_MEASURES, LOG_SHAPE, READING_SHAPE
+from cellgauge.sources import merge_table
 from cellgauge.sources.catalog import temporary_name
 from cellgauge.sources.kpi_lake import read_kpi_lake
 from cellgauge.sources.tables import load_table
@@ -287,6 +289,49 @@ def test_an_earlier_arrival_takes_the_place_of_its_stored_copy(spark, rig):
     assert_rows(spark.read.parquet(rig.output).select("seq_no"), [(1,)])
 
 
+def drop_resends(spark, rig: Rig) -> StreamingQuery:
+    query = records.start_dropping_resends(follow_records(spark, rig.source), rig.output, rig.run)
+    query.awaitTermination()
+    return query
+
+
+def test_kept_records_are_staged_only_when_they_replace_stored_ones(spark, rig):
+    early, late = at("2025-05-13 09:00"), at("2025-05-13 10:00")
+    for seq_no, arrived_at, payload in [(1, late, "x"), (2, late, "y"), (3, early, "x")]:
+        rig.deliver(arrow_table("stream_records", [(seq_no, "k", arrived_at, payload)]))
+        drop_resends(spark, rig)
+        assert Path(rig.output, "_staged").exists() == (arrived_at == early)
+    assert_rows(records.read_first_arrivals(spark, rig.output).select("seq_no"), [(2,), (3,)])
+
+
+def test_half_written_first_arrivals_are_completed_by_a_restart(spark, rig, monkeypatch):
+    write = merge_table.write_partitions
+
+    def write_one_record_and_die(rows, *where):
+        write(rows.where("seq_no = 0"), *where)
+        raise OSError("made-up failure")
+
+    rig.deliver(signals(("10:00", -60), ("10:01", -70), ("10:02", -60)))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        patch.setattr(merge_table, "write_partitions", write_one_record_and_die)
+        drop_resends(spark, rig)
+    drop_resends(spark, rig)
+    assert_rows(records.read_first_arrivals(spark, rig.output).select("seq_no"), [(0,), (1,)])
+
+
+def test_resends_with_null_fields_and_repeated_numbers(spark, rig):
+    early, late = at("2025-05-13 09:00"), at("2025-05-13 10:00")
+    # These damaged records are made up for the test.
+    firsts = [(1, None, early, "x"), (2, "k", early, None), (3, "k", early, "")]
+    firsts += [(9, "k", None, "y"), (4, "k", early, "twice"), (4, "k", early, "twice")]
+    copies = [(5, None, late, "x"), (6, "k", late, None), (7, "k", early, ""), (8, "k", early, "y")]
+    clashing = [(10, "k", early, "one"), (10, "k", early, "other")]
+    for rows in ([], [*copies, *firsts, *clashing, (None, "k", early, "z")], copies):
+        rig.deliver(arrow_table("stream_records", rows))
+        drop_resends(spark, rig)
+    assert_rows(records.read_first_arrivals(spark, rig.output), firsts + 2 * clashing)
+
+
 def test_panels_have_true_means_over_both_shapes_and_a_continued_batch(spark, rig, tmp_path):
     panels, run = str(tmp_path / "panels"), Run("panels", rig.run.checkpoints)
     reading = {"signal": "n/a", "signal_strength": -90, "network_status": "up"}
