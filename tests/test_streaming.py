@@ -295,6 +295,12 @@ def drop_resends(spark, rig: Rig) -> StreamingQuery:
     return query
 
 
+def test_dropping_resends_reads_each_record_once(spark, rig):
+    rig.deliver(signals(("10:00", -60), ("10:01", -70), ("10:02", -60)))
+    assert sum(batch.numInputRows for batch in drop_resends(spark, rig).recentProgress) == 3
+    assert_rows(records.read_first_arrivals(spark, rig.output).select("seq_no"), [(0,), (1,)])
+
+
 def test_kept_records_are_staged_only_when_they_replace_stored_ones(spark, rig):
     early, late = at("2025-05-13 09:00"), at("2025-05-13 10:00")
     for seq_no, arrived_at, payload in [(1, late, "x"), (2, late, "y"), (3, early, "x")]:
